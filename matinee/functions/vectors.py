@@ -1,14 +1,34 @@
-"""Moving vectors between Arrow columns and NumPy matrices, inside tasks."""
+"""Arithmetic on dense vectors, done on Arrow batches with NumPy."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from matinee.functions.scores import DECIMALS
 
 SCORE_STEP = 10.0**-DECIMALS
 
 
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two array columns of one length, in double precision; null if either is null.
+
+    Spark interprets ``zip_with`` and ``aggregate`` element by element, which is several times slower.
+    """
+
+    @F.arrow_udf("double")
+    def dot_product(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        known = pc.and_(lefts.is_valid(), rights.is_valid())
+        products = pa.nulls(len(known), pa.float64())
+        if not known.true_count:
+            return products
+        values = np.vecdot(to_matrix(lefts.filter(known)), to_matrix(rights.filter(known)))
+        return pc.replace_with_mask(products, known, pa.array(values))
+
+    return dot_product(left, right)
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a double-precision matrix."""
     return pc.list_flatten(lists).to_numpy().astype(np.float64).reshape(len(lists), -1)

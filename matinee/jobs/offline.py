@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from matinee.jobs.maintenance import merge_rating_events
 from matinee.operators.als import AlsSettings, fit_als, refit_als, tune_als
-from matinee.operators.approximate import similar_pairs_approx, top_movies_approx
-from matinee.operators.dense import similar_pairs, top_movies
+from matinee.operators.approximate import similar_lists_approx, top_movies_approx
+from matinee.operators.dense import similar_lists, top_movies
 from matinee.operators.lists import pack_lists
 from matinee.operators.model import FactorModel
 from matinee.operators.ranking import best_first, top_k
@@ -31,8 +31,8 @@ def refresh_offline_recs(
     model = fit_als(source.read(RATINGS), settings)
     target.commit(
         *map(replace, _MODEL_TABLES, model),
-        user_lists(model, approximate),
-        similar_lists(model.movies, approximate),
+        _user_lists(model, approximate),
+        _similar_lists(model.movies, approximate),
     )
 
 
@@ -60,27 +60,23 @@ def retrain_after_events(source: Store, target: Store, settings: AlsSettings = A
     """Merge the rating events, then train on the result, so that new raters get a list of their own."""
     merge_rating_events(source, target)
     model = fit_als(target.read(RATINGS), settings)
-    target.commit(*map(replace, _MODEL_TABLES, model), user_lists(model))
+    target.commit(*map(replace, _MODEL_TABLES, model), _user_lists(model))
 
 
 def refresh_user_lists(source: Store, target: Store, approximate: bool = False) -> None:
-    """Replace each user's list of best movies, from the stored model."""
-    target.commit(user_lists(read_model(source), approximate))
+    """Replace each user's list of best movies, from the stored model. Rated movies stay in."""
+    target.commit(_user_lists(read_model(source), approximate))
 
 
-def refresh_similar_lists(source: Store, target: Store, approximate: bool = False) -> None:
-    """Replace each movie's list of similar movies, from the stored model."""
-    target.commit(similar_lists(source.read(MOVIE_FACTORS), approximate))
+def refresh_similar_lists(source: Store, target: Store, approximate: bool = False, rounded: bool = True) -> None:
+    """Replace each movie's list of similar movies, with rounded or full cosines, from the stored model."""
+    target.commit(_similar_lists(source.read(MOVIE_FACTORS), approximate, rounded))
 
 
-def user_lists(model: FactorModel, approximate: bool = False) -> Change:
-    """The change that stores each user's twenty best predictions. Rated movies stay in."""
+def _user_lists(model: FactorModel, approximate: bool = False) -> Change:
     best = (top_movies_approx if approximate else top_movies)(model.users, model.movies)
     return replace(USER_LISTS, pack_lists(best, ["uid"]))
 
 
-def similar_lists(movies: DataFrame, approximate: bool = False, score: str = "sim") -> Change:
-    """The change that stores all similar movies of each, with the rounded ``sim`` or the full ``cosine``."""
-    pairs = (similar_pairs_approx if approximate else similar_pairs)(movies)
-    ranked = top_k(pairs, ["mid"], best_first("sim", "other_mid"), None)
-    return replace(SIMILAR_LISTS, pack_lists(ranked, ["mid"], "other_mid", score))
+def _similar_lists(movies: DataFrame, approximate: bool, rounded: bool = True) -> Change:
+    return replace(SIMILAR_LISTS, (similar_lists_approx if approximate else similar_lists)(movies, rounded=rounded))

@@ -11,7 +11,7 @@ from matinee.operators.index import (
     revised_statistics,
     tag_field_texts,
 )
-from matinee.operators.joins import id_filter
+from matinee.operators.joins import fetcher
 from matinee.operators.tags import search_documents
 from matinee.sources.scratch import materialize
 from matinee.sources.store import Change, Store, replace, upsert
@@ -42,14 +42,13 @@ def search_changes(movies: DataFrame, tags: DataFrame) -> list[Change]:
 
 def index_posted_tags(store: Store, movies: DataFrame, posted: DataFrame) -> list[Change]:
     """The changes that add newly posted tags to the stored index. Only the new tags are split into terms."""
-    of_tagged = id_filter(posted, "mid")
-    old = of_tagged(store.read(POSTINGS).where(F.col("field") == TAG_FIELD))
-    return index_revision(store, old, build_postings(tag_field_texts(of_tagged(movies), posted), extending=old))
+    old = fetcher(posted, "mid")(store.read(POSTINGS).where(F.col("field") == TAG_FIELD))
+    return index_revision(store, old, build_postings(tag_field_texts(movies, posted), extending=old))
 
 
 def index_revision(store: Store, old: DataFrame, new: DataFrame) -> list[Change]:
     """The changes that put ``new`` postings in place of ``old`` ones, both covering whole fields of movies."""
-    old, new = materialize(old), materialize(new)
+    new = materialize(new)
     terms, fields = revised_statistics(read_index(store), old, new)
     return [
         upsert(POSTINGS, new, clearing=old),

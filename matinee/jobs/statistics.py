@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from matinee.operators.joins import id_filter
+from matinee.operators.joins import fetcher
 from matinee.operators.lists import pack_lists
 from matinee.operators.ratings import inserted_ratings, rating_updates
 from matinee.operators.statistics import (
@@ -40,7 +40,7 @@ def add_to_monthly_counts(store: Store, ratings: DataFrame, events: DataFrame, b
     """
     added = materialize(monthly_counts(inserted_ratings(rating_updates(ratings, events))))
     if store.progress(MONTHLY_COUNTS.name) != batch:
-        changed_months = id_filter(added, "yearmonth")(store.read(MONTHLY_COUNTS))
+        changed_months = fetcher(added, "yearmonth")(store.read(MONTHLY_COUNTS))
         refreshed = upsert(MONTHLY_COUNTS, add_counts(changed_months, added, "n_ratings"))
         store.commit(refreshed, progress={MONTHLY_COUNTS.name: batch})
     return added

@@ -17,9 +17,8 @@ from matinee.functions.vectors import to_lists, to_matrix
 from matinee.operators.dense import (
     BLOCK_ROWS,
     USER_LIST_LENGTH,
-    both_ways,
     is_nonzero,
-    pairs_within_cells,
+    similar_within_cells,
     top_movies,
     top_within_cells,
 )
@@ -45,14 +44,15 @@ def hashing_plan(n_vectors: int, threshold: float, recall: float, bucket_rows: i
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - same_bucket))
 
 
-def similar_pairs_approx(
+def similar_lists_approx(
     movies: DataFrame,
     threshold: float = MIN_SIMILARITY,
+    rounded: bool = True,
     recall: float = 0.95,
     bucket_rows: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
-    """Most rows of ``dense.similar_pairs``, from comparing only vectors that share a hash bucket.
+    """Most entries of ``dense.similar_lists``, from comparing only vectors that share a hash bucket.
 
     Each pair is found with a probability of at least ``recall``, whatever the data, and closer pairs more
     surely. At the default threshold the work grows as n^1.5.
@@ -71,8 +71,7 @@ def similar_pairs_approx(
     cells = hashed.select("mid", "features", F.explode("cells").alias("cell"))
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / (4 * bucket_rows)).alias("blocks"))
     cells = join_skewed(cells, sizes.where(F.col("blocks") > 1), "cell", "left").fillna({"blocks": 1})
-    pairs = pairs_within_cells(cells, threshold).groupBy("mid", "other_mid")
-    return both_ways(pairs.agg(F.max("cosine").alias("cosine"), F.max("sim").alias("sim")), "mid", "other_mid")
+    return similar_within_cells(cells, threshold, rounded)
 
 
 def top_movies_approx(

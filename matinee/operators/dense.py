@@ -8,6 +8,9 @@ skip most pairs.
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +21,10 @@ from pyspark.sql import functions as F
 from matinee.functions.scores import MIN_SIMILARITY
 from matinee.functions.vectors import SCORE_STEP, round_scores, to_matrix
 from matinee.operators.joins import spread
+from matinee.operators.lists import MAX_ROW_ENTRIES
 from matinee.operators.ranking import best_first, top_k
 from matinee.session import parallelism
+from matinee.tables import SIMILAR_LISTS
 
 USER_LIST_LENGTH = 20
 BLOCK_ROWS = 16_384
@@ -27,17 +32,19 @@ BLOCK_ROWS = 16_384
 # A tile is multiplied in strips of about this many scores, which bounds a task's memory.
 _STRIP_SCORES = 2**21
 _MIN_BLOCK_ROWS = 256
+_ENTRY = np.dtype([("mid", np.int64), ("cosine", np.float64)])
 
 
-def similar_pairs(
-    movies: DataFrame, threshold: float = MIN_SIMILARITY, block_rows: int = BLOCK_ROWS
+def similar_lists(
+    movies: DataFrame, threshold: float = MIN_SIMILARITY, rounded: bool = True, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """``(mid, other_mid, cosine, sim)``, both ways, of all vectors whose rounded cosine ``sim`` is above
-    ``threshold``. A zero vector has no pairs."""
-    to_fill_cluster = math.ceil(math.sqrt(2 * parallelism(movies.sparkSession)))
+    """The stored list of each movie: all others whose rounded cosine with it is above ``threshold``.
+
+    Lists are ordered by the rounded cosine, and hold it or the full one. A zero vector resembles nothing.
+    """
+    to_fill_cluster = math.ceil(2 * math.sqrt(parallelism(movies.sparkSession)))
     blocks = _block_count(movies.count(), block_rows, to_fill_cluster)
-    one_cell = movies.withColumns({"cell": F.lit(0), "blocks": F.lit(blocks)})
-    return both_ways(pairs_within_cells(one_cell, threshold), "mid", "other_mid")
+    return similar_within_cells(movies.withColumns({"cell": F.lit(0), "blocks": F.lit(blocks)}), threshold, rounded)
 
 
 def top_movies(
@@ -55,26 +62,23 @@ def top_movies(
     return top_within_cells(users.withColumns(one_shard), movies.withColumns(one_shard), k)
 
 
-def both_ways(pairs: DataFrame, left: str, right: str) -> DataFrame:
-    """Each pair and its mirror image, from one pass over the pairs."""
-    mirrored = F.struct(F.col(right).alias(left), F.col(left).alias(right))
-    values = [column for column in pairs.columns if column not in (left, right)]
-    return pairs.select(F.inline(F.array(F.struct(left, right), mirrored)), *values)
-
-
 def is_nonzero(features: str) -> Column:
     """Whether the vector has a direction."""
     return (F.array_max(features) != 0) | (F.array_min(features) != 0)
 
 
-def pairs_within_cells(movies: DataFrame, threshold: float) -> DataFrame:
-    """The similar pairs, lower id first, among movies that share a ``cell``, which is cut into ``blocks``."""
+def similar_within_cells(movies: DataFrame, threshold: float, rounded: bool) -> DataFrame:
+    """The lists of similar movies among those that share a ``cell``, which is cut into ``blocks``.
+
+    A trained model can make a third of all pairs similar. So a tile's pairs travel as one piece of a list per
+    movie, not as a row each.
+    """
 
     def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
         low, high = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
         if len(low) and len(high):
-            yield from _pairs_above(low, high, threshold, same_block=len(low) == len(tile))
+            yield from _list_pieces(low, high, threshold, same_block=len(low) == len(tile))
 
     tiles = (
         movies.where(is_nonzero("features"))
@@ -84,7 +88,8 @@ def pairs_within_cells(movies: DataFrame, threshold: float) -> DataFrame:
     )
     key = ["cell", "low", "high"]
     tiles = spread(tiles.select(*key, "block", "mid", "features"), *key).groupBy(*key)
-    return tiles.applyInArrow(score_tile, "mid bigint, other_mid bigint, cosine double, sim double")
+    pieces = spread(tiles.applyInArrow(score_tile, "mid bigint, entries binary"), "mid")
+    return pieces.sortWithinPartitions("mid").mapInArrow(partial(_whole_lists, rounded=rounded), SIMILAR_LISTS.schema)
 
 
 def top_within_cells(users: DataFrame, movies: DataFrame, k: int) -> DataFrame:
@@ -133,23 +138,44 @@ def _unit_vectors(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return block["mid"].to_numpy(), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _pairs_above(low: pa.Table, high: pa.Table, threshold: float, same_block: bool) -> Iterator[pa.RecordBatch]:
+def _list_pieces(low: pa.Table, high: pa.Table, threshold: float, same_block: bool) -> Iterator[pa.RecordBatch]:
+    """Each pair is scored once and entered on both sides, so its two directions always agree."""
     (low_ids, low_vectors), (high_ids, high_vectors) = _unit_vectors(low), _unit_vectors(high)
     for strip in _strips(np.arange(len(low)), len(high)):
         cosines = low_vectors[strip] @ high_vectors.T
         row, column = np.nonzero(cosines > threshold - SCORE_STEP)
         first, second, cosine = low_ids[strip[row]], high_ids[column], cosines[row, column]
-        sim = round_scores(cosine)
-        pairs = {"mid": np.minimum(first, second), "other_mid": np.maximum(first, second)}
-        once = first < second if same_block else True
-        yield pa.record_batch(pairs | {"cosine": cosine, "sim": sim}).filter(once & (sim > threshold))
+        similar = (round_scores(cosine) > threshold) & (first < second if same_block else True)
+        first, second, cosine = first[similar], second[similar], cosine[similar]
+        entries = np.rec.fromarrays([np.append(second, first), np.tile(cosine, 2)], dtype=_ENTRY)
+        pieces = _grouped(np.append(first, second), np.asarray(entries))
+        if pieces:
+            yield pa.record_batch({"mid": list(pieces), "entries": [piece.tobytes() for piece in pieces.values()]})
+
+
+def _whole_lists(batches: Iterator[pa.RecordBatch], rounded: bool) -> Iterator[pa.RecordBatch]:
+    """Merge the adjacent pieces of one movie at a time. A neighbour that several tiles found is listed once."""
+    pieces = (piece for batch in batches for piece in batch.to_pylist())
+    for mid, own_pieces in groupby(pieces, key=itemgetter("mid")):
+        entries = np.frombuffer(b"".join(piece["entries"] for piece in own_pieces), _ENTRY)
+        mids, first = np.unique(entries["mid"], return_index=True)
+        cosines = entries["cosine"][first]
+        sims = round_scores(cosines)
+        order = np.argsort(-sims, kind="stable")
+        recs = pa.StructArray.from_arrays([mids[order], (sims if rounded else cosines)[order]], ["mid", "score"])
+        bounds = np.append(np.arange(0, len(recs), MAX_ROW_ENTRIES), len(recs)).astype(np.int32)
+        rows = pa.ListArray.from_arrays(bounds, recs)
+        yield pa.record_batch({"mid": np.full(len(rows), mid), "start": bounds[:-1], "recs": rows})
+
+
+def _grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(keys)
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(values[order], starts[1:])))
 
 
 def _rows_by_cell(block: pa.Table) -> dict[int, np.ndarray]:
-    cells, rows = pc.list_flatten(block["cells"]).to_numpy(), pc.list_parent_indices(block["cells"]).to_numpy()
-    order = np.argsort(cells, kind="stable")
-    distinct, starts = np.unique(cells[order], return_index=True)
-    return dict(zip(distinct, np.split(rows[order], starts[1:])))
+    return _grouped(pc.list_flatten(block["cells"]).to_numpy(), pc.list_parent_indices(block["cells"]).to_numpy())
 
 
 def _first_k(rows: np.ndarray, mids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.session import parallelism
+from matinee.sources.scratch import materialize
 
 # Up to this many ids are pushed into a scan as a literal list.
 MAX_PUSHED_IDS = 5_000
@@ -17,13 +18,18 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that may have a hot key to a ``lookup`` that was computed per key.
+    """Join rows that may have a hot key to a ``lookup`` that was computed per key, and let Spark split the key."""
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(splittable(lookup, *keys), keys, how)
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An aggregate is
-    already partitioned by its key, would be joined in place, and so would keep the hot key in one task. The
-    rebalance ends that, and lets Spark measure the lookup before it chooses between broadcast and shuffle.
+
+def splittable(lookup: DataFrame, *keys: str) -> DataFrame:
+    """The same rows, prepared for a join in which adaptive execution can split a hot key of the other side.
+
+    It does so only if both sides come straight from a shuffle. An aggregate is already partitioned by its key,
+    would be joined in place, and so would hold the hot key in one task. Restating the key hides that.
     """
-    return rows.join(lookup.hint("rebalance"), [on] if isinstance(on, str) else list(on), how)
+    return lookup.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def having_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -60,8 +66,8 @@ def salted_join(
     return left.join(right.hint("merge"), keys).drop("_salt")
 
 
-def id_filter(rows: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows of any table whose integer ``column`` occurs in ``rows``.
+def fetcher(rows: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that fetches, in one scan, the rows of a table whose integer ``column`` occurs in ``rows``.
 
     A few ids become a predicate that reaches the scan, where the files' statistics and Bloom filters skip
     the other row groups. That keeps a small batch cheap against a large table. More ids become a join.
@@ -69,6 +75,6 @@ def id_filter(rows: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
     ids = rows.select(column).dropna()
     few = ids.distinct().limit(MAX_PUSHED_IDS + 1).agg(F.collect_list(column)).first()[0]
     if len(few) > MAX_PUSHED_IDS:
-        return lambda table: having_key(table, ids)
+        return lambda table: materialize(having_key(table, ids).select(table.columns))
     wanted = F.expr(f"{column} IN ({', '.join(f'{value:d}' for value in few)})") if few else F.lit(False)
-    return lambda table: table.where(wanted)
+    return lambda table: materialize(table.where(wanted))

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.scores import dot
+from matinee.functions.vectors import dot
 from matinee.operators.joins import flag_key
 
 TEST_SHARE = 0.2

@@ -18,7 +18,12 @@ _FIELDS = {"uid": parse_integer, "mid": parse_integer, "score": parse_decimal, "
 def format_rating_log(events: DataFrame) -> DataFrame:
     """``(seq, line)``: the log message of each rating event."""
     payload = F.concat_ws("|", *(F.col(name).cast("string") for name in _FIELDS))
-    return events.select("seq", F.concat(F.lit(MARKER), payload).alias("line"))
+    return payload_lines(events.withColumn("payload", payload))
+
+
+def payload_lines(payloads: DataFrame) -> DataFrame:
+    """``(seq, line)`` for bare payloads, so that every job that reads the log can read them too."""
+    return payloads.select("seq", F.concat(F.lit(MARKER), "payload").alias("line"))
 
 
 def rating_payloads(log: DataFrame) -> DataFrame:
@@ -27,21 +32,16 @@ def rating_payloads(log: DataFrame) -> DataFrame:
     return log.where(F.col("line").contains(MARKER)).withColumn("payload", payload)
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``valid`` and the typed ``uid, mid, score, ts``, which are all null unless all four can be read."""
-    typed = payloads.withColumn("_fields", F.split("payload", r"\|")).select(
-        *payloads.columns,
-        *(parse(F.get("_fields", index)).alias(name) for index, (name, parse) in enumerate(_FIELDS.items())),
+def parse_rating_log(log: DataFrame) -> DataFrame:
+    """The log's rating lines with ``valid`` and ``uid, mid, score, ts``, all null unless all can be read."""
+    typed = rating_payloads(log).withColumn("fields", F.split("payload", r"\|")).select(
+        "seq",
+        "line",
+        *(parse(F.get("fields", index)).alias(name) for index, (name, parse) in enumerate(_FIELDS.items())),
     )
     valid = F.least(*(F.col(name).isNotNull() for name in _FIELDS))
-    return parse_once(
-        typed.withColumns({"valid": valid} | {name: F.when(valid, F.col(name)) for name in _FIELDS})
-    )
-
-
-def parse_rating_log(log: DataFrame) -> DataFrame:
-    """The log's rating lines, parsed. Other lines give no row."""
-    return parse_payloads(rating_payloads(log))
+    checked = {"valid": valid, "line": F.when(~valid, F.col("line"))}
+    return parse_once(typed.withColumns(checked | {name: F.when(valid, F.col(name)) for name in _FIELDS}))
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:

@@ -120,9 +120,10 @@ class Store:
         return _conform(table, self.spark.range(0).select()).limit(0)
 
     def view(self, table: Table) -> DataFrame:
-        """Expose the table's current rows to ``spark.sql`` under the table's name."""
-        self.read(table).createOrReplaceTempView(table.name)
-        return self.spark.table(table.name)
+        """Like ``read``, and expose the rows to ``spark.sql`` under the table's name."""
+        rows = self.read(table)
+        rows.createOrReplaceTempView(table.name)
+        return rows
 
     def commit(self, *changes: Change, progress: dict[str, int | str] | None = None) -> None:
         """Write the changes, then publish them and the jobs' ``progress`` marks in one step."""
@@ -151,6 +152,14 @@ class Store:
         if changed:
             self.commit(*(replace(table, self.read(table)) for table in changed))
 
+    def unused_paths(self, table: Table) -> list[str]:
+        """The table's folders that it no longer needs, or that a failed or running write has made.
+
+        The store never removes them itself, since it cannot know who is still reading.
+        """
+        written = Location(self.spark, f"{self.root}/{table.name}").names("*")
+        return sorted({f"{self.root}/{table.name}/{name}" for name in written} - set(self.paths(table)))
+
     def _current(self) -> dict:
         while self._commits.contains(_manifest_name(self._version + 1)):
             version = self._version + 1

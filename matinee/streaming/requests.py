@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.jobs.maintenance import account_changes
 from matinee.jobs.search import rebuild_documents
-from matinee.operators.joins import id_filter
+from matinee.operators.joins import fetcher
 from matinee.operators.tags import extended_documents, posted_tags, refused_tags
 from matinee.sources.store import Change, Store, append, upsert
 from matinee.streaming.runner import start_job
@@ -23,7 +23,7 @@ def start_tag_intake(
 
     def step(rows: DataFrame) -> list[Change]:
         posted = posted_tags(rows)
-        documents = id_filter(posted, "mid")(target.read(SEARCH_DOCUMENTS))
+        documents = fetcher(posted, "mid")(target.read(SEARCH_DOCUMENTS))
         return [
             append(TAGS, posted),
             append(REFUSED_REQUESTS, refused_tags(rows)),

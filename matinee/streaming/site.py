@@ -17,7 +17,7 @@ from matinee.concurrency import side_by_side
 from matinee.jobs.maintenance import REMOVALS, account_changes
 from matinee.jobs.search import index_revision, search_changes
 from matinee.operators.index import TAG_FIELD, build_postings, tag_field_texts
-from matinee.operators.joins import flag_key, having_key, id_filter, join_skewed, lacking_key
+from matinee.operators.joins import fetcher, flag_key, having_key, join_skewed, lacking_key
 from matinee.operators.lists import unpack_lists
 from matinee.operators.live import HISTORY_LENGTH, Similarity, live_recs, newest_events, seen_movies
 from matinee.operators.ranking import top_k
@@ -85,9 +85,9 @@ def _catalogue_changes(store: Store, requests: DataFrame) -> list[Change]:
     posted = join_skewed(posted_tags(requests), last_removals, TAGS.key, "left")
     posted = posted.where(F.col("until").isNull() | (F.col("seq") > F.col("until"))).drop("until")
 
-    touched = id_filter(posted.select("mid").union(removed_tags.select("mid")).union(removed_movies), "mid")
+    touched = fetcher(posted.select("mid").union(removed_tags.select("mid")).union(removed_movies), "mid")
     movies = lacking_key(touched(store.read(MOVIES)), removed_movies)
-    tags = materialize(lacking_key(touched(store.read(TAGS)), removed_tags).unionByName(posted))
+    tags = lacking_key(touched(store.read(TAGS)), removed_tags).unionByName(posted)
     postings = flag_key(touched(store.read(POSTINGS)), removed_movies, "removed")
     outdated = postings.where(F.col("removed") | (F.col("field") == TAG_FIELD))
     return [
@@ -110,7 +110,7 @@ def _rating_changes(store: Store, events: DataFrame, requests: DataFrame, simila
     newly_removed = _removals(requests, "remove_movie")
     listing_removed = having_key(unpack_lists(store.read_or_empty(LIVE_LISTS)), newly_removed)
     users = materialize(entries.select("uid").union(listing_removed.select("uid")).distinct())
-    of_users = id_filter(users, "uid")
+    of_users = fetcher(users, "uid")
 
     journal = having_key(of_users(store.read_or_empty(RATING_JOURNAL)), entries.select(*PAIR))
     reset, replayed = _replay(journal.unionByName(entries))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matinee.operators.joins import having_key, id_filter, lacking_key
+from matinee.operators.joins import fetcher, having_key, lacking_key
 from matinee.operators.ranking import best_first, top_k
 from matinee.operators.rating_log import parse_rating_log
 from matinee.operators.ratings import PAIR
@@ -47,7 +47,7 @@ def start_movie_statistics(
     def step(rows: DataFrame) -> list[Change]:
         batch = EventBatch(target, rows)
         changes = _score_counts(batch.new_ratings, 1).union(_score_counts(batch.old_ratings, -1))
-        counts = add_counts(id_filter(rows, "mid")(target.read(SCORE_COUNTS)), changes, "n")
+        counts = add_counts(fetcher(rows, "mid")(target.read(SCORE_COUNTS)), changes, "n")
         tables = _movie_tables(materialize(counts))
         return [*batch.rating_changes(), *(upsert(table, rows) for table, rows in tables.items())]
 
@@ -65,7 +65,7 @@ def start_hot_movies(log: DataFrame, target: Store, live: bool = False) -> list[
         moves = materialize(_earlier_months(EventBatch(target, rows)))
         signed = F.stack(F.lit(2), "yearmonth", F.lit(1), "old_month", F.lit(-1)).alias("yearmonth", "n_ratings")
         changes = moves.select("mid", signed).dropna()
-        stored = id_filter(changes, "yearmonth")(target.read_or_empty(LIVE_MONTHLY_COUNTS))
+        stored = fetcher(changes, "yearmonth")(target.read_or_empty(LIVE_MONTHLY_COUNTS))
         changed = materialize(add_counts(having_key(stored, changes.select(*entry)), changes, "n_ratings"))
         months = lacking_key(stored, changes.select(*entry)).unionByName(changed)
         charts = top_k(months, ["yearmonth"], best_first("n_ratings"), HOT_LIST_LENGTH)

@@ -151,3 +151,5 @@ LIVE_MONTHLY_COUNTS = Table(
 HOT_LISTS = Table("hot_lists", f"{MONTHLY_COUNTS.schema}, rank int", key=("yearmonth",))
 RATING_JOURNAL = Table("rating_journal", f"{RATING_EVENTS.schema}, removal boolean", lookup_by=_UID)
 REMOVED_MOVIES = Table("removed_movies", "mid bigint")
+
+ALL_TABLES = tuple(value for value in dict(globals()).values() if isinstance(value, Table))
