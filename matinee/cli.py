@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +16,7 @@ from matinee.operators.rating_log import payload_lines
 from matinee.session import build_session
 from matinee.sources.delivery import FILE_NAMES
 from matinee.sources.feeds import read_feed, read_kafka_log
-from matinee.sources.store import Store
+from matinee.sources.store import Store, replace
 from matinee.streaming.log import start_log_filter, start_log_parser
 from matinee.streaming.ratings import start_history, start_rating_intake
 from matinee.streaming.recommender import start_log_recommender, start_recommender
@@ -25,6 +26,19 @@ from matinee.streaming.site import start_all_changes
 from matinee.streaming.statistics import start_hot_movies, start_movie_statistics
 from matinee.tables import CHANGE_REQUESTS, MOVIES, RATING_EVENTS, RATING_PAYLOADS, SERVICE_LOG, Table
 
+
+def run_query(source: Store, target: Store, name: str, save: bool) -> None:
+    """Run a named query from matinee.plans, such as search.text_search, and show or save its result."""
+    module, function = name.split(".")
+    result = getattr(import_module(f"matinee.plans.{module}"), function)(source.spark, source.root)
+    if save:
+        table = Table(f"result_of_{function}", result.schema.toNullable().toDDL())
+        target.commit(replace(table, result))
+        print(*target.paths(table))
+    else:
+        result.show()
+
+
 # Each command with its function and the names of that function's arguments besides ``target``.
 BATCH_JOBS = {
     "load": (load.load_delivery, "source", "strict", "last_line_wins", "milliseconds"),
@@ -35,6 +49,7 @@ BATCH_JOBS = {
     "train": (offline.train_model, "source", "settings"),
     "refit": (offline.refit_model, "source", "settings"),
     "retrain": (offline.retrain_after_events, "source", "settings"),
+    "add-users": (offline.add_new_users, "source", "settings"),
     "tune": (offline.tune_model, "source"),
     "user-lists": (offline.refresh_user_lists, "source", "approximate"),
     "similar-lists": (offline.refresh_similar_lists, "source", "approximate"),
@@ -57,6 +72,7 @@ BATCH_JOBS = {
     "export-log": (exchange.export_rating_log, "source"),
     "nightly": (site.refresh_nightly, "source", "run"),
     "bring-up": (site.bring_up_site, "source", "run"),
+    "query": (run_query, "source", "name", "save"),
 }
 STREAMING_JOBS = {
     "filter-log": (start_log_filter, "log"),
@@ -84,6 +100,8 @@ _OPTIONS = {
     "buckets": {"--buckets": {"type": int, "default": GENRE_BUCKETS, "help": "0 compares genre words exactly"}},
     "length": {"--length": {"type": int, "help": "entries per list; all by default"}},
     "run": {"--run": {"required": True, "help": "a name for the run; give it again to resume"}},
+    "name": {"name": {"metavar": "MODULE.QUERY"}},
+    "save": {"--save": _SWITCH | {"help": "store the whole result in the target and print its folder"}},
     "model": {"--model": {"help": "a label to store with the lists"}},
     "settings": {
         "--factors": {"type": int, "default": AlsSettings.factors},

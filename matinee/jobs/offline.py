@@ -5,13 +5,12 @@ import logging
 from pyspark.sql import DataFrame
 
 from matinee.jobs.maintenance import merge_rating_events
-from matinee.operators.als import AlsSettings, fit_als, refit_als, tune_als
+from matinee.operators.als import AlsSettings, fit_als, fold_in_users, refit_als, tune_als
 from matinee.operators.approximate import similar_lists_approx, top_movies_approx
 from matinee.operators.dense import similar_lists, top_movies
 from matinee.operators.lists import pack_lists
 from matinee.operators.model import FactorModel
-from matinee.operators.ranking import best_first, top_k
-from matinee.sources.store import Change, Store, replace
+from matinee.sources.store import Change, Store, append, replace
 from matinee.tables import MOVIE_FACTORS, RATINGS, SIMILAR_LISTS, TUNING_RESULTS, USER_FACTORS, USER_LISTS
 
 log = logging.getLogger(__name__)
@@ -63,6 +62,14 @@ def retrain_after_events(source: Store, target: Store, settings: AlsSettings = A
     target.commit(*map(replace, _MODEL_TABLES, model), _user_lists(model))
 
 
+def add_new_users(source: Store, target: Store, settings: AlsSettings = AlsSettings()) -> None:
+    """Give raters whom the stored model does not know a vector and a list, without training again."""
+    target.adopt(source, *_MODEL_TABLES)
+    model = read_model(target)
+    users = fold_in_users(source.read(RATINGS), model, settings)
+    target.commit(append(USER_FACTORS, users), append(USER_LISTS, pack_lists(top_movies(users, model.movies), ["uid"])))
+
+
 def refresh_user_lists(source: Store, target: Store, approximate: bool = False) -> None:
     """Replace each user's list of best movies, from the stored model. Rated movies stay in."""
     target.commit(_user_lists(read_model(source), approximate))

@@ -3,31 +3,29 @@
 These jobs use the stored results of the other jobs where ``source`` has them, and compute them otherwise.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from matinee.concurrency import side_by_side
 from matinee.jobs.offline import read_model
-from matinee.jobs.search import read_index
-from matinee.jobs.statistics import read_statistics
+from matinee.jobs.search import current_index
+from matinee.jobs.statistics import current_averages, current_statistics
 from matinee.operators.blending import SHELF_LENGTH, hybrid_recs, seed_movies
 from matinee.operators.dense import top_movies
-from matinee.operators.index import catalogue_index
 from matinee.operators.lists import sort_lists, unpack_lists
 from matinee.operators.live import ListSimilarity, final_recs
 from matinee.operators.pages import HomeShelves, detail_pages, home_shelves, scored_catalogue
 from matinee.operators.search import more_like_this
-from matinee.operators.statistics import average_scores, movie_statistics
+from matinee.sources.scratch import materialize
 from matinee.sources.store import Store, replace
 from matinee.tables import (
-    AVERAGE_SCORES,
     DETAIL_PAGES,
     HOME_FEED,
     HOME_PAGES,
     LIVE_LISTS,
-    MONTHLY_COUNTS,
     MOVIE_NEIGHBOURS,
     MOVIES,
-    POSTINGS,
     RATING_EVENTS,
     RATINGS,
     SIMILAR_LISTS,
@@ -49,9 +47,7 @@ def refresh_home_pages(source: Store, target: Store) -> None:
 
 def refresh_detail_pages(source: Store, target: Store) -> None:
     """Replace every movie's detail page: its score, its tags and its most similar movies."""
-    stored = source.has(AVERAGE_SCORES)
-    averages = source.read(AVERAGE_SCORES) if stored else average_scores(source.read(RATINGS))
-    catalogue = scored_catalogue(source.read(MOVIES), averages, ["name"])
+    catalogue = scored_catalogue(source.read(MOVIES), current_averages(source), ["name"])
     target.commit(replace(DETAIL_PAGES, detail_pages(catalogue, source.read(TAGS), movie_lists(source))))
 
 
@@ -65,14 +61,12 @@ def blended_recs(source: Store) -> DataFrame:
     ratings, events, lists = source.read(RATINGS), source.read_or_empty(RATING_EVENTS), movie_lists(source)
 
     def text_neighbours() -> DataFrame:
-        stored = source.has(POSTINGS)
-        index = read_index(source) if stored else catalogue_index(source.read(MOVIES), source.read(TAGS))
-        return more_like_this(index, SHELF_LENGTH)
+        return materialize(more_like_this(current_index(source), SHELF_LENGTH))
 
     def live() -> DataFrame:
         if source.has(LIVE_LISTS) or not source.has(RATING_EVENTS):
             return unpack_lists(source.read_or_empty(LIVE_LISTS))
-        return final_recs(events, ratings, ListSimilarity(lists))
+        return materialize(final_recs(events, ratings, ListSimilarity(lists)))
 
     return hybrid_recs(seed_movies(ratings, events), lists, *side_by_side(source.spark, text_neighbours, live))
 
@@ -85,7 +79,5 @@ def predicted_recs(source: Store) -> DataFrame:
 
 
 def _home_shelves(source: Store) -> HomeShelves:
-    stored = source.has(AVERAGE_SCORES) and source.has(MONTHLY_COUNTS)
-    statistics = read_statistics(source) if stored else movie_statistics(source.read(RATINGS))
-    users, movies = source.read(USERS), source.read(MOVIES)
-    return home_shelves(users, movies, statistics, blended_recs(source), predicted_recs(source))
+    parts = (partial(part, source) for part in (current_statistics, blended_recs, predicted_recs))
+    return home_shelves(source.read(USERS), source.read(MOVIES), *side_by_side(source.spark, *parts))

@@ -1,15 +1,18 @@
 """Building and updating the search documents and their index."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.index import (
     TAG_FIELD,
     SearchIndex,
-    build_postings,
+    build_index,
     catalogue_index,
     revised_statistics,
-    tag_field_texts,
+    tag_postings,
+    text_postings,
 )
 from matinee.operators.joins import fetcher
 from matinee.operators.tags import search_documents
@@ -25,25 +28,38 @@ def read_index(store: Store) -> SearchIndex:
     return SearchIndex(*map(store.read, INDEX_TABLES))
 
 
+def current_index(source: Store, fields: Sequence[str] | None = None) -> SearchIndex:
+    """The stored index if there is one. Otherwise a fresh one, of only some ``fields`` of the movies if given."""
+    if source.has(POSTINGS):
+        return read_index(source)
+    movies = source.read(MOVIES)
+    return build_index(text_postings(movies, fields)) if fields else catalogue_index(movies, source.read(TAGS))
+
+
 def rebuild_documents(source: Store, target: Store) -> None:
     """Replace the search documents: every movie with its tags."""
-    target.commit(replace(SEARCH_DOCUMENTS, search_documents(source.read(MOVIES), source.read(TAGS))))
+    target.commit(new_documents(source.read(MOVIES), source.read(TAGS)))
 
 
 def rebuild_index(source: Store, target: Store) -> None:
     """Replace the inverted index of the movies and their tags."""
-    target.commit(*_index_changes(source.read(MOVIES), source.read(TAGS)))
+    target.commit(*new_index(source.read(MOVIES), source.read(TAGS)))
 
 
-def search_changes(movies: DataFrame, tags: DataFrame) -> list[Change]:
-    """The changes that rebuild both the documents and the index."""
-    return [replace(SEARCH_DOCUMENTS, search_documents(movies, tags)), *_index_changes(movies, tags)]
+def new_documents(movies: DataFrame, tags: DataFrame) -> Change:
+    """The change that rebuilds the search documents."""
+    return replace(SEARCH_DOCUMENTS, search_documents(movies, tags))
+
+
+def new_index(movies: DataFrame, tags: DataFrame) -> list[Change]:
+    """The changes that rebuild the index."""
+    return list(map(replace, INDEX_TABLES, catalogue_index(movies, tags)))
 
 
 def index_posted_tags(store: Store, movies: DataFrame, posted: DataFrame) -> list[Change]:
     """The changes that add newly posted tags to the stored index. Only the new tags are split into terms."""
     old = fetcher(posted, "mid")(store.read(POSTINGS).where(F.col("field") == TAG_FIELD))
-    return index_revision(store, old, build_postings(tag_field_texts(movies, posted), extending=old))
+    return index_revision(store, old, tag_postings(movies, posted, extending=old))
 
 
 def index_revision(store: Store, old: DataFrame, new: DataFrame) -> list[Change]:
@@ -55,7 +71,3 @@ def index_revision(store: Store, old: DataFrame, new: DataFrame) -> list[Change]
         upsert(TERM_STATS, terms, clearing=old),
         replace(FIELD_STATS, fields),
     ]
-
-
-def _index_changes(movies: DataFrame, tags: DataFrame) -> list[Change]:
-    return list(map(replace, INDEX_TABLES, catalogue_index(movies, tags)))

@@ -8,6 +8,7 @@ from matinee.operators.ratings import inserted_ratings, rating_updates
 from matinee.operators.statistics import (
     MovieStatistics,
     add_counts,
+    average_scores,
     genre_top_movies,
     monthly_counts,
     movie_statistics,
@@ -27,9 +28,16 @@ def refresh_statistics(source: Store, target: Store) -> None:
     target.commit(*map(replace, _STATISTICS_TABLES, statistics), replace(GENRE_TOP_LISTS, genre_lists))
 
 
-def read_statistics(store: Store) -> MovieStatistics:
-    """The stored statistics."""
-    return MovieStatistics(*map(store.read, _STATISTICS_TABLES))
+def current_statistics(source: Store) -> MovieStatistics:
+    """The stored statistics if all are there, and otherwise fresh ones."""
+    if all(map(source.has, _STATISTICS_TABLES)):
+        return MovieStatistics(*map(source.read, _STATISTICS_TABLES))
+    return movie_statistics(source.read(RATINGS))
+
+
+def current_averages(source: Store) -> DataFrame:
+    """The stored average scores if they are there, and otherwise fresh ones."""
+    return source.read(AVERAGE_SCORES) if source.has(AVERAGE_SCORES) else average_scores(source.read(RATINGS))
 
 
 def add_to_monthly_counts(store: Store, ratings: DataFrame, events: DataFrame, batch: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Registrations, genre choices and removals of accounts.
 
 Requests take effect in ``seq`` order, yet they are not walked one by one. The code first works out each
-account's *span*, the range of ``seq`` in which it exists. Any request is then decided by a join to the spans.
+account's *span*, the range of ``seq`` from ``since`` to ``until`` in which it exists, where null is open-ended.
+Any request is then decided by a join to the spans.
 """
 
 from typing import NamedTuple
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.text import name_hash, pieces
-from matinee.operators.joins import having_key, join_skewed
+from matinee.operators.joins import flag_key, join_skewed
 from matinee.operators.lists import collect_in_order, or_empty
 from matinee.sources.scratch import materialize
 
@@ -51,10 +52,12 @@ def apply_account_requests(users: DataFrame, requests: DataFrame) -> AccountUpda
     choices = requests.where(action == "pref")
     removals = requests.where(action == "remove_user").select("username", F.col("seq").alias("until"))
 
+    named = flag_key(users, requests.select("username"), "named")
+    concerned = flag_key(named, registrations.select("uid"), "holds_id").where(F.col("named") | F.col("holds_id"))
     first_removals = removals.groupBy("username").agg(F.min("until").alias("until"))
-    stored = users.join(first_removals, "username", "left").withColumn("since", F.lit(None).cast("bigint"))
+    stored = materialize(concerned.select(*_ACCOUNT).join(first_removals, "username", "left"))
     opened = _opened_spans(stored, registrations.dropna(subset="username"), removals)
-    spans = materialize(having_key(stored, requests.select("username")).unionByName(opened))
+    spans = stored.unionByName(opened, allowMissingColumns=True)
 
     decisions = _with_span(registrations.unionByName(choices), spans).withColumn("status", _status())
     lasting = decisions.where((action == "pref") & (F.col("status") == "accepted") & F.col("until").isNull())

@@ -27,7 +27,7 @@ from matinee.sources.scratch import materialize
 
 # The cell centres go to every task, so their number is fixed: 16,384 centres of 50 doubles are 6.5 MB.
 MAX_CELLS = 16_384
-_TRAINING_ROWS_PER_CELL = 100
+_TRAINING_ROWS_PER_CELL = 40
 _CALIBRATION_USERS = 500
 
 
@@ -101,17 +101,17 @@ def top_movies_approx(
     n_shards = math.ceil(n_movies / block_rows)
     shard = F.explode(F.array_distinct(F.transform("cells", lambda cell: cell % n_shards)))
     users, movies = users.withColumn("shard", shard), movies.withColumn("shard", shard)
-    user_blocks = users.groupBy("shard").agg(F.ceil(F.count("*") * 8 / block_rows).alias("user_blocks"))
-    movie_blocks = movies.groupBy("shard").agg(F.ceil(F.count("*") / (2 * block_rows)).alias("movie_blocks"))
+    user_blocks = users.groupBy("shard").agg(F.ceil(F.count("*") * 8 / block_rows).alias("left_blocks"))
+    movie_blocks = movies.groupBy("shard").agg(F.ceil(F.count("*") / (2 * block_rows)).alias("right_blocks"))
     sizes = user_blocks.join(movie_blocks, "shard")
-    return top_within_cells(join_skewed(users, sizes, "shard"), join_skewed(movies, sizes, "shard"), k)
+    return top_within_cells(join_skewed(users, sizes, "shard"), join_skewed(movies, sizes, "shard"), k, ["shard"])
 
 
 def _cell_centres(movies: DataFrame, n_movies: int, seed: int) -> np.ndarray:
     n_cells = min(MAX_CELLS, math.ceil(2 * math.sqrt(n_movies)))
     training = movies.sample(min(1.0, n_cells * _TRAINING_ROWS_PER_CELL / n_movies), seed)
-    k_means = KMeans(k=n_cells, initMode="random", solver="row", maxIter=6, seed=seed)
-    return np.array(k_means.fit(training.select(array_to_vector("features").alias("features"))).clusterCenters())
+    k_means = KMeans(k=n_cells, initMode="random", solver="row", maxIter=4, seed=seed)
+    return np.array(k_means.fit(training.withColumn("features", array_to_vector("features"))).clusterCenters())
 
 
 def _best_cells(centres: np.ndarray, n: int, handicap: np.ndarray | float = 0.0) -> Column:

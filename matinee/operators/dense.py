@@ -1,13 +1,11 @@
 """Exact neighbours among dense vectors.
 
-An exact answer has to weigh every pair, since no index prunes well in fifty dimensions. But no pair needs to
-become a row. Spark cuts the vectors into blocks of bounded size and brings two blocks together in a *tile*;
-one matrix product scores the tile, and only the winners leave the task. ``approximate`` has the variants that
-skip most pairs.
+An exact answer has to weigh every pair, since no index prunes well in fifty dimensions. It does so in ``tiles``,
+with one matrix product each. ``approximate`` has the variants that skip most pairs.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -23,6 +21,7 @@ from matinee.functions.vectors import SCORE_STEP, round_scores, to_matrix
 from matinee.operators.joins import spread
 from matinee.operators.lists import MAX_ROW_ENTRIES
 from matinee.operators.ranking import best_first, top_k
+from matinee.operators.tiles import block_count, by_tile, every_block, grouped, own_block, score_tiles
 from matinee.session import parallelism
 from matinee.tables import SIMILAR_LISTS
 
@@ -31,7 +30,6 @@ BLOCK_ROWS = 16_384
 
 # A tile is multiplied in strips of about this many scores, which bounds a task's memory.
 _STRIP_SCORES = 2**21
-_MIN_BLOCK_ROWS = 256
 _ENTRY = np.dtype([("mid", np.int64), ("cosine", np.float64)])
 
 
@@ -43,7 +41,7 @@ def similar_lists(
     Lists are ordered by the rounded cosine, and hold it or the full one. A zero vector resembles nothing.
     """
     to_fill_cluster = math.ceil(2 * math.sqrt(parallelism(movies.sparkSession)))
-    blocks = _block_count(movies.count(), block_rows, to_fill_cluster)
+    blocks = block_count(movies.count(), block_rows, to_fill_cluster)
     return similar_within_cells(movies.withColumns({"cell": F.lit(0), "blocks": F.lit(blocks)}), threshold, rounded)
 
 
@@ -51,15 +49,14 @@ def top_movies(
     users: DataFrame, movies: DataFrame, k: int = USER_LIST_LENGTH, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """``(uid, mid, score, rank)``: each user's ``k`` highest rounded dot products above 0."""
-    movie_blocks = _block_count(movies.count(), block_rows)
+    movie_blocks = block_count(movies.count(), block_rows)
     to_fill_cluster = math.ceil(parallelism(users.sparkSession) / movie_blocks)
-    one_shard = {
-        "shard": F.lit(0),
+    one_cell = {
         "cells": F.array(F.lit(0)),
-        "user_blocks": F.lit(_block_count(users.count(), block_rows, to_fill_cluster)),
-        "movie_blocks": F.lit(movie_blocks),
+        "left_blocks": F.lit(block_count(users.count(), block_rows, to_fill_cluster)),
+        "right_blocks": F.lit(movie_blocks),
     }
-    return top_within_cells(users.withColumns(one_shard), movies.withColumns(one_shard), k)
+    return top_within_cells(users.withColumns(one_cell), movies.withColumns(one_cell), k)
 
 
 def is_nonzero(features: str) -> Column:
@@ -82,53 +79,22 @@ def similar_within_cells(movies: DataFrame, threshold: float, rounded: bool) ->
 
     tiles = (
         movies.where(is_nonzero("features"))
-        .withColumn("block", _own_block("mid", "blocks"))
-        .withColumn("partner", _every_block("blocks"))
+        .withColumn("block", own_block("mid", "blocks"))
+        .withColumn("partner", every_block("blocks"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
-    key = ["cell", "low", "high"]
-    tiles = spread(tiles.select(*key, "block", "mid", "features"), *key).groupBy(*key)
-    pieces = spread(tiles.applyInArrow(score_tile, "mid bigint, entries binary"), "mid")
+    number = F.shiftright(F.col("high") * (F.col("high") + 1), 1) + F.col("low")
+    pieces = spread(by_tile(tiles, number, ["cell"]).applyInArrow(score_tile, "mid bigint, entries binary"), "mid")
     return pieces.sortWithinPartitions("mid").mapInArrow(partial(_whole_lists, rounded=rounded), SIMILAR_LISTS.schema)
 
 
-def top_within_cells(users: DataFrame, movies: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` best movies among those that share a ``shard`` and one of their ``cells``.
-
-    Each shard is cut into ``user_blocks`` times ``movie_blocks`` tiles.
-    """
-
-    def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        tile_users, tile_movies = (tile.filter(pc.is_valid(tile[side])) for side in ("uid", "mid"))
-        if len(tile_users) and len(tile_movies):
-            yield from _best_entries(tile_users, tile_movies, k)
-
-    key = ["shard", "user_block", "movie_block"]
-    users = users.withColumn("user_block", _own_block("uid", "user_blocks"))
-    users = users.withColumn("movie_block", _every_block("movie_blocks"))
-    movies = movies.withColumn("movie_block", _own_block("mid", "movie_blocks"))
-    movies = movies.withColumn("user_block", _every_block("user_blocks"))
-    tiles = users.select(*key, "cells", "features", "uid").unionByName(
-        movies.select(*key, "cells", "features", "mid"), allowMissingColumns=True
-    )
-    best = spread(tiles, *key).groupBy(*key).applyInArrow(score_tile, "uid bigint, mid bigint, score double")
+def top_within_cells(users: DataFrame, movies: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """Each user's ``k`` best movies among those in one of their ``cells``; see ``tiles.score_tiles``."""
+    kernel = partial(_best_entries, k=k)
+    best = score_tiles(users, movies, ("uid", "mid"), kernel, "uid bigint, mid bigint, score double", by)
     return top_k(best, ["uid"], best_first(), k)
 
 
-def _block_count(n_rows: int, block_rows: int, wanted: int = 1) -> int:
-    """Enough blocks to keep each near ``block_rows``, and up to ``wanted`` while they do not get tiny."""
-    return max(1, math.ceil(n_rows / block_rows), min(wanted, n_rows // _MIN_BLOCK_ROWS))
-
-
-def _own_block(id_column: str, blocks: str) -> Column:
-    return F.pmod(F.xxhash64(id_column), F.col(blocks))
-
-
-def _every_block(blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))
-
-
 def _strips(rows: np.ndarray, width: int) -> list[np.ndarray]:
     return np.array_split(rows, min(len(rows), math.ceil(len(rows) * width / _STRIP_SCORES)))
 
@@ -148,7 +114,7 @@ def _list_pieces(low: pa.Table, high: pa.Table, threshold: float, same_block: bo
         similar = (round_scores(cosine) > threshold) & (first < second if same_block else True)
         first, second, cosine = first[similar], second[similar], cosine[similar]
         entries = np.rec.fromarrays([np.append(second, first), np.tile(cosine, 2)], dtype=_ENTRY)
-        pieces = _grouped(np.append(first, second), np.asarray(entries))
+        pieces = grouped(np.append(first, second), np.asarray(entries))
         if pieces:
             yield pa.record_batch({"mid": list(pieces), "entries": [piece.tobytes() for piece in pieces.values()]})
 
@@ -168,14 +134,8 @@ def _whole_lists(batches: Iterator[pa.RecordBatch], rounded: bool) -> Iterator[p
         yield pa.record_batch({"mid": np.full(len(rows), mid), "start": bounds[:-1], "recs": rows})
 
 
-def _grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(keys)
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(values[order], starts[1:])))
-
-
 def _rows_by_cell(block: pa.Table) -> dict[int, np.ndarray]:
-    return _grouped(pc.list_flatten(block["cells"]).to_numpy(), pc.list_parent_indices(block["cells"]).to_numpy())
+    return grouped(pc.list_flatten(block["cells"]).to_numpy(), pc.list_parent_indices(block["cells"]).to_numpy())
 
 
 def _first_k(rows: np.ndarray, mids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:

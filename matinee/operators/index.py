@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.text import search_terms
-from matinee.operators.joins import having_key, spread
+from matinee.operators.joins import having_key, join_skewed, spread
 from matinee.operators.statistics import add_counts
 from matinee.operators.tags import searchable_tags
 from matinee.sources.scratch import materialize
@@ -16,6 +16,8 @@ TEXT_FIELDS = ("name", "descri", "genres", "actors", "directors")
 TAG_FIELD = "tags"
 TERM = ["field", "term"]
 
+_POSTING = (*TERM, "mid", "tf", "field_len")
+
 
 class SearchIndex(NamedTuple):
     """The postings and the statistics that ranking needs.
@@ -37,40 +39,40 @@ class SearchIndex(NamedTuple):
         return self.postings.join(self.terms, TERM)
 
 
-def movie_texts(movies: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
-    """``(mid, field, text)`` of the movies' own fields."""
-    return movies.unpivot("mid", list(fields), "field", "text")
-
+def text_postings(movies: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+    """The postings of the movies' own fields.
 
-def tag_field_texts(movies: DataFrame, tags: DataFrame) -> DataFrame:
-    """``(mid, field, text)`` of the catalogued movies' tags, one row per tag."""
-    known = searchable_tags(tags).join(movies, "mid", "left_semi")
-    return known.select("mid", F.lit(TAG_FIELD).alias("field"), F.col("tag").alias("text"))
+    The texts are shuffled once, by movie, before they are split; counting then needs no further shuffle.
+    """
+    texts = spread(movies.unpivot("mid", list(fields), "field", "text"), "mid")
+    split = texts.select("mid", "field", search_terms("text").alias("terms")).withColumn("field_len", F.size("terms"))
+    # A plain explode would make Spark test for empty arrays first, and so split every text twice more.
+    terms = split.withColumn("term", F.explode_outer("terms")).dropna(subset="term")
+    return terms.groupBy(*TERM, "mid", "field_len").agg(F.count("*").alias("tf")).select(*_POSTING)
 
 
-def build_postings(texts: DataFrame, extending: DataFrame | None = None) -> DataFrame:
-    """The postings of ``(mid, field, text)`` rows, added to the postings ``extending`` if given.
+def tag_postings(movies: DataFrame, tags: DataFrame, extending: DataFrame | None = None) -> DataFrame:
+    """The postings of the catalogued movies' tags, added to the postings ``extending`` if given.
 
-    The texts are shuffled once, by movie, before they are split; counting then needs no further shuffle.
+    Tags are split one by one, so that those of a hot movie never meet in one task.
     """
-    terms = spread(texts, "mid", "field").select(
-        "mid", "field", F.explode(search_terms("text")).alias("term"), F.lit(1).alias("tf")
-    )
+    terms = searchable_tags(tags).select(F.explode(search_terms("tag")).alias("term"), "mid", F.lit(1).alias("tf"))
     if extending is not None:
         terms = terms.unionByName(extending.select(*terms.columns))
-    counts = terms.groupBy(*TERM, "mid").agg(F.sum("tf").alias("tf"))
-    return counts.withColumn("field_len", F.sum("tf").over(Window.partitionBy("mid", "field")))
+    counts = terms.groupBy("term", "mid").agg(F.sum("tf").alias("tf"))
+    lengths = counts.groupBy("mid").agg(F.sum("tf").alias("field_len")).join(movies, "mid", "left_semi")
+    return join_skewed(counts, lengths, "mid").withColumn("field", F.lit(TAG_FIELD)).select(*_POSTING)
 
 
-def build_index(texts: DataFrame) -> SearchIndex:
-    """Index ``(mid, field, text)`` rows."""
-    postings = materialize(build_postings(texts))
+def build_index(postings: DataFrame) -> SearchIndex:
+    """The postings together with their statistics."""
+    postings = materialize(postings)
     return SearchIndex(postings, _term_counts(postings, 1), _field_stats(_field_lengths(postings, 1)))
 
 
 def catalogue_index(movies: DataFrame, tags: DataFrame) -> SearchIndex:
-    """The index of all six searchable fields."""
-    return build_index(movie_texts(movies).unionByName(tag_field_texts(movies, tags)))
+    """The index of all six searchable fields. Each movie id must occur once."""
+    return build_index(text_postings(movies).union(tag_postings(movies, tags)))
 
 
 def revised_statistics(index: SearchIndex, old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from matinee.session import parallelism
 from matinee.sources.scratch import materialize
 
-# Up to this many ids are pushed into a scan as a literal list.
-MAX_PUSHED_IDS = 5_000
+# Up to this many keys are pushed into a scan as literal lists.
+MAX_PUSHED_KEYS = 2_000
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
@@ -66,15 +66,21 @@ def salted_join(
     return left.join(right.hint("merge"), keys).drop("_salt")
 
 
-def fetcher(rows: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that fetches, in one scan, the rows of a table whose integer ``column`` occurs in ``rows``.
+def fetcher(rows: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that fetches, in one scan, the rows of a table whose integer ``key`` occurs in ``rows``.
 
-    A few ids become a predicate that reaches the scan, where the files' statistics and Bloom filters skip
-    the other row groups. That keeps a small batch cheap against a large table. More ids become a join.
+    A few keys become predicates that reach the scan, where the files' statistics and Bloom filters skip the
+    other row groups. That keeps a small batch cheap against a large table. More keys are only joined.
     """
-    ids = rows.select(column).dropna()
-    few = ids.distinct().limit(MAX_PUSHED_IDS + 1).agg(F.collect_list(column)).first()[0]
-    if len(few) > MAX_PUSHED_IDS:
-        return lambda table: materialize(having_key(table, ids).select(table.columns))
-    wanted = F.expr(f"{column} IN ({', '.join(f'{value:d}' for value in few)})") if few else F.lit(False)
-    return lambda table: materialize(table.where(wanted))
+    keys = rows.select(*key).dropna()
+    few = keys.distinct().limit(MAX_PUSHED_KEYS + 1).collect()
+    pushed = len(few) <= MAX_PUSHED_KEYS
+
+    def fetch(table: DataFrame) -> DataFrame:
+        for column in key if pushed else ():
+            values = ", ".join(f"{value:d}" for value in {row[column] for row in few})
+            table = table.where(f"{column} IN ({values or 'NULL'})")
+        exact = pushed and len(key) == 1
+        return materialize(table if exact else having_key(table, keys).select(table.columns))
+
+    return fetch

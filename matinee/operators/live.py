@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.functions.months import yearmonth
 from matinee.functions.scores import MIN_SIMILARITY, rounded
 from matinee.operators.joins import having_key, join_skewed, lacking_key, spread
 from matinee.operators.lists import collect_in_order, list_heads, unpack_lists
@@ -131,16 +132,33 @@ def recs_per_event(
     """``(seq, uid, mid, score, rank)``: the list each event gave on arrival, knowing only the earlier ones."""
     shortlists = materialize(_shortlists(events, ratings, similarity))
     unseen_then = F.filter("shortlist", lambda entry: F.coalesce(entry.seen_at > F.col("seq"), F.lit(True)))
-    pairs = (
-        _with_recent(events, chunk_events)
-        .join(shortlists, ["uid", "trigger_mid"])
-        .select("seq", "uid", "recent", F.explode(F.slice(unseen_then, 1, CANDIDATE_COUNT)["mid"]).alias("mid"))
-        .select("seq", "uid", "mid", F.inline("recent"))
-    )
+    triggers = _with_recent(events, chunk_events).join(shortlists, ["uid", "trigger_mid"])
+    triggers = triggers.select("seq", "uid", "recent", F.slice(unseen_then, 1, CANDIDATE_COUNT)["mid"].alias("mids"))
+    pairs = spread(triggers, "seq").select("seq", "uid", F.explode_outer("mids").alias("mid"), F.inline("recent"))
     listed = shortlists.select(F.explode("shortlist.mid").alias("mid"))
     return score_candidates(similarity.between(pairs, listed), ["seq", "uid"])
 
 
+def hit_rate(events: DataFrame, recs: DataFrame) -> DataFrame:
+    """Per UTC month, how often a user's next rating was of a movie on the list that their last one gave.
+
+    ``recs`` are the ``recs_per_event``. ``n_ratings`` counts the events that follow another of their user,
+    ``n_offered`` those that found a list waiting, and ``n_hits`` those whose movie was on it. ``mrr`` is the mean
+    of 1 / rank over all ``n_ratings``, with 0 for a miss.
+    """
+    numbered = number_rows(events.drop("score"), "uid", "seq", "number")
+    previous = numbered.select("uid", (F.col("number") + 1).alias("number"), "seq")
+    lists = recs.groupBy("seq").agg(collect_in_order("mid", "rank").alias("listed"))
+    offers = numbered.drop("seq").join(previous, ["uid", "number"]).join(lists, "seq", "left")
+    rank = F.array_position("listed", F.col("mid"))
+    return offers.groupBy(yearmonth(F.col("ts")).alias("yearmonth")).agg(
+        F.count("*").alias("n_ratings"),
+        F.count("listed").alias("n_offered"),
+        F.count_if(rank > 0).alias("n_hits"),
+        F.avg(F.when(rank > 0, 1 / rank).otherwise(0.0)).alias("mrr"),
+    )
+
+
 def _enough_neighbours(triggers: DataFrame, seen: DataFrame, similarity: Similarity, k: int) -> DataFrame:
     """The head of each trigger's list: ``k`` more movies than the user has seen surely hold ``k`` unseen."""
     depths = seen.groupBy("uid").agg((F.count("*") + k).alias("depth"))

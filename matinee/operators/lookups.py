@@ -29,8 +29,7 @@ def lookup_ratings(requests: DataFrame, ratings: DataFrame) -> DataFrame:
 
     Of several stored rows the first counts: lowest time, then lowest score, null last in both.
     """
-    asked = having_key(ratings, requests.select(*PAIR))
-    first = first_per_key(asked, PAIR, [F.asc_nulls_last("ts"), F.asc_nulls_last("score")])
+    first = first_per_key(ratings, PAIR, [F.asc_nulls_last("ts"), F.asc_nulls_last("score")])
     return _lookup(requests, first.withColumnsRenamed({"score": "stored_score", "ts": "stored_ts"}), PAIR)
 
 

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.blending import SHELF_LENGTH, with_fallback
+from matinee.operators.index import SearchIndex
 from matinee.operators.joins import join_skewed
 from matinee.operators.lists import collect_in_order, list_heads, or_empty, unpack_lists
+from matinee.operators.lookups import requests_for
 from matinee.operators.ranking import first_per_key
+from matinee.operators.search import fuzzy_genre_search, text_search
 from matinee.operators.statistics import MovieStatistics, genre_top_movies, hottest, most_rated, newest
 from matinee.operators.tags import tag_lists
 from matinee.sources.scratch import materialize
@@ -103,6 +106,16 @@ def similar_movie_answers(requests: DataFrame, lists: DataFrame, catalogue: Data
     return fill_in(entries.select("request_id", "mid", "rank", "score"), catalogue)
 
 
+def search_answers(requests: DataFrame, index: SearchIndex, catalogue: DataFrame) -> DataFrame:
+    """The filled-in results of every search and genre request. Each distinct query is run only once."""
+    found = (
+        search(index, requests_for(requests, route)).withColumn("route", F.lit(route))
+        for route, search in {"search": text_search, "genres": fuzzy_genre_search}.items()
+    )
+    answers = join_skewed(requests.drop("mid"), reduce(DataFrame.union, found), ["route", "query"])
+    return fill_in(answers.select("request_id", "route", "rank", "mid", "score"), catalogue)
+
+
 def detail_pages(catalogue: DataFrame, tags: DataFrame, lists: DataFrame, n: int = SHELF_LENGTH) -> DataFrame:
     """The catalogue with each movie's ``tags`` and ``similar_mids``: the known ones among its closest ``n``."""
     known = catalogue.select(F.col("mid").alias("similar"))

@@ -27,12 +27,11 @@ def summarize_events(events: DataFrame, earlier: DataFrame | None = None) -> Dat
 def rating_updates(ratings: DataFrame, events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The summaries of the events' pairs, with ``inserted`` for the pairs that only events have rated.
 
-    ``earlier`` holds the updates that were already applied to ``ratings``.
+    ``earlier`` holds the updates of these pairs that were already applied to ``ratings``.
     """
-    stored = having_key(ratings.select(*PAIR), events.select(*PAIR))
+    stored = having_key(ratings.select(*PAIR).distinct(), events.select(*PAIR))
     if earlier is not None:
-        earlier = having_key(earlier, events.select(*PAIR))
-        stored = stored.distinct().join(earlier.where("inserted"), PAIR, "left_anti")
+        stored = stored.join(earlier.where("inserted"), PAIR, "left_anti")
     updates = flag_key(summarize_events(events, earlier), stored, "_stored")
     return updates.withColumn("inserted", ~F.col("_stored")).drop("_stored")
 

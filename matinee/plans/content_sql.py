@@ -51,6 +51,10 @@ FROM pairs WHERE sim > 0.6
 
 GENRE_TFIDF = f"WITH terms AS ({_GENRE_TERMS}) {_WEIGHTS}"
 
+HASHED_GENRE_TFIDF = f"""
+SELECT mid, term::INT AS bucket, tf, df, weight FROM (WITH terms AS ({_HASHED_GENRE_TERMS}) {_WEIGHTS})
+"""
+
 GENRE_COSINES = f"WITH terms AS ({_GENRE_TERMS}), {_COSINES}"
 
 CONTENT_RECS_JOB = f"SELECT * EXCLUDE (cosine) FROM (WITH terms AS ({_HASHED_GENRE_TERMS}), {_COSINES})"

@@ -7,6 +7,7 @@ where ``sim`` orders a movie's neighbours and ``cosine`` enters the score.
 from matinee.plans.content_sql import GENRE_COSINES
 from matinee.plans.maintenance_sql import NEIGHBOUR_ENTRIES
 from matinee.plans.model_sql import VECTOR_COSINES
+from matinee.plans.statistics_sql import YEARMONTH
 from matinee.plans.streams_sql import LOGGED_EVENTS
 
 _ALL_EVENTS = "feed AS (FROM rating_events)"
@@ -102,3 +103,16 @@ candidates AS (
 )
 SELECT *, row_number() OVER (PARTITION BY seq ORDER BY score DESC, mid)::INT AS rank FROM scores
 """
+
+LIVE_HIT_RATE = f"""
+WITH offered AS ({RESCORE_EVERY_EVENT}),
+followers AS (
+    SELECT mid, ts, lag(seq) OVER (PARTITION BY uid ORDER BY seq) AS previous
+    FROM rating_events QUALIFY previous IS NOT NULL
+)
+SELECT {YEARMONTH} AS yearmonth, count(*) AS n_ratings,
+    count(*) FILTER (previous IN (SELECT seq FROM offered)) AS n_offered,
+    count(rank) AS n_hits, avg(coalesce(1 / rank, 0)) AS mrr
+FROM followers f LEFT JOIN offered o ON o.seq = f.previous AND o.mid = f.mid
+GROUP BY yearmonth
+"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.jobs.statistics import current_averages
 from matinee.operators.lookups import (
     lookup_movies,
     lookup_ratings,
@@ -13,7 +14,6 @@ from matinee.operators.lookups import (
     tags_of_movies,
 )
 from matinee.operators.pages import scored_catalogue
-from matinee.operators.statistics import average_scores
 from matinee.sources.store import Store
 from matinee.tables import MOVIE_FIELDS, MOVIES, PAGE_REQUESTS, RATING_EVENTS, RATINGS, TAGS, USERS
 
@@ -21,7 +21,7 @@ from matinee.tables import MOVIE_FIELDS, MOVIES, PAGE_REQUESTS, RATING_EVENTS, R
 def movie_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue entry and average score for every request for a movie's information."""
     source = Store(spark, data_dir)
-    catalogue = scored_catalogue(source.read(MOVIES), average_scores(source.read(RATINGS)), MOVIE_FIELDS)
+    catalogue = scored_catalogue(source.read(MOVIES), current_averages(source), MOVIE_FIELDS)
     answers = lookup_movies(requests_for(source.read(PAGE_REQUESTS), "info"), catalogue)
     return answers.select("request_id", "mid", "found", *MOVIE_FIELDS, "avg_score")
 

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.jobs.search import index_posted_tags, read_index, rebuild_documents, rebuild_index
+from matinee.jobs.search import current_index, index_posted_tags, read_index, rebuild_documents, rebuild_index
+from matinee.jobs.statistics import current_averages
 from matinee.operators import search
-from matinee.operators.index import TAG_FIELD, build_index, catalogue_index, movie_texts
+from matinee.operators.index import TAG_FIELD
 from matinee.operators.joins import flag_key
 from matinee.operators.lookups import requests_for
+from matinee.operators.pages import scored_catalogue, search_answers
 from matinee.operators.tags import posted_tags
 from matinee.sources.store import Store
-from matinee.tables import CHANGE_REQUESTS, MOVIES, PAGE_REQUESTS, SEARCH_DOCUMENTS, TAGS
+from matinee.tables import CHANGE_REQUESTS, MOVIES, PAGE_REQUESTS, SEARCH_DOCUMENTS
 
 # How many movies one word may nominate in the approximate search for similar texts.
-APPROXIMATE_REACH = 200
+APPROXIMATE_REACH = 100
 
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,25 +46,30 @@ def search_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every distinct search, the hundred movies whose title or description matches best."""
     source = Store(spark, data_dir)
-    index = build_index(movie_texts(source.read(MOVIES), search.SEARCH_FIELDS))
+    index = current_index(source, search.SEARCH_FIELDS)
     return search.text_search(index, requests_for(source.read(PAGE_REQUESTS), "search"))
 
 
 def fuzzy_genre_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every distinct genre request, up to a hundred movies, with typing errors tolerated."""
     source = Store(spark, data_dir)
-    index = build_index(movie_texts(source.read(MOVIES), ["genres"]))
+    index = current_index(source, ["genres"])
     return search.fuzzy_genre_search(index, requests_for(source.read(PAGE_REQUESTS), "genres"))
 
 
+def search_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result page of every search and genre request: its ranked movies, filled in from the catalogue."""
+    source = Store(spark, data_dir)
+    index = current_index(source, [*search.SEARCH_FIELDS, "genres"])
+    catalogue = scored_catalogue(source.read(MOVIES), current_averages(source))
+    return search_answers(source.read(PAGE_REQUESTS), index, catalogue)
+
+
 def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every movie, the six whose text, crew and tags resemble it most."""
-    source = Store(spark, data_dir)
-    return search.more_like_this(catalogue_index(source.read(MOVIES), source.read(TAGS)))
+    return search.more_like_this(current_index(Store(spark, data_dir)))
 
 
 def more_like_this_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the result of ``more_like_this``, at a cost per movie that does not grow with the catalogue."""
-    source = Store(spark, data_dir)
-    index = catalogue_index(source.read(MOVIES), source.read(TAGS))
-    return search.more_like_this(index, reach=APPROXIMATE_REACH).drop("matched")
+    return search.more_like_this(current_index(Store(spark, data_dir)), reach=APPROXIMATE_REACH).drop("matched")

@@ -1,6 +1,7 @@
 """The exact results of ``search``, in DuckDB SQL."""
 
 from matinee.plans.maintenance_sql import POSTED_TAGS
+from matinee.plans.statistics_sql import SCORED_MOVIES
 
 _WORD = r"'[\p{L}\p{N}]+'"
 
@@ -82,6 +83,14 @@ SELECT query, mid, round(max(closeness), 6) AS score,
 FROM matches GROUP BY query, mid QUALIFY rank <= 100
 """
 
+SEARCH_RESULT_PAGES = f"""
+WITH found AS (
+    SELECT 'search' AS route, * FROM ({TEXT_SEARCH}) UNION ALL SELECT 'genres', * FROM ({FUZZY_GENRE_SEARCH})
+)
+SELECT request_id, route, rank, found.mid, score, name, genres, avg_score
+FROM page_requests JOIN found USING (route, query) JOIN ({SCORED_MOVIES}) m ON m.mid = found.mid
+"""
+
 TEXT_MATCHES = f"""
 WITH {_WEIGHTED},
 chosen AS (

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.jobs.statistics import add_to_monthly_counts, read_statistics, refresh_statistics
+from matinee.jobs.statistics import add_to_monthly_counts, current_averages, current_statistics, refresh_statistics
 from matinee.operators import statistics
 from matinee.operators.audit import integrity_report
 from matinee.operators.lists import pack_lists, unpack_lists
@@ -20,7 +20,7 @@ def statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four statistics tables and return them stacked as ``(stat, grp, mid, value)``."""
     target = Store.scratch(spark)
     refresh_statistics(Store(spark, data_dir), target)
-    counts, monthly, averages = read_statistics(target)
+    counts, monthly, averages = current_statistics(target)
 
     def stacked(stat: str, rows: DataFrame, group: Column, value: str) -> DataFrame:
         columns = [F.lit(stat), group.cast("string"), "mid", F.col(value).cast("double")]
@@ -39,15 +39,14 @@ def genre_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated movies of each genre, one per row, with their names."""
     source = Store(spark, data_dir)
     movies = source.read(MOVIES)
-    best = statistics.genre_top_movies(movies, statistics.average_scores(source.read(RATINGS)))
+    best = statistics.genre_top_movies(movies, current_averages(source))
     return fill_in(best, movies.select("mid", "name")).select("genre", "rank", "mid", "name", "score")
 
 
 def genre_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre, its ten best-rated movies as one nested list, and how many of its movies have a score."""
     source = Store(spark, data_dir)
-    scores = statistics.genre_scores(source.read(MOVIES), statistics.average_scores(source.read(RATINGS)))
-    scores = materialize(scores)
+    scores = materialize(statistics.genre_scores(source.read(MOVIES), current_averages(source)))
     lists = pack_lists(top_k(scores, ["genre"], best_first(), statistics.GENRE_LIST_LENGTH), ["genre"])
     return lists.drop("start").join(scores.groupBy("genre").agg(F.count("*").alias("n_movies")), "genre")
 
@@ -60,7 +59,7 @@ def genre_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies rated most in the latest months, filled in from the catalogue."""
     source = Store(spark, data_dir)
-    totals = statistics.movie_statistics(source.read(RATINGS))
+    totals = current_statistics(source)
     chart = without_repeats(statistics.hottest(totals.monthly)).select("mid", "rank", "yearmonth", "n_ratings")
     return fill_in(chart, scored_catalogue(source.read(MOVIES), totals.averages))
 
@@ -68,7 +67,7 @@ def hot_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most rated movies of all time, filled in from the catalogue."""
     source = Store(spark, data_dir)
-    totals = statistics.movie_statistics(source.read(RATINGS))
+    totals = current_statistics(source)
     chart = statistics.most_rated(totals.counts).select("mid", "rank", "n_ratings")
     return fill_in(chart, scored_catalogue(source.read(MOVIES), totals.averages))
 
@@ -78,7 +77,7 @@ def newest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Store(spark, data_dir)
     movies = source.read(MOVIES)
     chart = statistics.newest(movies).select("mid", "rank", "issue")
-    return fill_in(chart, scored_catalogue(movies, statistics.average_scores(source.read(RATINGS))))
+    return fill_in(chart, scored_catalogue(movies, current_averages(source)))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

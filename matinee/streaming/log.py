@@ -29,10 +29,10 @@ def start_log_parser(log: DataFrame, target: Store, live: bool = False) -> list[
     ]
 
 
-def start_log_job(name: str, parsed: DataFrame, store: Store, step: Step, live: bool) -> StreamingQuery:
-    """Run a ``step`` for rating events on parsed log lines. Malformed ones are set aside in the same commit."""
+def start_log_job(name: str, log: DataFrame, store: Store, step: Step, live: bool) -> StreamingQuery:
+    """Run a ``step`` for rating events on the raw log. Malformed lines are set aside in the same commit."""
 
     def on_lines(lines: DataFrame) -> list[Change]:
         return [append(REJECTED_LOG_LINES, invalid_lines(lines)), *step(valid_events(lines))]
 
-    return start_job(name, parsed, store, on_lines, live)
+    return start_job(name, parse_rating_log(log), store, on_lines, live)

@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.jobs.maintenance import account_changes
-from matinee.jobs.search import rebuild_documents
+from matinee.jobs.search import index_posted_tags, rebuild_documents
 from matinee.operators.joins import fetcher
 from matinee.operators.tags import extended_documents, posted_tags, refused_tags
 from matinee.sources.store import Change, Store, append, upsert
 from matinee.streaming.runner import start_job
-from matinee.tables import REFUSED_REQUESTS, SEARCH_DOCUMENTS, TAGS, USERS
+from matinee.tables import POSTINGS, REFUSED_REQUESTS, SEARCH_DOCUMENTS, TAGS, USERS
 
 
 def start_tag_intake(
     requests: DataFrame, source: Store, target: Store, live: bool = False
 ) -> list[StreamingQuery]:
-    """Append each posted tag to the tags and to its movie's search document; set incomplete ones aside."""
+    """Append each posted tag to the tags and to its movie's search document; set incomplete ones aside.
+
+    If ``target`` holds a search index, that is kept current too.
+    """
     target.adopt(source, TAGS)
     if not target.has(SEARCH_DOCUMENTS):
         rebuild_documents(source, target)
@@ -28,6 +31,7 @@ def start_tag_intake(
             append(TAGS, posted),
             append(REFUSED_REQUESTS, refused_tags(rows)),
             upsert(SEARCH_DOCUMENTS, extended_documents(documents, posted)),
+            *(index_posted_tags(target, documents, posted) if target.has(POSTINGS) else []),
         ]
 
     return [start_job("tag_intake", requests.where(F.col("action") == "newtag"), target, step, live)]

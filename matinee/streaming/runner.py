@@ -4,7 +4,7 @@ A job's checkpoint lies inside the store it writes, so the two stay together. A
 runs until it is stopped; otherwise it works off what has arrived and ends. Either resumes where it left off.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,7 +15,7 @@ from matinee.tables import Table
 
 LIVE_INTERVAL = "2 seconds"
 
-Step = Callable[[DataFrame], Iterable[Change]]
+Step = Callable[[DataFrame], list[Change]]
 
 
 def start_job(name: str, feed: DataFrame, store: Store, step: Step, live: bool) -> StreamingQuery:

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.concurrency import side_by_side
 from matinee.jobs.maintenance import REMOVALS, account_changes
-from matinee.jobs.search import index_revision, search_changes
-from matinee.operators.index import TAG_FIELD, build_postings, tag_field_texts
+from matinee.jobs.search import index_revision, new_documents, new_index
+from matinee.operators.index import TAG_FIELD, tag_postings
 from matinee.operators.joins import fetcher, flag_key, having_key, join_skewed, lacking_key
 from matinee.operators.lists import unpack_lists
 from matinee.operators.live import HISTORY_LENGTH, Similarity, live_recs, newest_events, seen_movies
@@ -56,7 +56,8 @@ def start_all_changes(
     """Apply ratings, tags, account requests and removals to the tables, the search index and the live lists."""
     target.adopt(source, MOVIES, USERS, RATINGS, TAGS)
     if not (target.has(SEARCH_DOCUMENTS) and target.has(POSTINGS)):
-        target.commit(*search_changes(target.read(MOVIES), target.read(TAGS)))
+        movies, tags = target.read(MOVIES), target.read(TAGS)
+        target.commit(new_documents(movies, tags), *new_index(movies, tags))
 
     def step(rows: DataFrame) -> list[Change]:
         is_event = F.col("action").isNull()
@@ -97,7 +98,7 @@ def _catalogue_changes(store: Store, requests: DataFrame) -> list[Change]:
         delete(MOVIES, removed_movies),
         append(REMOVED_MOVIES, removed_movies.distinct()),
         upsert(SEARCH_DOCUMENTS, search_documents(movies, tags), clearing=removed_movies),
-        *index_revision(store, outdated, build_postings(tag_field_texts(movies, tags))),
+        *index_revision(store, outdated, tag_postings(movies, tags)),
     ]
 
 
@@ -118,7 +119,8 @@ def _rating_changes(store: Store, events: DataFrame, requests: DataFrame, simila
 
     earlier = of_users(store.read_or_empty(HISTORY)).drop("pos")
     history = materialize(newest_events(earlier.unionByName(events), HISTORY_LENGTH))
-    seen = lacking_key(seen_movies(of_users(store.read(RATINGS)), events), reset).union(replayed.select(*PAIR))
+    rated = seen_movies(of_users(store.read(RATINGS).select(*PAIR).distinct()), events)
+    seen = lacking_key(rated, reset).union(replayed.select(*PAIR))
     removed_movies = store.read_or_empty(REMOVED_MOVIES).union(newly_removed)
     recs = lacking_key(live_recs(history, seen, similarity), removed_movies)
     return [

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.operators.joins import fetcher, having_key, lacking_key
 from matinee.operators.ranking import best_first, top_k
-from matinee.operators.rating_log import parse_rating_log
 from matinee.operators.ratings import PAIR
 from matinee.operators.statistics import add_counts, rating_months
 from matinee.sources.scratch import materialize
@@ -42,14 +41,14 @@ def start_movie_statistics(
     target.adopt(source, RATINGS)
     if not target.has(SCORE_COUNTS):
         tables = _movie_tables(materialize(_score_counts(target.read(RATINGS), 1)))
-        target.commit(*(replace(table, rows) for table, rows in tables.items()))
+        target.commit(*map(replace, tables, tables.values()))
 
     def step(rows: DataFrame) -> list[Change]:
         batch = EventBatch(target, rows)
         changes = _score_counts(batch.new_ratings, 1).union(_score_counts(batch.old_ratings, -1))
-        counts = add_counts(fetcher(rows, "mid")(target.read(SCORE_COUNTS)), changes, "n")
+        counts = add_counts(batch.state(SCORE_COUNTS, "mid"), changes, "n")
         tables = _movie_tables(materialize(counts))
-        return [*batch.rating_changes(), *(upsert(table, rows) for table, rows in tables.items())]
+        return [*batch.rating_changes(), *map(upsert, tables, tables.values())]
 
     return [start_job("movie_statistics", events, target, step, live)]
 
@@ -75,7 +74,7 @@ def start_hot_movies(log: DataFrame, target: Store, live: bool = False) -> list[
             upsert(HOT_LISTS, charts, clearing=changes),
         ]
 
-    return [start_log_job("hot_movies", parse_rating_log(log), target, step, live)]
+    return [start_log_job("hot_movies", log, target, step, live)]
 
 
 def _score_counts(ratings: DataFrame, sign: int) -> DataFrame:
@@ -95,6 +94,6 @@ def _earlier_months(batch: EventBatch) -> DataFrame:
     """``(uid, mid, yearmonth, old_month)`` of the pairs that are new, or that a late event dates back."""
     dated = rating_months(batch.events).where(F.col("yearmonth").between(_FIRST_MONTH, _LAST_MONTH))
     earliest = dated.groupBy(*PAIR).agg(F.min("yearmonth").alias("yearmonth"))
-    known = batch.state(FIRST_MONTHS).withColumnRenamed("yearmonth", "old_month")
+    known = batch.state(FIRST_MONTHS, *PAIR).withColumnRenamed("yearmonth", "old_month")
     moved = F.col("old_month").isNull() | (F.col("yearmonth") < F.col("old_month"))
     return earliest.join(known, PAIR, "left").where(moved)

@@ -38,7 +38,7 @@ USERS = Table(
     key=_USERNAME,
     lookup_by=("username", "uid"),
 )
-RATINGS = Table("ratings", _RATING, key=_PAIR, lookup_by=_UID)
+RATINGS = Table("ratings", _RATING, key=_PAIR, lookup_by=_PAIR)
 RATINGS_BY_MOVIE = Table("ratings_by_movie", _RATING, key=_PAIR, lookup_by=_MID)
 TAGS = Table(
     "movie_tags",
@@ -130,7 +130,7 @@ DETAIL_PAGES = Table(
 
 # State and results of the streaming jobs.
 HISTORY = Table("history", f"{RATING_EVENTS.schema}, pos int", key=_UID, lookup_by=_UID)
-SEEN_LIVE = Table("seen_live", "uid bigint, mid bigint", lookup_by=_UID)
+SEEN_MOVIES = Table("seen_movies", "uid bigint, mid bigint", lookup_by=_UID)
 LIVE_RATINGS = Table(
     "live_ratings",
     f"{RATING_EVENTS.schema}, first_ts bigint, n_events bigint, inserted boolean",

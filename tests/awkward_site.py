@@ -149,7 +149,10 @@ def _delivery(draw: _Draw) -> Rows:
         if file_name == "movies":
             return draw.line("^", [mid, f' "{draw.text(2)} ', draw.text(9), "90", "2001", "", "en", genres, "A, B", ""])
         first = draw.or_odd("true", [" FALSE ", "yes", "", "1"])
-        fields = {"tags": [uid, mid, draw.choice(TAGS) or "", ts], "users": [uid, draw.choice(NAMES), "hunter2", first, genres, ts]}
+        fields = {
+            "tags": [uid, mid, draw.choice(TAGS) or "", ts],
+            "users": [uid, draw.choice(NAMES), "hunter2", first, genres, ts],
+        }
         return draw.line(",", fields.get(file_name, [uid, mid, score, ts]))
 
     file_names = draw.choices(["movies", "ratings", "tags", "users", "Movies"], [12, 25, 8, 8, 1], k=520)
@@ -159,7 +162,7 @@ def _delivery(draw: _Draw) -> Rows:
 def _model(draw: _Draw) -> Rows:
     def neighbours(mid: int) -> list[dict] | None:
         listed = MOVIE_IDS if mid == HOT_MOVIE else [HOT_MOVIE, UNKNOWN_MOVIE, *draw.sample(MOVIE_IDS[1:], 25)]
-        entries = [{"mid": other, "score": draw.choice([0.6, 0.75, 0.875, -0.5, draw.uniform(0.5, 1)])} for other in listed]
+        entries = [(other, draw.choice([0.6, 0.75, 0.875, -0.5, draw.uniform(0.5, 1)])) for other in listed]
         return {11: None, 12: []}.get(mid, entries)
 
     tastes = [[draw.gauss(0, 1) for _ in range(50)] for _ in range(3)]

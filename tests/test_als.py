@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.jobs.offline import read_model, refit_model, refresh_offline_recs
+from matinee.jobs.offline import add_new_users, read_model, refit_model, refresh_offline_recs
 from matinee.operators.als import AlsSettings, fit_als, refit_als, tune_als
 from matinee.operators.lists import unpack_lists
 from matinee.operators.model import FactorModel, prediction_error, split_ratings
@@ -31,22 +31,23 @@ def planted(spark):
     return spark.createDataFrame(rows, RATINGS.schema)
 
 
-def plain_refit(ratings: list[tuple], movies: dict[int, np.ndarray], iterations: int) -> list[tuple]:
-    """The error and loss after each iteration, solving one id at a time. ``movies`` is updated in place."""
-    rows = [row for row in ratings if row[2] is not None and row[1] in movies]
+def plain_half_step(rows: list[tuple], side: int, given: dict) -> dict:
+    """The best vector of each user (side 0) or movie (side 1), solved one at a time."""
+    solved = {}
+    for key in {row[side] for row in rows}:
+        own = [row for row in rows if row[side] == key]
+        inputs, targets = np.array([given[row[1 - side]] for row in own]), np.array([row[2] for row in own])
+        solved[key] = np.linalg.solve(inputs.T @ inputs + 0.01 * len(own) * np.eye(50), inputs.T @ targets)
+    return solved
 
-    def solve(side: int, given: dict) -> dict:
-        solved = {}
-        for key in {row[side] for row in rows}:
-            own = [row for row in rows if row[side] == key]
-            inputs, targets = np.array([given[row[1 - side]] for row in own]), np.array([row[2] for row in own])
-            solved[key] = np.linalg.solve(inputs.T @ inputs + 0.01 * len(own) * np.eye(50), inputs.T @ targets)
-        return solved
 
+def plain_refit(ratings: list[tuple], movies: dict[int, np.ndarray], iterations: int) -> list[tuple]:
+    """The error and loss after each iteration. ``movies`` is updated in place."""
+    rows = [row for row in ratings if row[2] is not None and row[1] in movies]
     progress = []
     for iteration in range(1, iterations + 1):
-        users = solve(0, movies)
-        movies |= solve(1, users)
+        users = plain_half_step(rows, 0, movies)
+        movies |= plain_half_step(rows, 1, users)
         error = sum((score - users[uid] @ movies[mid]) ** 2 for uid, mid, score, _ in rows)
         penalty = sum(0.01 * (users[uid] @ users[uid] + movies[mid] @ movies[mid]) for uid, mid, _, _ in rows)
         progress.append((iteration, len(rows), math.sqrt(error / len(rows)), float(error + penalty)))
@@ -69,7 +70,20 @@ def test_the_loss_of_a_refit_never_rises_and_its_vectors_are_saved(spark, data_r
     progress = rows_of(refit_model(source, store))
     assert [row[0] for row in progress] == [1, 2, 3, 4, 5]
     assert [row[3] for row in progress] == sorted((row[3] for row in progress), reverse=True)
-    assert prediction_error(source.read(RATINGS), read_model(store)).first().rmse == pytest.approx(progress[-1][2], 1e-4)
+    saved = prediction_error(source.read(RATINGS), read_model(store)).first()
+    assert saved.rmse == pytest.approx(progress[-1][2], 1e-4)
+
+
+def test_folded_in_users_get_the_exact_minimiser_and_are_added_only_once(awkward, store):
+    for _ in range(2):
+        add_new_users(awkward, store)
+    known, movies = (dict(rows_of(side)) for side in read_model(awkward))
+    rows = [row for row in awkward_tables()[RATINGS] if row[2] is not None and row[1] in movies and row[0] not in known]
+    expected = known | plain_half_step(rows, 0, movies)
+    users = rows_of(store.read(USER_FACTORS))
+    assert [uid for uid, _ in users] == sorted(expected) != sorted(known)
+    np.testing.assert_allclose([vector for _, vector in users], [expected[uid] for uid, _ in users], atol=1e-6)
+    assert_rows(store.read(USER_LISTS).select("uid"), {row[:1] for row in rows})
 
 
 def test_training_without_ratings_gives_an_empty_model(spark, awkward):

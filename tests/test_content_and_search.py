@@ -7,17 +7,16 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.jobs.search import index_posted_tags, read_index, rebuild_index
-from matinee.operators import lists
+from matinee.concurrency import side_by_side
+from matinee.operators import lists, sparse
 from matinee.operators.content import genre_weights, top_neighbours
 from matinee.operators.index import catalogue_index
 from matinee.operators.search import more_like_this
-from matinee.operators.tags import posted_tags
-from matinee.plans.content import content_recs_job
-from matinee.plans.content_sql import CONTENT_RECS_JOB
-from matinee.plans.search import fuzzy_genre_search, more_like_this_approx, text_search
+from matinee.plans import search as plans
+from matinee.plans.content import content_recs_job, content_top_neighbours, tag_content_neighbours
+from matinee.plans.content_sql import CONTENT_RECS_JOB, CONTENT_TOP_NEIGHBOURS, TAG_CONTENT_NEIGHBOURS
 from matinee.plans.search_sql import FUZZY_GENRE_SEARCH, MORE_LIKE_THIS, TEXT_MATCHES, TEXT_SEARCH
-from matinee.tables import CHANGE_REQUESTS, MOVIES, PAGE_REQUESTS, TAGS
+from matinee.tables import MOVIES, PAGE_REQUESTS, TAGS
 from tests.awkward_site import write_tables
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 
@@ -30,6 +29,26 @@ def requests(route: str, queries: list[str]) -> list[tuple]:
     return [(request_id, route, None, None, query, None, 0) for request_id, query in enumerate(queries)]
 
 
+@pytest.fixture(params=["joins", "tiles"])
+def strategy(request, monkeypatch):
+    """Send every query down one of the two ways of matching."""
+    monkeypatch.setattr(sparse, "JOIN_ROWS_PER_TILE", 10**12 if request.param == "joins" else 0)
+    monkeypatch.setattr(sparse, "TILE_ROWS", 400)
+
+
+@pytest.mark.usefixtures("strategy")
+def test_both_ways_of_matching_give_the_exact_neighbours(spark, awkward_dir):
+    def compare(query, sql):
+        assert assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+
+    side_by_side(
+        spark,
+        lambda: compare(plans.more_like_this, MORE_LIKE_THIS),
+        lambda: compare(tag_content_neighbours, TAG_CONTENT_NEIGHBOURS),
+        lambda: compare(content_top_neighbours, CONTENT_TOP_NEIGHBOURS),
+    )
+
+
 def test_weights_count_movies_without_genres_and_hash_into_known_buckets(spark):
     genres = ["Drama", "drama|War war", "Drama", None, ""]
     movies = spark.createDataFrame([movie(mid, genres=text) for mid, text in enumerate(genres)], MOVIES.schema)
@@ -51,6 +70,7 @@ def test_content_lists_that_span_several_rows_keep_their_ranks(spark, awkward_di
     assert_matches_sql(content_recs_job(spark, awkward_dir), CONTENT_RECS_JOB, awkward_dir)
 
 
+@pytest.mark.usefixtures("strategy")
 def test_search_stays_exact_when_words_are_in_far_more_movies_than_are_listed(spark, tmp_path):
     draw = random.Random(5)
     words, weights = [f"w{n}" for n in range(40)], [1 / (n + 1) ** 1.5 for n in range(40)]
@@ -64,7 +84,7 @@ def test_search_stays_exact_when_words_are_in_far_more_movies_than_are_listed(sp
         TAGS: [],
     }
     data_dir = write_tables(tmp_path, tables)
-    assert_matches_sql(text_search(spark, data_dir), TEXT_SEARCH, data_dir)
+    assert_matches_sql(plans.text_search(spark, data_dir), TEXT_SEARCH, data_dir)
 
 
 def test_fuzzy_search_misses_no_word_within_the_allowed_edits(spark, tmp_path):
@@ -74,27 +94,20 @@ def test_fuzzy_search_misses_no_word_within_the_allowed_edits(spark, tmp_path):
         PAGE_REQUESTS: requests("genres", [*words, "a🎬a", "a" * 400]),
     }
     data_dir = write_tables(tmp_path, tables)
-    assert_matches_sql(fuzzy_genre_search(spark, data_dir), FUZZY_GENRE_SEARCH, data_dir)
-
-
-def test_an_index_updated_in_steps_equals_one_built_afresh(awkward, store):
-    movies, posted = awkward.read(MOVIES), posted_tags(awkward.read(CHANGE_REQUESTS))
-    rebuild_index(awkward, store)
-    for part in ("seq < 300", "seq >= 300"):
-        store.commit(*index_posted_tags(store, movies, posted.where(part)))
-    for updated, fresh in zip(read_index(store), catalogue_index(movies, awkward.read(TAGS).union(posted))):
-        assert_rows(updated, rows_of(fresh))
+    assert_matches_sql(plans.fuzzy_genre_search(spark, data_dir), FUZZY_GENRE_SEARCH, data_dir)
 
 
-def test_a_short_reach_returns_only_true_matches_with_their_full_scores(awkward):
+def test_a_short_reach_returns_only_true_matches_with_their_full_scores(awkward, monkeypatch):
+    monkeypatch.setattr(sparse, "JOIN_ROWS_PER_TILE", 10**12)
     found = rows_of(more_like_this(catalogue_index(awkward.read(MOVIES), awkward.read(TAGS)), reach=3))
     assert found
     assert {row[:4] for row in found} <= {row[:4] for row in run_sql(TEXT_MATCHES, awkward.root)[1]}
 
 
 @pytest.mark.parametrize("site", ["sample", "awkward"])
-def test_approximate_text_neighbours_are_nearly_the_exact_ones(spark, data_root, awkward_dir, site):
+def test_approximate_text_neighbours_are_nearly_the_exact_ones(spark, data_root, awkward_dir, monkeypatch, site):
+    monkeypatch.setattr(sparse, "JOIN_ROWS_PER_TILE", 10**12)
     data_dir = str(data_root / "sf0.01") if site == "sample" else awkward_dir
     exact = {row[:2] for row in run_sql(MORE_LIKE_THIS, data_dir)[1]}
-    found = {row[:2] for row in rows_of(more_like_this_approx(spark, data_dir))}
+    found = {row[:2] for row in rows_of(plans.more_like_this_approx(spark, data_dir))}
     assert len(found & exact) >= 0.9 * len(exact)

@@ -55,7 +55,7 @@ def test_numbering_in_ranges_equals_a_window(skewed):
 @pytest.mark.parametrize("limit", [1, 100], ids=["as a join", "as a predicate"])
 @pytest.mark.parametrize("keys", [[3, 3, -(2**63), None, 5], []], ids=["some", "none"])
 def test_fetching_by_id(spark, skewed, monkeypatch, limit, keys):
-    monkeypatch.setattr(joins, "MAX_PUSHED_IDS", limit)
+    monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", limit)
     fetch = fetcher(spark.createDataFrame([(key,) for key in keys], "key bigint"), "key")
     assert_rows(fetch(skewed), [row for row in rows_of(skewed) if row[0] in keys])
 

@@ -97,7 +97,9 @@ def test_the_exported_log_holds_every_event_in_arrival_order(awkward, store):
     assert lines == [f"MOVIE_RATING_PREFIX:{uid}|{mid}|{score}|{ts}" for _, uid, mid, score, ts in ROWS[RATING_EVENTS]]
 
 
-@pytest.mark.parametrize(("score", "text"), [(4.0, "4.0"), (1e7, "1.0E7"), (5e-4, "5.0E-4"), (0.1 + 0.2, "0.30000000000000004")])
+@pytest.mark.parametrize(
+    ("score", "text"), [(4.0, "4.0"), (1e7, "1.0E7"), (5e-4, "5.0E-4"), (0.1 + 0.2, "0.30000000000000004")]
+)
 def test_a_log_line_parses_back_to_its_event(spark, score, text):
     event = (1, -(2**63), 2**40, score, -5)
     log = format_rating_log(spark.createDataFrame([event], RATING_EVENTS.schema))

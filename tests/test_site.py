@@ -10,6 +10,7 @@ from matinee.jobs import site
 from matinee.plans.live import train_then_stream_recs
 from matinee.plans.loading_sql import LOAD_MOVIES, LOAD_USERS
 from matinee.plans.site import all_changes_stream, files_to_home_page
+from matinee.plans.statistics_sql import GENRE_TOP_LISTS
 from matinee.plans.streams_sql import LOG_FILTER_JOB
 from matinee.tables import (
     CHANGE_REQUESTS,
@@ -90,6 +91,11 @@ def test_the_command_line_runs_batch_and_streaming_jobs(awkward, store):
     assert_matches_sql(store.read(RATING_PAYLOADS), LOG_FILTER_JOB, awkward.root)
 
 
+def test_the_command_line_saves_the_result_of_a_named_query(spark, awkward, store, capsys):
+    cli.main(["query", "statistics.genre_top_lists", "--source", awkward.root, "--target", store.root, "--save"])
+    assert_matches_sql(spark.read.parquet(capsys.readouterr().out.strip()), GENRE_TOP_LISTS, awkward.root)
+
+
 @pytest.mark.parametrize("command", cli.BATCH_JOBS | cli.STREAMING_JOBS)
 def test_every_command_passes_arguments_that_its_job_takes(command):
     job, *arguments = (cli.BATCH_JOBS | cli.STREAMING_JOBS)[command]
