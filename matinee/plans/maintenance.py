@@ -14,12 +14,16 @@ from matinee.tables import NEIGHBOUR_DOCUMENTS, RATING_EVENTS, RATINGS, RATINGS_
 
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings after merging in the rating events, each marked as kept, updated or inserted."""
-    return maintenance.merge_rating_events(Store(spark, data_dir), Store.scratch(spark))
+    target = Store.scratch(spark)
+    maintenance.merge_rating_events(Store(spark, data_dir), target)
+    return target.read(maintenance.MERGED_RATINGS)
 
 
 def compact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings reduced to one row per user and movie: the latest score and the first time."""
-    return maintenance.deduplicate_ratings(Store(spark, data_dir), Store.scratch(spark))
+    target = Store.scratch(spark)
+    maintenance.deduplicate_ratings(Store(spark, data_dir), target)
+    return target.read(maintenance.COMPACTED_RATINGS)
 
 
 def ratings_store_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:

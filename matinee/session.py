@@ -22,5 +22,8 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks to use for a step whose cost is far above the size of its input."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """The number of tasks for a step whose cost is far above the size of its input.
+
+    That is one per core, or the number of shuffle partitions where the deployment has set a higher one.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))

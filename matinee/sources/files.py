@@ -28,6 +28,11 @@ class Location:
         """The names of this folder's entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or []]
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of those names, without fetching the others."""
+        in_order = self._fs.globStatus(self._child(pattern))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def read_text(self, name: str) -> str:
         """The content of a small file in this folder."""
         stream = self._fs.open(self._child(name))

@@ -21,8 +21,9 @@ from matinee.sources.files import Location
 from matinee.sources.scratch import scratch_path
 from matinee.tables import Table
 
-# A table's changes are folded into one folder when there are more than this, to keep reads cheap.
-MAX_CHANGE_FOLDERS = 12
+# This many changes are folded into one folder, as many of those into one again, and so on. Reads then open few
+# folders, and a row is rewritten only a few times however long a stream runs.
+FOLD_WIDTH = 4
 
 
 class ConflictError(RuntimeError):
@@ -82,7 +83,8 @@ class Store:
         self.root = str(root).rstrip("/")
         self._location = Location(spark, self.root)
         self._commits = Location(spark, f"{self.root}/_commits")
-        self._version = max((int(name.split(".")[0]) for name in self._commits.names("*.json")), default=1) - 1
+        latest = self._commits.last_name("*.json")
+        self._version = int(latest.removesuffix(".json")) - 1 if latest else 0
         self._manifest = {"tables": {}, "progress": {}}
 
     @classmethod
@@ -172,7 +174,7 @@ class Store:
         plain = f"{table.name}.{table.format}"
         return committed or ([plain] if self._location.contains(plain) else [])
 
-    def _write(self, change: Change) -> str:
+    def _write(self, change: Change, level: int = 0) -> str:
         """Write a change so that a lookup reads few row groups: clustered, sorted and with Bloom filters."""
         table, rows = change.table, change.rows
         lookup_by = [column for column in table.lookup_by if column in rows.columns]
@@ -180,8 +182,8 @@ class Store:
             # Unlike a repartition, a rebalance splits the partition of a hot key and merges small ones.
             rows = rows.hint("rebalance", lookup_by[0]).sortWithinPartitions(*lookup_by)
         options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in lookup_by}
-        options["parquet.bloom.filter.adaptive.enabled"] = "true"
-        folder = f"{table.name}/{uuid4().hex}.{change.kind}"
+        options |= {"parquet.bloom.filter.adaptive.enabled": "true", "ignoreNullFields": "false"}
+        folder = f"{table.name}/{uuid4().hex}.{level}.{change.kind}"
         rows.write.format(table.format).options(**options).save(f"{self.root}/{folder}")
         return folder
 
@@ -202,7 +204,7 @@ class Store:
 
     def _rows(self, table: Table, folders: list[str]) -> DataFrame:
         """The rows of the folders that no later one of them clears."""
-        if not any(folder.endswith(".patch") for folder in folders):
+        if not _has_patch(folders):
             return self._scan(table, folders, table.schema)
         layers = self._layers(table, folders)
         clearing = layers.where(F.col("_clears") & (F.col("_layer") > 0))
@@ -210,17 +212,21 @@ class Store:
         rows = join_skewed(layers.where("_keeps"), cleared, table.key, "left")
         return _conform(table, rows.where(F.col("_layer") >= F.coalesce("_cleared_by", F.lit(0))))
 
-    def _folded(self, table: Table, folders: list[str]) -> list[str]:
-        """The same table in at most ``MAX_CHANGE_FOLDERS`` changes. The first folder is never rewritten."""
-        base, *changes = folders
-        if len(changes) <= MAX_CHANGE_FOLDERS:
+    def _folded(self, table: Table, folders: list[str], level: int = 0) -> list[str]:
+        """The same table, with its newest changes merged once there are enough. The base is never rewritten."""
+        changes = [folder for folder in folders[1:] if folder.split(".")[-2] == str(level)]
+        if len(changes) < FOLD_WIDTH:
             return folders
-        rows = self._rows(table, changes)
-        if not table.key:
-            return [base, self._write(append(table, rows))]
-        cleared = delete(table, self._layers(table, changes).where("_clears")).rows
-        patch = _flagged(rows, clears=False, keeps=True).unionByName(cleared, allowMissingColumns=True)
-        return [base, self._write(Change(table, "patch", patch))]
+        merged = append(table, self._rows(table, changes))
+        if _has_patch(changes):
+            cleared = delete(table, self._layers(table, changes).where("_clears")).rows
+            kept = _flagged(merged.rows, clears=False, keeps=True)
+            merged = Change(table, "patch", kept.unionByName(cleared, allowMissingColumns=True))
+        return self._folded(table, [*folders[: -len(changes)], self._write(merged, level + 1)], level + 1)
+
+
+def _has_patch(folders: list[str]) -> bool:
+    return any(folder.endswith(".patch") for folder in folders)
 
 
 def _manifest_name(version: int) -> str:

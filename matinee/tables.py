@@ -1,6 +1,6 @@
 """Every table the jobs read or write. Ids are 64-bit and ``ts`` is always epoch seconds."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -21,6 +21,10 @@ class Table:
     lookup_by: tuple[str, ...] = ()
     format: str = "parquet"
 
+    def with_columns(self, columns: str) -> "Table":
+        """The same stored table with further columns, which its other readers do not see."""
+        return replace(self, schema=f"{self.schema}, {columns}")
+
 
 MOVIE_FIELDS = ("name", "descri", "timelong", "issue", "shoot", "language", "genres", "actors", "directors")
 

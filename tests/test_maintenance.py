@@ -85,9 +85,9 @@ def test_exported_documents_are_plain_json(awkward, store):
     exchange.export_neighbours(awkward, store)
     [folder] = store.paths(NEIGHBOUR_DOCUMENTS)
     documents = [json.loads(line) for file in Path(folder).glob("*.json") for line in file.read_text().splitlines()]
-    assert {"mid": 11} in documents
+    assert {"mid": 11, "recs": None} in documents
     assert {"mid": 12, "recs": []} in documents
-    assert all(set(entry) == {"mid", "score"} for document in documents for entry in document.get("recs", []))
+    assert all(set(entry) == {"mid", "score"} for document in documents for entry in document["recs"] or [])
 
 
 def test_the_exported_log_holds_every_event_in_arrival_order(awkward, store):

@@ -70,7 +70,7 @@ def test_writers_conflict_only_over_the_same_table(spark, store, notes, monkeypa
 
 
 def test_many_changes_are_folded_without_rewriting_the_base(store, notes, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 3)
+    monkeypatch.setattr(store_module, "FOLD_WIDTH", 2)
     draw = random.Random(3)
     expected = [(key, "base") for key in range(12)]
     store.commit(replace(NOTES, notes(*expected)))
@@ -84,7 +84,7 @@ def test_many_changes_are_folded_without_rewriting_the_base(store, notes, monkey
             expected += rows
         assert_rows(store.read(NOTES), expected)
     assert store.paths(NOTES)[0] == base
-    assert len(store.paths(NOTES)) <= 4
+    assert len(store.paths(NOTES)) == 3
     assert store.read(DRAFTS).count() == 27
 
     store.compact(NOTES)
