@@ -13,3 +13,9 @@ MIN_SIMILARITY = 0.6
 def rounded(score: Column | str) -> Column:
     """The score at the precision used for ranks and thresholds."""
     return F.round(score, DECIMALS)
+
+
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two arrays of equal length, in double precision; null if either is null."""
+    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double"))
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -18,6 +18,7 @@ from matinee.operators.dense import (
     BLOCK_ROWS,
     USER_LIST_LENGTH,
     is_nonzero,
+    listable,
     similar_within_cells,
     top_movies,
     top_within_cells,
@@ -87,7 +88,7 @@ def top_movies_approx(
     The movies are clustered into cells, and a user is scored against the cells whose centres they like most.
     How many cells that takes depends on the model, so it is measured on the exact lists of a few users.
     """
-    movies = movies.where(is_nonzero("features"))
+    movies = materialize(listable(movies, k))
     n_movies = movies.count()
     if n_movies <= max(k, 4):
         return top_movies(users, movies, k, block_rows)

@@ -56,7 +56,12 @@ def top_movies(
         "left_blocks": F.lit(block_count(users.count(), block_rows, to_fill_cluster)),
         "right_blocks": F.lit(movie_blocks),
     }
-    return top_within_cells(users.withColumns(one_cell), movies.withColumns(one_cell), k)
+    return top_within_cells(users.withColumns(one_cell), listable(movies, k).withColumns(one_cell), k)
+
+
+def listable(movies: DataFrame, k: int) -> DataFrame:
+    """The movies that can be among anyone's ``k`` best: of those with one non-zero vector, the ``k`` lowest ids."""
+    return top_k(movies.where(is_nonzero("features")), ["features"], ["mid"], k).drop("rank")
 
 
 def is_nonzero(features: str) -> Column:

@@ -54,16 +54,15 @@ def salted_join(
     """An inner join in which a key may have many rows on both sides.
 
     Such a join is costly by its output, which adaptive execution cannot see. So each key's left rows are
-    split by ``salt_by`` into parts of about ``part_rows``, and its right rows are copied to every part.
+    split by ``salt_by`` into parts of about ``part_rows``, and its right rows are copied to every part. If
+    those are very many, Spark splits the part further. A broadcast would undo the split, so none is allowed.
     """
     sizes = left.groupBy(*on).agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
     hot = sizes.where(F.col("_parts") > 1)
     parts = F.coalesce("_parts", F.lit(1))
     left = join_skewed(left, hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), parts))
     right = join_skewed(right, hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    keys = [*on, "_salt"]
-    left, right = (spread(side.drop("_parts"), *keys) for side in (left, right))
-    return left.join(right.hint("merge"), keys).drop("_salt")
+    return left.drop("_parts").join(right.drop("_parts").hint("merge"), [*on, "_salt"]).drop("_salt")
 
 
 def fetcher(rows: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:

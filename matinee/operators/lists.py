@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROW_ENTRIES = 100_000
+from matinee.operators.joins import having_key, splittable
+
+MAX_ROW_ENTRIES = 50_000
 
 
 def collect_in_order(value: Column | str, *order: Column | str) -> Column:
@@ -67,5 +69,10 @@ def unpack_lists(
 def list_heads(
     requests: DataFrame, lists: DataFrame, on: str, depth: Column | int, score: str = "score"
 ) -> DataFrame:
-    """For each request, the first ``depth`` entries of the stored list of its key ``on``, if there is one."""
-    return unpack_lists(requests.join(lists.select(on, "start", "recs"), on), score=score, depth=depth)
+    """For each request, the first ``depth`` entries of the stored list of its key ``on``, if there is one.
+
+    Only the requested lists are shuffled. They are never broadcast: similar lists compress so well that their
+    size on disk says little about their size in memory.
+    """
+    asked = splittable(having_key(lists.select(on, "start", "recs"), requests.select(on)), on)
+    return unpack_lists(requests.join(asked.hint("merge"), on), score=score, depth=depth)

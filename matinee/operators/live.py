@@ -4,6 +4,7 @@ The *trigger* is the movie just rated. Its closest neighbours that the user has
 *candidates*. Each is scored by the user's recent ratings of movies that resemble it, its *evidence*.
 """
 
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Window
@@ -22,6 +23,9 @@ RECENT_COUNT = 20
 CANDIDATE_COUNT = 20
 LIKED_ABOVE = 3.0
 
+# This many list entries make a hash table of about 150 MB.
+MAX_BROADCAST_ENTRIES = 2_000_000
+
 
 class Similarity(Protocol):
     """What the live recommender needs to know about movies."""
@@ -50,8 +54,13 @@ class ListSimilarity:
         return pairs.join(self.edges(movies), ["mid", "rated_mid"])
 
     def edges(self, movies: DataFrame) -> DataFrame:
-        """``(mid, rated_mid, sim)``: the entries of the lists of ``movies``."""
-        return unpack_lists(having_key(self._lists, movies), "rated_mid", "sim").drop("rank")
+        """``(mid, rated_mid, sim)``: the entries of the lists of ``movies``, to be broadcast if all lists fit."""
+        edges = unpack_lists(having_key(self._lists, movies), "rated_mid", "sim").drop("rank")
+        return edges.hint("broadcast" if self._n_entries <= MAX_BROADCAST_ENTRIES else "merge")
+
+    @cached_property
+    def _n_entries(self) -> int:
+        return self._lists.agg(F.sum(F.array_size("recs.mid"))).first()[0] or 0
 
 
 def newest_events(events: DataFrame, k: int) -> DataFrame:
@@ -212,7 +221,7 @@ def _shortlists(events: DataFrame, ratings: DataFrame, similarity: Similarity) -
         "uid", F.col("mid").alias("trigger_mid"), F.col("seen_at").alias("first_seq"), "last_seq"
     )
     key = ["uid", "trigger_mid"]
-    neighbours = _enough_neighbours(spread(triggers, *key), seen, similarity, CANDIDATE_COUNT)
+    neighbours = _enough_neighbours(triggers, seen, similarity, CANDIDATE_COUNT)
     always_seen = F.col("stored") | (F.col("seen_at") <= F.col("first_seq"))
     entries = neighbours.join(seen.drop("last_seq"), PAIR, "left").where(~F.coalesce(always_seen, F.lit(False)))
 

@@ -49,7 +49,10 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.contains(name) and self._fs.rename(draft, self._child(name))
+        created = not self.contains(name) and self._fs.rename(draft, self._child(name))
+        if not self.contains(name):
+            raise OSError(f"Could not create {name} in {self._path.toString()}.")
+        return created
 
     def new_folder(self, prefix: str) -> "OwnFolder":
         """Create a folder with a fresh name inside this one."""

@@ -9,6 +9,7 @@ rows that change.
 import json
 from dataclasses import dataclass
 from functools import partial, reduce
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ from matinee.tables import Table
 # folders, and a row is rewritten only a few times however long a stream runs.
 FOLD_WIDTH = 4
 
+# Threads of one application take turns here. Between applications, the file system's atomic rename decides.
+_manifest_lock = RLock()
+
 
 class ConflictError(RuntimeError):
     """Another writer changed the same tables first. Nothing was published; the job can be run again."""
@@ -136,11 +140,14 @@ class Store:
             after[change.table] = [folder] if change.kind == "full" else [*after[change.table], folder]
         tables = {table.name: self._folded(table, folders) for table, folders in after.items()}
 
-        current, version = self._current(), self._version
-        manifest = {"tables": current["tables"] | tables, "progress": current["progress"] | (progress or {})}
-        untouched = all(self._folders(table) == folders for table, folders in before.items())
-        if not (untouched and self._commits.create_text(_manifest_name(version + 1), json.dumps(manifest))):
-            raise ConflictError(f"Another writer committed to {self.root} first.")
+        with _manifest_lock:
+            published = False
+            while not published:
+                current, version = self._current(), self._version
+                if any(self._folders(table) != folders for table, folders in before.items()):
+                    raise ConflictError(f"Another writer changed the same tables in {self.root} first.")
+                manifest = {"tables": current["tables"] | tables, "progress": current["progress"] | (progress or {})}
+                published = self._commits.create_text(_manifest_name(version + 1), json.dumps(manifest))
 
     def adopt(self, source: "Store", *tables: Table) -> None:
         """Copy those of the tables that this store lacks from ``source``, laid out for lookup."""
@@ -163,11 +170,11 @@ class Store:
         return sorted({f"{self.root}/{table.name}/{name}" for name in written} - set(self.paths(table)))
 
     def _current(self) -> dict:
-        while self._commits.contains(_manifest_name(self._version + 1)):
-            version = self._version + 1
-            self._manifest = json.loads(self._commits.read_text(_manifest_name(version)))
-            self._version = version
-        return self._manifest
+        with _manifest_lock:
+            while self._commits.contains(_manifest_name(self._version + 1)):
+                self._manifest = json.loads(self._commits.read_text(_manifest_name(self._version + 1)))
+                self._version += 1
+            return self._manifest
 
     def _folders(self, table: Table) -> list[str]:
         committed = self._current()["tables"].get(table.name)
@@ -182,7 +189,7 @@ class Store:
             # Unlike a repartition, a rebalance splits the partition of a hot key and merges small ones.
             rows = rows.hint("rebalance", lookup_by[0]).sortWithinPartitions(*lookup_by)
         options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in lookup_by}
-        options |= {"parquet.bloom.filter.adaptive.enabled": "true", "ignoreNullFields": "false"}
+        options |= {"parquet.bloom.filter.adaptive.enabled": "true"} | dict(table.options)
         folder = f"{table.name}/{uuid4().hex}.{level}.{change.kind}"
         rows.write.format(table.format).options(**options).save(f"{self.root}/{folder}")
         return folder

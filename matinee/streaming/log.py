@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.operators.rating_log import invalid_lines, parse_rating_log, rating_payloads, valid_events
-from matinee.sources.store import Change, Store, append
-from matinee.streaming.runner import Step, start_job, start_output
+from matinee.sources.store import Store
+from matinee.streaming.runner import start_output
 from matinee.tables import EMPTY_PAYLOADS, RATING_EVENTS, RATING_PAYLOADS, REJECTED_LOG_LINES
 
 
@@ -27,12 +27,3 @@ def start_log_parser(log: DataFrame, target: Store, live: bool = False) -> list[
         start_output(valid_events(parsed), target, RATING_EVENTS, live),
         start_output(invalid_lines(parsed), target, REJECTED_LOG_LINES, live),
     ]
-
-
-def start_log_job(name: str, log: DataFrame, store: Store, step: Step, live: bool) -> StreamingQuery:
-    """Run a ``step`` for rating events on the raw log. Malformed lines are set aside in the same commit."""
-
-    def on_lines(lines: DataFrame) -> list[Change]:
-        return [append(REJECTED_LOG_LINES, invalid_lines(lines)), *step(valid_events(lines))]
-
-    return start_job(name, parse_rating_log(log), store, on_lines, live)

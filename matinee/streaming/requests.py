@@ -10,7 +10,7 @@ from matinee.operators.joins import fetcher
 from matinee.operators.tags import extended_documents, posted_tags, refused_tags
 from matinee.sources.store import Change, Store, append, upsert
 from matinee.streaming.runner import start_job
-from matinee.tables import POSTINGS, REFUSED_REQUESTS, SEARCH_DOCUMENTS, TAGS, USERS
+from matinee.tables import POSTINGS, REFUSED_TAGS, SEARCH_DOCUMENTS, TAGS, USERS
 
 
 def start_tag_intake(
@@ -29,7 +29,7 @@ def start_tag_intake(
         documents = fetcher(posted, "mid")(target.read(SEARCH_DOCUMENTS))
         return [
             append(TAGS, posted),
-            append(REFUSED_REQUESTS, refused_tags(rows)),
+            append(REFUSED_TAGS, refused_tags(rows)),
             upsert(SEARCH_DOCUMENTS, extended_documents(documents, posted)),
             *(index_posted_tags(target, documents, posted) if target.has(POSTINGS) else []),
         ]

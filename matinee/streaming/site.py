@@ -35,7 +35,7 @@ from matinee.tables import (
     POSTINGS,
     RATING_JOURNAL,
     RATINGS,
-    REFUSED_REQUESTS,
+    REFUSED_TAGS,
     REMOVED_MOVIES,
     SEARCH_DOCUMENTS,
     TAGS,
@@ -92,7 +92,7 @@ def _catalogue_changes(store: Store, requests: DataFrame) -> list[Change]:
     postings = flag_key(touched(store.read(POSTINGS)), removed_movies, "removed")
     outdated = postings.where(F.col("removed") | (F.col("field") == TAG_FIELD))
     return [
-        append(REFUSED_REQUESTS, refused_tags(requests)),
+        append(REFUSED_TAGS, refused_tags(requests)),
         delete(TAGS, removed_tags),
         append(TAGS, posted),
         delete(MOVIES, removed_movies),

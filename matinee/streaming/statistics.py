@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.operators.joins import fetcher, having_key, lacking_key
 from matinee.operators.ranking import best_first, top_k
+from matinee.operators.rating_log import parse_rating_log, valid_events
 from matinee.operators.ratings import PAIR
 from matinee.operators.statistics import add_counts, rating_months
 from matinee.sources.scratch import materialize
 from matinee.sources.store import Change, Store, replace, upsert
-from matinee.streaming.log import start_log_job
 from matinee.streaming.ratings import EventBatch
 from matinee.streaming.runner import start_job
 from matinee.tables import (
@@ -74,7 +74,7 @@ def start_hot_movies(log: DataFrame, target: Store, live: bool = False) -> list[
             upsert(HOT_LISTS, charts, clearing=changes),
         ]
 
-    return [start_log_job("hot_movies", log, target, step, live)]
+    return [start_job("hot_movies", valid_events(parse_rating_log(log)), target, step, live)]
 
 
 def _score_counts(ratings: DataFrame, sign: int) -> DataFrame:

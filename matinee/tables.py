@@ -13,6 +13,7 @@ class Table:
         key: The columns by which an upsert replaces rows. Several rows may share a key.
         lookup_by: The columns readers look rows up by. Files are clustered on the first.
         format: The Spark data source that holds the rows.
+        options: That source's options for writing.
     """
 
     name: str
@@ -20,6 +21,7 @@ class Table:
     key: tuple[str, ...] = ()
     lookup_by: tuple[str, ...] = ()
     format: str = "parquet"
+    options: tuple[tuple[str, str], ...] = ()
 
     def with_columns(self, columns: str) -> "Table":
         """The same stored table with further columns, which its other readers do not see."""
@@ -32,6 +34,8 @@ _MOVIE = "mid bigint, " + ", ".join(f"{field} string" for field in MOVIE_FIELDS)
 _RATING = "uid bigint, mid bigint, score double, ts bigint"
 _RECS = "recs array<struct<mid: bigint, score: double>>"
 _SORTED_LIST = f"start int, {_RECS}"
+# Spark reads up to a whole row group at a time, so rows that may hold very long lists go in small groups.
+_LONG_ROWS = (("parquet.block.row.count.limit", "128"),)
 _UID, _MID, _PAIR, _USERNAME = ("uid",), ("mid",), ("uid", "mid"), ("username",)
 
 # The site's own data. A tag's ``seq`` is that of the request that posted it, and null for a loaded tag.
@@ -75,7 +79,8 @@ REJECTED_LINES = Table(
 )
 REJECTED_LOG_LINES = Table("rejected_log_lines", "seq bigint, line string")
 EMPTY_PAYLOADS = Table("empty_payloads", "seq bigint, line string")
-REFUSED_REQUESTS = Table("refused_requests", f"{CHANGE_REQUESTS.schema}, reason string", key=("seq",))
+REFUSED_TAGS = Table("refused_tags", f"{CHANGE_REQUESTS.schema}, reason string", key=("seq",))
+REFUSED_ACCOUNTS = Table("refused_accounts", REFUSED_TAGS.schema, key=("seq",))
 
 # Statistics.
 RATING_COUNTS = Table("rating_counts", "mid bigint, n_ratings bigint", key=_MID, lookup_by=_MID)
@@ -96,10 +101,12 @@ TUNING_RESULTS = Table(
     "factors int, reg double, n_test bigint, rmse double, baseline_rmse double, best boolean",
 )
 MOVIE_NEIGHBOURS = Table("movie_neighbours", f"mid bigint, {_RECS}")
-NEIGHBOUR_DOCUMENTS = Table("neighbour_documents", f"mid bigint, {_RECS}", format="json")
+NEIGHBOUR_DOCUMENTS = Table(
+    "neighbour_documents", MOVIE_NEIGHBOURS.schema, format="json", options=(("ignoreNullFields", "false"),)
+)
 USER_LISTS = Table("user_lists", f"uid bigint, {_SORTED_LIST}", lookup_by=_UID)
-SIMILAR_LISTS = Table("similar_lists", f"mid bigint, {_SORTED_LIST}", lookup_by=_MID)
-CONTENT_LISTS = Table("content_lists", f"mid bigint, {_SORTED_LIST}", lookup_by=_MID)
+SIMILAR_LISTS = Table("similar_lists", f"mid bigint, {_SORTED_LIST}", lookup_by=_MID, options=_LONG_ROWS)
+CONTENT_LISTS = Table("content_lists", f"mid bigint, {_SORTED_LIST}", lookup_by=_MID, options=_LONG_ROWS)
 
 # Search.
 SEARCH_DOCUMENTS = Table("search_documents", f"{_MOVIE}, tags string", key=_MID, lookup_by=_MID)

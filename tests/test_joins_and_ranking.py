@@ -34,7 +34,8 @@ def test_spark_can_split_the_hot_key_of_a_join_to_an_aggregate(skewed, settings)
     assert "skew=true" in executed_plan(join_skewed(skewed, counts, "key"))
 
 
-def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, skewed):
+def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, skewed, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     right = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (None, "d"), (777, "e")], "key bigint, tag string")
     joined = salted_join(skewed, right, ["key"], salt_by="value", part_rows=100)
     assert rows_of(joined) == rows_of(skewed.join(right, "key"))

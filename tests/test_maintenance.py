@@ -21,7 +21,7 @@ from matinee.tables import (
     RATING_EVENTS,
     RATING_LOG,
     RATINGS,
-    REFUSED_REQUESTS,
+    REFUSED_ACCOUNTS,
     TAGS,
     USERS,
 )
@@ -47,7 +47,7 @@ def test_account_requests_with_removals_equal_a_walk_through_them(awkward, store
     assert_rows(decisions.select("seq", "status"), statuses.items())
     assert_rows(store.read(USERS), accounts)
     refused = [item for item in statuses.items() if item[1] != "accepted"]
-    assert_rows(store.read(REFUSED_REQUESTS).select("seq", "reason"), refused)
+    assert_rows(store.read(REFUSED_ACCOUNTS).select("seq", "reason"), refused)
 
 
 def test_merging_the_same_events_again_changes_nothing(awkward, store):
@@ -67,7 +67,7 @@ def test_appending_the_same_tags_again_adds_none(awkward, store):
     for _ in range(2):
         maintenance.append_posted_tags(awkward, store)
         assert_matches_sql(store.read(TAGS), APPEND_TAGS, awkward.root)
-        assert_rows(store.read(REFUSED_REQUESTS).select("seq"), incomplete)
+        assert_rows(store.read(REFUSED_ACCOUNTS).select("seq"), incomplete)
 
 
 def test_refreshed_monthly_counts_equal_a_recount_and_only_changed_months_are_written(spark, awkward, store):

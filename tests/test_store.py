@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matinee.sources import store as store_module
 from matinee.sources.scratch import materialize, scratch_scope, shared_folder
 from matinee.sources.store import ConflictError, Store, append, delete, replace, upsert
-from matinee.tables import Table
+from matinee.tables import SIMILAR_LISTS, Table
 from tests.comparison import assert_rows
 
 NOTES = Table("notes", "id bigint, text string", key=("id",), lookup_by=("id",))
@@ -115,6 +115,12 @@ def test_files_are_sorted_by_their_lookup_column(spark, store):
         assert ids == sorted(ids)
 
 
+def test_long_lists_are_stored_in_small_row_groups(spark, store):
+    store.commit(replace(SIMILAR_LISTS, spark.range(1000).withColumnRenamed("id", "mid")))
+    [file] = Path(store.paths(SIMILAR_LISTS)[0]).glob("*.parquet")
+    assert pq.ParquetFile(file).metadata.row_group(0).num_rows == 128
+
+
 def test_scratch_data_lies_in_the_shared_folder_until_its_scope_ends(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope(spark):
