@@ -86,4 +86,5 @@ def _user_lists(model: FactorModel, approximate: bool = False) -> Change:
 
 
 def _similar_lists(movies: DataFrame, approximate: bool, rounded: bool = True) -> Change:
-    return replace(SIMILAR_LISTS, (similar_lists_approx if approximate else similar_lists)(movies, rounded=rounded))
+    lists = (similar_lists_approx if approximate else similar_lists)(movies, rounded=rounded)
+    return replace(SIMILAR_LISTS, lists, clustered=True)

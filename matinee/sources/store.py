@@ -7,6 +7,7 @@ rows that change.
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from threading import RLock
@@ -41,6 +42,7 @@ class Change:
     table: Table
     kind: str
     rows: DataFrame
+    clustered: bool = False
 
 
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
@@ -52,9 +54,9 @@ def _flagged(rows: DataFrame, *, clears: bool, keeps: bool) -> DataFrame:
     return rows.withColumns({"_clears": F.lit(clears), "_keeps": F.lit(keeps)})
 
 
-def replace(table: Table, rows: DataFrame) -> Change:
-    """Replace the whole table."""
-    return Change(table, "full", _conform(table, rows))
+def replace(table: Table, rows: DataFrame, clustered: bool = False) -> Change:
+    """Replace the whole table. Rows that come ``clustered``, each key's together, are not shuffled again."""
+    return Change(table, "full", _conform(table, rows), clustered)
 
 
 def append(table: Table, rows: DataFrame) -> Change:
@@ -155,6 +157,12 @@ class Store:
         if missing:
             self.commit(*(replace(table, source.read(table)) for table in missing))
 
+    def follow(self, source: "Store", table: Table, name: str, derive: Callable[[DataFrame], list[Change]]) -> None:
+        """Commit what ``derive`` makes of a table, unless it was done under ``name`` since that was last replaced."""
+        rows, base = source.read(table), source.paths(table)[0]
+        if self.progress(name) != base:
+            self.commit(*derive(rows), progress={name: base})
+
     def compact(self, *tables: Table) -> None:
         """Rewrite those of the tables that have changed since they were last written whole."""
         changed = [table for table in tables if len(self._folders(table)) > 1]
@@ -185,7 +193,7 @@ class Store:
         """Write a change so that a lookup reads few row groups: clustered, sorted and with Bloom filters."""
         table, rows = change.table, change.rows
         lookup_by = [column for column in table.lookup_by if column in rows.columns]
-        if lookup_by:
+        if lookup_by and not change.clustered:
             # Unlike a repartition, a rebalance splits the partition of a hot key and merges small ones.
             rows = rows.hint("rebalance", lookup_by[0]).sortWithinPartitions(*lookup_by)
         options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in lookup_by}

@@ -4,6 +4,8 @@ A re-rating or a late event must take something back. So each batch becomes sign
 counts, which cancel exactly.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,17 +40,18 @@ def start_movie_statistics(
     events: DataFrame, source: Store, target: Store, live: bool = False
 ) -> list[StreamingQuery]:
     """Upsert rating events into the ratings and keep each movie's count and average score in step."""
+
+    def count_afresh(ratings: DataFrame) -> list[Change]:
+        return _movie_changes(replace, _score_counts(ratings, 1))
+
     target.adopt(source, RATINGS)
-    if not target.has(SCORE_COUNTS):
-        tables = _movie_tables(materialize(_score_counts(target.read(RATINGS), 1)))
-        target.commit(*map(replace, tables, tables.values()))
+    target.follow(target, RATINGS, SCORE_COUNTS.name, count_afresh)
 
     def step(rows: DataFrame) -> list[Change]:
         batch = EventBatch(target, rows)
         changes = _score_counts(batch.new_ratings, 1).union(_score_counts(batch.old_ratings, -1))
         counts = add_counts(batch.state(SCORE_COUNTS, "mid"), changes, "n")
-        tables = _movie_tables(materialize(counts))
-        return [*batch.rating_changes(), *map(upsert, tables, tables.values())]
+        return [*batch.rating_changes(), *_movie_changes(upsert, counts)]
 
     return [start_job("movie_statistics", events, target, step, live)]
 
@@ -81,13 +84,14 @@ def _score_counts(ratings: DataFrame, sign: int) -> DataFrame:
     return ratings.groupBy("mid", "score").agg((F.count("*") * sign).alias("n"))
 
 
-def _movie_tables(score_counts: DataFrame) -> dict[Table, DataFrame]:
+def _movie_changes(write: Callable[[Table, DataFrame], Change], score_counts: DataFrame) -> list[Change]:
+    counts = materialize(score_counts)
     average = (F.sum(F.col("score") * F.col("n")) / F.sum("n")).alias("avg_score")
-    return {
-        SCORE_COUNTS: score_counts,
-        RATING_COUNTS: score_counts.groupBy("mid").agg(F.sum("n").alias("n_ratings")),
-        AVERAGE_SCORES: score_counts.where(F.col("score").isNotNull()).groupBy("mid").agg(average),
-    }
+    return [
+        write(SCORE_COUNTS, counts),
+        write(RATING_COUNTS, counts.groupBy("mid").agg(F.sum("n").alias("n_ratings"))),
+        write(AVERAGE_SCORES, counts.where(F.col("score").isNotNull()).groupBy("mid").agg(average)),
+    ]
 
 
 def _earlier_months(batch: EventBatch) -> DataFrame:

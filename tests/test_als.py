@@ -93,6 +93,13 @@ def test_training_without_ratings_gives_an_empty_model(spark, awkward):
     assert_rows(progress, [(1, 0, None, None)])
 
 
+def test_a_wild_score_is_reported_and_does_not_stop_training(spark, planted, caplog):
+    wild = spark.createDataFrame([(0, 0, 1e20, 0), (1, 0, 1.7e9, 0)], RATINGS.schema)
+    vectors = fit_als(planted.union(wild), AlsSettings(iterations=2)).vectors().collect()
+    assert np.isfinite([row.features for row in vectors]).all()
+    assert "2 ratings have a score beyond" in caplog.text
+
+
 @pytest.mark.parametrize("ml_block_rows", [10**6, 10], ids=["Spark ML", "hot ids"])
 def test_both_trainers_recover_hidden_tastes(planted, ml_block_rows):
     split = split_ratings(planted)

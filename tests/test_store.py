@@ -100,6 +100,19 @@ def test_a_plain_parquet_table_can_be_changed_without_touching_its_files(spark,
     assert_rows(spark.read.parquet(store.plain_path(NOTES)), [(1, "a"), (2, "b")])
 
 
+def test_a_derived_table_is_rebuilt_only_after_its_source_was_replaced(store, notes):
+    def follow():
+        store.follow(store, NOTES, "copy", lambda rows: [replace(DRAFTS, rows)])
+        return store.read(DRAFTS)
+
+    store.commit(replace(NOTES, notes((1, "loaded"))))
+    assert_rows(follow(), [(1, "loaded")])
+    store.commit(upsert(NOTES, notes((1, "patched"))))
+    assert_rows(follow(), [(1, "loaded")])
+    store.commit(replace(NOTES, notes((1, "reloaded"))))
+    assert_rows(follow(), [(1, "reloaded")])
+
+
 def test_a_missing_table_is_an_error_unless_it_may_be_empty(store):
     with pytest.raises(FileNotFoundError):
         store.read(NOTES)
