@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.session import parallelism
@@ -65,21 +65,27 @@ def salted_join(
     return left.drop("_parts").join(right.drop("_parts").hint("merge"), [*on, "_salt"]).drop("_salt")
 
 
-def fetcher(rows: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that fetches, in one scan, the rows of a table whose integer ``key`` occurs in ``rows``.
+def scan_filter(keys: DataFrame) -> Column | None:
+    """A predicate that every row with one of a few integer ``keys`` passes, or None if they are too many.
 
-    A few keys become predicates that reach the scan, where the files' statistics and Bloom filters skip the
-    other row groups. That keeps a small batch cheap against a large table. More keys are only joined.
+    It reaches the scan, where the files' statistics and Bloom filters skip the other row groups. That keeps a
+    small batch cheap against a large table.
     """
-    keys = rows.select(*key).dropna()
-    few = keys.distinct().limit(MAX_PUSHED_KEYS + 1).collect()
-    pushed = len(few) <= MAX_PUSHED_KEYS
+    few = keys.dropna().distinct().limit(MAX_PUSHED_KEYS + 1).collect()
+    if len(few) > MAX_PUSHED_KEYS:
+        return None
+    values = {column: ", ".join({f"{row[column]:d}" for row in few}) or "NULL" for column in keys.columns}
+    return F.expr(" AND ".join(f"{column} IN ({listed})" for column, listed in values.items()))
+
+
+def fetcher(rows: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that fetches, in one scan, the rows of any table whose integer ``key`` occurs in ``rows``."""
+    keys = rows.select(*key)
+    wanted = scan_filter(keys)
 
     def fetch(table: DataFrame) -> DataFrame:
-        for column in key if pushed else ():
-            values = ", ".join(f"{value:d}" for value in {row[column] for row in few})
-            table = table.where(f"{column} IN ({values or 'NULL'})")
-        exact = pushed and len(key) == 1
-        return materialize(table if exact else having_key(table, keys).select(table.columns))
+        if wanted is None or len(key) > 1:
+            table = having_key(table, keys).select(table.columns)
+        return materialize(table if wanted is None else table.where(wanted))
 
     return fetch

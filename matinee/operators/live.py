@@ -4,17 +4,15 @@ The *trigger* is the movie just rated. Its closest neighbours that the user has
 *candidates*. Each is scored by the user's recent ratings of movies that resemble it, its *evidence*.
 """
 
-from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.months import yearmonth
 from matinee.functions.scores import MIN_SIMILARITY, rounded
-from matinee.operators.joins import having_key, join_skewed, lacking_key, spread
-from matinee.operators.lists import collect_in_order, list_heads, unpack_lists
-from matinee.operators.ranking import best_first, number_rows, top_k
+from matinee.operators.joins import having_key, join_skewed, lacking_key, scan_filter, spread
+from matinee.operators.lists import list_heads, unpack_lists
+from matinee.operators.ranking import best_first, top_k
 from matinee.operators.ratings import PAIR
 from matinee.sources.scratch import materialize
 
@@ -41,26 +39,32 @@ class Similarity(Protocol):
 
 
 class ListSimilarity:
-    """A ``Similarity`` from stored lists per movie. It is directed: only the candidate's own list counts."""
+    """A ``Similarity`` from stored lists per movie. It is directed: only the candidate's own list counts.
+
+    The entries are counted once. Few enough are broadcast; of more, each call reads only the lists it needs.
+    """
 
     def __init__(self, lists: DataFrame):
         self._lists = lists
+        self._small = (lists.agg(F.sum(F.array_size("recs.mid"))).first()[0] or 0) <= MAX_BROADCAST_ENTRIES
 
     def nearest(self, requests: DataFrame) -> DataFrame:
-        lists = self._lists.withColumnRenamed("mid", "trigger_mid")
-        return list_heads(requests, lists, "trigger_mid", F.col("depth"), score="sim")
+        """See ``Similarity``."""
+        lists = self._lists_around(requests.select(F.col("trigger_mid").alias("mid")))
+        return list_heads(requests, lists.withColumnRenamed("mid", "trigger_mid"), "trigger_mid", F.col("depth"), "sim")
 
     def between(self, pairs: DataFrame, movies: DataFrame) -> DataFrame:
+        """See ``Similarity``."""
         return pairs.join(self.edges(movies), ["mid", "rated_mid"])
 
     def edges(self, movies: DataFrame) -> DataFrame:
-        """``(mid, rated_mid, sim)``: the entries of the lists of ``movies``, to be broadcast if all lists fit."""
-        edges = unpack_lists(having_key(self._lists, movies), "rated_mid", "sim").drop("rank")
-        return edges.hint("broadcast" if self._n_entries <= MAX_BROADCAST_ENTRIES else "merge")
+        """``(mid, rated_mid, sim)``: the entries of the lists of ``movies``."""
+        edges = unpack_lists(having_key(self._lists_around(movies), movies), "rated_mid", "sim").drop("rank")
+        return edges.hint("broadcast" if self._small else "merge")
 
-    @cached_property
-    def _n_entries(self) -> int:
-        return self._lists.agg(F.sum(F.array_size("recs.mid"))).first()[0] or 0
+    def _lists_around(self, movies: DataFrame) -> DataFrame:
+        wanted = None if self._small else scan_filter(movies)
+        return self._lists if wanted is None else self._lists.where(wanted)
 
 
 def newest_events(events: DataFrame, k: int) -> DataFrame:
@@ -71,6 +75,12 @@ def newest_events(events: DataFrame, k: int) -> DataFrame:
     return top_k(events, ["uid"], [F.desc("ts"), F.desc("seq")], k, "pos")
 
 
+def enough_neighbours(triggers: DataFrame, seen: DataFrame, similarity: Similarity, k: int) -> DataFrame:
+    """The head of each trigger's list: ``k`` more movies than the user has seen surely hold ``k`` unseen."""
+    depths = seen.groupBy("uid").agg((F.count("*") + k).alias("depth"))
+    return similarity.nearest(join_skewed(triggers, depths, "uid", "left").fillna({"depth": k})).drop("depth")
+
+
 def unseen_candidates(
     history: DataFrame, seen: DataFrame, similarity: Similarity, k: int = CANDIDATE_COUNT
 ) -> DataFrame:
@@ -82,7 +92,7 @@ def unseen_candidates(
         "uid", F.col("mid").alias("trigger_mid"), F.col("seq").alias("trigger_seq")
     )
     seen = having_key(seen.select(*PAIR), triggers.select("uid")).distinct()
-    unseen = lacking_key(_enough_neighbours(triggers, seen, similarity, k), seen)
+    unseen = lacking_key(enough_neighbours(triggers, seen, similarity, k), seen)
     return top_k(unseen, ["uid"], ["rank"], k).select(*triggers.columns, "mid", "sim", "rank")
 
 
@@ -135,97 +145,9 @@ def final_recs(events: DataFrame, ratings: DataFrame, similarity: Similarity) ->
     return live_recs(history, seen_movies(ratings, events), similarity)
 
 
-def recs_per_event(
-    events: DataFrame, ratings: DataFrame, similarity: Similarity, chunk_events: int = 1_000
-) -> DataFrame:
-    """``(seq, uid, mid, score, rank)``: the list each event gave on arrival, knowing only the earlier ones."""
-    shortlists = materialize(_shortlists(events, ratings, similarity))
-    unseen_then = F.filter("shortlist", lambda entry: F.coalesce(entry.seen_at > F.col("seq"), F.lit(True)))
-    triggers = _with_recent(events, chunk_events).join(shortlists, ["uid", "trigger_mid"])
-    triggers = triggers.select("seq", "uid", "recent", F.slice(unseen_then, 1, CANDIDATE_COUNT)["mid"].alias("mids"))
-    pairs = spread(triggers, "seq").select("seq", "uid", F.explode_outer("mids").alias("mid"), F.inline("recent"))
-    listed = shortlists.select(F.explode("shortlist.mid").alias("mid"))
-    return score_candidates(similarity.between(pairs, listed), ["seq", "uid"])
-
-
-def hit_rate(events: DataFrame, recs: DataFrame) -> DataFrame:
-    """Per UTC month, how often a user's next rating was of a movie on the list that their last one gave.
-
-    ``recs`` are the ``recs_per_event``. ``n_ratings`` counts the events that follow another of their user,
-    ``n_offered`` those that found a list waiting, and ``n_hits`` those whose movie was on it. ``mrr`` is the mean
-    of 1 / rank over all ``n_ratings``, with 0 for a miss.
-    """
-    numbered = number_rows(events.drop("score"), "uid", "seq", "number")
-    previous = numbered.select("uid", (F.col("number") + 1).alias("number"), "seq")
-    lists = recs.groupBy("seq").agg(collect_in_order("mid", "rank").alias("listed"))
-    offers = numbered.drop("seq").join(previous, ["uid", "number"]).join(lists, "seq", "left")
-    rank = F.array_position("listed", F.col("mid"))
-    return offers.groupBy(yearmonth(F.col("ts")).alias("yearmonth")).agg(
-        F.count("*").alias("n_ratings"),
-        F.count("listed").alias("n_offered"),
-        F.count_if(rank > 0).alias("n_hits"),
-        F.avg(F.when(rank > 0, 1 / rank).otherwise(0.0)).alias("mrr"),
-    )
-
-
-def _enough_neighbours(triggers: DataFrame, seen: DataFrame, similarity: Similarity, k: int) -> DataFrame:
-    """The head of each trigger's list: ``k`` more movies than the user has seen surely hold ``k`` unseen."""
-    depths = seen.groupBy("uid").agg((F.count("*") + k).alias("depth"))
-    return similarity.nearest(join_skewed(triggers, depths, "uid", "left").fillna({"depth": k})).drop("depth")
-
-
 def _beside_recent(candidates: DataFrame, history: DataFrame) -> DataFrame:
     """At most ``CANDIDATE_COUNT * RECENT_COUNT`` rows per user, however active the user is."""
     recent = history.where(F.col("pos") <= RECENT_COUNT).select(
         "uid", "pos", F.col("mid").alias("rated_mid"), F.col("score").alias("rated_score")
     )
     return spread(candidates, "uid").join(recent, "uid")
-
-
-def _with_recent(events: DataFrame, chunk_events: int) -> DataFrame:
-    """``(seq, uid, trigger_mid, recent)``, where ``recent`` lists the user's last events up to this one.
-
-    A user's events are windowed in chunks, each led by a copy of the end of the one before.
-    """
-    numbered = number_rows(events.select("seq", *PAIR, "score"), "uid", "seq", "number")
-    own_chunk, last_chunk = (F.floor((F.col("number") + ahead) / chunk_events) for ahead in (0, RECENT_COUNT - 1))
-    chunked = numbered.withColumn("chunk", F.explode(F.sequence(own_chunk, last_chunk)))
-    window = Window.partitionBy("uid", "chunk").orderBy("number").rowsBetween(1 - RECENT_COUNT, 0)
-    rating = F.struct(F.col("mid").alias("rated_mid"), F.col("score").alias("rated_score"))
-    return (
-        spread(chunked, "uid", "chunk")
-        .withColumn("recent", F.collect_list(rating).over(window))
-        .where(F.col("chunk") == own_chunk)
-        .select("seq", "uid", F.col("mid").alias("trigger_mid"), "recent")
-    )
-
-
-def _shortlists(events: DataFrame, ratings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per user and trigger, the neighbours that can be a candidate of any such event, closest first.
-
-    An entry's ``seen_at`` is the ``seq`` at which the user first rates it, if they do. The shortlist ends once
-    it has enough movies that are still unseen at the user's last rating of the trigger.
-    """
-    stored = having_key(ratings.select(*PAIR), events.select("uid"))
-    seen = materialize(
-        events.select(*PAIR, "seq")
-        .unionByName(stored, allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(
-            F.min("seq").alias("seen_at"),
-            F.max("seq").alias("last_seq"),
-            F.bool_or(F.col("seq").isNull()).alias("stored"),
-        )
-    )
-    triggers = seen.where(F.col("seen_at").isNotNull()).select(
-        "uid", F.col("mid").alias("trigger_mid"), F.col("seen_at").alias("first_seq"), "last_seq"
-    )
-    key = ["uid", "trigger_mid"]
-    neighbours = _enough_neighbours(triggers, seen, similarity, CANDIDATE_COUNT)
-    always_seen = F.col("stored") | (F.col("seen_at") <= F.col("first_seq"))
-    entries = neighbours.join(seen.drop("last_seq"), PAIR, "left").where(~F.coalesce(always_seen, F.lit(False)))
-
-    stays_unseen = F.coalesce(F.col("seen_at") > F.col("last_seq"), F.lit(True))
-    closer = Window.partitionBy(*key).orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-    needed = entries.withColumn("safe", F.count_if(stays_unseen).over(closer)).where(F.col("safe") < CANDIDATE_COUNT)
-    return needed.groupBy(*key).agg(collect_in_order(F.struct("mid", "seen_at"), "rank").alias("shortlist"))

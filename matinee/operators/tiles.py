@@ -35,7 +35,7 @@ def every_block(blocks: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))
 
 
-def by_tile(rows: DataFrame, number: Column, by: Sequence[str]) -> GroupedData:
+def by_tile(rows: DataFrame, number: Column, by: Sequence[str] = ()) -> GroupedData:
     """Group rows by their tile's ``number`` within ``by``. Tiles are dealt out to tasks in turn, not by hash."""
     tasks = parallelism(rows.sparkSession)
     first_task = F.hash(*by) if by else F.lit(0)

@@ -22,6 +22,7 @@ from matinee.tables import (
     RATING_LOG,
     RATINGS,
     REFUSED_ACCOUNTS,
+    REFUSED_TAGS,
     TAGS,
     USERS,
 )
@@ -67,7 +68,7 @@ def test_appending_the_same_tags_again_adds_none(awkward, store):
     for _ in range(2):
         maintenance.append_posted_tags(awkward, store)
         assert_matches_sql(store.read(TAGS), APPEND_TAGS, awkward.root)
-        assert_rows(store.read(REFUSED_ACCOUNTS).select("seq"), incomplete)
+        assert_rows(store.read(REFUSED_TAGS).select("seq"), incomplete)
 
 
 def test_refreshed_monthly_counts_equal_a_recount_and_only_changed_months_are_written(spark, awkward, store):

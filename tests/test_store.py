@@ -1,5 +1,6 @@
 """Commits, upserts and the layout of stored tables."""
 
+import dataclasses
 import random
 from pathlib import Path
 from urllib.parse import urlparse
@@ -9,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from matinee.operators.joins import scan_filter
 from matinee.sources import store as store_module
 from matinee.sources.scratch import materialize, scratch_scope, shared_folder
 from matinee.sources.store import ConflictError, Store, append, delete, replace, upsert
@@ -17,6 +19,7 @@ from tests.comparison import assert_rows
 
 NOTES = Table("notes", "id bigint, text string", key=("id",), lookup_by=("id",))
 DRAFTS = Table("drafts", "id bigint, text string")
+KEYED_LISTS = dataclasses.replace(SIMILAR_LISTS, key=("mid",))
 
 
 @pytest.fixture
@@ -128,6 +131,17 @@ def test_files_are_sorted_by_their_lookup_column(spark, store):
         assert ids == sorted(ids)
 
 
+def test_a_lookup_skips_the_row_groups_of_other_keys_even_in_a_patched_table(spark, store, settings):
+    lists = spark.range(20_000).withColumnRenamed("id", "mid")
+    store.commit(replace(KEYED_LISTS, lists))
+    store.commit(upsert(KEYED_LISTS, lists.where("mid < 50")))
+    settings("spark.sql.adaptive.enabled", False)
+    found = store.read(KEYED_LISTS).where(scan_filter(lists.where("mid % 1000 = 0")))
+    assert len(found.collect()) == 20
+    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+    assert sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())) < 4_000
+
+
 def test_long_lists_are_stored_in_small_row_groups(spark, store):
     store.commit(replace(SIMILAR_LISTS, spark.range(1000).withColumnRenamed("id", "mid")))
     [file] = Path(store.paths(SIMILAR_LISTS)[0]).glob("*.parquet")
