@@ -14,7 +14,7 @@ from matinee.jobs.statistics import current_averages, current_statistics
 from matinee.operators.blending import SHELF_LENGTH, hybrid_recs, seed_movies
 from matinee.operators.dense import top_movies
 from matinee.operators.lists import sort_lists, unpack_lists
-from matinee.operators.live import ListSimilarity, final_recs
+from matinee.operators.live import ListSimilarity, live_recs, state_after
 from matinee.operators.pages import HomeShelves, detail_pages, home_shelves, scored_catalogue
 from matinee.operators.search import more_like_this
 from matinee.sources.scratch import materialize
@@ -66,7 +66,7 @@ def blended_recs(source: Store) -> DataFrame:
     def live() -> DataFrame:
         if source.has(LIVE_LISTS) or not source.has(RATING_EVENTS):
             return unpack_lists(source.read_or_empty(LIVE_LISTS))
-        return materialize(final_recs(events, ratings, ListSimilarity(lists)))
+        return materialize(live_recs(*state_after(events, ratings), ListSimilarity(lists)))
 
     return hybrid_recs(seed_movies(ratings, events), lists, *side_by_side(source.spark, text_neighbours, live))
 

@@ -24,6 +24,7 @@ from matinee.operators.dense import (
     top_within_cells,
 )
 from matinee.operators.joins import join_skewed
+from matinee.session import parallelism
 from matinee.sources.scratch import materialize
 
 # The cell centres go to every task, so their number is fixed: 16,384 centres of 50 doubles are 6.5 MB.
@@ -99,12 +100,14 @@ def top_movies_approx(
     users = materialize(users.withColumn("cells", _best_cells(centres, probes)))
 
     # Cells are pooled into shards, so that a user's vector travels once per shard, not once per cell.
-    n_shards = math.ceil(n_movies / block_rows)
+    shard_rows = 4 * block_rows
+    n_shards = math.ceil(n_movies / shard_rows)
     shard = F.explode(F.array_distinct(F.transform("cells", lambda cell: cell % n_shards)))
     users, movies = users.withColumn("shard", shard), movies.withColumn("shard", shard)
-    user_blocks = users.groupBy("shard").agg(F.ceil(F.count("*") * 8 / block_rows).alias("left_blocks"))
-    movie_blocks = movies.groupBy("shard").agg(F.ceil(F.count("*") / (2 * block_rows)).alias("right_blocks"))
-    sizes = user_blocks.join(movie_blocks, "shard")
+    to_fill_cluster = F.lit(math.ceil(parallelism(users.sparkSession) / n_shards))
+    user_blocks = F.greatest(F.ceil(F.count("*") / block_rows), to_fill_cluster).alias("left_blocks")
+    movie_blocks = F.ceil(F.count("*") / (2 * shard_rows)).alias("right_blocks")
+    sizes = users.groupBy("shard").agg(user_blocks).join(movies.groupBy("shard").agg(movie_blocks), "shard")
     return top_within_cells(join_skewed(users, sizes, "shard"), join_skewed(movies, sizes, "shard"), k, ["shard"])
 
 

@@ -163,7 +163,9 @@ def _best_entries(users: pa.Table, movies: pa.Table, k: int) -> Iterator[pa.Reco
             scores = user_vectors[strip] @ cell_vectors.T
             best[strip] = np.partition(np.hstack([best[strip], scores]), -k, axis=1)[:, -k:]
             row, column = np.nonzero(scores > np.maximum(best[strip, :1] - SCORE_STEP, 0))
-            found.append(_first_k(strip[row], cell_mids[column], round_scores(scores[row, column]), k))
+            entries = strip[row], cell_mids[column], round_scores(scores[row, column])
+            many_ties = len(row) > 2 * k * len(strip)
+            found.append(_first_k(*entries, k) if many_ties else entries)
     if found:
         rows, entry_mids, scores = map(np.concatenate, zip(*found))
         reaching = scores >= np.maximum(round_scores(best[rows, 0]), SCORE_STEP / 2)

@@ -14,7 +14,7 @@ from matinee.operators.joins import having_key, join_skewed, lacking_key, scan_f
 from matinee.operators.lists import list_heads, unpack_lists
 from matinee.operators.ranking import best_first, top_k
 from matinee.operators.ratings import PAIR
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, materialize_all
 
 HISTORY_LENGTH = 40
 RECENT_COUNT = 20
@@ -86,12 +86,12 @@ def unseen_candidates(
 ) -> DataFrame:
     """``(uid, trigger_mid, trigger_seq, mid, sim, rank)`` for the newest event in each user's history.
 
-    ``seen`` holds the ``(uid, mid)`` of all ratings. They are taken out before the list is cut to ``k``.
+    ``seen`` holds the ``(uid, mid)`` of these users' ratings. They are taken out before the list is cut to ``k``.
     """
     triggers = history.where(F.col("pos") == 1).select(
         "uid", F.col("mid").alias("trigger_mid"), F.col("seq").alias("trigger_seq")
     )
-    seen = having_key(seen.select(*PAIR), triggers.select("uid")).distinct()
+    seen = seen.select(*PAIR).distinct()
     unseen = lacking_key(enough_neighbours(triggers, seen, similarity, k), seen)
     return top_k(unseen, ["uid"], ["rank"], k).select(*triggers.columns, "mid", "sim", "rank")
 
@@ -139,10 +139,10 @@ def seen_movies(ratings: DataFrame, events: DataFrame) -> DataFrame:
     return ratings.select(*PAIR).union(events.select(*PAIR))
 
 
-def final_recs(events: DataFrame, ratings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``live_recs`` that the streaming job holds after all these events, computed as a batch."""
-    history = materialize(newest_events(events, RECENT_COUNT))
-    return live_recs(history, seen_movies(ratings, events), similarity)
+def state_after(events: DataFrame, ratings: DataFrame) -> list[DataFrame]:
+    """The ``history`` and ``seen`` of the events' users after all of them, for scoring in one batch."""
+    seen = seen_movies(having_key(ratings, events.select("uid")), events).distinct()
+    return materialize_all(newest_events(events, RECENT_COUNT), seen)
 
 
 def _beside_recent(candidates: DataFrame, history: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.concurrency import side_by_side
 from matinee.sources.files import Location
 
 _scoped_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
@@ -65,3 +66,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*results: DataFrame) -> list[DataFrame]:
+    """Materialize several independent results at once."""
+    return side_by_side(results[0].sparkSession, *(partial(materialize, rows) for rows in results))

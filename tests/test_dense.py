@@ -81,7 +81,7 @@ def test_probing_adapts_to_vectors_without_clusters_and_returns_true_scores(spar
         spark.createDataFrame(list(enumerate(matrix.tolist())), table.schema)
         for matrix, table in [(users, USER_FACTORS), (movies, MOVIE_FACTORS)]
     ]
-    found = rows_of(top_movies_approx(*frames, block_rows=300))
+    found = rows_of(top_movies_approx(*frames, block_rows=100))
     scores = users.astype(np.float64) @ movies.astype(np.float64).T
     assert all(abs(score - scores[uid, mid]) < 6e-7 for uid, mid, score, _ in found)
     assert len({row[:2] for row in found}) == len(found)
