@@ -21,6 +21,7 @@ from matinee.sources.scratch import materialize
 from matinee.sources.store import Store, replace
 from matinee.tables import (
     DETAIL_PAGES,
+    HISTORY,
     HOME_FEED,
     HOME_PAGES,
     LIVE_LISTS,
@@ -68,7 +69,8 @@ def blended_recs(source: Store) -> DataFrame:
             return unpack_lists(source.read_or_empty(LIVE_LISTS))
         return materialize(live_recs(*state_after(events, ratings), ListSimilarity(lists)))
 
-    return hybrid_recs(seed_movies(ratings, events), lists, *side_by_side(source.spark, text_neighbours, live))
+    seeds = seed_movies(ratings, source.read(HISTORY) if source.has(HISTORY) else events)
+    return hybrid_recs(seeds, lists, *side_by_side(source.spark, text_neighbours, live))
 
 
 def predicted_recs(source: Store) -> DataFrame:

@@ -31,6 +31,7 @@ from matinee.sources.scratch import materialize
 MAX_CELLS = 16_384
 _TRAINING_ROWS_PER_CELL = 40
 _CALIBRATION_USERS = 500
+_REMEMBERED_HASHES = 8
 
 
 def hashing_plan(n_vectors: int, threshold: float, recall: float, bucket_rows: int) -> tuple[int, int]:
@@ -70,7 +71,10 @@ def similar_lists_approx(
         return to_lists((sides @ 2 ** np.arange(bits)) * hashes + np.arange(hashes))
 
     hashed = materialize(movies.withColumn("cells", buckets("features")))
-    cells = hashed.select("mid", "features", F.explode("cells").alias("cell"))
+    # Equal vectors share every bucket. Knowing the first few lets the others skip them, at a fixed cost per row.
+    earlier_cells = F.slice("cells", 1, F.least("position", F.lit(_REMEMBERED_HASHES))).alias("earlier_cells")
+    cells = hashed.select("*", F.posexplode("cells").alias("position", "cell"))
+    cells = cells.select("mid", "features", "cell", earlier_cells)
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / (4 * bucket_rows)).alias("blocks"))
     cells = join_skewed(cells, sizes.where(F.col("blocks") > 1), "cell", "left").fillna({"blocks": 1})
     return similar_within_cells(cells, threshold, rounded)

@@ -42,7 +42,8 @@ def similar_lists(
     """
     to_fill_cluster = math.ceil(2 * math.sqrt(parallelism(movies.sparkSession)))
     blocks = block_count(movies.count(), block_rows, to_fill_cluster)
-    return similar_within_cells(movies.withColumns({"cell": F.lit(0), "blocks": F.lit(blocks)}), threshold, rounded)
+    one_cell = {"cell": F.lit(0), "blocks": F.lit(blocks), "earlier_cells": F.array().cast("array<bigint>")}
+    return similar_within_cells(movies.withColumns(one_cell), threshold, rounded)
 
 
 def top_movies(
@@ -72,6 +73,8 @@ def is_nonzero(features: str) -> Column:
 def similar_within_cells(movies: DataFrame, threshold: float, rounded: bool) -> DataFrame:
     """The lists of similar movies among those that share a ``cell``, which is cut into ``blocks``.
 
+    A pair is left to an earlier cell if the two movies' ``earlier_cells`` agree at any position.
+
     A trained model can make a third of all pairs similar. So a tile's pairs travel as one piece of a list per
     movie, not as a row each.
     """
@@ -112,9 +115,13 @@ def _unit_vectors(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _list_pieces(low: pa.Table, high: pa.Table, threshold: float, same_block: bool) -> Iterator[pa.RecordBatch]:
     """Each pair is scored once and entered on both sides, so its two directions always agree."""
     (low_ids, low_vectors), (high_ids, high_vectors) = _unit_vectors(low), _unit_vectors(high)
+    earlier = list(zip(to_matrix(low["earlier_cells"]).T, to_matrix(high["earlier_cells"]).T))
     for strip in _strips(np.arange(len(low)), len(high)):
         cosines = low_vectors[strip] @ high_vectors.T
         row, column = np.nonzero(cosines > threshold - SCORE_STEP)
+        for low_cells, high_cells in earlier:
+            apart = low_cells[strip][row] != high_cells[column]
+            row, column = row[apart], column[apart]
         first, second, cosine = low_ids[strip[row]], high_ids[column], cosines[row, column]
         similar = (round_scores(cosine) > threshold) & (first < second if same_block else True)
         first, second, cosine = first[similar], second[similar], cosine[similar]

@@ -36,7 +36,7 @@ class SearchIndex(NamedTuple):
 
     def entries(self) -> DataFrame:
         """The postings with their term's ``df``."""
-        return self.postings.join(self.terms, TERM)
+        return join_skewed(self.postings, self.terms, TERM)
 
 
 def text_postings(movies: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:

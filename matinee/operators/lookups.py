@@ -56,4 +56,4 @@ def own_tags(requests: DataFrame, users: DataFrame, tags: DataFrame) -> DataFram
 def rated_movies(users: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Each account with each catalogued movie it has rated, and the ``score`` of its latest rating of it."""
     latest = ratings.groupBy(*PAIR).agg(F.max(F.struct("ts", "score"))["score"].alias("score"))
-    return latest.join(users.select("username", "uid"), "uid").join(movies, "mid")
+    return salted_join(users.select("username", "uid"), latest, ["uid"], salt_by="username").join(movies, "mid")

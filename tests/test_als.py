@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.jobs.offline import add_new_users, read_model, refit_model, refresh_offline_recs
+from matinee.operators import als
 from matinee.operators.als import AlsSettings, fit_als, refit_als, tune_als
 from matinee.operators.lists import unpack_lists
 from matinee.operators.model import FactorModel, prediction_error, split_ratings
@@ -100,10 +101,17 @@ def test_a_wild_score_is_reported_and_does_not_stop_training(spark, planted, cap
     assert "2 ratings have a score beyond" in caplog.text
 
 
-@pytest.mark.parametrize("ml_block_rows", [10**6, 10], ids=["Spark ML", "hot ids"])
-def test_both_trainers_recover_hidden_tastes(planted, ml_block_rows):
+def test_a_hot_movie_is_kept_away_from_spark_ml(spark, monkeypatch):
+    monkeypatch.delattr(als, "ALS")
+    ratings = spark.createDataFrame([(uid, max(uid, 20), 4.0, 0) for uid in range(30)], RATINGS.schema)
+    assert fit_als(ratings, AlsSettings(iterations=1), hot_rows=10).vectors().count() == 40
+
+
+@pytest.mark.parametrize("ml_max_factors", [64, 0], ids=["Spark ML", "least squares"])
+def test_both_trainers_recover_hidden_tastes(planted, monkeypatch, ml_max_factors):
+    monkeypatch.setattr(als, "ML_MAX_FACTORS", ml_max_factors)
     split = split_ratings(planted)
-    model = fit_als(split.where("split = 'train'"), AlsSettings(factors=6), ml_block_rows)
+    model = fit_als(split.where("split = 'train'"), AlsSettings(factors=6))
     spread = planted.agg(F.stddev("score")).first()[0]
     held_out = prediction_error(split.where("split = 'test'"), model).first()
     assert held_out.n_skipped == 0
