@@ -1,13 +1,90 @@
 """Named queries of ``(spark, data_dir)``: each applies one operator to a whole table and reports on every row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.llm import bm25, bpe, neighbours
 from matinee.llm.corpus import in_fold
+from matinee.llm.identifiers import KINDS
 from matinee.llm.language_model import score_texts
+from matinee.llm.packing import pack
+from matinee.llm.quality import fit_quality, score_quality
 from matinee.llm.repeats import find_repeats
+from matinee.llm.sanitising import find_personal_data
 from matinee.llm.simhash import near_duplicate_groups
-from matinee.llm.tables import read_table
+from matinee.llm.tables import read_table, vocabulary_file
+from matinee.llm.toxicity import fit_toxicity, score_toxicity
+
+_QUERY_EVERY = 20
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good prose, learned from three quarters of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(score_quality(docs, model), held_out, threshold=0.7)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, with digests of its ids and of the bytes they decode to."""
+    tokens = bpe.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
+    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokens), tokens).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the confirmed cases among four fifths of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(score_toxicity(docs, model), held_out, threshold=0.5)
+
+
+def bm25_top_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the whole text of every twentieth document, the ten best matches in the corpus, itself included."""
+    docs = read_table(spark, data_dir, "documents")
+    queries = docs.where(F.col("doc_id") % _QUERY_EVERY == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return bm25.search(bm25.build_index(docs), queries, k=10)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack(docs, vocabulary_file("word_bpe_49k.json"), end_id=2, capacity=4096)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers, counted and digested, and all its spans with the terms that give them away."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(parts, ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the largest inner product that the index finds."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % _QUERY_EVERY == 0)
+    return neighbours.nearest(neighbours.build_index(vectors), queries, k=20)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

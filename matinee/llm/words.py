@@ -31,6 +31,12 @@ class Words(NamedTuple):
         encoded = names.dictionary_encode()
         return self._replace(ids=encoded.indices.to_numpy()[self.ids], vocabulary=encoded.dictionary)
 
+    def only(self, wanted: np.ndarray) -> "Words":
+        """The words at which the mask is true."""
+        kept = np.flatnonzero(wanted)
+        offsets = np.searchsorted(kept, self.offsets)
+        return Words(self.ids[kept], self.vocabulary, offsets, self.starts[kept], self.ends[kept])
+
     def counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, word and number of occurrences for the distinct words of each text, ordered by text."""
         pairs = np.sort(owners_of(self.offsets) << 32 | self.ids)
