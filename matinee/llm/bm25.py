@@ -113,7 +113,7 @@ def _query_block(rows: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _query_blocks(index: Bm25Index, queries: DataFrame, block_bytes: int) -> DataFrame:
-    """The queries in blocks, each with the corpus's document frequency of the terms it uses."""
+    """The queries in blocks, each with the document frequencies of its terms. A block that can match nothing goes."""
     queries = stored(queries.select(F.col("query_id").cast("long"), text()))
     size = queries.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
     schema = "query_ids array<long>, vocabulary array<long>, query_terms binary, query_sizes binary"
@@ -128,7 +128,7 @@ def _query_blocks(index: Bm25Index, queries: DataFrame, block_bytes: int) -> Dat
         .groupBy("block")
         .agg(F.collect_list(F.struct("place", "df")).alias("statistics"))
     )
-    return blocks.join(statistics, "block", "left")
+    return blocks.join(statistics, "block")
 
 
 def _search_shard(pair: pa.RecordBatch, size: int, mean_length: float, k: int, k1: float, b: float) -> Iterator[Hits]:
