@@ -1,31 +1,37 @@
-"""Terms and their stems as hashes, and in how many documents of a corpus they occur."""
+"""Terms and their stems as hashes, and in how many documents of a corpus they occur.
 
-from collections.abc import Callable, Iterator
+A stem is a term's first few letters, and stands for all terms that start so. Terms and stems together are forms.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.arrays import string_hashes
+from matinee.llm import arrays
 from matinee.llm.corpus import text
 from matinee.llm.words import chunks, split_terms
 
-STEM_LENGTH = 4
 _FILTER_WORDS = 1 << 19
 
 HashFilter = Callable[[np.ndarray], np.ndarray]
 
 
-def stems_of(terms: pa.Array) -> pa.Array:
-    """Each term's first letters and a star, which stand for all terms that start so."""
-    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(terms, 0, STEM_LENGTH), "*", "")
-
+def form_hashes(terms: pa.Array, stem_lengths: Sequence[int]) -> np.ndarray:
+    """For each term a row of longs: its own hash, then that of its stem of each length.
 
-def form_hashes(forms: pa.Array) -> np.ndarray:
-    """The longs by which terms and stems are known."""
-    return string_hashes(forms).view(np.int64)
+    A hash is a sum of random numbers, one for each byte and its place, so one running sum serves all stems.
+    """
+    data, offsets = arrays.from_binary(terms)
+    places = arrays.ranges(np.ones(len(terms), np.int64), np.diff(offsets))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(arrays.scramble(arrays.scramble((places << 8 | data).view(np.uint64))), out=sums[1:])
+    letters = np.flatnonzero(np.append(data >> 6 != 2, True))
+    first = np.searchsorted(letters, offsets)
+    stems = (sums[letters[np.minimum(first[:-1] + length, first[1:])]] + np.uint64(1) for length in stem_lengths)
+    return arrays.scramble(np.column_stack([sums[offsets[1:]], *stems]) - sums[offsets[:-1], None]).view(np.int64)
 
 
 def filter_of(forms: DataFrame) -> HashFilter:
@@ -41,24 +47,26 @@ def filter_of(forms: DataFrame) -> HashFilter:
     return lambda hashes: (shared.value[(hashes >> 6) & (_FILTER_WORDS - 1)] >> (hashes & 63)) & 1 == 1
 
 
-def forms_in(texts: pa.Array, wanted: HashFilter | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Text and hash for the distinct terms and stems of each text, if given only for ``wanted`` hashes."""
+def forms_in(texts: pa.Array, stem_lengths: Sequence[int], wanted: HashFilter | None) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's distinct forms, ascending, and their offsets; if given, only ``wanted`` ones."""
     terms = split_terms(texts)
-    owners, forms = [], []
-    for words in (terms, terms.renamed(stems_of(terms.vocabulary))):
-        hashes = form_hashes(words.vocabulary)
-        holders, ids, _ = (words.only(wanted(hashes)[words.ids]) if wanted else words).counts()
-        owners.append(holders)
-        forms.append(hashes[ids])
-    return np.concatenate(owners), np.concatenate(forms)
-
-
-def document_frequencies(docs: DataFrame, wanted: HashFilter | None = None) -> DataFrame:
+    hashes = form_hashes(terms.vocabulary, stem_lengths)
+    chosen = wanted(hashes) if wanted else np.ones(hashes.shape, bool)
+    numbers = np.full(hashes.shape, -1)
+    forms, numbers[chosen] = np.unique(hashes[chosen], return_inverse=True)
+    owners, ids, _ = terms.only(chosen.any(axis=1)[terms.ids]).counts()
+    pairs = owners[:, None] << 32 | numbers[ids]
+    pairs = np.sort(pairs[pairs >= 0])
+    pairs = pairs[arrays.run_offsets(pairs)[:-1]]
+    return forms[pairs & 0xFFFFFFFF], np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
+
+
+def document_frequencies(docs: DataFrame, stem_lengths: Sequence[int], wanted: HashFilter | None = None) -> DataFrame:
     """For each ``form`` of ``forms_in``, the number of ``documents`` that hold it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            forms, documents = np.unique(forms_in(chunk["text"], wanted)[1], return_counts=True)
+            forms, documents = np.unique(forms_in(chunk["text"], stem_lengths, wanted)[0], return_counts=True)
             yield pa.record_batch({"form": forms, "documents": documents})
 
     counts = docs.select(text()).mapInArrow(count, "form long, documents long")

@@ -28,31 +28,41 @@ class Examples(NamedTuple):
         return np.append(np.bincount(self.features, slopes[self.rows], width), slopes.sum()) / self.count
 
 
+def negative_risk(known: np.ndarray, mixed: np.ndarray, prior: float) -> float:
+    """The estimated logistic loss on true negatives, from the log-odds of positive and of unlabelled examples."""
+    return np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, known).mean()
+
+
 def fit_non_negative(
     positives: Examples,
     unlabelled: Examples,
     width: int,
     prior: float,
-    steps: int = 400,
+    steps: int = 200,
     learning_rate: float = 0.1,
-    decay: float = 1e-6,
+    lasso: float = 0.3,
+    ridge: float = 0.1,
 ) -> np.ndarray:
-    """A weight of 0 or more for each of ``width`` features, then the intercept.
+    """A weight for each of ``width`` features, then the intercept, by gradient steps that Adam scales.
 
-    ``prior`` is the share of positives among the unlabelled. The loss is the sigmoid, and steps are scaled by Adam.
+    ``prior`` is the share of positives among the unlabelled. Features only speak for the positive class: no weight
+    is negative, and a row without any is at most as likely as the prior. The penalties are in units of one
+    positive example's loss. The lasso drops features that merely accompany better ones, as in copied documents.
     """
-    weights = np.append(np.zeros(width), np.log(prior / (1 - prior)))
+    prior_odds = np.log(prior / (1 - prior))
+    weights = np.append(np.zeros(width), prior_odds)
     if not positives.count or not unlabelled.count:
         return weights
     momentum, energy = np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, steps + 1):
-        known, mixed = sigmoid(positives.log_odds(weights)), sigmoid(unlabelled.log_odds(weights))
-        of_positives = prior * positives.mean_gradient(known * (1 - known), width)
-        of_negatives = unlabelled.mean_gradient(mixed * (1 - mixed), width) - of_positives
-        overfitted = mixed.mean() - prior * known.mean() < 0
-        gradient = (-of_negatives if overfitted else of_negatives - of_positives) + decay * weights
+        known, mixed = positives.log_odds(weights), unlabelled.log_odds(weights)
+        as_positives = prior * positives.mean_gradient(sigmoid(known) - 1, width)
+        as_negatives = prior * positives.mean_gradient(sigmoid(known), width)
+        of_negatives = unlabelled.mean_gradient(sigmoid(mixed), width) - as_negatives
+        gradient = as_positives + (of_negatives if negative_risk(known, mixed, prior) >= 0 else -of_negatives)
+        gradient[:-1] += (lasso + ridge * weights[:-1]) * prior / positives.count
         momentum += 0.1 * (gradient - momentum)
         energy += 0.001 * (gradient**2 - energy)
         weights -= learning_rate * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-12)
-        weights[:-1] = np.maximum(weights[:-1], 0)
+        weights = np.append(np.maximum(weights[:-1], 0), min(weights[-1], prior_odds))
     return weights

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from matinee.llm import arrays
 from matinee.llm.corpus import IDENTITY, doc_id, identity, stored, stored_step, text, wrapped
-from matinee.llm.forms import document_frequencies, filter_of, form_hashes, stems_of
+from matinee.llm.forms import document_frequencies, filter_of, form_hashes
 from matinee.llm.identifiers import KINDS, TELLTALE, find_identifiers
 from matinee.llm.words import Words, chunks, split_terms
 
 _ALL_KINDS = (*KINDS, "name", "term")
 _REMOVED = "[removed]"
+_STEM_LENGTH = 4
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,8 @@ def _readings(batches: Iterator[pa.RecordBatch], policy: Policy, all_documents:
         first, last = np.searchsorted(terms.ends, starts, side="right"), np.searchsorted(terms.starts, ends)
         wanted = np.repeat(np.isin(np.arange(len(rows)), owners) | all_documents, np.diff(terms.offsets))
         wanted[arrays.ranges(first, last - first)] = False
-        yield _Reading(rows, offsets, owners, kinds, starts, ends, form_hashes(entities), terms.only(wanted))
+        hashes = arrays.string_hashes(entities).view(np.int64)
+        yield _Reading(rows, offsets, owners, kinds, starts, ends, hashes, terms.only(wanted))
 
 
 def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
@@ -84,7 +86,7 @@ def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for reading in _readings(batches, policy, all_documents=False):
             terms = reading.terms
-            forms = np.column_stack([form_hashes(terms.vocabulary), form_hashes(stems_of(terms.vocabulary))])
+            forms = form_hashes(terms.vocabulary, [_STEM_LENGTH])
             here = np.searchsorted(terms.starts, reading.starts)
             lows = np.maximum(here - policy.reach, terms.offsets[reading.owners])
             highs = np.minimum(here + policy.reach, terms.offsets[reading.owners + 1])
@@ -110,7 +112,7 @@ def _risky_forms(docs: DataFrame, policy: Policy) -> DataFrame:
     content = F.log(F.lit(docs.count()) / F.col("mentions"))
     disclosed = content + F.log(F.col("together") / F.col("documents"))
     return (
-        together.join(document_frequencies(docs, filter_of(together)), "form")
+        together.join(document_frequencies(docs, [_STEM_LENGTH], filter_of(together)), "form")
         .join(mentions, "entity")
         .where((disclosed > 0) & (disclosed >= policy.disclosure * content))
         .select("form")
@@ -126,9 +128,9 @@ def _findings(docs: DataFrame, policy: Policy) -> DataFrame:
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for reading in _readings(batches, policy, policy.everywhere):
-            hashes = form_hashes(reading.terms.vocabulary)
+            hashes, stem_hashes = form_hashes(reading.terms.vocabulary, [_STEM_LENGTH]).T
             terms = reading.terms.only(may_be_risky(hashes)[reading.terms.ids])
-            stems = stems_of(terms.vocabulary.take(terms.ids))
+            stems = pc.utf8_slice_codeunits(terms.vocabulary.take(terms.ids), 0, _STEM_LENGTH)
             owners = np.append(reading.owners, arrays.owners_of(terms.offsets))
             yield pa.record_batch(
                 {name: reading.rows[name].take(owners) for name in IDENTITY}
@@ -137,7 +139,7 @@ def _findings(docs: DataFrame, policy: Policy) -> DataFrame:
                     "start": np.append(reading.starts, terms.starts) - reading.offsets[owners],
                     "end": np.append(reading.ends, terms.ends) - reading.offsets[owners],
                     "form": np.append(reading.entities, hashes[terms.ids]),
-                    "stem_form": np.append(reading.entities, form_hashes(stems)),
+                    "stem_form": np.append(reading.entities, stem_hashes[terms.ids]),
                     "stem": pa.concat_arrays([pa.nulls(len(reading.owners), pa.string()), stems]),
                 }
             )
@@ -147,7 +149,7 @@ def _findings(docs: DataFrame, policy: Policy) -> DataFrame:
     replacement = (
         F.when(F.col("stem").isNull(), F.format_string("[%s]", label))
         .when(F.col("risky_stem"), _REMOVED)
-        .otherwise(F.col("stem"))
+        .otherwise(F.format_string("%s*", "stem"))
     )
     span = F.struct(label.alias("kind"), "start", "end", replacement.alias("replacement")).alias("span")
     return (

@@ -22,8 +22,9 @@ from matinee.sources.scratch import scratch_scope
 MAX_CONFIRMED = 20_000
 MAX_UNLABELLED = 200_000
 MAX_CUES = 4096
+_STEM_LENGTHS = (4, 5, 6, 7)
 _LEAST_EVIDENCE = 6.0
-_LEAST_PRECISION = 0.5
+_LEAST_PRECISION = 0.7
 _LEAST_PRIOR = 1e-6
 
 
@@ -38,9 +39,8 @@ def _cues_in(texts: pa.Array, cues: np.ndarray) -> pa.Array:
     """The numbers of the cues in each text, ascending."""
     lists = []
     for chunk in text_chunks(texts):
-        owners, forms = forms_in(chunk, lambda hashes: arrays.positions_in(cues, hashes) >= 0)
-        numbers = np.searchsorted(cues, forms[np.lexsort([forms, owners])]).astype(np.int32)
-        lists.append(arrays.to_lists(numbers, arrays.offsets_of(np.bincount(owners, minlength=len(chunk)))))
+        forms, offsets = forms_in(chunk, _STEM_LENGTHS, lambda hashes: arrays.positions_in(cues, hashes) >= 0)
+        lists.append(arrays.to_lists(np.searchsorted(cues, forms).astype(np.int32), offsets))
     return pa.concat_arrays(lists)
 
 
@@ -69,11 +69,12 @@ def _choose_cues(confirmed: DataFrame, docs: DataFrame, prior: float, max_cues:
 
     Evidence is the Poisson log-likelihood ratio of a form's count among the confirmed, against its corpus rate.
     """
-    seen = stored(document_frequencies(confirmed).where("documents > 1").withColumnRenamed("documents", "seen"))
+    seen = document_frequencies(confirmed, _STEM_LENGTHS).withColumnRenamed("documents", "seen")
+    seen = stored(seen.where("seen > 1"))
     expected = F.col("documents") * (confirmed.count() / max(docs.count(), 1))
     evidence = F.col("seen") * F.log(F.col("seen") / expected) - (F.col("seen") - expected)
     chosen = (
-        seen.join(document_frequencies(docs, filter_of(seen)), "form")
+        seen.join(document_frequencies(docs, _STEM_LENGTHS, filter_of(seen)), "form")
         .where((prior * F.col("seen") >= _LEAST_PRECISION * expected) & (evidence >= _LEAST_EVIDENCE))
         .orderBy(evidence.desc(), "form")
         .limit(max_cues)

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.llm import queries
-from matinee.llm.additive_model import BoostingSettings, fit_additive_model, sigmoid
+from matinee.llm.additive_model import BoostingSettings, fit_additive_model
 from matinee.llm.corpus import in_fold
-from matinee.llm.positive_unlabelled import Examples, fit_non_negative
+from matinee.llm.positive_unlabelled import Examples, fit_non_negative, negative_risk
 from matinee.llm.quality import fit_quality, score_quality, text_features
 from matinee.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpora import bag, corpus, odd_rows, prose, with_clashing
@@ -77,7 +77,7 @@ def test_the_risk_of_negatives_stays_near_zero_where_a_model_could_memorise():
     positives = Examples(np.arange(50), np.arange(50), 50)
     unlabelled = Examples(np.arange(200), 50 + np.arange(200), 200)
     weights = fit_non_negative(positives, unlabelled, 250, prior=0.4)
-    assert sigmoid(unlabelled.log_odds(weights)).mean() - 0.4 * sigmoid(positives.log_odds(weights)).mean() > -0.05
+    assert negative_risk(positives.log_odds(weights), unlabelled.log_odds(weights), 0.4) > -0.05
 
 
 def test_without_labels_quality_is_undecided_and_nothing_is_toxic(spark):
