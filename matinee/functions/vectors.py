@@ -20,6 +20,20 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def to_bytes(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of values as a binary column."""
+    bounds = pa.array(np.append(0, np.cumsum(lengths)) * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, bounds, pa.py_buffer(values.view(np.uint8))])
+
+
+def from_bytes(column: pa.Array | pa.ChunkedArray, dtype) -> np.ndarray:
+    """All values of a non-empty binary column, one row after the other."""
+    column = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).cast(pa.large_binary())
+    _, bounds, data = column.buffers()
+    start, end = np.frombuffer(bounds, np.int64)[[column.offset, column.offset + len(column)]]
+    return np.frombuffer(data[start:end], dtype)
+
+
 def round_scores(scores: np.ndarray) -> np.ndarray:
     """Round like ``scores.rounded``: halves away from zero, where NumPy would take the even neighbour."""
     scale = 10.0**DECIMALS

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from matinee.jobs.maintenance import merge_rating_events
 from matinee.operators.als import AlsSettings, fit_als, fold_in_users, refit_als, tune_als
 from matinee.operators.approximate import similar_lists_approx, top_movies_approx
-from matinee.operators.dense import similar_lists, top_movies
+from matinee.operators.dense import closest_movies, similar_lists, top_movies
 from matinee.operators.lists import pack_lists
 from matinee.operators.model import FactorModel
 from matinee.sources.store import Change, Store, append, replace
@@ -80,6 +80,12 @@ def refresh_similar_lists(source: Store, target: Store, approximate: bool = Fals
     target.commit(_similar_lists(source.read(MOVIE_FACTORS), approximate, rounded))
 
 
+def refresh_closest_lists(source: Store, target: Store, num: int) -> None:
+    """Replace each movie's list of similar movies by only its first ``num`` entries, which is all that pages read."""
+    closest = closest_movies(source.read(MOVIE_FACTORS), num)
+    target.commit(replace(SIMILAR_LISTS, pack_lists(closest, ["mid"], "other_mid", "sim")))
+
+
 def _user_lists(model: FactorModel, approximate: bool = False) -> Change:
     best = (top_movies_approx if approximate else top_movies)(model.users, model.movies)
     return replace(USER_LISTS, pack_lists(best, ["uid"]))

@@ -4,45 +4,41 @@ Both searches may miss results, but every score they return is exact.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.scores import MIN_SIMILARITY
-from matinee.functions.vectors import to_lists, to_matrix
+from matinee.functions.vectors import SCORE_STEP, to_lists, to_matrix
+from matinee.operators.cells import Cells
 from matinee.operators.dense import (
     BLOCK_ROWS,
     USER_LIST_LENGTH,
     is_nonzero,
+    leading,
     listable,
-    similar_within_cells,
+    similar_within_buckets,
+    top_in_cells,
     top_movies,
-    top_within_cells,
 )
 from matinee.operators.joins import join_skewed
-from matinee.session import parallelism
 from matinee.sources.scratch import materialize
 
-# The cell centres go to every task, so their number is fixed: 16,384 centres of 50 doubles are 6.5 MB.
-MAX_CELLS = 16_384
-_TRAINING_ROWS_PER_CELL = 40
-_CALIBRATION_USERS = 500
 _REMEMBERED_HASHES = 8
+_LEAST_BITS = 3
+_BISECTIONS = 8
 
 
 def hashing_plan(n_vectors: int, threshold: float, recall: float, bucket_rows: int) -> tuple[int, int]:
     """Bits per hash and number of hashes, such that a pair right at ``threshold`` is found with ``recall``.
 
-    A random hyperplane separates two vectors with probability angle / pi (Charikar, 2002). A catalogue that
-    fits one bucket needs no bits and is compared in full.
+    A random hyperplane separates two vectors with probability angle / pi (Charikar, 2002). The catalogue's size
+    decides only how that recall is reached most cheaply.
     """
-    if n_vectors <= bucket_rows:
-        return 0, 1
-    bits = math.ceil(math.log2(n_vectors / bucket_rows))
+    bits = math.ceil(math.log2(max(n_vectors / bucket_rows, 2**_LEAST_BITS)))
     same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - same_bucket))
 
@@ -70,76 +66,75 @@ def similar_lists_approx(
         sides = (vectors @ planes > 0).reshape(len(vectors), hashes, bits)
         return to_lists((sides @ 2 ** np.arange(bits)) * hashes + np.arange(hashes))
 
-    hashed = materialize(movies.withColumn("cells", buckets("features")))
+    hashed = materialize(movies.withColumn("buckets", buckets("features")))
     # Equal vectors share every bucket. Knowing the first few lets the others skip them, at a fixed cost per row.
-    earlier_cells = F.slice("cells", 1, F.least("position", F.lit(_REMEMBERED_HASHES))).alias("earlier_cells")
-    cells = hashed.select("*", F.posexplode("cells").alias("position", "cell"))
-    cells = cells.select("mid", "features", "cell", earlier_cells)
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / (4 * bucket_rows)).alias("blocks"))
-    cells = join_skewed(cells, sizes.where(F.col("blocks") > 1), "cell", "left").fillna({"blocks": 1})
-    return similar_within_cells(cells, threshold, rounded)
+    earlier = F.slice("buckets", 1, F.least("position", F.lit(_REMEMBERED_HASHES))).alias("earlier")
+    placed = hashed.select("*", F.posexplode("buckets").alias("position", "bucket"))
+    placed = placed.select("mid", "features", "bucket", earlier)
+    sizes = placed.groupBy("bucket").agg(F.ceil(F.count("*") / (4 * bucket_rows)).alias("blocks"))
+    placed = join_skewed(placed, sizes.where(F.col("blocks") > 1), "bucket", "left").fillna({"blocks": 1})
+    # A bucket is far less work than a tile of whole blocks.
+    return similar_within_buckets(placed, (hashes << bits) * bucket_rows // BLOCK_ROWS, threshold, rounded)
 
 
 def top_movies_approx(
     users: DataFrame,
     movies: DataFrame,
     k: int = USER_LIST_LENGTH,
-    recall: float = 0.95,
+    recall: float = 0.97,
     block_rows: int = BLOCK_ROWS,
     seed: int = 0,
 ) -> DataFrame:
     """About ``recall`` of the entries of ``dense.top_movies``, from scoring only promising movies.
 
-    The movies are clustered into cells, and a user is scored against the cells whose centres they like most.
-    How many cells that takes depends on the model, so it is measured on the exact lists of a few users.
+    All movies are clustered into cells. A cell's centre and spread tell how a user's scores lie in it, and so how
+    many of their ``k`` best it is likely to hold. Each user visits their likeliest cells until those are expected
+    to hold ``recall`` of them: few if the movies cluster, and many if they do not.
     """
     movies = materialize(listable(movies, k))
-    n_movies = movies.count()
-    if n_movies <= max(k, 4):
-        return top_movies(users, movies, k, block_rows)
-    centres = _cell_centres(movies, n_movies, seed)
-    nearest = _best_cells(centres, 1, handicap=(centres**2).sum(axis=1) / 2)
-    movies = materialize(movies.withColumn("cells", nearest))
-    probes = _probes_needed(users, movies, centres, k, recall, seed)
-    users = materialize(users.withColumn("cells", _best_cells(centres, probes)))
-
-    # Cells are pooled into shards, so that a user's vector travels once per shard, not once per cell.
-    shard_rows = 4 * block_rows
-    n_shards = math.ceil(n_movies / shard_rows)
-    shard = F.explode(F.array_distinct(F.transform("cells", lambda cell: cell % n_shards)))
-    users, movies = users.withColumn("shard", shard), movies.withColumn("shard", shard)
-    to_fill_cluster = F.lit(math.ceil(parallelism(users.sparkSession) / n_shards))
-    user_blocks = F.greatest(F.ceil(F.count("*") / block_rows), to_fill_cluster).alias("left_blocks")
-    movie_blocks = F.ceil(F.count("*") / (2 * shard_rows)).alias("right_blocks")
-    sizes = users.groupBy("shard").agg(user_blocks).join(movies.groupBy("shard").agg(movie_blocks), "shard")
-    return top_within_cells(join_skewed(users, sizes, "shard"), join_skewed(movies, sizes, "shard"), k, ["shard"])
-
-
-def _cell_centres(movies: DataFrame, n_movies: int, seed: int) -> np.ndarray:
-    n_cells = min(MAX_CELLS, math.ceil(2 * math.sqrt(n_movies)))
-    training = movies.sample(min(1.0, n_cells * _TRAINING_ROWS_PER_CELL / n_movies), seed)
-    k_means = KMeans(k=n_cells, initMode="random", solver="row", maxIter=4, seed=seed)
-    return np.array(k_means.fit(training.withColumn("features", array_to_vector("features"))).clusterCenters())
-
-
-def _best_cells(centres: np.ndarray, n: int, handicap: np.ndarray | float = 0.0) -> Column:
-    """The ``n`` cells with the highest dot product of centre and ``features``, less ``handicap``."""
-
-    @F.arrow_udf("array<int>")
-    def best_cells(features: pa.Array) -> pa.Array:
-        strips = np.array_split(to_matrix(features), math.ceil(len(features) / 256))
-        best = [np.argsort(handicap - strip @ centres.T, axis=1)[:, :n].astype(np.int32) for strip in strips]
-        return to_lists(np.vstack(best))
-
-    return best_cells("features")
-
-
-def _probes_needed(
-    users: DataFrame, movies: DataFrame, centres: np.ndarray, k: int, recall: float, seed: int
-) -> int:
-    """The number of a user's favourite cells that hold ``recall`` of the exact entries of some users."""
-    panel = materialize(users.orderBy(F.xxhash64(F.lit(seed), "uid")).limit(_CALIBRATION_USERS))
-    tastes = panel.select("uid", _best_cells(centres, len(centres)).alias("favourites"))
-    entries = top_movies(panel, movies, k).join(movies.select("mid", "cells"), "mid").join(tastes, "uid")
-    depth = F.array_position("favourites", F.col("cells")[0])
-    return entries.agg(F.ceil(F.percentile(depth, recall))).first()[0] or len(centres)
+    if not (n_movies := movies.count()):
+        return top_movies(users, movies, k)
+    cells = Cells(movies, n_movies, block_rows, seed)
+    centres, sizes, spreads, shape = cells.centres, cells.sizes, cells.spreads, _shape_of_cells(cells)
+
+    def likeliest(rows: pa.RecordBatch) -> np.ndarray:
+        vectors = to_matrix(rows["features"])
+        means = vectors @ centres.T
+        stretch = np.sqrt(np.abs(((vectors @ shape) * vectors).sum(axis=1, keepdims=True)))
+        shares = _shares_among_best(means, stretch * spreads + SCORE_STEP, sizes, k)
+        return leading(shares, shares * sizes, recall * (shares @ sizes)[:, None])
+
+    return top_in_cells(users, cells, likeliest, k)
+
+
+def _shape_of_cells(cells: Cells) -> np.ndarray:
+    """The covariance of all movies around their centres, scaled to a trace of 1."""
+    centres = cells.centres
+    width = centres.shape[1]
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets = to_matrix(batch["features"]) - centres[batch["cell"].to_numpy()]
+            yield pa.record_batch({"place": np.arange(width**2), "product": (offsets.T @ offsets).ravel()})
+
+    sums = cells.movies.mapInArrow(scatter, "place bigint, product double").groupBy("place").sum("product")
+    matrix = sums.toArrow().sort_by("place").column(1).to_numpy().reshape(width, width)
+    return matrix / (matrix.trace() or 1)
+
+
+def _shares_among_best(means: np.ndarray, deviations: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
+    """By user and cell, the share of movies above the score that ``k`` movies are expected to reach.
+
+    Scores are taken to be logistic, which has heavier tails than they do and so errs towards visiting more.
+    """
+
+    def shares_above(scores: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(np.float32(np.clip(1.7 * (scores - means) / deviations, -30, 30))))
+
+    low = (means - 4 * deviations).min(axis=1, keepdims=True)
+    high = (means + 8 * deviations).max(axis=1, keepdims=True)
+    for _ in range(_BISECTIONS):
+        middle = (low + high) / 2
+        reached = (shares_above(middle) @ sizes >= k)[:, None]
+        low, high = np.where(reached, middle, low), np.where(reached, high, middle)
+    return shares_above(low)

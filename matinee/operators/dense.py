@@ -1,7 +1,8 @@
 """Exact neighbours among dense vectors.
 
-An exact answer has to weigh every pair, since no index prunes well in fifty dimensions. It does so in ``tiles``,
-with one matrix product each. ``approximate`` has the variants that skip most pairs.
+Pairs are weighed in ``tiles``, by matrix products. A catalogue of more than one block is first cut into ``cells``, and
+a vector then travels only to those that could hold a result for it. That loses nothing, but saves only as much as
+the vectors cluster; ``approximate`` has the variants that also skip what is merely unlikely.
 """
 
 import math
@@ -17,12 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.scores import MIN_SIMILARITY
-from matinee.functions.vectors import SCORE_STEP, round_scores, to_matrix
+from matinee.functions.vectors import SCORE_STEP, from_bytes, round_scores, to_bytes, to_lists, to_matrix
+from matinee.operators.cells import Cells, Chooser
 from matinee.operators.joins import spread
 from matinee.operators.lists import MAX_ROW_ENTRIES
 from matinee.operators.ranking import best_first, top_k
 from matinee.operators.tiles import block_count, by_tile, every_block, grouped, own_block, score_tiles
 from matinee.session import parallelism
+from matinee.sources.scratch import materialize
 from matinee.tables import SIMILAR_LISTS
 
 USER_LIST_LENGTH = 20
@@ -30,6 +33,10 @@ BLOCK_ROWS = 16_384
 
 # A tile is multiplied in strips of about this many scores, which bounds a task's memory.
 _STRIP_SCORES = 2**21
+# A user's floor comes from cells that hold this many times the movies wanted.
+_SCOUTED_LISTS = 10
+_SCORES = "uid bigint, mid bigint, score double"
+_PIECES = "mid bigint, entries binary"
 _ENTRY = np.dtype([("mid", np.int64), ("cosine", np.float64)])
 
 
@@ -40,24 +47,62 @@ def similar_lists(
 
     Lists are ordered by the rounded cosine, and hold it or the full one. A zero vector resembles nothing.
     """
-    to_fill_cluster = math.ceil(2 * math.sqrt(parallelism(movies.sparkSession)))
-    blocks = block_count(movies.count(), block_rows, to_fill_cluster)
-    one_cell = {"cell": F.lit(0), "blocks": F.lit(blocks), "earlier_cells": F.array().cast("array<bigint>")}
-    return similar_within_cells(movies.withColumns(one_cell), threshold, rounded)
+    movies = movies.where(is_nonzero("features"))
+    n_movies = movies.count()
+    if n_movies <= block_rows:
+        blocks = block_count(n_movies, block_rows, math.ceil(2 * math.sqrt(parallelism(movies.sparkSession))))
+        one_bucket = {"bucket": F.lit(0), "blocks": F.lit(blocks), "earlier": F.array().cast("array<bigint>")}
+        return similar_within_buckets(movies.withColumns(one_bucket), blocks, threshold, rounded)
+    cells = Cells(materialize(_unit_length(movies)), n_movies, block_rows)
+    may_reach, numbers = cells.reaching_floor(), np.arange(len(cells.centres))
+
+    def choose(rows: pa.RecordBatch) -> np.ndarray:
+        return may_reach(rows) & (numbers >= rows["cell"].to_numpy()[:, None])
+
+    visitors = cells.movies.withColumnRenamed("mid", "uid").withColumn("floor", F.lit(float(threshold)))
+    return _joined_pieces(cells.score(visitors, choose, partial(_cell_pieces, threshold=threshold), _PIECES), rounded)
+
+
+def closest_movies(movies: DataFrame, k: int, threshold: float = MIN_SIMILARITY) -> DataFrame:
+    """``(mid, other_mid, sim, rank)``: the first ``k`` entries of ``similar_lists``, without forming the rest."""
+    units = materialize(_unit_length(movies.where(is_nonzero("features"))))
+    best = top_movies(units.withColumnRenamed("mid", "uid"), units, k + 1).toDF("mid", "other_mid", "sim", "rank")
+    return top_k(best.where((F.col("mid") != F.col("other_mid")) & (F.col("sim") > threshold)), ["mid"], ["rank"], k)
 
 
 def top_movies(
     users: DataFrame, movies: DataFrame, k: int = USER_LIST_LENGTH, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """``(uid, mid, score, rank)``: each user's ``k`` highest rounded dot products above 0."""
-    movie_blocks = block_count(movies.count(), block_rows)
-    to_fill_cluster = math.ceil(parallelism(users.sparkSession) / movie_blocks)
-    one_cell = {
-        "cells": F.array(F.lit(0)),
-        "left_blocks": F.lit(block_count(users.count(), block_rows, to_fill_cluster)),
-        "right_blocks": F.lit(movie_blocks),
-    }
-    return top_within_cells(users.withColumns(one_cell), listable(movies, k).withColumns(one_cell), k)
+    if movies.where(is_nonzero("features")).count() > block_rows:
+        movies = materialize(listable(movies, k))
+        cells = Cells(movies, movies.count(), block_rows)
+        return top_in_cells(with_floors(users, cells, k), cells, cells.reaching_floor(), k)
+    blocks = block_count(users.count(), block_rows, parallelism(users.sparkSession))
+    one_cell = {"cells": F.array(F.lit(0)), "left_blocks": F.lit(blocks), "right_blocks": F.lit(1)}
+    sides = (side.withColumns(one_cell) for side in (users, listable(movies, k)))
+    best = score_tiles(*sides, ("uid", "mid"), partial(_best_entries, k=k), _SCORES, blocks)
+    return top_k(best, ["uid"], best_first(), k)
+
+
+def with_floors(users: DataFrame, cells: Cells, k: int) -> DataFrame:
+    """The users with a ``floor`` that their ``k`` best surely reach: the k-th score in their favourite cells."""
+    centres, sizes = cells.centres, cells.sizes
+
+    def favourites(rows: pa.RecordBatch) -> np.ndarray:
+        return leading(to_matrix(rows["features"]) @ centres.T, sizes, _SCOUTED_LISTS * k)
+
+    floors = top_in_cells(users, cells, favourites, k).where(F.col("rank") == k).select("uid", "score")
+    return users.join(floors, "uid", "left").select("uid", "features", F.zeroifnull("score").alias("floor"))
+
+
+def leading(scores: np.ndarray, weights: np.ndarray, wanted: float | np.ndarray) -> np.ndarray:
+    """In each row, the fewest highest scores whose weights add up to ``wanted``."""
+    order = np.argsort(-scores, axis=1)
+    weights = np.take_along_axis(np.broadcast_to(weights, scores.shape), order, axis=1)
+    chosen = np.empty(scores.shape, bool)
+    np.put_along_axis(chosen, order, weights.cumsum(axis=1) - weights < wanted, axis=1)
+    return chosen
 
 
 def listable(movies: DataFrame, k: int) -> DataFrame:
@@ -70,37 +115,46 @@ def is_nonzero(features: str) -> Column:
     return (F.array_max(features) != 0) | (F.array_min(features) != 0)
 
 
-def similar_within_cells(movies: DataFrame, threshold: float, rounded: bool) -> DataFrame:
-    """The lists of similar movies among those that share a ``cell``, which is cut into ``blocks``.
+def similar_within_buckets(movies: DataFrame, tiles: int, threshold: float, rounded: bool) -> DataFrame:
+    """The lists of similar movies among those that share a ``bucket``, which is cut into ``blocks``.
 
-    A pair is left to an earlier cell if the two movies' ``earlier_cells`` agree at any position.
-
-    A trained model can make a third of all pairs similar. So a tile's pairs travel as one piece of a list per
-    movie, not as a row each.
+    A pair is left to another bucket if the two movies' ``earlier`` buckets agree at any position.
     """
 
     def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
         low, high = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
         if len(low) and len(high):
-            yield from _list_pieces(low, high, threshold, same_block=len(low) == len(tile))
+            earlier = list(zip(to_matrix(low["earlier"]).T, to_matrix(high["earlier"]).T))
+            yield from _list_pieces(*_unit_vectors(low), *_unit_vectors(high), threshold, earlier)
 
-    tiles = (
-        movies.where(is_nonzero("features"))
-        .withColumn("block", own_block("mid", "blocks"))
+    paired = (
+        movies.withColumn("block", own_block("mid", "blocks"))
         .withColumn("partner", every_block("blocks"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
     number = F.shiftright(F.col("high") * (F.col("high") + 1), 1) + F.col("low")
-    pieces = spread(by_tile(tiles, number, ["cell"]).applyInArrow(score_tile, "mid bigint, entries binary"), "mid")
-    return pieces.sortWithinPartitions("mid").mapInArrow(partial(_whole_lists, rounded=rounded), SIMILAR_LISTS.schema)
+    return _joined_pieces(by_tile(paired, number, tiles, ["bucket"]).applyInArrow(score_tile, _PIECES), rounded)
 
 
-def top_within_cells(users: DataFrame, movies: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
-    """Each user's ``k`` best movies among those in one of their ``cells``; see ``tiles.score_tiles``."""
-    kernel = partial(_best_entries, k=k)
-    best = score_tiles(users, movies, ("uid", "mid"), kernel, "uid bigint, mid bigint, score double", by)
-    return top_k(best, ["uid"], best_first(), k)
+def top_in_cells(users: DataFrame, cells: Cells, choose: Chooser, k: int) -> DataFrame:
+    """Each user's ``k`` best movies among those of the cells chosen for them."""
+    return top_k(cells.score(users, choose, partial(_best_entries, k=k), _SCORES), ["uid"], best_first(), k)
+
+
+def _unit_length(movies: DataFrame) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def scaled(features: pa.Array) -> pa.Array:
+        vectors = to_matrix(features)
+        return to_lists(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+
+    return movies.select("mid", scaled("features").alias("features"))
+
+
+def _joined_pieces(pieces: DataFrame, rounded: bool) -> DataFrame:
+    """A trained model can make a third of all pairs similar. So pairs travel as pieces of lists, not as rows."""
+    in_order = spread(pieces, "mid").sortWithinPartitions("mid")
+    return in_order.mapInArrow(partial(_whole_lists, rounded=rounded), SIMILAR_LISTS.schema)
 
 
 def _strips(rows: np.ndarray, width: int) -> list[np.ndarray]:
@@ -112,38 +166,72 @@ def _unit_vectors(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return block["mid"].to_numpy(), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _list_pieces(low: pa.Table, high: pa.Table, threshold: float, same_block: bool) -> Iterator[pa.RecordBatch]:
+def _list_pieces(
+    low_ids: np.ndarray,
+    low_vectors: np.ndarray,
+    high_ids: np.ndarray,
+    high_vectors: np.ndarray,
+    threshold: float,
+    earlier: Sequence[tuple[np.ndarray, np.ndarray]] = (),
+) -> Iterator[pa.RecordBatch]:
     """Each pair is scored once and entered on both sides, so its two directions always agree."""
-    (low_ids, low_vectors), (high_ids, high_vectors) = _unit_vectors(low), _unit_vectors(high)
-    earlier = list(zip(to_matrix(low["earlier_cells"]).T, to_matrix(high["earlier_cells"]).T))
-    for strip in _strips(np.arange(len(low)), len(high)):
+    for strip in _strips(np.arange(len(low_ids)), len(high_ids)):
         cosines = low_vectors[strip] @ high_vectors.T
         row, column = np.nonzero(cosines > threshold - SCORE_STEP)
-        for low_cells, high_cells in earlier:
-            apart = low_cells[strip][row] != high_cells[column]
+        for low_buckets, high_buckets in earlier:
+            apart = low_buckets[strip][row] != high_buckets[column]
             row, column = row[apart], column[apart]
         first, second, cosine = low_ids[strip[row]], high_ids[column], cosines[row, column]
-        similar = (round_scores(cosine) > threshold) & (first < second if same_block else True)
-        first, second, cosine = first[similar], second[similar], cosine[similar]
-        entries = np.rec.fromarrays([np.append(second, first), np.tile(cosine, 2)], dtype=_ENTRY)
-        pieces = grouped(np.append(first, second), np.asarray(entries))
-        if pieces:
-            yield pa.record_batch({"mid": list(pieces), "entries": [piece.tobytes() for piece in pieces.values()]})
+        met_twice = np.isin(low_ids[strip], high_ids)[row]
+        similar = (round_scores(cosine) > threshold) & ((first < second) | ~met_twice)
+        if similar.any():
+            first, second, cosine = first[similar], second[similar], cosine[similar]
+            owners = np.append(first, second)
+            entries = np.asarray(np.rec.fromarrays([np.append(second, first), np.tile(cosine, 2)], dtype=_ENTRY))
+            mids, lengths = np.unique(owners, return_counts=True)
+            yield pa.record_batch({"mid": mids, "entries": to_bytes(entries[np.argsort(owners)], lengths)})
+
+
+def _cell_pieces(visitors: pa.Table, movies: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
+    visitor_ids, visitor_vectors = visitors["uid"].to_numpy(), to_matrix(visitors["features"])
+    mids, vectors = movies["mid"].to_numpy(), to_matrix(movies["features"])
+    visitors_of, movies_of = _rows_by_cell(visitors), _rows_by_cell(movies)
+    for cell in visitors_of.keys() & movies_of.keys():
+        low, high = visitors_of[cell], movies_of[cell]
+        yield from _list_pieces(visitor_ids[low], visitor_vectors[low], mids[high], vectors[high], threshold)
+
+
+def _runs_by_movie(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        mids, firsts = np.unique(batch["mid"].to_numpy(), return_index=True)
+        ends = np.cumsum(pc.binary_length(batch["entries"]).to_numpy()) // _ENTRY.itemsize
+        yield from zip(mids.tolist(), np.split(from_bytes(batch["entries"], _ENTRY), ends[firsts[1:] - 1]))
 
 
 def _whole_lists(batches: Iterator[pa.RecordBatch], rounded: bool) -> Iterator[pa.RecordBatch]:
     """Merge the adjacent pieces of one movie at a time. A neighbour that several tiles found is listed once."""
-    pieces = (piece for batch in batches for piece in batch.to_pylist())
-    for mid, own_pieces in groupby(pieces, key=itemgetter("mid")):
-        entries = np.frombuffer(b"".join(piece["entries"] for piece in own_pieces), _ENTRY)
-        mids, first = np.unique(entries["mid"], return_index=True)
-        cosines = entries["cosine"][first]
-        sims = round_scores(cosines)
-        order = np.argsort(-sims, kind="stable")
-        recs = pa.StructArray.from_arrays([mids[order], (sims if rounded else cosines)[order]], ["mid", "score"])
-        bounds = np.append(np.arange(0, len(recs), MAX_ROW_ENTRIES), len(recs)).astype(np.int32)
-        rows = pa.ListArray.from_arrays(bounds, recs)
-        yield pa.record_batch({"mid": np.full(len(rows), mid), "start": bounds[:-1], "recs": rows})
+    rows, held = [], 0
+    for mid, runs in groupby(_runs_by_movie(batches), key=itemgetter(0)):
+        entries = np.concatenate([run for _, run in runs])
+        entries = entries[np.unique(entries["mid"], return_index=True)[1]]
+        entries = entries[np.argsort(-round_scores(entries["cosine"]), kind="stable")]
+        starts = range(0, len(entries), MAX_ROW_ENTRIES)
+        rows += [(mid, start, entries[start : start + MAX_ROW_ENTRIES]) for start in starts]
+        held += len(entries)
+        if held >= MAX_ROW_ENTRIES:
+            yield _list_rows(rows, rounded)
+            rows, held = [], 0
+    if rows:
+        yield _list_rows(rows, rounded)
+
+
+def _list_rows(rows: list[tuple[int, int, np.ndarray]], rounded: bool) -> pa.RecordBatch:
+    mids, starts, parts = zip(*rows)
+    entries = np.concatenate(parts)
+    scores = round_scores(entries["cosine"]) if rounded else entries["cosine"]
+    recs = pa.StructArray.from_arrays([entries["mid"], scores], ["mid", "score"])
+    lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)], dtype=np.int32), recs)
+    return pa.record_batch({"mid": np.array(mids), "start": np.int32(starts), "recs": lists})
 
 
 def _rows_by_cell(block: pa.Table) -> dict[int, np.ndarray]:
@@ -168,6 +256,9 @@ def _best_entries(users: pa.Table, movies: pa.Table, k: int) -> Iterator[pa.Reco
         cell_mids, cell_vectors = mids[movies_of[cell]], movie_vectors[movies_of[cell]]
         for strip in _strips(users_of[cell], len(cell_mids)):
             scores = user_vectors[strip] @ cell_vectors.T
+            hopeful = scores.max(axis=1) > best[strip, 0] - SCORE_STEP
+            if not hopeful.all():
+                strip, scores = strip[hopeful], scores[hopeful]
             best[strip] = np.partition(np.hstack([best[strip], scores]), -k, axis=1)[:, -k:]
             row, column = np.nonzero(scores > np.maximum(best[strip, :1] - SCORE_STEP, 0))
             entries = strip[row], cell_mids[column], round_scores(scores[row, column])

@@ -18,6 +18,8 @@ from matinee.session import parallelism
 Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 
 _MIN_BLOCK_ROWS = 256
+_TILES_PER_TASK = 2
+_MOST_TASKS = 1_000_000
 
 
 def block_count(n_rows: int, block_rows: int, wanted: int = 1) -> int:
@@ -35,16 +37,25 @@ def every_block(blocks: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))
 
 
-def by_tile(rows: DataFrame, number: Column, by: Sequence[str] = ()) -> GroupedData:
-    """Group rows by their tile's ``number`` within ``by``. Tiles are dealt out to tasks in turn, not by hash."""
-    tasks = parallelism(rows.sparkSession)
+def by_tile(rows: DataFrame, number: Column, tiles: int, by: Sequence[str] = ()) -> GroupedData:
+    """Group rows by their tile's ``number`` within ``by``. Tiles are dealt out to tasks in turn, not by hash.
+
+    ``tiles`` is about how many there are in all. A task gets only a few, so that a lost one is cheap to repeat.
+    """
+    tasks = max(parallelism(rows.sparkSession), min(math.ceil(tiles / _TILES_PER_TASK), _MOST_TASKS))
     first_task = F.hash(*by) if by else F.lit(0)
     dealt = rows.withColumns({"tile": number, "task": F.pmod(number + first_task, F.lit(tasks)).cast("int")})
     return dealt.repartitionById(tasks, "task").groupBy("task", *by, "tile")
 
 
 def score_tiles(
-    left: DataFrame, right: DataFrame, ids: tuple[str, str], kernel: Kernel, schema: str, by: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    ids: tuple[str, str],
+    kernel: Kernel,
+    schema: str,
+    tiles: int,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Run ``kernel`` on every block of ``left`` with every block of ``right``, within the groups of ``by``.
 
@@ -61,8 +72,8 @@ def score_tiles(
 
     left = left.withColumns({"row": own_block(left_id, "left_blocks"), "column": every_block("right_blocks")})
     right = right.withColumns({"column": own_block(right_id, "right_blocks"), "row": every_block("left_blocks")})
-    tiles = left.unionByName(right, allowMissingColumns=True)
-    return by_tile(tiles, F.col("row") * F.col("right_blocks") + F.col("column"), by).applyInArrow(score, schema)
+    both = left.unionByName(right, allowMissingColumns=True)
+    return by_tile(both, F.col("row") * F.col("right_blocks") + F.col("column"), tiles, by).applyInArrow(score, schema)
 
 
 def grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:

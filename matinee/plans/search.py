@@ -14,8 +14,8 @@ from matinee.operators.tags import posted_tags
 from matinee.sources.store import Store
 from matinee.tables import CHANGE_REQUESTS, MOVIES, PAGE_REQUESTS, SEARCH_DOCUMENTS
 
-# How many movies one word may nominate in the approximate search for similar texts.
-APPROXIMATE_REACH = 100
+# The share of a movie's best possible score below which the approximate search for similar texts may miss a match.
+APPROXIMATE_SLACK = 0.2
 
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +71,5 @@ def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def more_like_this_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the result of ``more_like_this``, at a cost per movie that does not grow with the catalogue."""
-    return search.more_like_this(current_index(Store(spark, data_dir)), reach=APPROXIMATE_REACH).drop("matched")
+    """Nearly the result of ``more_like_this``, without following up each movie's commonest words."""
+    return search.more_like_this(current_index(Store(spark, data_dir)), slack=APPROXIMATE_SLACK).drop("matched")

@@ -4,7 +4,7 @@ Intermediate results written here survive the loss of any executor.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
@@ -68,6 +68,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a step, and remove the scratch data that the step wrote on its way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        rows = step()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_all(*results: DataFrame) -> list[DataFrame]:
     """Materialize several independent results at once."""
     return side_by_side(results[0].sparkSession, *(partial(materialize, rows) for rows in results))

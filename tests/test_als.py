@@ -6,9 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.jobs.offline import add_new_users, read_model, refit_model, refresh_offline_recs
-from matinee.operators import als
-from matinee.operators.als import AlsSettings, fit_als, refit_als, tune_als
+from matinee.jobs.offline import add_new_users, read_model, refit_model, refresh_offline_recs, retrain_after_events
+from matinee.operators.als import AlsSettings, fit_als, fit_with_spark_ml, refit_als, tune_als
 from matinee.operators.lists import unpack_lists
 from matinee.operators.model import FactorModel, prediction_error, split_ratings
 from matinee.plans import model as plans
@@ -101,17 +100,18 @@ def test_a_wild_score_is_reported_and_does_not_stop_training(spark, planted, cap
     assert "2 ratings have a score beyond" in caplog.text
 
 
-def test_a_hot_movie_is_kept_away_from_spark_ml(spark, monkeypatch):
-    monkeypatch.delattr(als, "ALS")
-    ratings = spark.createDataFrame([(uid, max(uid, 20), 4.0, 0) for uid in range(30)], RATINGS.schema)
-    assert fit_als(ratings, AlsSettings(iterations=1), hot_rows=10).vectors().count() == 40
+def test_one_seed_gives_one_model_however_the_work_is_cut(planted, settings):
+    whole = rows_of(fit_als(planted, AlsSettings(factors=6, iterations=2)).vectors())
+    settings("spark.sql.shuffle.partitions", 7)
+    split = rows_of(fit_als(planted.repartition(5), AlsSettings(factors=6, iterations=2), block_bytes=1200).vectors())
+    assert [row[:2] for row in whole] == [row[:2] for row in split]
+    np.testing.assert_allclose([row[2] for row in whole], [row[2] for row in split], atol=1e-4)
 
 
-@pytest.mark.parametrize("ml_max_factors", [64, 0], ids=["Spark ML", "least squares"])
-def test_both_trainers_recover_hidden_tastes(planted, monkeypatch, ml_max_factors):
-    monkeypatch.setattr(als, "ML_MAX_FACTORS", ml_max_factors)
+@pytest.mark.parametrize("fit", [fit_als, fit_with_spark_ml])
+def test_both_trainers_recover_hidden_tastes(planted, fit):
     split = split_ratings(planted)
-    model = fit_als(split.where("split = 'train'"), AlsSettings(factors=6))
+    model = fit(split.where("split = 'train'"), AlsSettings(factors=6))
     spread = planted.agg(F.stddev("score")).first()[0]
     held_out = prediction_error(split.where("split = 'test'"), model).first()
     assert held_out.n_skipped == 0
@@ -128,6 +128,27 @@ def test_tuning_marks_the_lowest_error_and_beats_the_mean(planted):
     assert best.rmse == min(row.rmse for row in results) < best.baseline_rmse
 
 
+def test_tuning_reports_the_error_of_a_separate_fit_on_the_training_rows(awkward):
+    split = split_ratings(awkward.read(RATINGS))
+    model = fit_als(split.where("split = 'train'"), AlsSettings(4, 0.1, iterations=2))
+    expected = prediction_error(split.where("split = 'test'"), model).first()
+    found = tune_als(awkward.read(RATINGS), factors=[4, 9], regs=[0.1], iterations=2).first()
+    assert (found.n_test, found.rmse) == (expected.n_scored, pytest.approx(expected.rmse, 1e-5))
+
+
+def test_the_tuning_job_fits_its_whole_grid_and_its_winner_beats_the_mean(spark, data_root):
+    results = plans.als_tuning_job(spark, str(data_root / "sf0.001")).collect()
+    assert sorted(row[:2] for row in results) == [(f, reg) for f in (100, 200, 250) for reg in (0.001, 0.01, 0.1, 1)]
+    assert len({(row.n_test, row.baseline_rmse) for row in results}) == 1
+    [best] = [row for row in results if row.best]
+    assert best.rmse == min(row.rmse for row in results) < best.baseline_rmse
+
+
+def test_tuning_ties_go_to_fewer_factors_and_then_to_more_regularisation(planted):
+    results = tune_als(planted.withColumn("score", F.lit(0.0)), factors=[6, 2], regs=[0.1, 1, 0.5], iterations=1)
+    assert_rows(results.where("best").select("factors", "reg", "rmse"), [(2, 1.0, 0.0)])
+
+
 def test_the_error_leaves_out_what_the_model_does_not_know(spark):
     users = spark.createDataFrame([(1, [1.0])], USER_FACTORS.schema)
     movies = spark.createDataFrame([(1, [3.0]), (2, [4.0])], MOVIE_FACTORS.schema)
@@ -174,3 +195,11 @@ def test_held_out_predictions_beat_the_training_mean(spark, data_root):
 def test_retraining_gives_new_raters_a_list(spark, awkward_dir):
     lists = plans.retrain_after_events(spark, awkward_dir)
     assert_rows(lists.where("new_user").select("uid", "rank"), [(555, rank) for rank in range(1, 21)])
+
+
+def test_a_retrained_model_fits_the_merged_ratings(spark, data_root, store):
+    retrain_after_events(Store(spark, data_root / "sf0.001"), store)
+    users, movies = (dict(rows_of(side)) for side in read_model(store))
+    rows = [row for row in rows_of(store.read(RATINGS)) if row[2] is not None]
+    misses = [np.dot(users[uid], movies[mid]) - score for uid, mid, score, _ in rows]
+    assert np.sqrt(np.mean(np.square(misses))) < np.std([row[2] for row in rows]) / 2

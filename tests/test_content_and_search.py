@@ -97,16 +97,30 @@ def test_fuzzy_search_misses_no_word_within_the_allowed_edits(spark, tmp_path):
     assert_matches_sql(plans.fuzzy_genre_search(spark, data_dir), FUZZY_GENRE_SEARCH, data_dir)
 
 
-def test_a_short_reach_returns_only_true_matches_with_their_full_scores(awkward, monkeypatch):
-    monkeypatch.setattr(sparse, "JOIN_ROWS_PER_TILE", 10**12)
-    found = rows_of(more_like_this(catalogue_index(awkward.read(MOVIES), awkward.read(TAGS)), reach=3))
-    assert found
-    assert {row[:4] for row in found} <= {row[:4] for row in run_sql(TEXT_MATCHES, awkward.root)[1]}
+def test_approximate_neighbours_are_true_matches_and_the_same_by_joins_and_in_tiles(awkward, monkeypatch):
+    index = catalogue_index(awkward.read(MOVIES), awkward.read(TAGS))
+
+    def found(join_rows: int) -> list[tuple]:
+        monkeypatch.setattr(sparse, "JOIN_ROWS_PER_TILE", join_rows)
+        return rows_of(more_like_this(index, slack=0.8))
+
+    in_tiles = found(0)
+    assert in_tiles == found(10**12) != sorted(run_sql(MORE_LIKE_THIS, awkward.root)[1])
+    assert set() < {row[:4] for row in in_tiles} <= {row[:4] for row in run_sql(TEXT_MATCHES, awkward.root)[1]}
+
+
+@pytest.mark.parametrize("join_rows", [0, 10**12], ids=["tiles", "joins"])
+def test_approximate_neighbours_hold_up_among_movies_of_only_common_words(spark, tmp_path, monkeypatch, join_rows):
+    monkeypatch.setattr(sparse, "JOIN_ROWS_PER_TILE", join_rows)
+    draw, words = random.Random(0), [f"w{number}" for number in range(40)]
+    movies = [movie(mid, descri=" ".join(draw.choices(words, k=12))) for mid in range(1200)]
+    data_dir = write_tables(tmp_path, {MOVIES: movies, TAGS: []})
+    exact = {row[:2] for row in run_sql(MORE_LIKE_THIS, data_dir)[1]}
+    assert len(exact & {row[:2] for row in rows_of(plans.more_like_this_approx(spark, data_dir))}) >= 0.9 * len(exact)
 
 
 @pytest.mark.parametrize("site", ["sample", "awkward"])
-def test_approximate_text_neighbours_are_nearly_the_exact_ones(spark, data_root, awkward_dir, monkeypatch, site):
-    monkeypatch.setattr(sparse, "JOIN_ROWS_PER_TILE", 10**12)
+def test_approximate_text_neighbours_are_nearly_the_exact_ones(spark, data_root, awkward_dir, site):
     data_dir = str(data_root / "sf0.01") if site == "sample" else awkward_dir
     exact = {row[:2] for row in run_sql(MORE_LIKE_THIS, data_dir)[1]}
     found = {row[:2] for row in rows_of(plans.more_like_this_approx(spark, data_dir))}

@@ -5,11 +5,14 @@ import pytest
 
 from matinee.operators import dense
 from matinee.operators.approximate import hashing_plan, similar_lists_approx, top_movies_approx
-from matinee.operators.dense import similar_lists, top_movies
+from matinee.operators.cells import Cells
+from matinee.operators.dense import closest_movies, similar_lists, top_movies, with_floors
 from matinee.operators.lists import unpack_lists
 from matinee.plans.model import movie_similarity_approx, user_top_recs_approx
 from matinee.plans.model_sql import MOVIE_SIMILARITY, USER_TOP_RECS
+from matinee.sources.store import Store
 from matinee.tables import MOVIE_FACTORS, USER_FACTORS
+from tests.awkward_site import write_tables
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 
 
@@ -39,15 +42,19 @@ def test_small_tiles_and_strips_give_the_same_user_lists(awkward, monkeypatch):
 
 
 def test_hashing_compares_an_ever_smaller_share_of_all_pairs():
-    shares = [hashes / 2**bits for bits, hashes in (hashing_plan(10**e, 0.6, 0.95, 1024) for e in (3, 5, 7, 9))]
-    assert shares[0] == 1
+    shares = [hashes / 2**bits for bits, hashes in (hashing_plan(10**e, 0.6, 0.95, 1024) for e in (3, 6, 8, 10))]
+    assert shares[0] < 1
     assert all(later < earlier / 3 for earlier, later in zip(shares, shares[1:]))
 
 
-def test_hashing_finds_nearly_all_pairs_and_no_false_ones(spark, data_root):
+@pytest.mark.parametrize("bucket_rows", [8, None], ids=["small buckets", "the named query"])
+def test_hashing_finds_nearly_all_pairs_and_no_false_ones(spark, data_root, bucket_rows):
     data_dir = str(data_root / "sf0.01")
     movies = spark.read.parquet(f"{data_dir}/movie_factors.parquet")
-    found = rows_of(pairs_of(similar_lists_approx(movies, bucket_rows=8)).drop("rank"))
+    if bucket_rows:
+        found = rows_of(pairs_of(similar_lists_approx(movies, bucket_rows=bucket_rows)).drop("rank"))
+    else:
+        found = rows_of(movie_similarity_approx(spark, data_dir))
     true = set(run_sql(MOVIE_SIMILARITY, data_dir)[1])
     close = {pair for pair in true if pair[2] > 0.8}
     assert len(set(found)) == len(found)
@@ -57,8 +64,27 @@ def test_hashing_finds_nearly_all_pairs_and_no_false_ones(spark, data_root):
     assert len(close.intersection(found)) >= 0.98 * len(close)
 
 
-def test_a_catalogue_that_fits_one_bucket_is_compared_in_full(spark, awkward_dir):
-    assert_matches_sql(movie_similarity_approx(spark, awkward_dir), MOVIE_SIMILARITY, awkward_dir)
+def test_the_closest_movies_are_the_heads_of_the_complete_lists(awkward):
+    heads = f"""
+        SELECT *, row_number() OVER (PARTITION BY mid ORDER BY sim DESC, other_mid) AS rank
+        FROM ({MOVIE_SIMILARITY}) QUALIFY rank <= 6
+    """
+    assert_matches_sql(closest_movies(awkward.read(MOVIE_FACTORS), 6), heads, awkward.root)
+
+
+def test_bounds_skip_most_tiles_of_clustered_vectors_and_lose_no_row(spark, tmp_path):
+    draw = np.random.default_rng(0)
+    tastes = draw.normal(size=(16, 50))
+    users, movies = (tastes[np.arange(n) % 16] + draw.normal(0, 0.1, (n, 50)) for n in (200, 1600))
+    tables = {USER_FACTORS: list(enumerate(users.tolist())), MOVIE_FACTORS: list(enumerate(movies.tolist()))}
+    site = Store(spark, write_tables(tmp_path, tables))
+    users, movies = map(site.read, tables)
+    assert_matches_sql(top_movies(users, movies, block_rows=100), USER_TOP_RECS, site.root)
+    assert_matches_sql(pairs_of(similar_lists(movies, block_rows=100)).drop("rank"), MOVIE_SIMILARITY, site.root)
+
+    cells = Cells(movies, 1600, block_rows=100)
+    assert len(set(cells.shard_of)) == 16
+    assert cells.visits(with_floors(users, cells, 20), cells.reaching_floor()).count() < 200 * 16 / 3
 
 
 def hit_share(found: list[tuple], exact: list[tuple]) -> float:
