@@ -2,7 +2,7 @@
 
 Requests take effect in ``seq`` order, yet they are not walked one by one. The code first works out each
 account's *span*, the range of ``seq`` from ``since`` to ``until`` in which it exists, where null is open-ended.
-Any request is then decided by a join to the spans.
+Any request is then decided by its name's latest span.
 """
 
 from typing import NamedTuple
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from matinee.functions.text import name_hash, pieces
 from matinee.operators.joins import flag_key, join_skewed
-from matinee.operators.lists import collect_in_order, or_empty
-from matinee.sources.scratch import materialize
+from matinee.operators.lists import concatenated, or_empty
+from matinee.operators.ranking import first_per_key, running
+from matinee.sources.scratch import materialize, materialize_all
 
 ACCOUNT_ACTIONS = ("register", "pref", "remove_user")
 
@@ -59,7 +60,7 @@ def apply_account_requests(users: DataFrame, requests: DataFrame) -> AccountUpda
     opened = _opened_spans(stored, registrations.dropna(subset="username"), removals)
     spans = stored.unionByName(opened, allowMissingColumns=True)
 
-    decisions = _with_span(registrations.unionByName(choices), spans).withColumn("status", _status())
+    decisions = materialize(_with_span(registrations.unionByName(choices), spans).withColumn("status", _status()))
     lasting = decisions.where((action == "pref") & (F.col("status") == "accepted") & F.col("until").isNull())
     return AccountUpdate(
         decisions=decisions.select(*requests.columns, "status"),
@@ -81,31 +82,55 @@ def _opened_spans(stored: DataFrame, registrations: DataFrame, removals: DataFra
     """The spans of the accounts that the registrations open.
 
     Equal names have equal ids, so the first free registration of each id wins. Only if that account is removed
-    within the batch can a later one win too, which takes a further pass over what is left.
+    within the batch can a later one win too.
     """
     waiting = registrations.select("seq", "username", "uid", "ts")
     waiting = _after_release(_after_release(waiting, stored, "username"), stored, "uid")
-    opened = None
-    while True:
-        winners = waiting.groupBy("uid").agg(F.min(F.struct("seq", "username", "ts")).alias("won"))
-        spans = materialize(
-            winners.select("uid", "won.username", "won.ts", F.col("won.seq").alias("since"))
-            .join(removals, "username", "left")
-            .groupBy("username", "uid", "ts", "since")
-            .agg(F.min(F.when(F.col("until") > F.col("since"), F.col("until"))).alias("until"))
+    if removals.isEmpty():
+        winners = materialize(first_per_key(waiting, ["uid"], ["seq"]))
+    else:
+        ends = removals.withColumn("seq", F.col("until"))
+        timeline = materialize(waiting.unionByName(ends, allowMissingColumns=True))
+        ended = running(timeline, "username", _backwards(), F.col("until"), "until")
+        winners = _in_succession(materialize(ended.dropna(subset="uid")))
+    fresh = {"first": F.lit(True), "pref_genres": F.array().cast("array<string>")}
+    return winners.withColumnRenamed("seq", "since").withColumns(fresh)
+
+
+def _backwards() -> Column:
+    return F.bitwise_not("seq")
+
+
+def _in_succession(waiting: DataFrame) -> DataFrame:
+    """The registrations that win: each id's first, then always the first after the last winner's ``until``.
+
+    Every registration points to the ``heir`` it would have. The pointers are doubled in each pass, so a name that
+    is registered and removed n times takes log2(n) passes.
+    """
+    releases = waiting.select("uid", F.col("until").alias("seq"), F.col("seq").alias("owner")).dropna()
+    timeline = releases.select("uid", "seq").distinct().unionByName(
+        waiting.select("uid", "seq", F.col("seq").alias("heir")), allowMissingColumns=True
+    )
+    heirs = releases.join(running(timeline, "uid", _backwards(), F.col("heir"), "heir"), ["uid", "seq"])
+    pointers = materialize(heirs.select(F.col("owner").alias("seq"), "heir").dropna())
+    winners = waiting.groupBy("uid").agg(F.min("seq").alias("seq")).select("seq")
+    while not pointers.isEmpty():
+        onward = pointers.toDF("heir", "next_heir")
+        winners, pointers = materialize_all(
+            winners.union(winners.join(pointers, "seq").select("heir")),
+            pointers.join(onward, "heir").select("seq", F.col("next_heir").alias("heir")),
         )
-        opened = spans if opened is None else opened.unionByName(spans)
-        if spans.where(F.col("until").isNotNull()).isEmpty():
-            return opened.withColumns({"first": F.lit(True), "pref_genres": F.array().cast("array<string>")})
-        waiting = materialize(_after_release(waiting, spans, "uid"))
+    return waiting.join(winners, "seq", "left_semi")
 
 
 def _with_span(requests: DataFrame, spans: DataFrame) -> DataFrame:
     """Add ``holder``, ``since`` and ``until`` of the account that has the request's name at its ``seq``."""
-    seq = F.col("seq")
-    covers = seq.between(F.coalesce("since", seq), F.coalesce("until", seq))
-    holders = spans.select(F.col("username").alias("holder"), "since", "until")
-    return requests.join(holders, (F.col("username") == F.col("holder")) & covers, "left")
+    span = F.struct(F.col("username").alias("holder"), "since", "until").alias("span")
+    openings = spans.select("username", F.coalesce("since", F.lit(-(2**63))).alias("seq"), span)
+    timeline = materialize(requests.unionByName(openings, allowMissingColumns=True))
+    latest = running(timeline, "username", F.col("seq"), F.col("span"), "span").dropna(subset="action")
+    is_open = F.col("span.until").isNull() | (F.col("span.until") > F.col("seq"))
+    return latest.withColumn("span", F.when(is_open, F.col("span"))).select(*requests.columns, "span.*")
 
 
 def _status() -> Column:
@@ -123,8 +148,8 @@ def _status() -> Column:
 
 def _with_choices(spans: DataFrame, choices: DataFrame) -> DataFrame:
     """The accounts that are new or have choices, with the chosen genres appended in ``seq`` order."""
-    chosen = F.flatten(collect_in_order(pieces("genres", ","), "seq"))
-    accounts = spans.join(choices.groupBy("username").agg(chosen.alias("chosen")), "username", "left")
+    chosen = concatenated(choices, "username", ["seq"], pieces("genres", ","), "chosen")
+    accounts = spans.join(chosen, "username", "left")
     has_chosen = F.col("chosen").isNotNull()
     updated = {
         "first": F.when(has_chosen, False).otherwise(F.col("first")),

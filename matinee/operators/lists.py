@@ -21,6 +21,16 @@ def collect_in_order(value: Column | str, *order: Column | str) -> Column:
     return F.sort_array(F.collect_list(F.struct(*order, value.alias("_value"))))["_value"]
 
 
+def concatenated(rows: DataFrame, by: str, order: Sequence[str], values: Column, name: str) -> DataFrame:
+    """``(by, name)``: each group's arrays of ``values``, joined by rising ``order``, nulls first.
+
+    The rows are sorted in ranges, so that a hot group spans many tasks. Its last task only joins the ranges.
+    """
+    ranged = rows.repartitionByRange(by, *order).withColumn("_range", F.spark_partition_id())
+    runs = ranged.groupBy(by, "_range").agg(F.flatten(collect_in_order(values, *order)).alias("_run"))
+    return runs.groupBy(by).agg(F.flatten(collect_in_order("_run", "_range")).alias(name))
+
+
 def or_empty(array: Column | str) -> Column:
     """The array, with null read as empty."""
     return F.coalesce(array, F.array())

@@ -10,6 +10,8 @@ from matinee.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+_STRETCH_BITS = 18
+
 
 def best_first(score: Column | str = "score", item: str = "mid") -> list[Column]:
     """The order of every list on the site: falling score, ties to the lower movie id."""
@@ -36,6 +38,21 @@ def top_overall(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return rows.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
+def running(rows: DataFrame, by: str, order: Column, value: Column, name: str) -> DataFrame:
+    """Add the last non-null ``value`` so far in each group, by a rising whole number that few of its rows share.
+
+    A group is cut into stretches of that number, so that a hot one spans many tasks. Only the last value of each
+    stretch is passed on to the later ones.
+    """
+    rows = rows.withColumns({"_order": order, "_value": value, "_stretch": F.shiftright(order, _STRETCH_BITS)})
+    ends = rows.groupBy(by, "_stretch").agg(F.max_by("_value", F.when(value.isNotNull(), order)).alias("_end"))
+    earlier = Window.partitionBy(by).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(by, "_stretch", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    within = F.last("_value", ignorenulls=True).over(Window.partitionBy(by, "_stretch").orderBy("_order"))
+    joined = rows.join(carried, [by, "_stretch"], "left").withColumn(name, F.coalesce(within, "_carried"))
+    return joined.drop("_order", "_value", "_stretch", "_carried")
+
+
 def number_rows(rows: DataFrame, by: str, order: str, number: str) -> DataFrame:
     """Number all rows of each group from 1, by rising ``order``, however large the group.
 

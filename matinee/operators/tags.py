@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import join_skewed
-from matinee.operators.lists import collect_in_order
+from matinee.operators.lists import concatenated
 
 
 def _is_complete() -> Column:
@@ -30,8 +30,8 @@ def searchable_tags(tags: DataFrame) -> DataFrame:
 
 def tag_texts(tags: DataFrame) -> DataFrame:
     """``(mid, tags)``: loaded tags in code point order, then posted ones in arrival order, joined by pipes."""
-    joined = F.array_join(collect_in_order("tag", "seq"), "|")
-    return searchable_tags(tags).groupBy("mid").agg(joined.alias("tags"))
+    listed = concatenated(searchable_tags(tags), "mid", ["seq", "tag"], F.array("tag"), "tags")
+    return listed.withColumn("tags", F.array_join("tags", "|"))
 
 
 def search_documents(movies: DataFrame, tags: DataFrame) -> DataFrame:
@@ -51,6 +51,4 @@ def tag_lists(tags: DataFrame) -> DataFrame:
     Repeats travel as counts and are only written out in the finished row.
     """
     counted = tags.where(F.col("tag").isNotNull()).groupBy("mid", "tag").agg(F.count("*").alias("n"))
-    runs = F.sort_array(F.collect_list(F.struct("tag", "n")))
-    listed = F.flatten(F.transform(runs, lambda run: F.array_repeat(run.tag, run.n.cast("int"))))
-    return counted.groupBy("mid").agg(listed.alias("tags"))
+    return concatenated(counted, "mid", ["tag"], F.array_repeat("tag", F.col("n").cast("int")), "tags")

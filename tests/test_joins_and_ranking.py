@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from matinee.operators import joins, lists
 from matinee.operators.joins import fetcher, join_skewed, salted_join
-from matinee.operators.lists import list_heads, pack_lists, sort_lists, unpack_lists
-from matinee.operators.ranking import number_rows, top_k
+from matinee.operators.lists import concatenated, list_heads, pack_lists, sort_lists, unpack_lists
+from matinee.operators.ranking import number_rows, running, top_k
 from matinee.tables import MOVIE_NEIGHBOURS
 from tests.comparison import assert_rows, rows_of
 
@@ -76,3 +76,19 @@ def test_list_heads_break_ties_by_id_and_tolerate_odd_lengths(spark):
     asked = [(1, 2), (1, 0), (1, -(2**31)), (1, None), (2, 5), (3, 5), (4, 5)]
     heads = list_heads(spark.createDataFrame(asked, "of bigint, n int"), sorted_lists, "of", F.col("n"))
     assert_rows(heads, [(1, 2, 8, 0.7, 1), (1, 2, 7, 0.5, 2)])
+
+
+def test_a_group_with_a_third_of_the_rows_is_sorted_in_several_tasks(spark, settings):
+    settings("spark.sql.shuffle.partitions", 12)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS key", "-id AS position")
+    with_task = F.array(F.struct("position", F.col("_range").alias("task")))
+    hot = concatenated(rows, "key", ["position"], with_task, "entries").where("key = 0").first().entries
+    assert [entry.position for entry in hot] == list(range(-2997, 1, 3))
+    assert len({entry.task for entry in hot}) >= 3
+
+
+def test_a_running_value_is_carried_across_stretches(spark):
+    rows = spark.range(400).selectExpr("id % 2 AS key", "(id - 200) * 30011 AS seq", "if(id % 37 = 5, id, NULL) AS v")
+    plain = F.last("v", ignorenulls=True).over(Window.partitionBy("key").orderBy("seq"))
+    assert_rows(running(rows, "key", F.col("seq"), F.col("v"), "last"), rows_of(rows.withColumn("last", plain)))
