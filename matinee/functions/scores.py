@@ -15,6 +15,17 @@ def rounded(score: Column | str) -> Column:
     return F.round(score, DECIMALS)
 
 
+def shortest_decimal(score: Column) -> Column:
+    """The shortest text that reads back as the same double, such as 4.0, 3.25 or 2.0E23.
+
+    A cast gives that for ordinary sizes, but some JVMs print needless digits for numbers that take an exponent.
+    """
+    plain = score.cast("string")
+    attempts = F.array(*(F.format_string(f"%.{digits}E", score) for digits in range(1, 17)))
+    shortest = F.get(F.filter(attempts, lambda attempt: attempt.cast("double") == score), 0)
+    return F.when(plain.contains("E"), F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1")).otherwise(plain)
+
+
 def dot(left: Column | str, right: Column | str) -> Column:
     """The dot product of two arrays of equal length, in double precision; null if either is null."""
     products = F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.parsing import parse_decimal, parse_integer, parse_once
+from matinee.functions.scores import shortest_decimal
 from matinee.functions.text import trimmed
 
 # A rating line ends in this marker, followed by uid|mid|score|ts.
@@ -17,7 +18,7 @@ _FIELDS = {"uid": parse_integer, "mid": parse_integer, "score": parse_decimal, "
 
 def format_rating_log(events: DataFrame) -> DataFrame:
     """``(seq, line)``: the log message of each rating event."""
-    payload = F.concat_ws("|", *(F.col(name).cast("string") for name in _FIELDS))
+    payload = F.concat_ws("|", "uid", "mid", shortest_decimal(F.col("score")), "ts")
     return payload_lines(events.withColumn("payload", payload))
 
 

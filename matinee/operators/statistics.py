@@ -3,6 +3,7 @@
 Every rating row counts here, repeats and unknown ids included, and scores are not range-checked.
 """
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,6 +15,8 @@ from matinee.functions.scores import rounded
 from matinee.operators.ranking import best_first, top_k, top_overall
 from matinee.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The site's genre labels.
 GENRES = (
     "Action", "Adventure", "Animation", "Comedy", "Crime", "Documentary", "Drama", "Family", "Fantasy",
@@ -56,12 +59,20 @@ def average_scores(ratings: DataFrame) -> DataFrame:
 
 
 def movie_statistics(ratings: DataFrame) -> MovieStatistics:
-    """All three statistics from a single pass over the ratings."""
+    """All three statistics from a single pass over the ratings.
+
+    A time beyond the calendar, such as one in microseconds, has no month. Such rows are counted in a warning.
+    """
     totals = materialize(
         ratings.groupBy("mid", yearmonth(F.col("ts")).alias("yearmonth")).agg(
-            F.count("*").alias("n_ratings"), F.count("score").alias("n_scored"), F.sum("score").alias("total")
+            F.count("*").alias("n_ratings"),
+            F.count("ts").alias("n_timed"),
+            F.count("score").alias("n_scored"),
+            F.sum("score").alias("total"),
         )
     )
+    if undated := totals.where(F.col("yearmonth").isNull()).agg(F.sum("n_timed")).first()[0]:
+        log.warning("%d ratings have a time beyond the calendar and are missing from the monthly counts", undated)
     scored = totals.where(F.col("n_scored") > 0)
     return MovieStatistics(
         counts=totals.groupBy("mid").agg(F.sum("n_ratings").alias("n_ratings")),
