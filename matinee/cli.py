@@ -8,18 +8,20 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from matinee.jobs import content, exchange, load, maintenance, offline, pages, search, site, statistics
+from matinee.jobs import content, exchange, load, maintenance, offline, pages, search, serving, site, statistics
 from matinee.operators.als import AlsSettings
 from matinee.operators.content import GENRE_BUCKETS, ContentSimilarity, genre_weights
 from matinee.operators.live import ListSimilarity, Similarity
 from matinee.operators.rating_log import payload_lines
 from matinee.session import build_session
 from matinee.sources.delivery import FILE_NAMES
-from matinee.sources.feeds import read_feed, read_kafka_log
+from matinee.sources.endpoints import Endpoint
+from matinee.sources.feeds import read_feed, read_stream
 from matinee.sources.store import Store, replace
+from matinee.streaming.chain import start_live_site
 from matinee.streaming.log import start_log_filter, start_log_parser
 from matinee.streaming.ratings import start_history, start_rating_intake
-from matinee.streaming.recommender import start_log_recommender, start_recommender
+from matinee.streaming.recommender import start_log_recommender, start_payload_recommender, start_recommender
 from matinee.streaming.requests import start_account_intake, start_tag_intake
 from matinee.streaming.runner import await_all
 from matinee.streaming.site import start_all_changes
@@ -39,6 +41,11 @@ def run_query(source: Store, target: Store, name: str, save: bool) -> None:
         result.show()
 
 
+def export_to_serving(source: Store, target: Store, to: Endpoint) -> None:
+    """Hand the statistics and lists that the site reads to a serving store."""
+    serving.export_collections(source, to)
+
+
 # Each command with its function and the names of that function's arguments besides ``target``.
 BATCH_JOBS = {
     "load": (load.load_delivery, "source", "strict", "last_line_wins", "milliseconds"),
@@ -53,11 +60,13 @@ BATCH_JOBS = {
     "tune": (offline.tune_model, "source"),
     "user-lists": (offline.refresh_user_lists, "source", "approximate"),
     "similar-lists": (offline.refresh_similar_lists, "source", "approximate"),
+    "closest-lists": (offline.refresh_closest_lists, "source", "num"),
     "content": (content.refresh_content_lists, "source", "buckets", "length"),
     "search-documents": (search.rebuild_documents, "source"),
     "search-index": (search.rebuild_index, "source"),
     "home-feed": (pages.refresh_home_feed, "source"),
     "home-pages": (pages.refresh_home_pages, "source"),
+    "shelves": (pages.refresh_personal_shelves, "source", "num"),
     "detail-pages": (pages.refresh_detail_pages, "source"),
     "merge-ratings": (maintenance.merge_rating_events, "source"),
     "deduplicate-ratings": (maintenance.deduplicate_ratings, "source"),
@@ -70,25 +79,38 @@ BATCH_JOBS = {
     "import-neighbours": (exchange.import_neighbours, "source"),
     "export-neighbours": (exchange.export_neighbours, "source"),
     "export-log": (exchange.export_rating_log, "source"),
+    "export": (export_to_serving, "source", "to"),
     "nightly": (site.refresh_nightly, "source", "run"),
     "bring-up": (site.bring_up_site, "source", "run"),
     "query": (run_query, "source", "name", "save"),
 }
 STREAMING_JOBS = {
-    "filter-log": (start_log_filter, "log"),
-    "parse-log": (start_log_parser, "log"),
+    "filter-log": (start_log_filter, "log", "sink"),
+    "parse-log": (start_log_parser, "log", "sink"),
     "history": (start_history, "events"),
-    "rating-intake": (start_rating_intake, "events", "source"),
+    "rating-intake": (start_rating_intake, "events", "source", "sink"),
     "tag-intake": (start_tag_intake, "requests", "source"),
     "account-intake": (start_account_intake, "requests", "source"),
     "recommend": (start_recommender, "events", "source", "similarity", "model"),
     "recommend-from-log": (start_log_recommender, "log", "source", "similarity", "model"),
+    "recommend-from-payloads": (start_payload_recommender, "payloads", "similarity", "model"),
+    "live-site": (start_live_site, "events", "source", "similarity", "log_feed", "payload_feed"),
     "movie-statistics": (start_movie_statistics, "events", "source"),
     "hot-movies": (start_hot_movies, "log"),
     "all-changes": (start_all_changes, "events", "requests", "source", "similarity"),
 }
 
+
+class _ParseEndpoint(argparse.Action):
+    def __call__(self, parser, namespace, values, option_string=None):
+        source_format, *options = values
+        if not all("=" in option for option in options):
+            parser.error(f"{option_string} takes a format and then options of the form KEY=VALUE")
+        setattr(namespace, self.dest, Endpoint(source_format, dict(option.split("=", 1) for option in options)))
+
+
 _SWITCH = {"action": "store_true"}
+_ENDPOINT = {"action": _ParseEndpoint, "nargs": "+", "metavar": ("FORMAT", "KEY=VALUE")}
 
 # The options from which each function argument is made.
 _OPTIONS = {
@@ -111,9 +133,17 @@ _OPTIONS = {
     },
     "similarity": {"--similarity": {"choices": ("lists", "genres"), "default": "lists"}},
     "log": {
-        "--kafka": {"nargs": 2, "metavar": ("SERVERS", "TOPIC"), "help": "read the lines from Kafka"},
+        "--log": _ENDPOINT | {"help": "the source of the log's lines"},
         "--payloads": _SWITCH | {"help": "read the bare payloads that filter-log forwards"},
     },
+    "events": {"--events": _ENDPOINT | {"help": "the source of the rating events"}},
+    "requests": {"--requests": _ENDPOINT | {"help": "the source of the change requests"}},
+    "payloads": {"--payloads": _ENDPOINT | {"help": "the source of the payloads that filter-log forwards"}},
+    "to": {"--to": _ENDPOINT | {"required": True, "help": "the serving store, such as: json path=/serving"}},
+    "num": {"--num": {"type": int, "default": pages.EXPLORE_LENGTH, "help": "entries per shelf or list"}},
+    "sink": {"--sink": _ENDPOINT | {"help": "where to write; a folder of the target by default"}},
+    "log_feed": {"--log-feed": _ENDPOINT | {"help": "the feed from the intake to the filter"}},
+    "payload_feed": {"--payload-feed": _ENDPOINT | {"help": "the feed from the filter to the recommender"}},
     "live": {
         "--live": _SWITCH | {"help": "keep running, in batches of two seconds"},
         "--feeds": {"metavar": "FOLDER", "help": "where the feeds arrive; the source by default"},
@@ -152,15 +182,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _argument_makers(options: argparse.Namespace, source: Store) -> dict[str, Callable[[], object]]:
-    def feed(table: Table) -> DataFrame:
+    def feed(table: Table, option: str) -> DataFrame:
+        if endpoint := getattr(options, option):
+            return read_stream(source.spark, endpoint, table)
         return read_feed(Store(source.spark, options.feeds or source.root), table, options.files_per_batch)
 
     def log() -> DataFrame:
-        if options.kafka:
-            lines = read_kafka_log(source.spark, *options.kafka)
-        else:
-            lines = feed(RATING_PAYLOADS if options.payloads else SERVICE_LOG)
-        return payload_lines(lines.toDF("seq", "payload")) if options.payloads else lines
+        return payload_lines(feed(RATING_PAYLOADS, "log")) if options.payloads else feed(SERVICE_LOG, "log")
 
     def similarity() -> Similarity:
         if options.similarity == "genres":
@@ -170,8 +198,9 @@ def _argument_makers(options: argparse.Namespace, source: Store) -> dict[str, Ca
     return {
         "source": lambda: source,
         "settings": lambda: AlsSettings(options.factors, options.reg, options.iterations, options.seed),
-        "events": partial(feed, RATING_EVENTS),
-        "requests": partial(feed, CHANGE_REQUESTS),
+        "events": partial(feed, RATING_EVENTS, "events"),
+        "requests": partial(feed, CHANGE_REQUESTS, "requests"),
+        "payloads": partial(feed, RATING_PAYLOADS, "payloads"),
         "log": log,
         "similarity": similarity,
     }

@@ -11,12 +11,14 @@ from matinee.concurrency import side_by_side
 from matinee.jobs.offline import read_model
 from matinee.jobs.search import current_index
 from matinee.jobs.statistics import current_averages, current_statistics
+from matinee.operators.backtest import new_likes, shelf_accuracy
 from matinee.operators.blending import SHELF_LENGTH, hybrid_recs, seed_movies
-from matinee.operators.dense import top_movies
+from matinee.operators.dense import USER_LIST_LENGTH, top_movies
 from matinee.operators.lists import sort_lists, unpack_lists
 from matinee.operators.live import ListSimilarity, live_recs, state_after
-from matinee.operators.pages import HomeShelves, detail_pages, home_shelves, scored_catalogue
+from matinee.operators.pages import HomeShelves, detail_pages, home_shelves, personal_shelves, scored_catalogue
 from matinee.operators.search import more_like_this
+from matinee.operators.statistics import genre_top_movies
 from matinee.sources.scratch import materialize
 from matinee.sources.store import Store, replace
 from matinee.tables import (
@@ -27,6 +29,7 @@ from matinee.tables import (
     LIVE_LISTS,
     MOVIE_NEIGHBOURS,
     MOVIES,
+    PERSONAL_SHELVES,
     RATING_EVENTS,
     RATINGS,
     SIMILAR_LISTS,
@@ -35,6 +38,8 @@ from matinee.tables import (
     USERS,
 )
 
+EXPLORE_LENGTH = 100
+
 
 def refresh_home_feed(source: Store, target: Store) -> None:
     """Replace the home feed: one row per account, with the movie ids of its five shelves."""
@@ -46,6 +51,21 @@ def refresh_home_pages(source: Store, target: Store) -> None:
     target.commit(replace(HOME_PAGES, _home_shelves(source).pages()))
 
 
+def refresh_personal_shelves(source: Store, target: Store, num: int = EXPLORE_LENGTH) -> None:
+    """Replace every account's two personal shelves, filled in, at a length of up to ``num`` entries."""
+    if num < 1:
+        raise ValueError("A shelf holds at least one entry.")
+    movies = source.read(MOVIES)
+    averages, *recs = side_by_side(
+        source.spark,
+        lambda: materialize(current_averages(source)),
+        partial(blended_recs, source, num),
+        partial(predicted_recs, source, num),
+    )
+    charts, catalogue = genre_top_movies(movies, averages), scored_catalogue(movies, averages)
+    target.commit(replace(PERSONAL_SHELVES, personal_shelves(source.read(USERS), *recs, charts, catalogue, num)))
+
+
 def refresh_detail_pages(source: Store, target: Store) -> None:
     """Replace every movie's detail page: its score, its tags and its most similar movies."""
     catalogue = scored_catalogue(source.read(MOVIES), current_averages(source), ["name"])
@@ -57,29 +77,42 @@ def movie_lists(source: Store) -> DataFrame:
     return source.read(SIMILAR_LISTS) if source.has(SIMILAR_LISTS) else sort_lists(source.read(MOVIE_NEIGHBOURS))
 
 
-def blended_recs(source: Store) -> DataFrame:
-    """Every user's ``blending.hybrid_recs``."""
-    ratings, events, lists = source.read(RATINGS), source.read_or_empty(RATING_EVENTS), movie_lists(source)
+def current_live_recs(source: Store) -> DataFrame:
+    """The entries of the stored live lists, or else of those that the rating events lead to."""
+    if source.has(LIVE_LISTS) or not source.has(RATING_EVENTS):
+        return unpack_lists(source.read_or_empty(LIVE_LISTS))
+    state = state_after(source.read(RATING_EVENTS), source.read(RATINGS))
+    return materialize(live_recs(*state, ListSimilarity(movie_lists(source))))
 
-    def text_neighbours() -> DataFrame:
-        return materialize(more_like_this(current_index(source), SHELF_LENGTH))
 
-    def live() -> DataFrame:
-        if source.has(LIVE_LISTS) or not source.has(RATING_EVENTS):
-            return unpack_lists(source.read_or_empty(LIVE_LISTS))
-        return materialize(live_recs(*state_after(events, ratings), ListSimilarity(lists)))
+def blended_recs(source: Store, n: int = SHELF_LENGTH, with_events: bool = True) -> DataFrame:
+    """Every user's ``blending.hybrid_recs``; if not ``with_events``, from the stored ratings alone."""
 
-    seeds = seed_movies(ratings, source.read(HISTORY) if source.has(HISTORY) else events)
-    return hybrid_recs(seeds, lists, *side_by_side(source.spark, text_neighbours, live))
+    def text_neighbours() -> DataFrame:
+        return materialize(more_like_this(current_index(source), n))
+
+    recent = source if with_events else Store.scratch(source.spark)
+    seeds = seed_movies(source.read(RATINGS), recent.read_or_empty(HISTORY if recent.has(HISTORY) else RATING_EVENTS))
+    by_text, live = side_by_side(source.spark, text_neighbours, partial(current_live_recs, recent))
+    return hybrid_recs(seeds, movie_lists(source), by_text, live, n)
 
 
-def predicted_recs(source: Store) -> DataFrame:
-    """``(uid, mid, score, rank)``: a shelf's worth of the model's best predictions for every user."""
+def predicted_recs(source: Store, n: int = SHELF_LENGTH) -> DataFrame:
+    """``(uid, mid, score, rank)``: the first ``n`` entries of the model's list for every user."""
     if source.has(USER_LISTS):
-        return unpack_lists(source.read(USER_LISTS), depth=SHELF_LENGTH)
-    return top_movies(*read_model(source), SHELF_LENGTH)
+        return unpack_lists(source.read(USER_LISTS), depth=n)
+    return top_movies(*read_model(source), min(n, USER_LIST_LENGTH))
+
+
+def backtest_home_shelves(source: Store) -> DataFrame:
+    """``backtest.shelf_accuracy`` of the home page as it was before the rating events, against their likes."""
+    accounts = _home_shelves(source, with_events=False).feed().join(source.read(USERS), "username")
+    shelves = {name: f"{name}_mids" for name in ("guess", "wish", "hot", "most_rated")} | {"newest": "new_mids"}
+    likes = new_likes(source.read(RATING_EVENTS), source.read(RATINGS))
+    return shelf_accuracy(accounts.select("uid", *shelves.values()), shelves, likes)
 
 
-def _home_shelves(source: Store) -> HomeShelves:
-    parts = (partial(part, source) for part in (current_statistics, blended_recs, predicted_recs))
-    return home_shelves(source.read(USERS), source.read(MOVIES), *side_by_side(source.spark, *parts))
+def _home_shelves(source: Store, with_events: bool = True) -> HomeShelves:
+    parts = (current_statistics, partial(blended_recs, with_events=with_events), predicted_recs)
+    made = side_by_side(source.spark, *(partial(part, source) for part in parts))
+    return home_shelves(source.read(USERS), source.read(MOVIES), *made)

@@ -29,8 +29,8 @@ def read_index(store: Store) -> SearchIndex:
 
 
 def current_index(source: Store, fields: Sequence[str] | None = None) -> SearchIndex:
-    """The stored index if there is one. Otherwise a fresh one, of only some ``fields`` of the movies if given."""
-    if source.has(POSTINGS):
+    """The stored index if it is up to date. Otherwise a fresh one, of only some ``fields`` of the movies if given."""
+    if source.is_current(POSTINGS, MOVIES, TAGS):
         return read_index(source)
     movies = source.read(MOVIES)
     return build_index(text_postings(movies, fields)) if fields else catalogue_index(movies, source.read(TAGS))
@@ -46,6 +46,16 @@ def rebuild_index(source: Store, target: Store) -> None:
     target.commit(*new_index(source.read(MOVIES), source.read(TAGS)))
 
 
+def catch_up_search_tables(source: Store, target: Store, with_index: bool) -> None:
+    """Before they are changed by difference, rebuild the search tables that lag behind the tags in ``target``."""
+    movies, tags = (target if target.has(MOVIES) else source).read(MOVIES), target.read(TAGS)
+    changes = [] if target.is_current(SEARCH_DOCUMENTS, MOVIES, TAGS) else [new_documents(movies, tags)]
+    if with_index and not target.is_current(POSTINGS, MOVIES, TAGS):
+        changes += new_index(movies, tags)
+    if changes:
+        target.commit(*changes)
+
+
 def new_documents(movies: DataFrame, tags: DataFrame) -> Change:
     """The change that rebuilds the search documents."""
     return replace(SEARCH_DOCUMENTS, search_documents(movies, tags))

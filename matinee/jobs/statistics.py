@@ -29,15 +29,17 @@ def refresh_statistics(source: Store, target: Store) -> None:
 
 
 def current_statistics(source: Store) -> MovieStatistics:
-    """The stored statistics if all are there, and otherwise fresh ones."""
-    if all(map(source.has, _STATISTICS_TABLES)):
+    """The stored statistics if the ratings have not changed since, and otherwise fresh ones."""
+    if all(source.is_current(table, RATINGS) for table in _STATISTICS_TABLES):
         return MovieStatistics(*map(source.read, _STATISTICS_TABLES))
     return movie_statistics(source.read(RATINGS))
 
 
 def current_averages(source: Store) -> DataFrame:
-    """The stored average scores if they are there, and otherwise fresh ones."""
-    return source.read(AVERAGE_SCORES) if source.has(AVERAGE_SCORES) else average_scores(source.read(RATINGS))
+    """The stored average scores if the ratings have not changed since, and otherwise fresh ones."""
+    if source.is_current(AVERAGE_SCORES, RATINGS):
+        return source.read(AVERAGE_SCORES)
+    return average_scores(source.read(RATINGS))
 
 
 def add_to_monthly_counts(store: Store, ratings: DataFrame, events: DataFrame, batch: str) -> DataFrame:

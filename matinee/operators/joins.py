@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.session import parallelism
+from matinee.session import PUSHED_LIST, parallelism
 from matinee.sources.scratch import materialize
 
 # Up to this many keys are pushed into a scan as literal lists.
@@ -68,14 +68,19 @@ def salted_join(
 def scan_filter(keys: DataFrame) -> Column | None:
     """A predicate that every row with one of a few integer ``keys`` passes, or None if they are too many.
 
-    It reaches the scan, where the files' statistics and Bloom filters skip the other row groups. That keeps a
+    It reaches the scan, where the files' statistics and Bloom filters skip the other pages. That keeps a
     small batch cheap against a large table.
     """
     few = keys.dropna().distinct().limit(MAX_PUSHED_KEYS + 1).collect()
     if len(few) > MAX_PUSHED_KEYS:
         return None
-    values = {column: ", ".join({f"{row[column]:d}" for row in few}) or "NULL" for column in keys.columns}
-    return F.expr(" AND ".join(f"{column} IN ({listed})" for column, listed in values.items()))
+
+    def among_keys(column: str) -> str:
+        values = [f"{value:d}" for value in sorted({row[column] for row in few})] or ["NULL"]
+        lists = (", ".join(values[start : start + PUSHED_LIST]) for start in range(0, len(values), PUSHED_LIST))
+        return " OR ".join(f"{column} IN ({listed})" for listed in lists)
+
+    return F.expr(" AND ".join(f"({among_keys(column)})" for column in keys.columns))
 
 
 def fetcher(rows: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:

@@ -67,6 +67,22 @@ class ListSimilarity:
         return self._lists if wanted is None else self._lists.where(wanted)
 
 
+class Without:
+    """A ``Similarity`` whose lists skip some ``movies``, so that the next closest take their places."""
+
+    def __init__(self, similarity: Similarity, movies: DataFrame):
+        self._similarity, self._movies, self._count = similarity, movies, movies.count()
+
+    def nearest(self, requests: DataFrame) -> DataFrame:
+        """See ``Similarity``. It may give more movies than asked for, and its ranks have gaps."""
+        deeper = requests.withColumn("depth", F.col("depth") + self._count)
+        return lacking_key(self._similarity.nearest(deeper), self._movies)
+
+    def between(self, pairs: DataFrame, movies: DataFrame) -> DataFrame:
+        """See ``Similarity``."""
+        return self._similarity.between(pairs, movies)
+
+
 def newest_events(events: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` newest events by ``ts``, then ``seq``, with ``pos`` 1 for the newest.
 
@@ -75,6 +91,15 @@ def newest_events(events: DataFrame, k: int) -> DataFrame:
     return top_k(events, ["uid"], [F.desc("ts"), F.desc("seq")], k, "pos")
 
 
+def extended_history(history: DataFrame, events: DataFrame) -> DataFrame:
+    """The histories after more events. One that is already there, from another job on the same feed, counts once.
+
+    ``seq`` is unique only within a feed, so an event is known by all its columns.
+    """
+    earlier = history.drop("pos")
+    return newest_events(earlier.unionByName(events.join(earlier, earlier.columns, "left_anti")), HISTORY_LENGTH)
+
+
 def enough_neighbours(triggers: DataFrame, seen: DataFrame, similarity: Similarity, k: int) -> DataFrame:
     """The head of each trigger's list: ``k`` more movies than the user has seen surely hold ``k`` unseen."""
     depths = seen.groupBy("uid").agg((F.count("*") + k).alias("depth"))

@@ -72,9 +72,19 @@ def without_repeats(entries: DataFrame, *list_key: str) -> DataFrame:
     return first_per_key(entries, [*list_key, "mid"], ["rank"])
 
 
-def personal_shelf(users: DataFrame, recs: DataFrame, genre_top: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Every account's shelf, from its user's ``recs`` or a preferred genre, filled in from the catalogue."""
-    return fill_in(with_fallback(users, without_repeats(recs, "uid"), genre_top), catalogue)
+def personal_shelf(
+    users: DataFrame, recs: DataFrame, genre_top: DataFrame, catalogue: DataFrame, n: int = SHELF_LENGTH
+) -> DataFrame:
+    """Every account's shelf of up to ``n``, from its user's ``recs`` or a preferred genre, filled in."""
+    return fill_in(with_fallback(users, without_repeats(recs, "uid"), genre_top, n), catalogue)
+
+
+def personal_shelves(
+    users: DataFrame, hybrid: DataFrame, predicted: DataFrame, genre_top: DataFrame, catalogue: DataFrame, n: int
+) -> DataFrame:
+    """Each account's ``shelf`` "guess" from the ``hybrid`` list, and "wish" from the model's ``predicted`` one."""
+    sources = zip(PERSONAL_SHELVES, (hybrid, predicted.withColumn("source", F.lit("model"))))
+    return _stack({shelf: personal_shelf(users, recs, genre_top, catalogue, n) for shelf, recs in sources}, "*")
 
 
 def home_shelves(
@@ -83,10 +93,7 @@ def home_shelves(
     """The five shelves: the ``hybrid`` list, the model's ``predicted`` list and the three charts."""
     catalogue = materialize(scored_catalogue(movies, statistics.averages))
     genre_top = genre_top_movies(movies, statistics.averages)
-    personal = {
-        "guess": personal_shelf(users, hybrid, genre_top, catalogue),
-        "wish": personal_shelf(users, predicted.withColumn("source", F.lit("model")), genre_top, catalogue),
-    }
+    personal = personal_shelves(users, hybrid, predicted, genre_top, catalogue, SHELF_LENGTH)
     charts = {
         "hot": without_repeats(hottest(statistics.monthly, SHELF_LENGTH)),
         "most_rated": most_rated(statistics.counts, SHELF_LENGTH),
@@ -94,7 +101,7 @@ def home_shelves(
     }
     return HomeShelves(
         accounts=users.select("username"),
-        personal=_stack(personal, "username", "rank", *catalogue.columns),
+        personal=personal.select("shelf", "username", "rank", *catalogue.columns),
         shared=materialize(fill_in(_stack(charts, "rank", "mid"), catalogue)),
     )
 

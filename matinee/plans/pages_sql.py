@@ -3,7 +3,7 @@
 from matinee.plans.live_sql import STREAM_RECS_JOB
 from matinee.plans.maintenance_sql import NEIGHBOUR_ENTRIES
 from matinee.plans.model_sql import USER_TOP_RECS
-from matinee.plans.search_sql import MORE_LIKE_THIS
+from matinee.plans.search_sql import TEXT_MATCHES
 from matinee.plans.statistics_sql import (
     GENRE_RANKING,
     HOT_MOVIES,
@@ -12,32 +12,39 @@ from matinee.plans.statistics_sql import (
     SCORED_MOVIES,
 )
 
-HYBRID_RECS = f"""
+# The shared parts read the length of a shelf from the relation ``wanted``, which each statement defines.
+_LENGTH = "(SELECT length FROM wanted)"
+
+_BLEND = f"""
 WITH seeds AS (
     SELECT uid, first(mid ORDER BY ts DESC, seq DESC) AS seed_mid FROM rating_events GROUP BY uid
     UNION ALL
     SELECT uid, first(mid ORDER BY ts DESC NULLS LAST, mid)
     FROM ratings ANTI JOIN rating_events USING (uid) GROUP BY uid
 ), entries AS (
-    SELECT uid, other_mid AS mid, 'item' AS source, sim * 0.3 AS score
-    FROM seeds JOIN ({NEIGHBOUR_ENTRIES}) n ON n.mid = seed_mid WHERE rank <= 6
-    UNION ALL SELECT uid, mid, 'content', score * 0.3 FROM seeds JOIN ({MORE_LIKE_THIS}) USING (seed_mid)
-    UNION ALL SELECT uid, mid, 'stream', score * 0.4 FROM ({STREAM_RECS_JOB}) WHERE rank <= 6
+    SELECT uid, other_mid AS mid, 'item' AS source, sim * 0.3 AS score, rank AS place
+    FROM seeds JOIN ({NEIGHBOUR_ENTRIES}) n ON n.mid = seed_mid
+    UNION ALL SELECT uid, mid, 'content', score * 0.3, rank FROM seeds JOIN ({TEXT_MATCHES}) USING (seed_mid)
+    UNION ALL SELECT uid, mid, 'stream', score * 0.4, rank FROM ({STREAM_RECS_JOB})
 )
 SELECT uid, row_number() OVER (PARTITION BY uid ORDER BY score DESC, mid, source)::INT AS rank,
     mid, source, score
-FROM entries QUALIFY rank <= 6
+FROM entries WHERE place <= {_LENGTH} QUALIFY rank <= {_LENGTH}
 """
 
+_SIX = "WITH wanted AS (SELECT 6 AS length)"
+
+HYBRID_RECS = f"{_SIX} FROM ({_BLEND})"
+
 _GENRE_FALLBACK = f"""
 SELECT username, uid, rank, genre, mid, score, 'genre' AS source
 FROM (SELECT *, nullif(len(pref_genres), 0) AS n FROM app_users)
 JOIN ({GENRE_RANKING}) ON genre = split_part(pref_genres[(uid % n + n) % n + 1], ' ', 1)
-WHERE rank <= 6
+WHERE rank <= least(10, {_LENGTH})
 """
 
 COLD_START_RECS = f"""
-SELECT username, rank, genre, mid, score FROM ({_GENRE_FALLBACK})
+{_SIX} SELECT username, rank, genre, mid, score FROM ({_GENRE_FALLBACK})
 WHERE uid NOT IN (SELECT uid FROM ratings WHERE score IS NOT NULL)
 """
 
@@ -50,10 +57,20 @@ FROM (
 QUALIFY rank = min(rank) OVER (PARTITION BY username, mid)
 """
 
-GUESS_LIST = f"WITH recs AS ({HYBRID_RECS}) {_SHELF_OF_RECS}"
+_GUESSES = f"WITH recs AS ({_BLEND}) {_SHELF_OF_RECS}"
+
+_WISHES = f"""
+WITH recs AS (SELECT *, 'model' AS source FROM ({USER_TOP_RECS}) WHERE rank <= {_LENGTH}) {_SHELF_OF_RECS}
+"""
+
+GUESS_LIST = f"{_SIX} FROM ({_GUESSES})"
+
+WISH_LIST = f"{_SIX} FROM ({_WISHES})"
 
-WISH_LIST = f"""
-WITH recs AS (SELECT *, 'model' AS source FROM ({USER_TOP_RECS}) WHERE rank <= 6) {_SHELF_OF_RECS}
+EXPLORE_SHELVES = f"""
+WITH wanted AS (SELECT 100 AS length)
+SELECT username, 'guess' AS shelf, * EXCLUDE (username) FROM ({_GUESSES})
+UNION ALL SELECT username, 'wish', * EXCLUDE (username) FROM ({_WISHES})
 """
 
 SIMILAR_MOVIES = f"""
@@ -72,6 +89,30 @@ LEFT JOIN (SELECT username, list(mid ORDER BY rank) AS guess FROM ({GUESS_LIST})
 LEFT JOIN (SELECT username, list(mid ORDER BY rank) AS wish FROM ({WISH_LIST}) GROUP BY ALL) USING (username)
 """
 
+HOME_SHELVES_BACKTEST = f"""
+WITH likes AS (
+    SELECT uid, list(mid) AS liked FROM (
+        SELECT uid, mid FROM rating_events ANTI JOIN ratings USING (uid, mid)
+        GROUP BY ALL HAVING last(score ORDER BY ts, seq) > 3
+    ) GROUP BY uid
+), earlier AS (
+    WITH rating_events AS (FROM main.rating_events WHERE false) {HOME_PAGE_FEED}
+), names AS (
+    SELECT unnest(['guess', 'wish', 'hot', 'most_rated', 'newest']) AS shelf, unnest(range(1, 6)) AS number
+), judged AS (
+    SELECT shelf, liked, [guess_mids, wish_mids, hot_mids, most_rated_mids, new_mids][number] AS mids
+    FROM earlier JOIN app_users USING (username) JOIN likes USING (uid), names
+), scored AS (
+    SELECT *, list_filter(range(1, len(mids) + 1), lambda p: list_contains(liked, mids[p])) AS hits FROM judged
+)
+SELECT shelf, count(liked) AS n_accounts, coalesce(sum(len(hits)), 0)::BIGINT AS n_hits,
+    list_unique(flatten(list(coalesce(mids, []))))::BIGINT AS n_movies,
+    avg(len(hits) / 6) AS mean_precision, avg(len(hits) / len(liked)) AS mean_recall,
+    avg(coalesce(list_sum(list_transform(hits, lambda p: 1 / log2(p + 1))), 0)
+        / list_sum(list_transform(range(1, len(liked[:6]) + 1), lambda p: 1 / log2(p + 1)))) AS mean_ndcg
+FROM names LEFT JOIN scored USING (shelf) GROUP BY shelf
+"""
+
 MOVIE_DETAIL_PAGES = f"""
 SELECT mid, name, avg_score, coalesce(tags, []) AS tags, coalesce(closest, []) AS similar_mids
 FROM ({SCORED_MOVIES})

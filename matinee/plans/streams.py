@@ -17,6 +17,7 @@ from matinee.tables import (
     HISTORY,
     HOT_LISTS,
     LIVE_RATINGS,
+    LOGGED_EVENTS,
     RATING_COUNTS,
     RATING_EVENTS,
     RATING_PAYLOADS,
@@ -40,8 +41,8 @@ def parse_rating_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating line of the service log: its typed event, or ``valid`` false if it was set aside."""
     target = Store.scratch(spark)
     await_all(*start_log_parser(read_feed(Store(spark, data_dir), SERVICE_LOG), target))
-    set_aside = target.read(REJECTED_LOG_LINES).select("seq", F.lit(False).alias("valid"))
-    events = target.read(RATING_EVENTS).withColumn("valid", F.lit(True))
+    set_aside = target.read_or_empty(REJECTED_LOG_LINES).select("seq", F.lit(False).alias("valid"))
+    events = target.read(LOGGED_EVENTS).withColumn("valid", F.lit(True))
     return set_aside.unionByName(events, allowMissingColumns=True)
 
 

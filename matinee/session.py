@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Parquet skips pages by each value of a list of up to this many, and only by the range of a longer one.
+PUSHED_LIST = 100
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -12,6 +15,7 @@ SETTINGS = {
     # A streaming job plans the same few hundred stages in every batch; keep them compiled, and cheap to plan.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_LIST),
     "spark.ui.enabled": "false",
 }
 

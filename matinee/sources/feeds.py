@@ -1,36 +1,84 @@
-"""Live feeds, as streaming DataFrames with declared schemas."""
+"""Live feeds in any format: read as streams with declared schemas, and written batch by batch."""
+
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from matinee.sources.endpoints import Endpoint
 from matinee.sources.files import Location
 from matinee.sources.store import Store
 from matinee.tables import Table
 
+_WRITER = "_writer"
+
 
 def read_feed(store: Store, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a table whose files keep arriving in ``store``, oldest file first.
+    """Stream a table whose files keep arriving in ``store``, oldest file first."""
+    limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+    return read_stream(store.spark, Endpoint(table.format, {"path": store.plain_path(table)} | limit), table)
+
+
+def read_stream(spark: SparkSession, source: Endpoint, table: Table) -> DataFrame:
+    """Stream a table's rows from any source. Kafka needs Spark's connector on the class path.
 
     Row order within a batch means nothing, since every job orders rows by their own columns.
     """
-    reader = store.spark.readStream.format(table.format).schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = store.plain_path(table)
-    if Location(store.spark, path).is_file():
+    options = source.settings(table)
+    path = options.pop("path", None)
+    reader = spark.readStream.format(source.format).options(**options)
+    if source.format == "kafka":
+        return from_records(reader.option("includeHeaders", True).load(), table)
+    if path and Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"
-    return reader.load(path)
+    return reader.schema(table.schema).load(path, recursiveFileLookup=True)
+
 
+def to_records(rows: DataFrame) -> DataFrame:
+    """Rows as Kafka records. A lone text is the value and several columns become JSON; ``seq`` is a header."""
+    columns = rows.drop("seq").columns
+    value = F.col(columns[0]) if len(columns) == 1 else F.to_json(F.struct(*columns))
+    header = F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
+    return rows.select(value.alias("value"), F.array(header).alias("headers"))
 
-def read_kafka_log(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """Stream the service log from a Kafka topic. This needs Spark's Kafka connector on the class path."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "latest"}
-    return log_lines(spark.readStream.format("kafka").options(**options).load())
 
+def from_records(records: DataFrame, table: Table) -> DataFrame:
+    """The reverse of ``to_records``. Without a header, ``seq`` is unique and rises within each partition."""
+    sent = F.get(F.filter("headers", lambda header: header["key"] == "seq"), 0)["value"].cast("string")
+    seq = F.coalesce(sent.try_cast("bigint"), F.shiftleft("offset", 16) + F.col("partition")).alias("seq")
+    fields = StructType([field for field in StructType.fromDDL(table.schema) if field.name != "seq"])
+    value = F.col("value").cast("string")
+    row = F.struct(value.alias(fields[0].name)) if len(fields) == 1 else F.from_json(value, fields)
+    return records.select(seq, row.alias("row")).select("seq", "row.*")
+
+
+class FeedWriter:
+    """Appends the numbered batches of one ``writer`` to a feed.
+
+    In a folder, a batch appears whole and once, however often it is written. A folder that holds anything else is
+    refused. Other sinks may get a batch again after a failure, under the same ``seq`` values.
+    """
+
+    def __init__(self, spark: SparkSession, sink: Endpoint, table: Table, writer: str):
+        self._format, self._options = sink.format, sink.settings(table)
+        self._path = self._options.pop("path", None)
+        if self._path:
+            self._folder = Location(spark, self._path)
+            if not self._folder.is_file() and not self._folder.names("[^_]*"):
+                self._folder.create_text(_WRITER, writer)
+            if not self._folder.contains(_WRITER) or self._folder.read_text(_WRITER) != writer:
+                raise FileExistsError(f"{self._path} holds another feed; give this job a folder of its own.")
 
-def log_lines(records: DataFrame) -> DataFrame:
-    """``(seq, line)`` of Kafka records. ``seq`` is unique and rises within each partition of the topic."""
-    seq = F.shiftleft("offset", 16) + F.col("partition")
-    return records.select(seq.alias("seq"), F.col("value").cast("string").alias("line"))
+    def append(self, rows: DataFrame, number: int) -> None:
+        """Write the batch of that number."""
+        writer = (to_records(rows) if self._format == "kafka" else rows).write.format(self._format)
+        writer = writer.options(**self._options)
+        if not self._path:
+            writer.mode("append").save()
+        elif not self._folder.contains(name := f"batch-{number:012d}"):
+            draft = f"_draft-{uuid4().hex}"
+            writer.save(f"{self._path}/{draft}")
+            self._folder.publish(draft, name)

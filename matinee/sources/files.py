@@ -54,6 +54,11 @@ class Location:
             raise OSError(f"Could not create {name} in {self._path.toString()}.")
         return created
 
+    def publish(self, draft: str, name: str) -> None:
+        """Give an entry that has just been written its final name, in one step."""
+        if not self._fs.rename(self._child(draft), self._child(name)):
+            raise OSError(f"Could not create {name} in {self._path.toString()}.")
+
     def new_folder(self, prefix: str) -> "OwnFolder":
         """Create a folder with a fresh name inside this one."""
         return OwnFolder(self._fs, self._child(f"{prefix}-{uuid4().hex}"))

@@ -3,14 +3,13 @@
 Plain Parquet can neither merge rows nor replace a table safely, and the jobs need both. So nothing is ever
 overwritten: each change goes to a new folder, and a small manifest, written last, lists the folders that make
 up every table. A job that stops half way leaves the earlier tables readable, and an upsert writes only the
-rows that change.
+rows that change. Nothing else happens in a commit; ``compact`` is a job of its own.
 """
 
 import json
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from threading import RLock
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +19,10 @@ from pyspark.sql.types import StructType
 from matinee.concurrency import side_by_side
 from matinee.operators.joins import join_skewed
 from matinee.sources.files import Location
+from matinee.sources.layout import laid_out, write_options
 from matinee.sources.scratch import scratch_path
 from matinee.tables import Table
 
-# This many changes are folded into one folder, as many of those into one again, and so on. Reads then open few
-# folders, and a row is rewritten only a few times however long a stream runs.
-FOLD_WIDTH = 4
-
 # Threads of one application take turns here. Between applications, the file system's atomic rename decides.
 _manifest_lock = RLock()
 
@@ -35,8 +31,7 @@ class ConflictError(RuntimeError):
     """Another writer changed the same tables first. Nothing was published; the job can be run again."""
 
 
-@dataclass(frozen=True)
-class Change:
+class Change(NamedTuple):
     """A pending write to one table, made by ``replace``, ``append``, ``upsert`` or ``delete``."""
 
     table: Table
@@ -49,11 +44,6 @@ def _conform(table: Table, rows: DataFrame) -> DataFrame:
     return rows.to(StructType.fromDDL(table.schema))
 
 
-def _flagged(rows: DataFrame, *, clears: bool, keeps: bool) -> DataFrame:
-    """Say of each row of a patch whether it removes earlier rows of its key, and whether it is itself data."""
-    return rows.withColumns({"_clears": F.lit(clears), "_keeps": F.lit(keeps)})
-
-
 def replace(table: Table, rows: DataFrame, clustered: bool = False) -> Change:
     """Replace the whole table. Rows that come ``clustered``, each key's together, are not shuffled again."""
     return Change(table, "full", _conform(table, rows), clustered)
@@ -66,12 +56,12 @@ def append(table: Table, rows: DataFrame) -> Change:
 
 def delete(table: Table, keys: DataFrame) -> Change:
     """Remove all rows that have one of these keys."""
-    return Change(table, "patch", _flagged(keys.select(*table.key).distinct(), clears=True, keeps=False))
+    return Change(table, "patch", keys.select(*table.key).distinct().withColumn("_deleted", F.lit(True)))
 
 
 def upsert(table: Table, rows: DataFrame, clearing: DataFrame | None = None) -> Change:
     """Let ``rows`` replace all stored rows of their keys. Other keys in ``clearing`` lose their rows."""
-    patch = _flagged(_conform(table, rows), clears=True, keeps=True)
+    patch = _conform(table, rows)
     if clearing is not None:
         patch = patch.unionByName(delete(table, clearing).rows, allowMissingColumns=True)
     return Change(table, "patch", patch)
@@ -85,13 +75,11 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(root).rstrip("/")
-        self._location = Location(spark, self.root)
-        self._commits = Location(spark, f"{self.root}/_commits")
+        self.spark, self.root = spark, str(root).rstrip("/")
+        self._location, self._commits = Location(spark, self.root), Location(spark, f"{self.root}/_commits")
         latest = self._commits.last_name("*.json")
-        self._version = int(latest.removesuffix(".json")) - 1 if latest else 0
-        self._manifest = {"tables": {}, "progress": {}}
+        self._number = int(latest.removesuffix(".json")) - 1 if latest else 0
+        self._manifest = {"tables": {}, "versions": {}, "progress": {}}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -99,7 +87,7 @@ class Store:
         return cls(spark, scratch_path(spark))
 
     def plain_path(self, table: Table) -> str:
-        """Where the table lies when something else writes it, such as an export or a streaming file sink."""
+        """Where the table lies when something else writes it, such as an export or a feed."""
         return f"{self.root}/{table.name}.{table.format}"
 
     def paths(self, table: Table) -> list[str]:
@@ -110,6 +98,10 @@ class Store:
         """Whether the table exists here."""
         return bool(self._folders(table))
 
+    def is_current(self, derived: Table, *sources: Table) -> bool:
+        """Whether a table exists, and none of those it is derived from has been changed here after it."""
+        return self.has(derived) and all(self._version(source) <= self._version(derived) for source in sources)
+
     def progress(self, job: str) -> int | str | None:
         """The last mark that ``job`` committed."""
         return self._current()["progress"].get(job)
@@ -123,9 +115,7 @@ class Store:
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like ``read``, for tables that start out empty."""
-        if self.has(table):
-            return self.read(table)
-        return _conform(table, self.spark.range(0).select()).limit(0)
+        return self.read(table) if self.has(table) else _conform(table, self.spark.range(0).select()).limit(0)
 
     def view(self, table: Table) -> DataFrame:
         """Like ``read``, and expose the rows to ``spark.sql`` under the table's name."""
@@ -134,22 +124,27 @@ class Store:
         return rows
 
     def commit(self, *changes: Change, progress: dict[str, int | str] | None = None) -> None:
-        """Write the changes, then publish them and the jobs' ``progress`` marks in one step."""
-        before = {change.table: self._folders(change.table) for change in changes}
-        written = side_by_side(self.spark, *(partial(self._write, change) for change in changes))
-        after = dict(before)
-        for change, folder in zip(changes, written):
-            after[change.table] = [folder] if change.kind == "full" else [*after[change.table], folder]
-        tables = {table.name: self._folded(table, folders) for table, folders in after.items()}
+        """Write the changes, then publish them and the jobs' ``progress`` marks in one step.
 
+        Where a table's ``twin`` exists, it is changed alike.
+        """
+        unnamed = {change.table.twin for change in changes} - {None, *(change.table for change in changes)}
+        twins = set(filter(self.has, unnamed))
+        changes += tuple(change._replace(table=change.table.twin) for change in changes if change.table.twin in twins)
+        before = {change.table: self._version(change.table) for change in changes}
+        layers = enumerate(changes, self._number + 1 << 16)
+        written = side_by_side(self.spark, *(partial(self._write, change, layer) for layer, change in layers))
         with _manifest_lock:
-            published = False
-            while not published:
-                current, version = self._current(), self._version
-                if any(self._folders(table) != folders for table, folders in before.items()):
+            while True:
+                manifest, number = self._current(), self._number + 1
+                if any(self._version(table) != version for table, version in before.items()):
                     raise ConflictError(f"Another writer changed the same tables in {self.root} first.")
-                manifest = {"tables": current["tables"] | tables, "progress": current["progress"] | (progress or {})}
-                published = self._commits.create_text(_manifest_name(version + 1), json.dumps(manifest))
+                tables = {table.name: self._folders(table) for table in before}
+                for (table, kind, *_), folder in zip(changes, written):
+                    tables[table.name] = [folder] if kind == "full" else [*tables[table.name], folder]
+                versions = dict.fromkeys(tables, number)
+                if self._publish(number, manifest, tables=tables, versions=versions, progress=progress or {}):
+                    return
 
     def adopt(self, source: "Store", *tables: Table) -> None:
         """Copy those of the tables that this store lacks from ``source``, laid out for lookup."""
@@ -157,17 +152,17 @@ class Store:
         if missing:
             self.commit(*(replace(table, source.read(table)) for table in missing))
 
-    def follow(self, source: "Store", table: Table, name: str, derive: Callable[[DataFrame], list[Change]]) -> None:
-        """Commit what ``derive`` makes of a table, unless it was done under ``name`` since that was last replaced."""
-        rows, base = source.read(table), source.paths(table)[0]
-        if self.progress(name) != base:
-            self.commit(*derive(rows), progress={name: base})
-
-    def compact(self, *tables: Table) -> None:
-        """Rewrite those of the tables that have changed since they were last written whole."""
-        changed = [table for table in tables if len(self._folders(table)) > 1]
-        if changed:
-            self.commit(*(replace(table, self.read(table)) for table in changed))
+    def compact(self, table: Table) -> None:
+        """Rewrite a changed table as one folder. Its rows stay the same, so other jobs may go on changing it."""
+        old = self._folders(table)
+        if len(old) > 1:
+            whole = self._write(replace(table, self._rows(table, old)), 0)
+            with _manifest_lock:
+                while True:
+                    manifest, number, now = self._current(), self._number + 1, self._folders(table)
+                    folders = {table.name: [whole, *now[len(old) :]]}
+                    if now[: len(old)] != old or self._publish(number, manifest, tables=folders):
+                        return
 
     def unused_paths(self, table: Table) -> list[str]:
         """The table's folders that it no longer needs, or that a failed or running write has made.
@@ -179,70 +174,39 @@ class Store:
 
     def _current(self) -> dict:
         with _manifest_lock:
-            while self._commits.contains(_manifest_name(self._version + 1)):
-                self._manifest = json.loads(self._commits.read_text(_manifest_name(self._version + 1)))
-                self._version += 1
+            while self._commits.contains(name := f"{self._number + 1:012d}.json"):
+                self._manifest, self._number = json.loads(self._commits.read_text(name)), self._number + 1
             return self._manifest
 
+    def _publish(self, number: int, manifest: dict, **updates: dict) -> bool:
+        updated = {part: entries | updates.get(part, {}) for part, entries in manifest.items()}
+        return self._commits.create_text(f"{number:012d}.json", json.dumps(updated))
+
+    def _version(self, table: Table) -> int:
+        return self._current()["versions"].get(table.name, 0)
+
     def _folders(self, table: Table) -> list[str]:
-        committed = self._current()["tables"].get(table.name)
         plain = f"{table.name}.{table.format}"
-        return committed or ([plain] if self._location.contains(plain) else [])
-
-    def _write(self, change: Change, level: int = 0) -> str:
-        """Write a change so that a lookup reads few row groups: clustered, sorted and with Bloom filters."""
-        table, rows = change.table, change.rows
-        lookup_by = [column for column in table.lookup_by if column in rows.columns]
-        if lookup_by and not change.clustered:
-            # Unlike a repartition, a rebalance splits the partition of a hot key and merges small ones.
-            rows = rows.hint("rebalance", lookup_by[0]).sortWithinPartitions(*lookup_by)
-        options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in lookup_by}
-        options |= {"parquet.bloom.filter.adaptive.enabled": "true"} | dict(table.options)
-        folder = f"{table.name}/{uuid4().hex}.{level}.{change.kind}"
-        rows.write.format(table.format).options(**options).save(f"{self.root}/{folder}")
+        return self._current()["tables"].get(table.name) or ([plain] if self._location.contains(plain) else [])
+
+    def _write(self, change: Change, layer: int) -> str:
+        table, kind, rows, clustered = change
+        rows = rows if clustered else laid_out(table, rows, whole=kind == "full")
+        rows = rows if kind == "full" else rows.withColumn("_layer", F.lit(layer).cast("bigint"))
+        folder = f"{table.name}/{uuid4().hex}.{kind}"
+        rows.write.format(table.format).options(**write_options(table)).save(f"{self.root}/{folder}")
         return folder
 
-    def _scan(self, table: Table, folders: list[str], schema: str) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.format(table.format).schema(schema).load(paths)
-
-    def _layers(self, table: Table, folders: list[str]) -> DataFrame:
-        """All rows of the folders, with their flags and the position of their folder."""
-        layers = []
-        for position, folder in enumerate(folders):
-            if folder.endswith(".patch"):
-                rows = self._scan(table, [folder], f"{table.schema}, _clears boolean, _keeps boolean")
-            else:
-                rows = _flagged(self._scan(table, [folder], table.schema), clears=False, keeps=True)
-            layers.append(rows.withColumn("_layer", F.lit(position)))
-        return reduce(DataFrame.unionByName, layers)
-
     def _rows(self, table: Table, folders: list[str]) -> DataFrame:
-        """The rows of the folders that no later one of them clears."""
-        if not _has_patch(folders):
-            return self._scan(table, folders, table.schema)
-        layers = self._layers(table, folders)
-        clearing = layers.where(F.col("_clears") & (F.col("_layer") > 0))
-        cleared = clearing.groupBy(*table.key).agg(F.max("_layer").alias("_cleared_by"))
-        rows = join_skewed(layers.where("_keeps"), cleared, table.key, "left")
-        return _conform(table, rows.where(F.col("_layer") >= F.coalesce("_cleared_by", F.lit(0))))
-
-    def _folded(self, table: Table, folders: list[str], level: int = 0) -> list[str]:
-        """The same table, with its newest changes merged once there are enough. The base is never rewritten."""
-        changes = [folder for folder in folders[1:] if folder.split(".")[-2] == str(level)]
-        if len(changes) < FOLD_WIDTH:
-            return folders
-        merged = append(table, self._rows(table, changes))
-        if _has_patch(changes):
-            cleared = delete(table, self._layers(table, changes).where("_clears")).rows
-            kept = _flagged(merged.rows, clears=False, keeps=True)
-            merged = Change(table, "patch", kept.unionByName(cleared, allowMissingColumns=True))
-        return self._folded(table, [*folders[: -len(changes)], self._write(merged, level + 1)], level + 1)
-
-
-def _has_patch(folders: list[str]) -> bool:
-    return any(folder.endswith(".patch") for folder in folders)
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:012d}.json"
+        """The rows of the folders whose key no later patch holds."""
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        patches = [path for path in paths[1:] if path.endswith(".patch")]
+        scan = partial(self.spark.read.load, format=table.format, recursiveFileLookup=True)
+        if not any(path.endswith(".patch") for path in paths):
+            return scan(paths, schema=table.schema)
+        schema = f"{table.schema}, _layer bigint, _deleted boolean"
+        rows = scan(paths, schema=schema).where("_deleted IS NULL")
+        if patches:
+            latest = scan(patches, schema=schema).groupBy(*table.key).agg(F.max("_layer").alias("_latest"))
+            rows = join_skewed(rows, latest, table.key, "left").where("_latest IS NULL OR _layer >= _latest")
+        return _conform(table, rows)

@@ -1,29 +1,34 @@
-"""From the service's raw log to rating events."""
+"""From the service's raw log to rating events. Each job reads the log once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.operators.rating_log import invalid_lines, parse_rating_log, rating_payloads, valid_events
-from matinee.sources.store import Store
-from matinee.streaming.runner import start_output
-from matinee.tables import EMPTY_PAYLOADS, RATING_EVENTS, RATING_PAYLOADS, REJECTED_LOG_LINES
+from matinee.sources.endpoints import Endpoint
+from matinee.sources.store import Change, Store, append
+from matinee.streaming.runner import Output, start_job
+from matinee.tables import EMPTY_PAYLOADS, LOGGED_EVENTS, RATING_PAYLOADS, REJECTED_LOG_LINES
 
 
-def start_log_filter(log: DataFrame, target: Store, live: bool = False) -> list[StreamingQuery]:
+def start_log_filter(
+    log: DataFrame, target: Store, sink: Endpoint | None = None, live: bool = False
+) -> list[StreamingQuery]:
     """Forward the unparsed payloads of the log's rating lines, and set lines with an empty payload aside."""
-    lines = rating_payloads(log)
-    is_empty = F.col("payload") == ""
-    return [
-        start_output(lines.where(~is_empty).select("seq", "payload"), target, RATING_PAYLOADS, live),
-        start_output(lines.where(is_empty).select("seq", "line"), target, EMPTY_PAYLOADS, live),
-    ]
-
-
-def start_log_parser(log: DataFrame, target: Store, live: bool = False) -> list[StreamingQuery]:
-    """Append the log's ratings to the feed of rating events, and set malformed lines aside."""
-    parsed = parse_rating_log(log)
-    return [
-        start_output(valid_events(parsed), target, RATING_EVENTS, live),
-        start_output(invalid_lines(parsed), target, REJECTED_LOG_LINES, live),
-    ]
+
+    def step(lines: DataFrame) -> list[Change]:
+        return [append(EMPTY_PAYLOADS, lines.where("payload = ''"))]
+
+    output = Output(RATING_PAYLOADS, lambda lines: lines.where("payload != ''").select("seq", "payload"), sink)
+    return [start_job("log_filter", rating_payloads(log), target, step, live, output)]
+
+
+def start_log_parser(
+    log: DataFrame, target: Store, sink: Endpoint | None = None, live: bool = False
+) -> list[StreamingQuery]:
+    """Forward the log's ratings as a feed of typed events, and set malformed lines aside."""
+
+    def step(parsed: DataFrame) -> list[Change]:
+        return [append(REJECTED_LOG_LINES, invalid_lines(parsed))]
+
+    output = Output(LOGGED_EVENTS, valid_events, sink)
+    return [start_job("log_parser", parse_rating_log(log), target, step, live, output)]

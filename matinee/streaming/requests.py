@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.jobs.maintenance import account_changes
-from matinee.jobs.search import index_posted_tags, rebuild_documents
+from matinee.jobs.search import catch_up_search_tables, index_posted_tags
 from matinee.operators.joins import fetcher
 from matinee.operators.tags import extended_documents, posted_tags, refused_tags
 from matinee.sources.store import Change, Store, append, upsert
@@ -21,8 +21,7 @@ def start_tag_intake(
     If ``target`` holds a search index, that is kept current too.
     """
     target.adopt(source, TAGS)
-    if not target.has(SEARCH_DOCUMENTS):
-        rebuild_documents(source, target)
+    catch_up_search_tables(source, target, with_index=target.has(POSTINGS))
 
     def step(rows: DataFrame) -> list[Change]:
         posted = posted_tags(rows)

@@ -5,10 +5,13 @@ runs until it is stopped; otherwise it works off what has arrived and ends. Eith
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from matinee.sources.endpoints import Endpoint
+from matinee.sources.feeds import FeedWriter
 from matinee.sources.scratch import materialize, scratch_scope
 from matinee.sources.store import Change, Store
 from matinee.tables import Table
@@ -18,27 +21,39 @@ LIVE_INTERVAL = "2 seconds"
 Step = Callable[[DataFrame], list[Change]]
 
 
-def start_job(name: str, feed: DataFrame, store: Store, step: Step, live: bool) -> StreamingQuery:
-    """Commit the changes that ``step`` derives from each batch of the feed.
+class Output(NamedTuple):
+    """A feed that a job writes: the ``rows`` it makes of a batch, by default in the table's folder of its store."""
+
+    table: Table
+    rows: Callable[[DataFrame], DataFrame]
+    sink: Endpoint | None = None
+
+
+def start_job(
+    name: str, feed: DataFrame, store: Store, step: Step, live: bool, output: Output | None = None
+) -> StreamingQuery:
+    """Commit the changes that ``step`` derives from each batch of the feed, then write the batch's ``output``.
 
     The batch's number is committed with them, so a batch that Spark delivers again after a failure is skipped.
+    Whoever reads a row of the output can rely on the store holding its effects.
     """
+    if output:
+        sink, owner = (output.sink, f"{store.root}#{name}") if output.sink else (Endpoint.of(store, output.table), name)
+        forward = FeedWriter(store.spark, sink, output.table, owner)
 
     def apply(batch: DataFrame, number: int) -> None:
         done = store.progress(name)
         if done is not None and number < done:
             raise RuntimeError(f"The checkpoint of '{name}' is behind {store.root}; it was lost or replaced.")
-        if number != done:
-            with scratch_scope(store.spark):
-                store.commit(*step(materialize(batch)), progress={name: number})
-
-    return _start(feed.writeStream.foreachBatch(apply), store, name, live)
+        with scratch_scope(store.spark):
+            rows = materialize(batch)
+            if number != done:
+                store.commit(*step(rows), progress={name: number})
+            if output:
+                forward.append(output.rows(rows), number)
 
-
-def start_output(rows: DataFrame, store: Store, table: Table, live: bool) -> StreamingQuery:
-    """Append a stream to a table that ``read_feed`` can stream on, through Spark's exactly-once file sink."""
-    writer = rows.writeStream.format(table.format).option("path", store.plain_path(table))
-    return _start(writer, store, table.name, live)
+    writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", f"{store.root}/_streams/{name}")
+    return (writer.trigger(processingTime=LIVE_INTERVAL) if live else writer.trigger(availableNow=True)).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -50,8 +65,3 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def _start(writer: DataStreamWriter, store: Store, name: str, live: bool) -> StreamingQuery:
-    writer = writer.trigger(processingTime=LIVE_INTERVAL) if live else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{store.root}/_streams/{name}").start()

@@ -5,8 +5,8 @@ The rules, none of which depends on where batches are cut:
 * Requests apply in ``seq`` order. A removed name or tag can be registered or posted again.
 * Rating events come from another feed, so time decides between them and removals: a removal takes away the
   pair's loaded rows and its events up to that time, and later events rate the movie anew.
-* A removed movie leaves the catalogue, the search tables and all live lists. Nothing else cascades; in
-  particular, a history records what the user did and keeps removed ratings.
+* A removed movie leaves the catalogue, the search tables and all live lists, where the next closest movie takes
+  its place. Nothing else cascades; in particular, a history records what the user did and keeps removed ratings.
 """
 
 from pyspark.sql import DataFrame
@@ -15,14 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.concurrency import side_by_side
 from matinee.jobs.maintenance import REMOVALS, account_changes
-from matinee.jobs.search import index_revision, new_documents, new_index
+from matinee.jobs.search import catch_up_search_tables, index_revision
 from matinee.operators.index import TAG_FIELD, tag_postings
 from matinee.operators.joins import fetcher, flag_key, having_key, join_skewed, lacking_key
 from matinee.operators.lists import unpack_lists
-from matinee.operators.live import HISTORY_LENGTH, Similarity, live_recs, newest_events, seen_movies
-from matinee.operators.ranking import top_k
+from matinee.operators.live import Similarity, Without, extended_history, live_recs, seen_movies
 from matinee.operators.ratings import PAIR, summarize_events
-from matinee.operators.tags import posted_tags, refused_tags, search_documents
+from matinee.operators.tags import extended_documents, posted_tags, refused_tags, search_documents
 from matinee.sources.scratch import materialize
 from matinee.sources.store import Change, Store, append, delete, upsert
 from matinee.streaming.ratings import EventBatch
@@ -55,9 +54,7 @@ def start_all_changes(
 ) -> list[StreamingQuery]:
     """Apply ratings, tags, account requests and removals to the tables, the search index and the live lists."""
     target.adopt(source, MOVIES, USERS, RATINGS, TAGS)
-    if not (target.has(SEARCH_DOCUMENTS) and target.has(POSTINGS)):
-        movies, tags = target.read(MOVIES), target.read(TAGS)
-        target.commit(new_documents(movies, tags), *new_index(movies, tags))
+    catch_up_search_tables(source, target, with_index=True)
 
     def step(rows: DataFrame) -> list[Change]:
         is_event = F.col("action").isNull()
@@ -80,15 +77,19 @@ def _removals(requests: DataFrame, action: str, *columns: str) -> DataFrame:
 
 
 def _catalogue_changes(store: Store, requests: DataFrame) -> list[Change]:
-    """Tags, movies and the search tables. The tag field of every touched movie is built anew."""
+    """Tags, movies and the search tables. New tags extend a movie's entries; only a removal has them built anew."""
     removed_movies, removed_tags = _removals(requests, "remove_movie"), _removals(requests, "remove_tag")
     last_removals = _removals(requests, "remove_tag", "seq").groupBy(*TAGS.key).agg(F.max("seq").alias("until"))
     posted = join_skewed(posted_tags(requests), last_removals, TAGS.key, "left")
     posted = posted.where(F.col("until").isNull() | (F.col("seq") > F.col("until"))).drop("until")
 
-    touched = fetcher(posted.select("mid").union(removed_tags.select("mid")).union(removed_movies), "mid")
-    movies = lacking_key(touched(store.read(MOVIES)), removed_movies)
-    tags = lacking_key(touched(store.read(TAGS)), removed_tags).unionByName(posted)
+    posted, untagged = materialize(posted), removed_tags.select("mid")
+    touched = fetcher(posted.select("mid").union(untagged).union(removed_movies), "mid")
+    documents = lacking_key(touched(store.read(SEARCH_DOCUMENTS)), removed_movies)
+    earlier_tags = lacking_key(fetcher(untagged, "mid")(store.read(TAGS)), removed_tags)
+    tags = materialize(earlier_tags.unionByName(posted))
+    rebuilt = search_documents(having_key(documents, untagged).drop("tags"), tags)
+    extended = extended_documents(lacking_key(documents, untagged), posted)
     postings = flag_key(touched(store.read(POSTINGS)), removed_movies, "removed")
     outdated = postings.where(F.col("removed") | (F.col("field") == TAG_FIELD))
     return [
@@ -97,8 +98,8 @@ def _catalogue_changes(store: Store, requests: DataFrame) -> list[Change]:
         append(TAGS, posted),
         delete(MOVIES, removed_movies),
         append(REMOVED_MOVIES, removed_movies.distinct()),
-        upsert(SEARCH_DOCUMENTS, search_documents(movies, tags), clearing=removed_movies),
-        *index_revision(store, outdated, tag_postings(movies, tags)),
+        upsert(SEARCH_DOCUMENTS, rebuilt.unionByName(extended), clearing=removed_movies),
+        *index_revision(store, outdated, tag_postings(documents, tags, extending=lacking_key(outdated, untagged))),
     ]
 
 
@@ -109,26 +110,27 @@ def _rating_changes(store: Store, events: DataFrame, requests: DataFrame, simila
         allowMissingColumns=True,
     )
     newly_removed = _removals(requests, "remove_movie")
-    listing_removed = having_key(unpack_lists(store.read_or_empty(LIVE_LISTS)), newly_removed)
-    users = materialize(entries.select("uid").union(listing_removed.select("uid")).distinct())
+    users = entries.select("uid")
+    if not newly_removed.isEmpty():
+        users = users.union(having_key(unpack_lists(store.read_or_empty(LIVE_LISTS)), newly_removed).select("uid"))
+    users = materialize(users.distinct())
     of_users = fetcher(users, "uid")
 
-    journal = having_key(of_users(store.read_or_empty(RATING_JOURNAL)), entries.select(*PAIR))
+    journal = EventBatch(store, entries).state(RATING_JOURNAL, *PAIR)
     reset, replayed = _replay(journal.unionByName(entries))
     ordinary = EventBatch(store, lacking_key(events, reset))
 
-    earlier = of_users(store.read_or_empty(HISTORY)).drop("pos")
-    history = materialize(newest_events(earlier.unionByName(events), HISTORY_LENGTH))
+    history = materialize(extended_history(of_users(store.read_or_empty(HISTORY)), events))
     rated = seen_movies(of_users(store.read(RATINGS).select(*PAIR).distinct()), events)
     seen = lacking_key(rated, reset).union(replayed.select(*PAIR))
     removed_movies = store.read_or_empty(REMOVED_MOVIES).union(newly_removed)
-    recs = lacking_key(live_recs(history, seen, similarity), removed_movies)
+    recs = live_recs(history, seen, Without(similarity, removed_movies))
     return [
         append(RATING_JOURNAL, entries),
         *ordinary.rating_changes(),
         upsert(RATINGS, replayed, clearing=reset),
         upsert(HISTORY, history),
-        live_list_change(top_k(recs, ["uid"], ["rank"], None), users),
+        live_list_change(recs, users),
     ]
 
 

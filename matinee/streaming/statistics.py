@@ -41,13 +41,15 @@ def start_movie_statistics(
 ) -> list[StreamingQuery]:
     """Upsert rating events into the ratings and keep each movie's count and average score in step."""
 
-    def count_afresh(ratings: DataFrame) -> list[Change]:
-        return _movie_changes(replace, _score_counts(ratings, 1))
+    def catch_up_with_other_jobs() -> None:
+        if not target.is_current(SCORE_COUNTS, RATINGS):
+            target.commit(*_movie_changes(replace, _score_counts(target.read(RATINGS), 1)))
 
     target.adopt(source, RATINGS)
-    target.follow(target, RATINGS, SCORE_COUNTS.name, count_afresh)
+    catch_up_with_other_jobs()
 
     def step(rows: DataFrame) -> list[Change]:
+        catch_up_with_other_jobs()
         batch = EventBatch(target, rows)
         changes = _score_counts(batch.new_ratings, 1).union(_score_counts(batch.old_ratings, -1))
         counts = add_counts(batch.state(SCORE_COUNTS, "mid"), changes, "n")

@@ -14,6 +14,7 @@ class Table:
         lookup_by: The columns readers look rows up by. Files are clustered on the first.
         format: The Spark data source that holds the rows.
         options: That source's options for writing.
+        twin: A table of the same rows in another layout. Where it exists, it gets every change to this one.
     """
 
     name: str
@@ -22,6 +23,7 @@ class Table:
     lookup_by: tuple[str, ...] = ()
     format: str = "parquet"
     options: tuple[tuple[str, str], ...] = ()
+    twin: "Table | None" = None
 
     def with_columns(self, columns: str) -> "Table":
         """The same stored table with further columns, which its other readers do not see."""
@@ -32,8 +34,8 @@ MOVIE_FIELDS = ("name", "descri", "timelong", "issue", "shoot", "language", "gen
 
 _MOVIE = "mid bigint, " + ", ".join(f"{field} string" for field in MOVIE_FIELDS)
 _RATING = "uid bigint, mid bigint, score double, ts bigint"
-_RECS = "recs array<struct<mid: bigint, score: double>>"
-_SORTED_LIST = f"start int, {_RECS}"
+RECS = "recs array<struct<mid: bigint, score: double>>"
+_SORTED_LIST = f"start int, {RECS}"
 # Spark reads up to a whole row group at a time, so rows that may hold very long lists go in small groups.
 _LONG_ROWS = (("parquet.block.row.count.limit", "128"),)
 _UID, _MID, _PAIR, _USERNAME = ("uid",), ("mid",), ("uid", "mid"), ("username",)
@@ -46,8 +48,8 @@ USERS = Table(
     key=_USERNAME,
     lookup_by=("username", "uid"),
 )
-RATINGS = Table("ratings", _RATING, key=_PAIR, lookup_by=_PAIR)
 RATINGS_BY_MOVIE = Table("ratings_by_movie", _RATING, key=_PAIR, lookup_by=_MID)
+RATINGS = Table("ratings", _RATING, key=_PAIR, lookup_by=_PAIR, twin=RATINGS_BY_MOVIE)
 TAGS = Table(
     "movie_tags",
     "uid bigint, mid bigint, tag string, ts bigint, seq bigint",
@@ -58,6 +60,8 @@ TAGS = Table(
 # Feeds. ``seq`` is unique within a feed and rises with arrival.
 RATING_EVENTS = Table("rating_events", f"seq bigint, {_RATING}")
 SERVICE_LOG = Table("service_log", "seq bigint, line string")
+INTAKE_LOG = Table("intake_log", SERVICE_LOG.schema)
+LOGGED_EVENTS = Table("logged_events", RATING_EVENTS.schema)
 RATING_LOG = Table("rating_log", "line string", format="text")
 RATING_PAYLOADS = Table("rating_payloads", "seq bigint, payload string")
 CHANGE_REQUESTS = Table(
@@ -82,6 +86,9 @@ EMPTY_PAYLOADS = Table("empty_payloads", "seq bigint, line string")
 REFUSED_TAGS = Table("refused_tags", f"{CHANGE_REQUESTS.schema}, reason string", key=("seq",))
 REFUSED_ACCOUNTS = Table("refused_accounts", REFUSED_TAGS.schema, key=("seq",))
 
+# The account requests that have been decided, so that no job applies one again.
+DECIDED_REQUESTS = Table("decided_requests", "seq bigint", key=("seq",), lookup_by=("seq",))
+
 # Statistics.
 RATING_COUNTS = Table("rating_counts", "mid bigint, n_ratings bigint", key=_MID, lookup_by=_MID)
 MONTHLY_COUNTS = Table(
@@ -100,7 +107,7 @@ TUNING_RESULTS = Table(
     "tuning_results",
     "factors int, reg double, n_test bigint, rmse double, baseline_rmse double, best boolean",
 )
-MOVIE_NEIGHBOURS = Table("movie_neighbours", f"mid bigint, {_RECS}")
+MOVIE_NEIGHBOURS = Table("movie_neighbours", f"mid bigint, {RECS}")
 NEIGHBOUR_DOCUMENTS = Table(
     "neighbour_documents", MOVIE_NEIGHBOURS.schema, format="json", options=(("ignoreNullFields", "false"),)
 )
@@ -133,6 +140,12 @@ HOME_PAGES = Table(
     "username string, shelf string, rank int, mid bigint, name string, genres string, avg_score double",
     lookup_by=_USERNAME,
 )
+PERSONAL_SHELVES = Table(
+    "personal_shelves",
+    "username string, shelf string, mid bigint, rank int, source string, score double, "
+    "name string, genres string, avg_score double",
+    lookup_by=_USERNAME,
+)
 DETAIL_PAGES = Table(
     "detail_pages",
     "mid bigint, name string, avg_score double, tags array<string>, similar_mids array<bigint>",
@@ -141,7 +154,7 @@ DETAIL_PAGES = Table(
 
 # State and results of the streaming jobs.
 HISTORY = Table("history", f"{RATING_EVENTS.schema}, pos int", key=_UID, lookup_by=_UID)
-SEEN_MOVIES = Table("seen_movies", "uid bigint, mid bigint", lookup_by=_UID)
+SEEN_MOVIES = Table("seen_movies", "uid bigint, mid bigint", key=_PAIR, lookup_by=_UID)
 LIVE_RATINGS = Table(
     "live_ratings",
     f"{RATING_EVENTS.schema}, first_ts bigint, n_events bigint, inserted boolean",
@@ -160,7 +173,7 @@ LIVE_MONTHLY_COUNTS = Table(
     "live_monthly_counts", MONTHLY_COUNTS.schema, key=("yearmonth", "mid"), lookup_by=("yearmonth",)
 )
 HOT_LISTS = Table("hot_lists", f"{MONTHLY_COUNTS.schema}, rank int", key=("yearmonth",))
-RATING_JOURNAL = Table("rating_journal", f"{RATING_EVENTS.schema}, removal boolean", lookup_by=_UID)
+RATING_JOURNAL = Table("rating_journal", f"{RATING_EVENTS.schema}, removal boolean", key=_PAIR, lookup_by=_PAIR)
 REMOVED_MOVIES = Table("removed_movies", "mid bigint")
 
 ALL_TABLES = tuple(value for value in dict(globals()).values() if isinstance(value, Table))

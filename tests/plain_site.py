@@ -1,5 +1,6 @@
 """The site's write rules in plain Python, one request at a time, for the Spark jobs to be checked against."""
 
+import math
 from collections import defaultdict
 
 
@@ -54,3 +55,22 @@ def plain_ratings(ratings: list[tuple], events: list[tuple], requests: list[tupl
         updated = [(score, first_ts) for _, first_ts in by_pair[uid, mid]] or [(score, ts)]
         by_pair[uid, mid] = [] if is_removal else updated
     return [(*pair, *row) for pair, rows in by_pair.items() for row in rows]
+
+
+def plain_live_lists(ratings: list[tuple], events: list[tuple], lists: dict[int, list]) -> list[tuple]:
+    """``(uid, mid, score, rank)`` of every user's live list after the events, given ``(mid, sim)`` lists by movie."""
+    sims = defaultdict(dict, {mid: dict(entries or []) for mid, entries in lists.items()})
+    rows = []
+    for uid in {event[1] for event in events}:
+        own = sorted(((ts, seq, mid, score) for seq, rater, mid, score, ts in events if rater == uid), reverse=True)
+        seen = {mid for _, _, mid, _ in own} | {mid for rater, mid, _, _ in ratings if rater == uid}
+        scored = []
+        for _, mid in sorted((-sim, mid) for mid, sim in sims[own[0][2]].items() if mid not in seen)[:20]:
+            evidence = [(sims[mid][rated], score) for _, _, rated, score in own[:20] if sims[mid].get(rated, 0) > 0.6]
+            if evidence:
+                liked = sum(score > 3 for _, score in evidence)
+                mean = sum(sim * score for sim, score in evidence) / len(evidence)
+                scored.append((mean + math.log10(max(liked, 1)) - math.log10(max(len(evidence) - liked, 1)), mid))
+        ranking = sorted(scored, key=lambda entry: (-round(entry[0], 6), entry[1]))
+        rows += [(uid, mid, score, rank) for rank, (score, mid) in enumerate(ranking, 1)]
+    return sorted(rows)

@@ -1,6 +1,7 @@
 """Batch changes to the stored tables."""
 
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from matinee.jobs import exchange, maintenance
 from matinee.jobs.statistics import add_to_monthly_counts
+from matinee.operators import accounts as account_rules
 from matinee.operators.accounts import apply_account_requests
 from matinee.operators.rating_log import format_rating_log, parse_rating_log, valid_events
 from matinee.operators.statistics import monthly_counts
 from matinee.plans.maintenance_sql import APPEND_TAGS, COMPACT_RATINGS
-from matinee.sources.feeds import log_lines
+from matinee.sources.feeds import from_records, to_records
 from matinee.sources.store import replace
 from matinee.tables import (
     CHANGE_REQUESTS,
@@ -23,6 +25,7 @@ from matinee.tables import (
     RATINGS,
     REFUSED_ACCOUNTS,
     REFUSED_TAGS,
+    SERVICE_LOG,
     TAGS,
     USERS,
 )
@@ -51,6 +54,21 @@ def test_account_requests_with_removals_equal_a_walk_through_them(awkward, store
     assert_rows(store.read(REFUSED_ACCOUNTS).select("seq", "reason"), refused)
 
 
+def test_a_thousand_cycles_of_one_id_take_few_passes(spark, monkeypatch):
+    passes, materialize_all = [], account_rules.materialize_all
+    monkeypatch.setattr(account_rules, "materialize_all", lambda *parts: passes.append(1) or materialize_all(*parts))
+    draw = random.Random(0)
+    steps = [(action, "Aa") for action in ("register", "pref", "remove_user")] * 1000
+    steps += [(draw.choice(["register", "pref", "remove_user"]), draw.choice(["Aa", "BB", "C"])) for _ in range(600)]
+    requests = [(seq * 999 - 10**6, *step, None, None, None, "War", 5) for seq, step in enumerate(steps)]
+    no_users = spark.createDataFrame([], USERS.schema)
+    update = apply_account_requests(no_users, spark.createDataFrame(requests, CHANGE_REQUESTS.schema))
+    accounts, statuses = plain_accounts([], requests)
+    assert_rows(update.decisions.select("seq", "status"), statuses.items())
+    assert_rows(update.accounts, accounts)
+    assert len(passes) <= 11
+
+
 def test_merging_the_same_events_again_changes_nothing(awkward, store):
     for _ in range(2):
         maintenance.merge_rating_events(awkward, store)
@@ -99,7 +117,17 @@ def test_the_exported_log_holds_every_event_in_arrival_order(awkward, store):
 
 
 @pytest.mark.parametrize(
-    ("score", "text"), [(4.0, "4.0"), (1e7, "1.0E7"), (5e-4, "5.0E-4"), (0.1 + 0.2, "0.30000000000000004")]
+    ("score", "text"),
+    [
+        (4.0, "4.0"),
+        (1e7, "1.0E7"),
+        (5e-4, "5.0E-4"),
+        (0.1 + 0.2, "0.30000000000000004"),
+        (2e23, "2.0E23"),
+        (-1e23, "-1.0E23"),
+        (2.0**63, "9.223372036854776E18"),
+        (1.7976931348623157e308, "1.7976931348623157E308"),
+    ],
 )
 def test_a_log_line_parses_back_to_its_event(spark, score, text):
     event = (1, -(2**63), 2**40, score, -5)
@@ -110,6 +138,13 @@ def test_a_log_line_parses_back_to_its_event(spark, score, text):
 
 def test_kafka_records_get_a_unique_seq_that_rises_within_a_partition(spark):
     records = [(0, 1, b"b"), (1, 0, "é".encode()), (0, 0, b"a"), (1, 1, None)]
-    lines = log_lines(spark.createDataFrame(records, "partition int, offset bigint, value binary"))
+    schema = "partition int, offset bigint, value binary, headers array<struct<key: string, value: binary>>"
+    lines = from_records(spark.createDataFrame([(*record, None) for record in records], schema), SERVICE_LOG)
     assert [row.line for row in lines.orderBy("seq").collect()] == ["a", "é", "b", None]
     assert lines.agg(F.count_distinct("seq")).first()[0] == 4
+
+
+@pytest.mark.parametrize("table", [RATING_EVENTS, SERVICE_LOG], ids=lambda table: table.name)
+def test_rows_come_back_from_kafka_records_with_their_seq(awkward, table):
+    records = to_records(awkward.read(table)).withColumns({"partition": F.lit(0), "offset": F.lit(0)})
+    assert_rows(from_records(records, table), ROWS[table])

@@ -12,6 +12,7 @@ from matinee.plans.loading_sql import LOAD_MOVIES, LOAD_USERS
 from matinee.plans.site import all_changes_stream, files_to_home_page
 from matinee.plans.statistics_sql import GENRE_TOP_LISTS
 from matinee.plans.streams_sql import LOG_FILTER_JOB
+from matinee.sources.store import Store
 from matinee.tables import (
     CHANGE_REQUESTS,
     CONTENT_LISTS,
@@ -20,11 +21,12 @@ from matinee.tables import (
     RATING_EVENTS,
     RATING_PAYLOADS,
     RATINGS,
+    SIMILAR_LISTS,
     USER_LISTS,
 )
 from tests.awkward_site import awkward_tables
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
-from tests.plain_site import plain_ratings
+from tests.plain_site import plain_live_lists, plain_ratings
 
 ROWS = awkward_tables()
 
@@ -73,6 +75,14 @@ def test_a_fresh_model_recommends_only_rated_movies_that_the_user_has_not_seen(s
     assert all((row.uid, row.mid) not in seen and {row.mid, row.trigger_mid} <= trained for row in lists)
 
 
+def test_live_lists_follow_from_the_stored_lists_of_a_fresh_model(spark, awkward, store, monkeypatch):
+    monkeypatch.setattr(Store, "scratch", lambda _: store)
+    found = train_then_stream_recs(spark, awkward.root).select("uid", "mid", "score", "rank")
+    lists = {mid: recs for mid, _, recs in rows_of(store.read(SIMILAR_LISTS))}
+    expected = plain_live_lists(ROWS[RATINGS], ROWS[RATING_EVENTS], lists)
+    assert rows_of(found) == [(uid, mid, pytest.approx(score, abs=6e-7), rank) for uid, mid, score, rank in expected]
+
+
 def test_the_summary_of_all_changes_counts_the_ratings_of_the_remaining_movies(spark, awkward_dir):
     removed = {row[4] for row in ROWS[CHANGE_REQUESTS] if row[1] == "remove_movie"}
     rated = [row[1] for row in plain_ratings(ROWS[RATINGS], ROWS[RATING_EVENTS], ROWS[CHANGE_REQUESTS])]

@@ -11,10 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import scan_filter
-from matinee.sources import store as store_module
 from matinee.sources.scratch import materialize, scratch_scope, shared_folder
 from matinee.sources.store import ConflictError, Store, append, delete, replace, upsert
-from matinee.tables import SIMILAR_LISTS, Table
+from matinee.tables import RATINGS, SIMILAR_LISTS, Table
 from tests.comparison import assert_rows
 
 NOTES = Table("notes", "id bigint, text string", key=("id",), lookup_by=("id",))
@@ -58,9 +57,9 @@ def test_a_failed_commit_changes_no_table(store, notes):
 def test_writers_conflict_only_over_the_same_table(spark, store, notes, monkeypatch, rival_table):
     write = store._write
 
-    def write_while_a_rival_commits(change):
+    def write_while_a_rival_commits(*change):
         Store(spark, store.root).commit(replace(rival_table, notes((1, "rival"))))
-        return write(change)
+        return write(*change)
 
     monkeypatch.setattr(store, "_write", write_while_a_rival_commits)
     if rival_table is NOTES:
@@ -72,8 +71,7 @@ def test_writers_conflict_only_over_the_same_table(spark, store, notes, monkeypa
     assert_rows(store.read(rival_table), [(1, "rival")])
 
 
-def test_many_changes_are_folded_without_rewriting_the_base(store, notes, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLD_WIDTH", 2)
+def test_a_commit_writes_only_its_changes_until_the_table_is_compacted(store, notes):
     draw = random.Random(3)
     expected = [(key, "base") for key in range(12)]
     store.commit(replace(NOTES, notes(*expected)))
@@ -87,7 +85,7 @@ def test_many_changes_are_folded_without_rewriting_the_base(store, notes, monkey
             expected += rows
         assert_rows(store.read(NOTES), expected)
     assert store.paths(NOTES)[0] == base
-    assert len(store.paths(NOTES)) == 3
+    assert len(store.paths(NOTES)) == 10
     assert store.read(DRAFTS).count() == 27
 
     store.compact(NOTES)
@@ -103,17 +101,27 @@ def test_a_plain_parquet_table_can_be_changed_without_touching_its_files(spark,
     assert_rows(spark.read.parquet(store.plain_path(NOTES)), [(1, "a"), (2, "b")])
 
 
-def test_a_derived_table_is_rebuilt_only_after_its_source_was_replaced(store, notes):
-    def follow():
-        store.follow(store, NOTES, "copy", lambda rows: [replace(DRAFTS, rows)])
-        return store.read(DRAFTS)
+def test_a_change_committed_during_compaction_is_kept(spark, store, notes, monkeypatch):
+    store.commit(replace(NOTES, notes((1, "a"), (2, "b"))), upsert(NOTES, notes((2, "c"))))
+    write = store._write
+
+    def write_while_a_stream_commits(*change):
+        Store(spark, store.root).commit(upsert(NOTES, notes((1, "late"))))
+        return write(*change)
+
+    monkeypatch.setattr(store, "_write", write_while_a_stream_commits)
+    store.compact(NOTES)
+    assert len(store.paths(NOTES)) == 2
+    assert_rows(store.read(NOTES), [(1, "late"), (2, "c")])
+
 
-    store.commit(replace(NOTES, notes((1, "loaded"))))
-    assert_rows(follow(), [(1, "loaded")])
-    store.commit(upsert(NOTES, notes((1, "patched"))))
-    assert_rows(follow(), [(1, "loaded")])
-    store.commit(replace(NOTES, notes((1, "reloaded"))))
-    assert_rows(follow(), [(1, "reloaded")])
+def test_a_derived_table_is_out_of_date_after_any_change_but_not_after_compaction(store, notes):
+    for change in (replace, upsert, append, delete):
+        store.commit(change(NOTES, notes((1, "changed"))))
+        assert not store.is_current(DRAFTS, NOTES)
+        store.commit(replace(DRAFTS, store.read(NOTES)))
+        store.compact(NOTES)
+        assert store.is_current(DRAFTS, NOTES)
 
 
 def test_a_missing_table_is_an_error_unless_it_may_be_empty(store):
@@ -142,6 +150,20 @@ def test_a_lookup_skips_the_row_groups_of_other_keys_even_in_a_patched_table(spa
     assert sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())) < 4_000
 
 
+def test_a_fixed_batch_reads_about_as_much_of_ten_times_the_state(spark, store, settings):
+    def rows_read(n_users: int) -> int:
+        ratings = spark.range(10 * n_users).selectExpr("xxhash64(id div 10) AS uid", "id % 977 AS mid")
+        settings("spark.sql.shuffle.partitions", n_users // 10_000)
+        store.commit(replace(RATINGS, ratings))
+        found = store.read(RATINGS).where(scan_filter(spark.range(15).selectExpr("xxhash64(id) AS uid")))
+        assert len(found.collect()) == 150
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    settings("spark.sql.adaptive.enabled", False)
+    assert rows_read(200_000) < 1.5 * rows_read(20_000) < 40_000
+
+
 def test_long_lists_are_stored_in_small_row_groups(spark, store):
     store.commit(replace(SIMILAR_LISTS, spark.range(1000).withColumnRenamed("id", "mid")))
     [file] = Path(store.paths(SIMILAR_LISTS)[0]).glob("*.parquet")
