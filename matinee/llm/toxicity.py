@@ -23,6 +23,7 @@ MAX_CONFIRMED = 20_000
 MAX_UNLABELLED = 200_000
 MAX_CUES = 4096
 _STEM_LENGTHS = (4, 5, 6, 7)
+_SKETCH_HASHES = 4
 _LEAST_EVIDENCE = 6.0
 _LEAST_PRECISION = 0.7
 _LEAST_PRIOR = 1e-6
@@ -64,18 +65,34 @@ def _examples(sample: DataFrame, cues: np.ndarray) -> Examples:
     return _as_examples(rows["cues"].combine_chunks())
 
 
+def _originals(confirmed: DataFrame) -> DataFrame:
+    """The documents that are the first to have each of their least shingle hashes, which near copies are not."""
+    words = F.col("words")
+    shingles = F.arrays_zip(*(F.slice(words, start, F.size(words)) for start in (1, 2, 3)))
+    least = F.slice(F.sort_array(F.transform(shingles, lambda shingle: F.xxhash64(shingle))), 1, _SKETCH_HASHES)
+    keyed = confirmed.select(F.xxhash64("text").alias("key"), "text").distinct()
+    split = keyed.withColumn("words", F.split("text", " "))
+    sketches = stored(split.select("key", F.explode_outer(least).alias("hash")))
+    firsts = sketches.groupBy("hash").agg(F.min("key").alias("first"))
+    return keyed.join(sketches.join(firsts, "hash").where("key != first"), "key", "left_anti")
+
+
 def _choose_cues(confirmed: DataFrame, docs: DataFrame, prior: float, max_cues: int) -> np.ndarray:
     """The forms with the most evidence among those whose documents are estimated to be mostly toxic.
 
     Evidence is the Poisson log-likelihood ratio of a form's count among the confirmed, against its corpus rate.
+    Only its share from originals counts, or else every rare word of a much-copied document would become a cue.
     """
-    seen = document_frequencies(confirmed, _STEM_LENGTHS).withColumnRenamed("documents", "seen")
-    seen = stored(seen.where("seen > 1"))
-    expected = F.col("documents") * (confirmed.count() / max(docs.count(), 1))
-    evidence = F.col("seen") * F.log(F.col("seen") / expected) - (F.col("seen") - expected)
+    in_originals = document_frequencies(_originals(confirmed), _STEM_LENGTHS).where("documents > 1")
+    in_originals = stored(in_originals.withColumnRenamed("documents", "originals"))
+    candidates = filter_of(in_originals)
+    seen = document_frequencies(confirmed, _STEM_LENGTHS, candidates).withColumnRenamed("documents", "seen")
+    lift = F.col("seen") / F.col("documents") * (docs.count() / max(confirmed.count(), 1))
+    evidence = F.col("originals") * (F.log(lift) - 1 + 1 / lift)
     chosen = (
-        seen.join(document_frequencies(docs, _STEM_LENGTHS, filter_of(seen)), "form")
-        .where((prior * F.col("seen") >= _LEAST_PRECISION * expected) & (evidence >= _LEAST_EVIDENCE))
+        in_originals.join(seen, "form")
+        .join(document_frequencies(docs, _STEM_LENGTHS, candidates), "form")
+        .where((prior * lift >= _LEAST_PRECISION) & (evidence >= _LEAST_EVIDENCE))
         .orderBy(evidence.desc(), "form")
         .limit(max_cues)
     )

@@ -73,6 +73,16 @@ def test_toxic_documents_are_found_from_confirmed_ones_alone(spark):
     assert bag(kept) == with_clashing([row for row in rows if row[0] % 8] + odd_rows())
 
 
+def test_the_words_of_a_much_copied_toxic_document_do_not_become_cues(spark):
+    rant = " ".join(f"rant{number}" for number in range(300))
+    rows = [(key, f"{rant} blorg edit{key}") for key in range(300)]
+    rows += [(key, prose(key, 30) + "blorg" * (key % 10 == 0)) for key in range(300, 900)]
+    labels = spark.createDataFrame([(key, int("blorg" in text)) for key, text in rows[::3]], "doc_id long, toxic int")
+    model = fit_toxicity(corpus(spark, rows), labels)
+    scores = dict(score_toxicity(corpus(spark, [(1, rant), (2, "You blorg.")]), model).collect())
+    assert scores[1] < 0.5 < scores[2] and len(model.cues) < 20
+
+
 def test_the_risk_of_negatives_stays_near_zero_where_a_model_could_memorise():
     positives = Examples(np.arange(50), np.arange(50), 50)
     unlabelled = Examples(np.arange(200), 50 + np.arange(200), 200)
@@ -88,7 +98,9 @@ def test_without_labels_quality_is_undecided_and_nothing_is_toxic(spark):
 
 @pytest.mark.parametrize(("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
 def test_both_classes_are_recognised_among_held_out_documents(spark, data_root, query, label):
+    # Where a toxic sample document was turned into junk, it kept its label but mostly lost its insults.
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    labels = labels.where("toxic = 0 OR quality = 1") if label == "toxic" else labels
     held_out = query(spark, f"{data_root}/sf0.1").where("held_out").join(labels, "doc_id")
     predicted = dict(held_out.groupBy(label).agg(F.avg("predicted")).collect())
     assert predicted[0] < 0.03 and predicted[1] > 0.95
