@@ -38,8 +38,8 @@ class Policy:
     """The share of an entity's information content from which a term is risky."""
     reach: int = 10
     """How many terms on either side of an entity co-occur with it."""
-    support: int = 2
-    """In how many different texts they must co-occur. A single text says nothing about a rare term."""
+    support: int = 1
+    """In how many different texts they must co-occur. At 1, a surname seen only beside an address goes too."""
     everywhere: bool = False
     """Whether risky terms also go from documents that mention no entity."""
 
@@ -166,7 +166,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Per row: doc_id and its ``spans``, ordered by start and kind, each with kind, start, end and replacement.
 
     Kinds are those of ``find_identifiers`` and "term", which never overlaps them. Places are code points, with the
-    end exclusive. A null, empty or clean text has an empty list. Exact copies add no support for a term.
+    end exclusive. A null, empty or clean text has an empty list.
     """
     findings = stored_step(docs.sparkSession, partial(_findings, docs, policy))
     joined = docs.select(*identity(), doc_id()).join(findings, IDENTITY, "left")

@@ -31,7 +31,8 @@ def test_varints_round_trip(numbers):
 @quick
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 9)))
 def test_hash_order_is_a_stable_sort(numbers):
-    assert arrays.hash_order(np.array(numbers, np.uint64)).tolist() == sorted(range(len(numbers)), key=numbers.__getitem__)
+    order = arrays.hash_order(np.array(numbers, np.uint64))
+    assert order.tolist() == sorted(range(len(numbers)), key=numbers.__getitem__)
 
 
 @quick

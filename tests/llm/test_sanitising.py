@@ -28,7 +28,7 @@ def plain_identifiers(text: str) -> list[tuple]:
         ("card", r"[0-9]([ -]?[0-9])+", lambda match: 12 <= len(digits(match)) <= 19 and luhn(digits(match))),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     ]
-    return [(kind, *hit.span()) for kind, pattern, valid in rules for hit in re.finditer(pattern, text) if valid(hit[0])]
+    return [(kind, *hit.span()) for kind, rule, valid in rules for hit in re.finditer(rule, text) if valid(hit[0])]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=1500)
@@ -53,7 +53,7 @@ def clinic_rows() -> list[tuple]:
 def test_disclosing_terms_are_generalised_or_removed_and_nothing_else_changes(spark):
     def cleaned(text: str | None) -> str | None:
         masked = text and text.replace("Zyxwell the pat@example.org kaloberg", "[removed] the [email] kalo*")
-        return masked and masked.replace("10.0.0.1", "[ip]")
+        return masked and masked.replace("oddity 10.0.0.1", "[removed] [ip]")
 
     rows = clinic_rows() + odd_rows()
     assert bag(sanitise(corpus(spark, rows))) == with_clashing([(key, cleaned(text)) for key, text in rows])
@@ -65,7 +65,8 @@ def test_the_policy_sets_the_threshold_the_scope_and_further_names(spark):
 
     wide = texts(Policy(names=("The Oddity",), everywhere=True))
     assert (wide[600], wide[601]) == ("Ask [removed].", "[name] [ip]")
-    assert texts(Policy(disclosure=1.0))[100] == "ka lo 🎬 100 Zyxwell the [email] kalo* ka"
+    lax = texts(Policy(disclosure=1.0, support=2))
+    assert (lax[100], lax[601]) == ("ka lo 🎬 100 Zyxwell the [email] kalo* ka", "the oddity [ip]")
 
 
 def test_overlapping_kinds_are_all_reported_in_code_points(spark):
@@ -79,7 +80,7 @@ def test_overlapping_kinds_are_all_reported_in_code_points(spark):
 def test_the_query_keeps_every_identifier_of_the_sample_and_leaves_clean_documents_alone(spark, data_root):
     texts = dict(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text").collect())
     rows = queries.personal_data_spans(spark, f"{data_root}/sf0.01").collect()
-    assert len(rows) == len(texts)
+    assert len(rows) == len(texts) and any("term" in row.spans for row in rows)
     for row in rows:
         spans = sorted(plain_identifiers(texts[row.doc_id]), key=lambda span: span[1])
         listed = [":".join(map(str, span)) for span in spans]
