@@ -3,53 +3,69 @@
 WAND scores a document only if the upper bounds of the query's terms add up to the k-th best score so far, and
 block-max takes each bound from the block of the list in which the document falls. Here blocks are ranges of
 document numbers (Dimopoulos et al., 2013), so that test is made for all documents in a few array operations
-instead of by moving cursors. Long lists have blocks of ``BLOCK`` documents. In a short list such a block would hold
-less than one posting on average, so there each posting is its own block.
+instead of by moving cursors. Lists that hold one in ``LONG_EVERY`` documents have blocks of ``BLOCK`` documents. In
+shorter ones such a block would seldom hold a second posting, so there each posting is its own block.
 """
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 
 from matinee.llm import arrays
 from matinee.llm.sharded_search import Hits, best_of
 
-BLOCK = 8
+BLOCK = 4
+LONG_EVERY = 8
+_QUERIES_AT_ONCE = 128
 
 
 class BlockMaxLists:
-    """Posting lists, given as runs of document numbers and of their positive weights."""
+    """Posting lists, given as runs of document numbers and of their weights, which are positive whole numbers."""
 
     def __init__(self, offsets: np.ndarray, documents: np.ndarray, weights: np.ndarray, tie_ranks: np.ndarray):
-        self._tie_ranks, self._size = tie_ranks, len(tie_ranks)
-        self._documents, self._weights = arrays.to_binary(documents, offsets), arrays.to_binary(weights, offsets)
+        self._offsets, self._tie_ranks, self._size = offsets, tie_ranks, len(tie_ranks)
+        # A posting is one number, with the weight above the document, so that a list is read in a single copy.
+        self._document_bits = self._size.bit_length()
+        self._postings = memoryview(weights << self._document_bits | documents)
         lengths = np.diff(offsets)
-        long = np.flatnonzero(lengths * BLOCK >= max(self._size, BLOCK * BLOCK))
+        long = np.flatnonzero(lengths * LONG_EVERY >= max(self._size, LONG_EVERY * BLOCK))
         self._columns = np.full(len(lengths), -1, np.int32)
         self._columns[long] = np.arange(len(long))
         postings = arrays.ranges(offsets[long], lengths[long])
         self._long_weights = np.zeros((self._size, len(long)))
         self._long_weights[documents[postings], np.repeat(np.arange(len(long)), lengths[long])] = weights[postings]
-        self._block_maxima = np.maximum.reduceat(self._long_weights, np.arange(0, self._size, BLOCK)).T.copy()
+        self._block_maxima = np.maximum.reduceat(self._long_weights, np.arange(0, self._size, BLOCK))
         self.scored = 0
         """How many documents have been scored in full, over all searches."""
 
-    def search(self, terms: np.ndarray, k: int) -> Hits:
-        """The k documents with the greatest sum of weights in these distinct lists."""
-        columns = self._columns[terms]
-        short, long = terms[columns < 0], columns[columns >= 0]
-        documents = arrays.from_binary(self._documents.take(short), np.int64)[0]
-        known = np.bincount(documents, arrays.from_binary(self._weights.take(short), np.float64)[0], self._size)
-        bounds = known + np.repeat(self._block_maxima[long].sum(axis=0), BLOCK)[: self._size]
-        asked = np.zeros(self._long_weights.shape[1])
-        asked[long] = 1
+    def _short_sums(self, terms: np.ndarray) -> np.ndarray:
+        spans = map(slice, self._offsets[terms].tolist(), self._offsets[terms + 1].tolist())
+        postings = np.frombuffer(b"".join(map(self._postings.__getitem__, spans)), np.int64)
+        sums = np.zeros(self._size, np.int64)
+        np.add.at(sums, postings & (1 << self._document_bits) - 1, postings >> self._document_bits)
+        return sums
+
+    def search(self, queries: Sequence[np.ndarray], k: int) -> Iterator[Hits]:
+        """For each query of distinct terms, the k documents with the greatest sum of weights."""
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            some = queries[first : first + _QUERIES_AT_ONCE]
+            asked = np.zeros((len(some), self._long_weights.shape[1]))
+            for row, columns in zip(asked, (self._columns[terms] for terms in some)):
+                row[columns[columns >= 0]] = 1
+            for terms, row, maxima in zip(some, asked, asked @ self._block_maxima.T):
+                yield self._best(self._short_sums(terms[self._columns[terms] < 0]), row, maxima, k)
 
+    def _best(self, known: np.ndarray, asked: np.ndarray, maxima: np.ndarray, k: int) -> Hits:
+        bounds = known + np.repeat(maxima, BLOCK)[: self._size]
         best, scores = np.empty(0, np.int64), np.empty(0)
         pending, width = np.flatnonzero(bounds > 0), 4 * k
         while len(pending):
             # The highest bounds go first, which raises the threshold soonest.
-            turn = pending[np.argpartition(bounds[pending], -width)[-width:]] if len(pending) > width else pending
+            highest = bounds[pending]
+            turn = pending[highest >= np.partition(highest, -width)[-width]] if len(pending) > width else pending
             full = known[turn] + self._long_weights[turn] @ asked
-            best, scores = best_of(np.append(best, turn), np.append(scores, full), self._tie_ranks, k)
+            best, scores = best_of(np.concatenate([best, turn]), np.concatenate([scores, full]), self._tie_ranks, k)
             self.scored += len(turn)
-            bounds[turn] = -1
-            pending, width = pending[bounds[pending] >= scores[-1]], 8 * width
+            bounds[turn] = 0
+            pending, width = np.flatnonzero(bounds >= max(scores[-1], 1)), 8 * width
         return best[scores > 0], scores[scores > 0]

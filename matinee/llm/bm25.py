@@ -140,16 +140,16 @@ def _search_shard(pair: pa.RecordBatch, size: int, mean_length: float, k: int, k
     places, df = (values("statistics").field(name).to_numpy() for name in ("place", "df"))
     idf = np.zeros(len(terms) + 1)
     idf[lists_of[places]] = np.log1p((size - df + 0.5) / (df + 0.5))
-    documents = arrays.from_binary(pair["postings"], np.int32)[0].astype(np.int64)
+    documents = arrays.from_binary(pair["postings"], np.int32)[0]
     damping = k1 * (1 - b + b * arrays.from_varints(pair["lengths"]) / mean_length)
     weights = arrays.from_varints(pair["frequencies"]).astype(np.float64)
     weights /= weights + damping[documents]
     weights *= np.repeat(idf[:-1] * (k1 + 1) / _GRAIN, dfs)
-    weights = np.ceil(weights, out=weights) * _GRAIN
+    weights = np.ceil(weights, out=weights).astype(np.int64)
     lists = BlockMaxLists(arrays.offsets_of(dfs), documents, weights, pc.rank(values("ids")).to_numpy())
     asked = lists_of[arrays.from_binary(pair["query_terms"], np.int32)[0]]
-    for query in np.split(asked, np.cumsum(arrays.from_varints(pair["query_sizes"]))[:-1]):
-        yield lists.search(query[query >= 0], k)
+    queries = np.split(asked, np.cumsum(arrays.from_varints(pair["query_sizes"]))[:-1])
+    return ((best, scores * _GRAIN) for best, scores in lists.search([query[query >= 0] for query in queries], k))
 
 
 def search(

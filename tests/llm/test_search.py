@@ -75,9 +75,10 @@ def test_block_maxima_spare_most_documents_from_being_scored():
     matrix = draw.geometric(0.3, (30, 8000)) * (draw.random((30, 8000)) < 1 / np.arange(1, 31)[:, None])
     terms, documents = np.nonzero(matrix)
     offsets = arrays.offsets_of(np.bincount(terms))
-    lists = BlockMaxLists(offsets, documents.copy(), matrix[terms, documents].astype(float), np.arange(8000))
-    for query in (draw.choice(30, 4, replace=False) for _ in range(50)):
-        assert lists.search(query, 10)[0].tolist() == np.argsort(-matrix[query].sum(0), kind="stable")[:10].tolist()
+    lists = BlockMaxLists(offsets, documents, matrix[terms, documents], np.arange(8000))
+    asked = [draw.choice(30, 4, replace=False) for _ in range(50)]
+    for query, (best, _) in zip(asked, lists.search(asked, 10), strict=True):
+        assert best.tolist() == np.argsort(-matrix[query].sum(0), kind="stable")[:10].tolist()
     assert lists.scored < 0.1 * 50 * 8000
 
 
