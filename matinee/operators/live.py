@@ -154,7 +154,12 @@ def score_candidates(evidence: DataFrame, by: list[str], threshold: float = MIN_
 
 def live_recs(history: DataFrame, seen: DataFrame, similarity: Similarity) -> DataFrame:
     """``(uid, trigger_mid, trigger_seq, mid, score, rank)`` for the users in ``history``."""
-    candidates = materialize(unseen_candidates(history, seen, similarity).drop("sim", "rank"))
+    return rescored(materialize(unseen_candidates(history, seen, similarity)), history, similarity)
+
+
+def rescored(candidates: DataFrame, history: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``live_recs`` for a table of ``unseen_candidates``."""
+    candidates = candidates.drop("sim", "rank")
     evidence = similarity.between(_beside_recent(candidates, history), candidates.select("mid"))
     return score_candidates(evidence, ["uid", "trigger_mid", "trigger_seq"])
 

@@ -19,7 +19,7 @@ from matinee.jobs.search import catch_up_search_tables, index_revision
 from matinee.operators.index import TAG_FIELD, tag_postings
 from matinee.operators.joins import fetcher, flag_key, having_key, join_skewed, lacking_key
 from matinee.operators.lists import unpack_lists
-from matinee.operators.live import Similarity, Without, extended_history, live_recs, seen_movies
+from matinee.operators.live import Similarity, Without, extended_history, rescored, seen_movies, unseen_candidates
 from matinee.operators.ratings import PAIR, summarize_events
 from matinee.operators.tags import extended_documents, posted_tags, refused_tags, search_documents
 from matinee.sources.scratch import materialize
@@ -29,6 +29,7 @@ from matinee.streaming.recommender import live_list_change
 from matinee.streaming.runner import start_job
 from matinee.tables import (
     HISTORY,
+    LIVE_CANDIDATES,
     LIVE_LISTS,
     MOVIES,
     POSTINGS,
@@ -112,7 +113,9 @@ def _rating_changes(store: Store, events: DataFrame, requests: DataFrame, simila
     newly_removed = _removals(requests, "remove_movie")
     users = entries.select("uid")
     if not newly_removed.isEmpty():
-        users = users.union(having_key(unpack_lists(store.read_or_empty(LIVE_LISTS)), newly_removed).select("uid"))
+        # A candidate that never made the list has still kept another movie out.
+        offered = store.read_or_empty(LIVE_CANDIDATES).union(unpack_lists(store.read_or_empty(LIVE_LISTS)).select(PAIR))
+        users = users.union(having_key(offered, newly_removed).select("uid"))
     users = materialize(users.distinct())
     of_users = fetcher(users, "uid")
 
@@ -124,13 +127,14 @@ def _rating_changes(store: Store, events: DataFrame, requests: DataFrame, simila
     rated = seen_movies(of_users(store.read(RATINGS).select(*PAIR).distinct()), events)
     seen = lacking_key(rated, reset).union(replayed.select(*PAIR))
     removed_movies = store.read_or_empty(REMOVED_MOVIES).union(newly_removed)
-    recs = live_recs(history, seen, Without(similarity, removed_movies))
+    candidates = materialize(unseen_candidates(history, seen, Without(similarity, removed_movies)))
     return [
         append(RATING_JOURNAL, entries),
         *ordinary.rating_changes(),
         upsert(RATINGS, replayed, clearing=reset),
         upsert(HISTORY, history),
-        live_list_change(recs, users),
+        upsert(LIVE_CANDIDATES, candidates, clearing=users),
+        live_list_change(rescored(candidates, history, similarity), users),
     ]
 
 

@@ -167,6 +167,7 @@ LIVE_LISTS = Table(
     key=_UID,
     lookup_by=_UID,
 )
+LIVE_CANDIDATES = Table("live_candidates", "uid bigint, mid bigint", key=_UID)
 SCORE_COUNTS = Table("score_counts", "mid bigint, score double, n bigint", key=_MID, lookup_by=_MID)
 FIRST_MONTHS = Table("first_months", "uid bigint, mid bigint, yearmonth int", key=_PAIR, lookup_by=_UID)
 LIVE_MONTHLY_COUNTS = Table(
