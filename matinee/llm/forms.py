@@ -15,6 +15,7 @@ from matinee.llm.corpus import text
 from matinee.llm.words import chunks, split_terms
 
 _FILTER_WORDS = 1 << 19
+_TALLY_FORMS = 1 << 20
 
 HashFilter = Callable[[np.ndarray], np.ndarray]
 
@@ -62,12 +63,23 @@ def forms_in(texts: pa.Array, stem_lengths: Sequence[int], wanted: HashFilter |
 
 
 def document_frequencies(docs: DataFrame, stem_lengths: Sequence[int], wanted: HashFilter | None = None) -> DataFrame:
-    """For each ``form`` of ``forms_in``, the number of ``documents`` that hold it."""
+    """For each ``form`` of ``forms_in``, the number of ``documents`` that hold it.
+
+    A task keeps a running tally, and hands it on only when it ends or the tally has grown large.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forms = documents = np.empty(0, np.int64)
         for chunk in chunks(batches):
-            forms, documents = np.unique(forms_in(chunk["text"], stem_lengths, wanted)[0], return_counts=True)
-            yield pa.record_batch({"form": forms, "documents": documents})
+            new, counts = np.unique(forms_in(chunk["text"], stem_lengths, wanted)[0], return_counts=True)
+            forms, documents = np.append(forms, new), np.append(documents, counts)
+            order = np.argsort(forms, kind="stable")
+            runs = arrays.run_offsets(forms[order])
+            forms, documents = forms[order[runs[:-1]]], arrays.run_sums(documents[order], runs)
+            if len(forms) > _TALLY_FORMS:
+                yield pa.record_batch({"form": forms, "documents": documents})
+                forms = documents = np.empty(0, np.int64)
+        yield pa.record_batch({"form": forms, "documents": documents})
 
     counts = docs.select(text()).mapInArrow(count, "form long, documents long")
     return counts.groupBy("form").agg(F.sum("documents").alias("documents"))

@@ -112,7 +112,7 @@ def _risky_forms(docs: DataFrame, policy: Policy) -> DataFrame:
     content = F.log(F.lit(docs.count()) / F.col("mentions"))
     disclosed = content + F.log(F.col("together") / F.col("documents"))
     return (
-        together.join(document_frequencies(docs, [_STEM_LENGTH], filter_of(together)), "form")
+        together.join(document_frequencies(docs, [_STEM_LENGTH]), "form")
         .join(mentions, "entity")
         .where((disclosed > 0) & (disclosed >= policy.disclosure * content))
         .select("form")
