@@ -16,56 +16,77 @@ from matinee.llm.sharded_search import Hits, best_of
 
 BLOCK = 4
 LONG_EVERY = 8
+_BLOCKS_PER_PEAK = 8
 _QUERIES_AT_ONCE = 128
+_POSTINGS_IN_CACHE = 16_384
 
 
 class BlockMaxLists:
-    """Posting lists, given as runs of document numbers and of their weights, which are positive whole numbers."""
+    """Posting lists, given as runs of document numbers and of their weights, which are positive whole numbers.
+
+    Sums are kept in slots: a table with one column per block, so that a block's bound is set for all its documents
+    by one assignment. A posting is a single number, with the weight above the slot.
+    """
 
     def __init__(self, offsets: np.ndarray, documents: np.ndarray, weights: np.ndarray, tie_ranks: np.ndarray):
-        self._offsets, self._tie_ranks, self._size = offsets, tie_ranks, len(tie_ranks)
-        # A posting is one number, with the weight above the document, so that a list is read in a single copy.
-        self._document_bits = self._size.bit_length()
-        self._postings = memoryview(weights << self._document_bits | documents)
+        self._offsets, self._tie_ranks = offsets, tie_ranks
+        blocks = -(-len(tie_ranks) // (BLOCK * _BLOCKS_PER_PEAK)) * _BLOCKS_PER_PEAK
+        self._document_in = np.arange(blocks * BLOCK).reshape(blocks, BLOCK).T.ravel()
+        self._slot_bits = len(self._document_in).bit_length()
+        self._postings = memoryview(weights << self._slot_bits | np.argsort(self._document_in)[documents])
         lengths = np.diff(offsets)
-        long = np.flatnonzero(lengths * LONG_EVERY >= max(self._size, LONG_EVERY * BLOCK))
+        long = np.flatnonzero(lengths * LONG_EVERY >= max(len(tie_ranks), LONG_EVERY * BLOCK))
         self._columns = np.full(len(lengths), -1, np.int32)
         self._columns[long] = np.arange(len(long))
         postings = arrays.ranges(offsets[long], lengths[long])
-        self._long_weights = np.zeros((self._size, len(long)))
+        self._long_weights = np.zeros((blocks * BLOCK, len(long)))
         self._long_weights[documents[postings], np.repeat(np.arange(len(long)), lengths[long])] = weights[postings]
-        self._block_maxima = np.maximum.reduceat(self._long_weights, np.arange(0, self._size, BLOCK))
+        # Bounds need only single precision, once they are raised by more than its rounding can take away.
+        maxima = self._long_weights.reshape(blocks, BLOCK, len(long)).max(axis=1)
+        self._block_maxima = (maxima * (1 + (len(long) + 2) * 2.0**-23)).astype(np.float32)
         self.scored = 0
         """How many documents have been scored in full, over all searches."""
 
-    def _short_sums(self, terms: np.ndarray) -> np.ndarray:
-        spans = map(slice, self._offsets[terms].tolist(), self._offsets[terms + 1].tolist())
-        postings = np.frombuffer(b"".join(map(self._postings.__getitem__, spans)), np.int64)
-        sums = np.zeros(self._size, np.int64)
-        np.add.at(sums, postings & (1 << self._document_bits) - 1, postings >> self._document_bits)
-        return sums
-
     def search(self, queries: Sequence[np.ndarray], k: int) -> Iterator[Hits]:
         """For each query of distinct terms, the k documents with the greatest sum of weights."""
+        short_lists = self._short_lists(np.concatenate(queries))
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             some = queries[first : first + _QUERIES_AT_ONCE]
-            asked = np.zeros((len(some), self._long_weights.shape[1]))
-            for row, columns in zip(asked, (self._columns[terms] for terms in some)):
-                row[columns[columns >= 0]] = 1
-            for terms, row, maxima in zip(some, asked, asked @ self._block_maxima.T):
-                yield self._best(self._short_sums(terms[self._columns[terms] < 0]), row, maxima, k)
+            asked = np.zeros((len(some), self._long_weights.shape[1] + 1), np.float32)
+            asked[np.repeat(np.arange(len(some)), list(map(len, some))), self._columns[np.concatenate(some)]] = 1
+            asked = asked[:, :-1]
+            for terms, row, maxima in zip(some, asked.astype(float), (asked @ self._block_maxima.T).astype(np.int64)):
+                yield self._best(self._bounds(short_lists[terms].tolist(), maxima), row, maxima, k)
+
+    def _short_lists(self, terms: np.ndarray) -> np.ndarray:
+        """By term, the postings of those among ``terms`` whose lists are short, and nothing for the rest."""
+        lists = np.full(len(self._columns), b"", object)
+        wanted = np.flatnonzero((np.bincount(terms, minlength=len(lists)) > 0) & (self._columns < 0))
+        spans = map(slice, self._offsets[wanted].tolist(), self._offsets[wanted + 1].tolist())
+        lists[wanted] = np.fromiter((self._postings[span].tobytes() for span in spans), object, len(wanted))
+        return lists
+
+    def _bounds(self, short_lists: list[bytes], maxima: np.ndarray) -> np.ndarray:
+        bounds = np.concatenate([maxima] * BLOCK)
+        postings = np.frombuffer(b"".join(short_lists), np.int64)
+        for first in range(0, len(postings), _POSTINGS_IN_CACHE):
+            some = postings[first : first + _POSTINGS_IN_CACHE]
+            np.add.at(bounds, some & (1 << self._slot_bits) - 1, some >> self._slot_bits)
+        return bounds
 
-    def _best(self, known: np.ndarray, asked: np.ndarray, maxima: np.ndarray, k: int) -> Hits:
-        bounds = known + np.repeat(maxima, BLOCK)[: self._size]
-        best, scores = np.empty(0, np.int64), np.empty(0)
-        pending, width = np.flatnonzero(bounds > 0), 4 * k
-        while len(pending):
-            # The highest bounds go first, which raises the threshold soonest.
-            highest = bounds[pending]
-            turn = pending[highest >= np.partition(highest, -width)[-width]] if len(pending) > width else pending
-            full = known[turn] + self._long_weights[turn] @ asked
-            best, scores = best_of(np.concatenate([best, turn]), np.concatenate([scores, full]), self._tie_ranks, k)
+    def _best(self, bounds: np.ndarray, asked: np.ndarray, maxima: np.ndarray, k: int) -> Hits:
+        """Score documents by falling bound, which raises the threshold soonest, until no bound reaches it."""
+        peaks = np.sort(bounds.reshape(BLOCK * _BLOCKS_PER_PEAK, -1).max(axis=0))
+        best, scores, threshold = np.empty(0, np.int64), np.empty(0), 1
+        for level in [*(int(peaks[-depth * k :][0]) for depth in (2, 6, 18)), 0]:
+            slots = (bounds >= max(level, threshold)).nonzero()[0]
+            turn = self._document_in[slots]
+            full = bounds[slots] - maxima[turn // BLOCK] + self._long_weights.take(turn, axis=0) @ asked
+            best, scores = np.concatenate([best, turn]), np.concatenate([scores, full])
+            best, scores = best_of(best[scores > 0], scores[scores > 0], self._tie_ranks, k)
             self.scored += len(turn)
-            bounds[turn] = 0
-            pending, width = np.flatnonzero(bounds >= max(scores[-1], 1)), 8 * width
-        return best[scores > 0], scores[scores > 0]
+            bounds[slots] = 0
+            threshold = int(scores[-1]) if len(scores) == k else 1
+            if level <= threshold:
+                break
+        return best, scores
