@@ -47,7 +47,7 @@ def true_runs(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 def positions_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The position of each value in a sorted array, or -1."""
     if not len(ordered):
-        return np.full(len(values), -1)
+        return np.full(values.shape, -1)
     positions = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
     return np.where(ordered[positions] == values, positions, -1)
 
@@ -59,7 +59,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def hash_order(hashes: np.ndarray) -> np.ndarray:
-    """The stable sorting order of 64-bit hashes.
+    """The stable sorting order of 64-bit hashes, or of the bits of doubles that are not negative.
 
     Sorting values is several times faster than sorting positions, so the position first rides in the low bits.
     That leaves next to nothing for the exact sort to do.

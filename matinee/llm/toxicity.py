@@ -115,13 +115,13 @@ def fit_toxicity(
     ``max_unlabelled`` documents, of which only their numbers of the at most ``max_cues`` cues are collected.
     """
     docs = docs.select(doc_id(), text())
-    verdicts = labels.groupBy(doc_id()).agg(F.max(F.col("toxic").cast("int")).alias("toxic")).dropna()
+    known_labels = labels.groupBy(doc_id()).agg(F.max(F.col("toxic").cast("int")).alias("toxic")).dropna()
     with scratch_scope(docs.sparkSession):
-        verdicts = stored(verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+        known_labels = stored(known_labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
         if prior is None:
-            prior = verdicts.agg(F.avg("toxic")).first()[0] or 0.0
+            prior = known_labels.agg(F.avg("toxic")).first()[0] or 0.0
         prior = min(max(prior, _LEAST_PRIOR), 1 - _LEAST_PRIOR)
-        chosen = bounded_sample(verdicts.where("toxic = 1"), "doc_id", max_confirmed)
+        chosen = bounded_sample(known_labels.where("toxic = 1"), "doc_id", max_confirmed)
         confirmed = stored(docs.join(F.broadcast(chosen), "doc_id", "left_semi"))
         cues = _choose_cues(confirmed, docs, prior, max_cues)
         positives = _examples(_sampled_texts(confirmed, max_confirmed), cues)

@@ -34,7 +34,7 @@ def test_empty_tables_give_empty_results(spark, empty_dir, query):
 
 
 def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, tmp_path):
-    clean = {key: prose(key, 120) for key in range(100, 300)}
+    clean = {key: prose(key, 120) + "Write to us now." for key in range(100, 300)}
     toxic = {key: f"{prose(key, 60)} blorg fnarp zorch {prose(key + 1000, 60)}" for key in range(300, 340)}
     planted = {400: clean[100].replace(" ", "  "), 401: f"<{clean[101][:400]}>", 402: "Write to pat@example.org now"}
     labels = [(key, int(key in toxic)) for key in [*clean, *toxic][::2]] + [(None, 1), (1, None)]

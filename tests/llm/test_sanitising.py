@@ -45,7 +45,7 @@ def test_very_long_runs_are_passed_over_in_one_go():
 
 def clinic_rows() -> list[tuple]:
     """One address always comes with two rare words, of which one has a common stem, and with a common word."""
-    rows = [(key, f"ka lo 🎬 {key} Zyxwell the pat@example.org kaloberg ka") for key in range(100, 120)]
+    rows = [(key, "ka lo 🎬 Zyxwell the pat@example.org kaloberg ka" + "!" * (key % 2)) for key in range(100, 120)]
     rows += [(key, f"ka lo the kalomi {prose(key, 30)}") for key in range(200, 500)]
     return rows + [(600, "Ask Zyxwell."), (601, "the oddity 10.0.0.1"), (602, "the oddity 10.0.0.1")]
 
@@ -66,11 +66,11 @@ def test_the_policy_sets_the_threshold_the_scope_and_further_names(spark):
     wide = texts(Policy(names=("The Oddity",), everywhere=True))
     assert (wide[600], wide[601]) == ("Ask [removed].", "[name] [ip]")
     lax = texts(Policy(disclosure=1.0, support=2))
-    assert (lax[100], lax[601]) == ("ka lo 🎬 100 Zyxwell the [email] kalo* ka", "the oddity [ip]")
+    assert (lax[100], lax[601]) == ("ka lo 🎬 Zyxwell the [email] kalo* ka", "the oddity [ip]")
 
 
 def test_overlapping_kinds_are_all_reported_in_code_points(spark):
-    rows = [(1, "é🎬 1.2.3.4@example.org"), (1, "é🎬 1.2.3.4@example.org"), (1, "clean"), (None, "+4111 1111 1117")]
+    rows = [(1, "é🎬 1.2.3.4@example.org"), (1, "é🎬 1.2.3.4@example.org"), (1, "clean é"), (None, "+4111 1111 1117")]
     found = find_personal_data(corpus(spark, [*rows, (2, None)])).collect()
     both = [("email", 3, 22), ("ip", 3, 10)]
     expected = [(1, both), (1, both), (1, []), (2, []), (None, [("phone", 0, 15), ("card", 1, 15)])]
