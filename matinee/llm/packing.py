@@ -12,15 +12,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from matinee.llm import arrays
 from matinee.llm.corpus import doc_id, once_per_worker, text
-from matinee.llm.id_cache import IdCache
-from matinee.llm.words import chunks, split_at_blanks
+from matinee.llm.tokenising import BatchTokenizer
+from matinee.llm.words import chunks
 
 OPEN_WINDOWS = 2048
-_WORDS_AT_ONCE = 256
 _WINDOWS_PER_BATCH = 256
 _SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -116,29 +114,6 @@ def pack_stream(documents: Iterable[Piece], capacity: int, open_windows: int = O
         yield _take(last, 1 << _fill(last).bit_length() - 1)
 
 
-def _word_tokenizer(definition: str) -> IdCache:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    spaced, *alone = (tokenizer.encode(part, add_special_tokens=False).ids for part in (" an\n\t ode ", "an", "ode"))
-    if spaced != list(chain(*alone)):
-        raise ValueError("The tokenizer must drop white space and encode each word on its own.")
-
-    def encode_words(words: list[bytes]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            some = [word.decode() for word in words[first : first + _WORDS_AT_ONCE]]
-            encoding = tokenizer.encode(" ".join(some), add_special_tokens=False)
-            places = arrays.offsets_of([len(word) + 1 for word in some])
-            bounds = 4 * np.searchsorted([start for start, _ in encoding.offsets], places)
-            ids = np.array(encoding.ids, "<i4").tobytes()
-            encoded += [ids[start:end] for start, end in pairwise(bounds.tolist())]
-        return encoded
-
-    return IdCache(encode_words)
-
-
 def _rows(windows: list[list[Piece]], first_id: int) -> pa.RecordBatch:
     doc_ids, doc_tokens, starts, ids = zip(*chain(*windows))
     bounds = arrays.offsets_of([len(window) for window in windows])
@@ -167,18 +142,17 @@ def pack(
 
     Returns per piece: doc_id, start (in its document), length, ids (little-endian 32-bit), doc_tokens, sequence_id
     and offset (in the sequence). A null or empty text is ``end_id`` alone, and repeated rows are packed as often as
-    they occur. The strings of special tokens are ordinary text. The tokenizer must drop white space. The layout
-    follows the input's partitions but not the order of their rows, so a task that is run again gives the same rows.
+    they occur. The strings of special tokens are ordinary text. The layout follows the input's partitions but not
+    the order of their rows, so a task that is run again gives the same rows.
     """
     if capacity < 1 or open_windows < 1:
         raise ValueError("The capacity and the number of open windows must be positive.")
     with open(tokenizer_file, encoding="utf-8") as definition:
-        tokenizer = once_per_worker(docs.sparkSession, _word_tokenizer, definition.read())
+        tokenizer = once_per_worker(docs.sparkSession, BatchTokenizer, definition.read())
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for chunk in chunks(batches):
-            words = split_at_blanks(chunk["text"], lower=False)
-            ids, offsets = tokenizer().ids(words.vocabulary, words.ids, words.offsets)
+            ids, offsets = tokenizer().encode(chunk["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             for key, (start, end) in zip(chunk["doc_id"].to_pylist(), pairwise(offsets.tolist())):
                 yield Piece(key, end - start, 0, ids[start:end])

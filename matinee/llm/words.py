@@ -89,16 +89,23 @@ def _is_alphanumeric(data: np.ndarray) -> np.ndarray:
     return mask
 
 
-def _words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
-    starts, ends = true_runs(inside, offsets)
+def _words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+    starts, ends = true_runs(inside, offsets if cuts is None else np.append(offsets, cuts))
     encoded = to_binary(data[inside], offsets_of(ends - starts)).view(pa.string()).dictionary_encode()
     return Words(encoded.indices.to_numpy(), encoded.dictionary, np.searchsorted(starts, offsets), starts, ends)
 
 
-def split_at_blanks(texts: pa.Array, lower: bool = True) -> Words:
-    """The runs between ASCII white space, by default with A-Z in lower case."""
+def split_at_blanks(texts: pa.Array) -> Words:
+    """The runs between ASCII white space, with A-Z in lower case."""
     data, offsets = from_binary(texts)
-    return _words(lower_ascii(data) if lower else data, offsets, ~is_blank(data))
+    return _words(lower_ascii(data), offsets, ~is_blank(data))
+
+
+def split_at_blanks_and_stops(texts: pa.Array) -> Words:
+    """The runs between ASCII white space as they are, cut again where a full stop or comma follows one of a-z."""
+    data, offsets = from_binary(texts)
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    return _words(data, offsets, ~is_blank(data), stops[data[stops - 1] - np.uint8(97) < 26])
 
 
 def split_terms(texts: pa.Array) -> Words:

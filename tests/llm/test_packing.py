@@ -1,5 +1,6 @@
 """Packing loses and repeats no id, leaves no padding, and follows the sum-of-squares rule."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -9,9 +10,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from matinee.llm import queries
+from matinee.llm.arrays import to_lists
 from matinee.llm.id_cache import IdCache
 from matinee.llm.packing import Piece, best_level, pack, pack_stream
 from matinee.llm.tables import vocabulary_file
+from matinee.llm.tokenising import BatchTokenizer
 from tests.llm.corpora import bag, corpus, odd_rows
 
 
@@ -65,6 +68,15 @@ def test_every_id_of_odd_rows_lies_in_one_piece(spark, ids_of, capacity):
     assert found == Counter((key, len(ids), *entry) for key, ids in documents for entry in enumerate(ids))
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_batches_get_the_ids_of_the_library_whether_or_not_it_goes_by_words(name):
+    library = Tokenizer.from_file(vocabulary_file(name))
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("asJΣİ1.,'= \n\x0b\x85\x1c\u0301\u030c\u0338", k=size % 30)) for size in range(3000)]
+    found = to_lists(*BatchTokenizer(library.to_str()).encode(pa.array(texts)))
+    assert found.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_the_layout_does_not_depend_on_row_order(spark):
     orders = (corpus(spark, rows, partitions=1) for rows in (odd_rows(), odd_rows()[::-1]))
     one, other = (bag(pack(docs, vocabulary_file("word_bpe_49k.json"), 2)) for docs in orders)
