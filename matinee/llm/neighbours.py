@@ -120,18 +120,19 @@ class InvertedFiles:
     """For each pivot, the vectors of a shard that have it in their permutation, and at which position."""
 
     def __init__(self, sizes: np.ndarray, members: np.ndarray, positions: np.ndarray, count: int):
-        offsets = arrays.offsets_of(sizes)
+        bounds = np.cumsum(sizes)[:-1]
         self._sizes, self._count = sizes, count
-        self._members = arrays.to_binary(members, offsets)
-        self._positions = arrays.to_binary(positions.astype(np.int16), offsets)
+        self._members = np.split(members.astype(np.int32), bounds)
+        self._positions = np.split(positions.astype(np.int32), bounds)
 
     def footrule(self, prefix: np.ndarray) -> np.ndarray:
         """Each vector's footrule distance from a permutation. A missing pivot stands just past the end."""
-        length = len(prefix)
-        members = arrays.from_binary(self._members.take(prefix), np.int64)[0]
-        theirs = arrays.from_binary(self._positions.take(prefix), np.int16)[0]
-        later = np.maximum(theirs, np.repeat(np.arange(length, dtype=np.int16), self._sizes[prefix]))
-        return length * (length + 1) - 2 * np.bincount(members, length - later, self._count)
+        length, pivots = len(prefix), prefix.tolist()
+        theirs = np.concatenate([self._positions[pivot] for pivot in pivots])
+        later = np.maximum(theirs, np.repeat(np.arange(length, dtype=np.int32), self._sizes[prefix]))
+        saved = np.zeros(self._count, np.int32)
+        np.add.at(saved, np.concatenate([self._members[pivot] for pivot in pivots], dtype=np.intp), length - later)
+        return length * (length + 1) - 2 * saved
 
 
 def _search_shard(pair: pa.RecordBatch, k: int, rerank_share: float) -> Iterator[Hits]:
@@ -145,8 +146,9 @@ def _search_shard(pair: pa.RecordBatch, k: int, rerank_share: float) -> Iterator
     named, step = pc.drop_null(ids).to_numpy(), 3 * k + math.ceil(rerank_share * len(ids))
     for query_id, query, prefix in zip(query_ids.to_pylist(), queries, prefixes):
         distances = files.footrule(prefix)
-        # A permutation knows only the direction, so its verdict is scaled by the vector's length.
-        ranking = np.argsort((distances - distances.mean()) * norms, kind="stable")
+        # A permutation knows only the direction, so the distance is scaled by the vector's length.
+        farness = (distances - distances.mean()) * norms
+        ranking = arrays.hash_order((farness - farness.min()).view(np.uint64))
         if query_id is not None:
             own_start, own_end = named.searchsorted(query_id), named.searchsorted(query_id, side="right")
             ranking = ranking[(ranking < own_start) | (ranking >= own_end)]
