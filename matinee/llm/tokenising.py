@@ -9,18 +9,18 @@ from tokenizers import Tokenizer
 
 from matinee.llm.arrays import offsets_of
 from matinee.llm.id_cache import IdCache
-from matinee.llm.words import split_at_blanks_and_stops
+from matinee.llm.words import split_at_blanks_and_punctuation
 
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_AT_ONCE = 256
-_PROBE = " an,\n\t ode. It's  over.,e.g"
+_PROBE = " an,\n\t ode. It's  CAFÉ!? over.,e.g a-b#c/d:e@f"
 
 
 class BatchTokenizer:
     """A tokenizer from its JSON definition. It adds no special tokens, and reads their strings as ordinary text.
 
-    One that drops white space and takes each word on its own is asked about each distinct word once, which is
-    several times faster. Any other gets the whole texts.
+    One that ignores case and white space and takes words on their own is asked about each distinct word once,
+    which is several times faster. Any other gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -28,8 +28,8 @@ class BatchTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = IdCache(partial(_encode_words, self._tokenizer), _REMEMBERED_WORDS)
-        words = split_at_blanks_and_stops(pa.array([_PROBE]))
+        self._cache = IdCache(partial(_encode_words, self._tokenizer, _word_ends(self._tokenizer)), _REMEMBERED_WORDS)
+        words = split_at_blanks_and_punctuation(pa.array([_PROBE]))
         one_by_one, _ = self._encode_whole(words.vocabulary.take(words.ids))
         self._goes_by_words = np.array_equal(one_by_one, self._encode_whole(pa.array([_PROBE]))[0])
 
@@ -37,7 +37,7 @@ class BatchTokenizer:
         """The ids of all texts, and their offsets."""
         if not self._goes_by_words:
             return self._encode_whole(texts)
-        words = split_at_blanks_and_stops(texts)
+        words = split_at_blanks_and_punctuation(texts)
         return self._cache.ids(words.vocabulary, words.ids, words.offsets)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,13 +45,32 @@ class BatchTokenizer:
         return np.fromiter(chain.from_iterable(lists), "<i4"), offsets_of(list(map(len, lists)))
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    encoded = []
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """Which ids stand for the end of a word, in vocabularies that mark it."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    return ends
+
+
+def _encode_together(tokenizer: Tokenizer, word_ends: np.ndarray, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some words from one call, and their offsets. Marked ends are cheaper than tracked places."""
+    if all(map(str.isalpha, words)) and word_ends.any():
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<i4")
+        bounds = np.append(0, np.flatnonzero(word_ends[ids]) + 1)
+        if len(bounds) == len(words) + 1:
+            return ids, bounds
+    encoding = tokenizer.encode(" ".join(words), add_special_tokens=False)
+    places = offsets_of([len(word) + 1 for word in words])
+    return np.array(encoding.ids, "<i4"), np.searchsorted([start for start, _ in encoding.offsets], places)
+
+
+def _encode_words(tokenizer: Tokenizer, word_ends: np.ndarray, raw_words: list[bytes]) -> list[bytes]:
+    words, encoded = list(map(bytes.decode, raw_words)), {}
+    by_kind = sorted(words, key=str.isalpha)
     for first in range(0, len(words), _WORDS_AT_ONCE):
-        some = [word.decode() for word in words[first : first + _WORDS_AT_ONCE]]
-        encoding = tokenizer.encode(" ".join(some), add_special_tokens=False)
-        places = offsets_of([len(word) + 1 for word in some])
-        bounds = 4 * np.searchsorted([start for start, _ in encoding.offsets], places)
-        ids = np.array(encoding.ids, "<i4").tobytes()
-        encoded += [ids[start:end] for start, end in pairwise(bounds.tolist())]
-    return encoded
+        some = by_kind[first : first + _WORDS_AT_ONCE]
+        ids, bounds = _encode_together(tokenizer, word_ends, some)
+        data = ids.tobytes()
+        encoded.update(zip(some, [data[start:end] for start, end in pairwise((4 * bounds).tolist())]))
+    return list(map(encoded.get, words))

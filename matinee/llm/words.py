@@ -101,11 +101,18 @@ def split_at_blanks(texts: pa.Array) -> Words:
     return _words(lower_ascii(data), offsets, ~is_blank(data))
 
 
-def split_at_blanks_and_stops(texts: pa.Array) -> Words:
-    """The runs between ASCII white space as they are, cut again where a full stop or comma follows one of a-z."""
+def split_at_blanks_and_punctuation(texts: pa.Array) -> Words:
+    """The runs between ASCII white space, cut again where ASCII punctuation follows a letter of Latin-1.
+
+    A-Z are in lower case, except before what may be a combining mark, with which the two cases compose differently.
+    """
     data, offsets = from_binary(texts)
-    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    return _words(data, offsets, ~is_blank(data), stops[data[stops - 1] - np.uint8(97) < 26])
+    marks = np.flatnonzero((data - np.uint8(ord("!")) < 15) | (data - np.uint8(ord(":")) < 7))
+    last, lead = data[marks - 1], data[np.maximum(marks - 2, 0)]
+    after_letter = ((last | 32) - np.uint8(97) < 26) | ((lead == 0xC3) & (last | 32 != 0xB7))
+    lowered, before_wide = lower_ascii(data), np.flatnonzero(data[1:] >= 0xCC)
+    lowered[before_wide] = data[before_wide]
+    return _words(lowered, offsets, ~is_blank(data), marks[after_letter])
 
 
 def split_terms(texts: pa.Array) -> Words:

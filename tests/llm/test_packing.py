@@ -15,7 +15,7 @@ from matinee.llm.id_cache import IdCache
 from matinee.llm.packing import Piece, best_level, pack, pack_stream
 from matinee.llm.tables import vocabulary_file
 from matinee.llm.tokenising import BatchTokenizer
-from tests.llm.corpora import bag, corpus, odd_rows
+from tests.llm.corpora import bag, corpus, odd_rows, prose
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +72,8 @@ def test_every_id_of_odd_rows_lies_in_one_piece(spark, ids_of, capacity):
 def test_batches_get_the_ids_of_the_library_whether_or_not_it_goes_by_words(name):
     library = Tokenizer.from_file(vocabulary_file(name))
     draw = random.Random(0)
-    texts = ["".join(draw.choices("asJΣİ1.,'= \n\x0b\x85\x1c\u0301\u030c\u0338", k=size % 30)) for size in range(3000)]
+    tricky = "asSJéÉ×÷Σİ1.,'=!\" \n\x0b\x85\x1c\u0301\u030c\u0338"
+    texts = ["".join(draw.choices(tricky, k=size % 30)) for size in range(5000)] + [prose(0, 5000)]
     found = to_lists(*BatchTokenizer(library.to_str()).encode(pa.array(texts)))
     assert found.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
