@@ -26,6 +26,7 @@ SHARD_ROWS = 8192
 QUERY_BLOCK_ROWS = 1024
 _PIVOTS_PER_POSITION = 10
 _ROWS_AT_ONCE = 1024
+_SLICES_AHEAD = 4
 
 
 class PermutationIndex(NamedTuple):
@@ -122,17 +123,27 @@ class InvertedFiles:
     def __init__(self, sizes: np.ndarray, members: np.ndarray, positions: np.ndarray, count: int):
         bounds = np.cumsum(sizes)[:-1]
         self._sizes, self._count = sizes, count
-        self._members = np.split(members.astype(np.int32), bounds)
-        self._positions = np.split(positions.astype(np.int32), bounds)
+        self._sum_type = np.min_scalar_type((int(positions.max()) + 1) ** 2)
+        self._members = np.split(members.astype(np.min_scalar_type(count)), bounds)
+        self._positions = np.split(positions.astype(self._sum_type), bounds)
 
     def footrule(self, prefix: np.ndarray) -> np.ndarray:
         """Each vector's footrule distance from a permutation. A missing pivot stands just past the end."""
         length, pivots = len(prefix), prefix.tolist()
         theirs = np.concatenate([self._positions[pivot] for pivot in pivots])
-        later = np.maximum(theirs, np.repeat(np.arange(length, dtype=np.int32), self._sizes[prefix]))
-        saved = np.zeros(self._count, np.int32)
-        np.add.at(saved, np.concatenate([self._members[pivot] for pivot in pivots], dtype=np.intp), length - later)
-        return length * (length + 1) - 2 * saved
+        later = np.maximum(theirs, np.repeat(np.arange(length, dtype=self._sum_type), self._sizes[prefix]))
+        saved = np.zeros(self._count, self._sum_type)
+        np.add.at(saved, np.concatenate([self._members[pivot] for pivot in pivots]), length - later)
+        return length * (length + 1) - 2 * saved.astype(np.int64)
+
+
+def _least_first(values: np.ndarray, step: int) -> Iterator[np.ndarray]:
+    """The values in ascending slices. Only a few slices are sorted ahead, since most searches need no more."""
+    while len(values):
+        ahead = min(_SLICES_AHEAD * step, len(values))
+        values.partition(ahead - 1)
+        head, values = np.sort(values[:ahead]), values[ahead:]
+        yield from (head[first : first + step] for first in range(0, ahead, step))
 
 
 def _search_shard(pair: pa.RecordBatch, k: int, rerank_share: float) -> Iterator[Hits]:
@@ -148,14 +159,13 @@ def _search_shard(pair: pa.RecordBatch, k: int, rerank_share: float) -> Iterator
         distances = files.footrule(prefix)
         # A permutation knows only the direction, so the distance is scaled by the vector's length.
         farness = (distances - distances.mean()) * norms
-        ranking = arrays.hash_order((farness - farness.min()).view(np.uint64))
+        # The bits of a float that is not negative sort as it does, so one number holds both rank and position.
+        entries = np.float32(farness - farness.min()).view(np.int32).astype(np.int64) << 32 | tie_ranks
         if query_id is not None:
-            own_start, own_end = named.searchsorted(query_id), named.searchsorted(query_id, side="right")
-            ranking = ranking[(ranking < own_start) | (ranking >= own_end)]
+            entries = np.delete(entries, slice(named.searchsorted(query_id), named.searchsorted(query_id, "right")))
         best, scores = np.empty(0, np.int64), np.empty(0)
-        for first in range(0, len(ranking), step):
-            turn = ranking[first : first + step]
-            exact = (matrix[turn] * query).sum(axis=1)
+        for turn in (some & 0xFFFFFFFF for some in _least_first(entries, step)):
+            exact = np.einsum("ij,j->i", matrix.take(turn, axis=0), query)
             best, scores = best_of(np.append(best, turn), np.append(scores, exact), tie_ranks, k)
             if exact.max() < scores[-1]:
                 break
