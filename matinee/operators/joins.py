@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.session import PUSHED_LIST, parallelism
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize_batch
 
 # Up to this many keys are pushed into a scan as literal lists.
 MAX_PUSHED_KEYS = 2_000
@@ -91,6 +91,6 @@ def fetcher(rows: DataFrame, *key: str) -> Callable[[DataFrame], DataFrame]:
     def fetch(table: DataFrame) -> DataFrame:
         if wanted is None or len(key) > 1:
             table = having_key(table, keys).select(table.columns)
-        return materialize(table if wanted is None else table.where(wanted))
+        return materialize_batch(table if wanted is None else table.where(wanted))
 
     return fetch

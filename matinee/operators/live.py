@@ -14,7 +14,7 @@ from matinee.operators.joins import having_key, join_skewed, lacking_key, scan_f
 from matinee.operators.lists import list_heads, unpack_lists
 from matinee.operators.ranking import best_first, top_k
 from matinee.operators.ratings import PAIR
-from matinee.sources.scratch import materialize, materialize_all
+from matinee.sources.scratch import materialize, materialize_all, materialize_batch
 
 HISTORY_LENGTH = 40
 RECENT_COUNT = 20
@@ -154,7 +154,7 @@ def score_candidates(evidence: DataFrame, by: list[str], threshold: float = MIN_
 
 def live_recs(history: DataFrame, seen: DataFrame, similarity: Similarity) -> DataFrame:
     """``(uid, trigger_mid, trigger_seq, mid, score, rank)`` for the users in ``history``."""
-    return rescored(materialize(unseen_candidates(history, seen, similarity)), history, similarity)
+    return rescored(materialize_batch(unseen_candidates(history, seen, similarity)), history, similarity)
 
 
 def rescored(candidates: DataFrame, history: DataFrame, similarity: Similarity) -> DataFrame:

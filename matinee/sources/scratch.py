@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.concurrency import side_by_side
 from matinee.sources.files import Location
 
+TINY_BYTES = 256 * 2**10
+
 _scoped_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -68,6 +70,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_batch(rows: DataFrame) -> DataFrame:
+    """``materialize`` for the tables of a stream's batch, which is often tiny.
+
+    A table measured to be that small is read as one partition, which spares every later step its shuffle.
+    """
+    table = materialize(rows)
+    is_tiny = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= TINY_BYTES
+    return table.coalesce(1) if is_tiny else table
+
+
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
     """Materialize the result of a step, and remove the scratch data that the step wrote on its way."""
     path = scratch_path(spark)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.sources.endpoints import Endpoint
 from matinee.sources.feeds import FeedWriter
-from matinee.sources.scratch import materialize, scratch_scope
+from matinee.sources.scratch import materialize_batch, scratch_scope
 from matinee.sources.store import Change, Store
 from matinee.tables import Table
 
@@ -46,7 +46,7 @@ def start_job(
         if done is not None and number < done:
             raise RuntimeError(f"The checkpoint of '{name}' is behind {store.root}; it was lost or replaced.")
         with scratch_scope(store.spark):
-            rows = materialize(batch)
+            rows = materialize_batch(batch)
             if number != done:
                 store.commit(*step(rows), progress={name: number})
             if output:
