@@ -3,8 +3,11 @@
 WAND scores a document only if the upper bounds of the query's terms add up to the k-th best score so far, and
 block-max takes each bound from the block of the list in which the document falls. Here blocks are ranges of
 document numbers (Dimopoulos et al., 2013), so that test is made for all documents in a few array operations
-instead of by moving cursors. Lists that hold one in ``LONG_EVERY`` documents have blocks of ``BLOCK`` documents. In
-shorter ones such a block would seldom hold a second posting, so there each posting is its own block.
+instead of by moving cursors.
+
+The rarer a term, the more it weighs and the more a loose bound costs. So lists that hold one in ``COMMON_EVERY``
+documents have blocks of ``BLOCK`` documents, and those that hold one in ``LONG_EVERY`` have blocks of one. The exact
+weights of both are read only for documents that pass the test. In shorter lists each posting is its own bound.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,10 +18,12 @@ from matinee.llm import arrays
 from matinee.llm.sharded_search import Hits, best_of
 
 BLOCK = 4
-LONG_EVERY = 8
+COMMON_EVERY = 4
+LONG_EVERY = 12
 _BLOCKS_PER_PEAK = 8
+_DEPTHS = (4, 12, 36)
 _QUERIES_AT_ONCE = 128
-_POSTINGS_IN_CACHE = 16_384
+_POSTINGS_IN_CACHE = 8192
 
 
 class BlockMaxLists:
@@ -32,18 +37,21 @@ class BlockMaxLists:
         self._offsets, self._tie_ranks = offsets, tie_ranks
         blocks = -(-len(tie_ranks) // (BLOCK * _BLOCKS_PER_PEAK)) * _BLOCKS_PER_PEAK
         self._document_in = np.arange(blocks * BLOCK).reshape(blocks, BLOCK).T.ravel()
-        self._slot_bits = len(self._document_in).bit_length()
-        self._postings = memoryview(weights << self._slot_bits | np.argsort(self._document_in)[documents])
-        lengths = np.diff(offsets)
-        long = np.flatnonzero(lengths * LONG_EVERY >= max(len(tie_ranks), LONG_EVERY * BLOCK))
+        self._slot_bits, slots = len(self._document_in).bit_length(), np.argsort(self._document_in)[documents]
+        self._postings = memoryview(weights << self._slot_bits | slots)
+        lengths, size = np.diff(offsets), max(len(tie_ranks), LONG_EVERY * BLOCK)
+        long = np.flatnonzero(lengths * LONG_EVERY >= size)
+        long = long[np.argsort(-lengths[long])]
         self._columns = np.full(len(lengths), -1, np.int32)
         self._columns[long] = np.arange(len(long))
         postings = arrays.ranges(offsets[long], lengths[long])
         self._long_weights = np.zeros((blocks * BLOCK, len(long)))
-        self._long_weights[documents[postings], np.repeat(np.arange(len(long)), lengths[long])] = weights[postings]
-        # Bounds need only single precision, once they are raised by more than its rounding can take away.
-        maxima = self._long_weights.reshape(blocks, BLOCK, len(long)).max(axis=1)
-        self._block_maxima = (maxima * (1 + (len(long) + 2) * 2.0**-23)).astype(np.float32)
+        self._long_weights[slots[postings], np.repeat(np.arange(len(long)), lengths[long])] = weights[postings]
+        common = np.count_nonzero(lengths[long] * COMMON_EVERY >= size)
+        self._wide_maxima = np.float32(self._long_weights[:, :common]).reshape(BLOCK, blocks, common).max(axis=0).T
+        self._narrow_maxima = np.float32(self._long_weights[:, common:]).T
+        # Bounds need only single precision, once thresholds are lowered by more than its rounding can take away.
+        self._allowance = 1 - (len(long) + 6) * 2.0**-23
         self.scored = 0
         """How many documents have been scored in full, over all searches."""
 
@@ -55,8 +63,15 @@ class BlockMaxLists:
             asked = np.zeros((len(some), self._long_weights.shape[1] + 1), np.float32)
             asked[np.repeat(np.arange(len(some)), list(map(len, some))), self._columns[np.concatenate(some)]] = 1
             asked = asked[:, :-1]
-            for terms, row, maxima in zip(some, asked.astype(float), (asked @ self._block_maxima.T).astype(np.int64)):
-                yield self._best(self._bounds(short_lists[terms].tolist(), maxima), row, maxima, k)
+            for terms, row, maxima in zip(some, asked.astype(float), self._summed_maxima(asked)):
+                yield self._best(self._short_sums(short_lists[terms].tolist()), row, maxima, k)
+
+    def _summed_maxima(self, asked: np.ndarray) -> np.ndarray:
+        """For each query and slot, the most that the long lists can add."""
+        common = len(self._wide_maxima)
+        sums = (asked[:, common:] @ self._narrow_maxima).reshape(len(asked), BLOCK, -1)
+        sums += (asked[:, :common] @ self._wide_maxima)[:, None]
+        return sums.reshape(len(asked), -1)
 
     def _short_lists(self, terms: np.ndarray) -> np.ndarray:
         """By term, the postings of those among ``terms`` whose lists are short, and nothing for the rest."""
@@ -66,27 +81,29 @@ class BlockMaxLists:
         lists[wanted] = np.fromiter((self._postings[span].tobytes() for span in spans), object, len(wanted))
         return lists
 
-    def _bounds(self, short_lists: list[bytes], maxima: np.ndarray) -> np.ndarray:
-        bounds = np.concatenate([maxima] * BLOCK)
-        postings = np.frombuffer(b"".join(short_lists), np.int64)
+    def _short_sums(self, short_lists: list[bytes]) -> np.ndarray:
+        sums = np.zeros(len(self._document_in), np.int64)
+        postings = np.frombuffer(b"".join(short_lists), np.uint64)
         for first in range(0, len(postings), _POSTINGS_IN_CACHE):
             some = postings[first : first + _POSTINGS_IN_CACHE]
-            np.add.at(bounds, some & (1 << self._slot_bits) - 1, some >> self._slot_bits)
-        return bounds
+            slots, weights = some & (1 << self._slot_bits) - 1, some >> self._slot_bits
+            np.add.at(sums, slots.view(np.int64), weights.view(np.int64))
+        return sums
 
-    def _best(self, bounds: np.ndarray, asked: np.ndarray, maxima: np.ndarray, k: int) -> Hits:
+    def _best(self, short_sums: np.ndarray, asked: np.ndarray, maxima: np.ndarray, k: int) -> Hits:
         """Score documents by falling bound, which raises the threshold soonest, until no bound reaches it."""
+        bounds = maxima + short_sums.astype(np.float32)
         peaks = np.sort(bounds.reshape(BLOCK * _BLOCKS_PER_PEAK, -1).max(axis=0))
-        best, scores, threshold = np.empty(0, np.int64), np.empty(0), 1
-        for level in [*(int(peaks[-depth * k :][0]) for depth in (2, 6, 18)), 0]:
+        best, scores, threshold = np.empty(0, np.int64), np.empty(0), self._allowance
+        for level in [*(float(peaks[-depth * k :][0]) for depth in _DEPTHS), 0]:
             slots = (bounds >= max(level, threshold)).nonzero()[0]
-            turn = self._document_in[slots]
-            full = bounds[slots] - maxima[turn // BLOCK] + self._long_weights.take(turn, axis=0) @ asked
-            best, scores = np.concatenate([best, turn]), np.concatenate([scores, full])
-            best, scores = best_of(best[scores > 0], scores[scores > 0], self._tie_ranks, k)
-            self.scored += len(turn)
-            bounds[slots] = 0
-            threshold = int(scores[-1]) if len(scores) == k else 1
+            full = short_sums[slots] + self._long_weights.take(slots, axis=0) @ asked
+            reaching = full >= threshold
+            best = np.concatenate([best, self._document_in[slots[reaching]]])
+            best, scores = best_of(best, np.concatenate([scores, full[reaching]]), self._tie_ranks, k)
+            self.scored += len(slots)
+            threshold = self._allowance * (float(scores[-1]) if len(scores) == k else 1)
             if level <= threshold:
                 break
+            bounds[slots] = 0
         return best, scores

@@ -22,7 +22,8 @@ from matinee.llm.sharded_search import Hits, search_shards
 from matinee.llm.words import chunks, split_terms, text_chunks
 
 SHARD_BYTES = 36 << 20
-QUERY_BLOCK_BYTES = 16 << 20
+# A shard is unpacked anew for every block of queries, which costs as much as a thousand long ones.
+QUERY_BLOCK_BYTES = 48 << 20
 
 # Weights are whole multiples of this, so their sums are exact and equal documents tie in whichever shard they lie.
 _GRAIN = 2.0**-30

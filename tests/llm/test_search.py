@@ -82,6 +82,21 @@ def test_block_maxima_spare_most_documents_from_being_scored():
     assert lists.scored < 0.1 * 50 * 8000
 
 
+@pytest.mark.parametrize("k", [1, 10, 5000])
+def test_pruning_keeps_scores_apart_that_single_precision_cannot(k):
+    draw = np.random.default_rng(1)
+    shares = np.repeat([1.0, 0.5, 0.15, 0.01], 3)[:, None]
+    matrix = (2**35 + draw.integers(0, 3, (12, 3001))) * (draw.random((12, 3001)) < shares)
+    terms, documents = np.nonzero(matrix)
+    tie_ranks = draw.permutation(3001)
+    lists = BlockMaxLists(arrays.offsets_of(np.bincount(terms)), documents, matrix[terms, documents], tie_ranks)
+    asked = [draw.choice(12, size % 13, replace=False) for size in range(150)]
+    for query, (best, scores) in zip(asked, lists.search(asked, k), strict=True):
+        sums = matrix[query].sum(0)
+        expected = np.lexsort([tie_ranks, -sums])[: min(k, np.count_nonzero(sums))]
+        assert best.tolist() == expected.tolist() and scores.tolist() == sums[expected].tolist()
+
+
 def test_the_bm25_query_is_exact_on_the_sample(spark, data_root):
     rows = bag(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text"))
     expected = plain_bm25(rows, [row for row in rows if row[0] % 20 == 0], 10)
