@@ -28,9 +28,11 @@ def doc_id() -> Column:
 def identity() -> list[Column]:
     """The ``IDENTITY`` columns, by which results find their way back to rows, and which order documents.
 
-    They are never null. A null id comes last, and different texts under one id are told apart by a hash.
+    They are never null. Different texts under one id are told apart by a 32-bit hash. A whole corpus may lack ids,
+    so a null id becomes one of the 2^48 greatest, chosen by a second hash of the text, and comes after all below.
     """
-    return [F.coalesce(doc_id(), F.lit(_LAST_ID)).alias("doc_key"), F.hash(text()).alias("version")]
+    stand_in = F.lit(_LAST_ID) - F.shiftrightunsigned(F.xxhash64(text()), 16)
+    return [F.coalesce(doc_id(), stand_in).alias("doc_key"), F.hash(text()).alias("version")]
 
 
 def wrapped(docs: DataFrame) -> DataFrame:
