@@ -4,6 +4,9 @@ Every distinct identifier is a protected entity c, with the information content
 PMI(c, t) = log(p(c, t) / (p(c) p(t))) of it. The probabilities are shares of all documents, and c and t co-occur
 where they stand within a few words of each other. A term that discloses a set share of some entity's content is
 risky. It is generalised to its stem, unless the stem is risky by the same measure; then it is removed.
+
+Every document is searched for risky terms. Any rare word may stand beside an entity once by chance, so in a document
+that mentions no entity, a term counts only if several different texts tie it to the same entity.
 """
 
 from collections.abc import Iterator
@@ -40,8 +43,10 @@ class Policy:
     """How many terms on either side of an entity co-occur with it."""
     support: int = 1
     """In how many different texts they must co-occur. At 1, a surname seen only beside an address goes too."""
-    everywhere: bool = False
+    everywhere: bool = True
     """Whether risky terms also go from documents that mention no entity."""
+    support_elsewhere: int = 2
+    """The support that a term needs in those documents, if that is more than ``support``."""
 
 
 class _Reading(NamedTuple):
@@ -101,6 +106,7 @@ def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _risky_forms(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Each risky ``form``, and whether it is ``attested`` well enough to count in a document without an entity."""
     contexts = stored(_contexts(docs, policy))
     together = stored(
         contexts.select("entity", "version", F.explode("forms").alias("form"))
@@ -115,8 +121,8 @@ def _risky_forms(docs: DataFrame, policy: Policy) -> DataFrame:
         together.join(document_frequencies(docs, [_STEM_LENGTH]), "form")
         .join(mentions, "entity")
         .where((disclosed > 0) & (disclosed >= policy.disclosure * content))
-        .select("form")
-        .distinct()
+        .groupBy("form")
+        .agg((F.max("texts") >= policy.support_elsewhere).alias("attested"))
     )
 
 
@@ -141,10 +147,14 @@ def _findings(docs: DataFrame, policy: Policy) -> DataFrame:
                     "form": np.append(reading.entities, hashes[terms.ids]),
                     "stem_form": np.append(reading.entities, stem_hashes[terms.ids]),
                     "stem": pa.concat_arrays([pa.nulls(len(reading.owners), pa.string()), stems]),
+                    "has_entity": np.isin(owners, reading.owners),
                 }
             )
 
-    schema = "doc_key long, version int, kind long, start long, end long, form long, stem_form long, stem string"
+    schema = (
+        "doc_key long, version int, kind long, start long, end long, form long, stem_form long, stem string, "
+        "has_entity boolean"
+    )
     label = F.lit(list(_ALL_KINDS))[F.col("kind").cast("int")]
     replacement = (
         F.when(F.col("stem").isNull(), F.format_string("[%s]", label))
@@ -155,7 +165,7 @@ def _findings(docs: DataFrame, policy: Policy) -> DataFrame:
     return (
         docs.mapInArrow(candidates, schema)
         .join(risky.withColumn("risky", F.lit(True)), "form", "left")
-        .where("risky OR stem IS NULL")
+        .where("stem IS NULL OR (risky AND (has_entity OR attested))")
         .join(risky.selectExpr("form AS stem_form", "true AS risky_stem"), "stem_form", "left")
         .groupBy(*IDENTITY)
         .agg(F.sort_array(F.collect_set(F.struct("start", "kind", span)))["span"].alias("spans"))

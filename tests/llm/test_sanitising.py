@@ -53,12 +53,25 @@ def clinic_rows() -> list[tuple]:
 def test_disclosing_terms_are_generalised_or_removed_and_nothing_else_changes(spark):
     def cleaned(text: str | None) -> str | None:
         masked = text and text.replace("Zyxwell the pat@example.org kaloberg", "[removed] the [email] kalo*")
+        masked = masked and masked.replace("Ask Zyxwell.", "Ask [removed].")
         return masked and masked.replace("oddity 10.0.0.1", "[removed] [ip]")
 
     rows = clinic_rows() + odd_rows()
     assert bag(sanitise(corpus(spark, rows))) == with_clashing([(key, cleaned(text)) for key, text in rows])
 
 
+def test_a_term_goes_from_a_document_without_identifiers_if_different_texts_tie_it_to_one(spark):
+    copies = [(key, "the Quorvane 10.0.0.2") for key in range(700, 720)]
+    docs = corpus(spark, [*clinic_rows(), *copies, (720, "Ask Quorvane."), (721, "🎬 kaloberg")])
+
+    found = dict(find_personal_data(docs).collect())
+    assert found[600] == [("term", 4, 11, "[removed]")] and found[721] == [("term", 2, 10, "kalo*")]
+    assert [span.kind for span in found[700]] == ["term", "ip"]
+    assert not any(found[key] for key in [720, *range(200, 500)])
+    strict = dict(find_personal_data(docs, Policy(support_elsewhere=1)).collect())
+    assert strict[720] == [("term", 4, 12, "[removed]")]
+
+
 def test_the_policy_sets_the_threshold_the_scope_and_further_names(spark):
     def texts(policy: Policy) -> dict:
         return dict(sanitise(corpus(spark, clinic_rows()), policy).select("doc_id", "text").collect())
