@@ -11,11 +11,20 @@ from matinee.operators.dense import closest_movies, similar_lists, top_movies
 from matinee.operators.lists import pack_lists
 from matinee.operators.model import FactorModel
 from matinee.sources.store import Change, Store, append, replace
-from matinee.tables import MOVIE_FACTORS, RATINGS, SIMILAR_LISTS, TUNING_RESULTS, USER_FACTORS, USER_LISTS
+from matinee.tables import (
+    CLOSEST_LISTS,
+    MOVIE_FACTORS,
+    RATINGS,
+    SIMILAR_LISTS,
+    TUNING_RESULTS,
+    USER_FACTORS,
+    USER_LISTS,
+)
 
 log = logging.getLogger(__name__)
 
 _MODEL_TABLES = (USER_FACTORS, MOVIE_FACTORS)
+_CLOSEST_LENGTH = "length:closest_lists"
 
 
 def read_model(store: Store) -> FactorModel:
@@ -81,9 +90,18 @@ def refresh_similar_lists(source: Store, target: Store, approximate: bool = Fals
 
 
 def refresh_closest_lists(source: Store, target: Store, num: int) -> None:
-    """Replace each movie's list of similar movies by only its first ``num`` entries, which is all that pages read."""
-    closest = closest_movies(source.read(MOVIE_FACTORS), num)
-    target.commit(replace(SIMILAR_LISTS, pack_lists(closest, ["mid"], "other_mid", "sim")))
+    """Replace each movie's ``num`` most similar movies, which only pages read. The complete lists are left alone."""
+    target.commit(replace(CLOSEST_LISTS, _closest_lists(source, num)), progress={_CLOSEST_LENGTH: num})
+
+
+def current_closest_lists(source: Store, num: int) -> DataFrame:
+    """At least the first ``num`` entries of the model's lists: as stored, unless those are stale or too short."""
+    stored = source.is_current(CLOSEST_LISTS, MOVIE_FACTORS) and num <= (source.progress(_CLOSEST_LENGTH) or 0)
+    return source.read(CLOSEST_LISTS) if stored else _closest_lists(source, num)
+
+
+def _closest_lists(source: Store, num: int) -> DataFrame:
+    return pack_lists(closest_movies(source.read(MOVIE_FACTORS), num), ["mid"], "other_mid", "sim")
 
 
 def _user_lists(model: FactorModel, approximate: bool = False) -> Change:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from matinee.concurrency import side_by_side
-from matinee.jobs.offline import read_model
+from matinee.jobs.offline import current_closest_lists, read_model, refresh_similar_lists
 from matinee.jobs.search import current_index
 from matinee.jobs.statistics import current_averages, current_statistics
 from matinee.operators.backtest import new_likes, shelf_accuracy
@@ -22,11 +22,13 @@ from matinee.operators.statistics import genre_top_movies
 from matinee.sources.scratch import materialize
 from matinee.sources.store import Store, replace
 from matinee.tables import (
+    CLOSEST_LISTS,
     DETAIL_PAGES,
     HISTORY,
     HOME_FEED,
     HOME_PAGES,
     LIVE_LISTS,
+    MOVIE_FACTORS,
     MOVIE_NEIGHBOURS,
     MOVIES,
     PERSONAL_SHELVES,
@@ -69,14 +71,26 @@ def refresh_personal_shelves(source: Store, target: Store, num: int = EXPLORE_LE
 def refresh_detail_pages(source: Store, target: Store) -> None:
     """Replace every movie's detail page: its score, its tags and its most similar movies."""
     catalogue = scored_catalogue(source.read(MOVIES), current_averages(source), ["name"])
-    target.commit(replace(DETAIL_PAGES, detail_pages(catalogue, source.read(TAGS), movie_lists(source))))
+    target.commit(replace(DETAIL_PAGES, detail_pages(catalogue, source.read(TAGS), page_lists(source))))
 
 
 def movie_lists(source: Store) -> DataFrame:
-    """Each movie's sorted list of similar movies: the model's, or else those taken over from elsewhere."""
+    """Each movie's complete sorted list of similar movies: the model's, or else those taken over from elsewhere.
+
+    Where a model was published with only its closest movies, the lists are computed from its vectors.
+    """
+    if source.has(CLOSEST_LISTS) and source.has(MOVIE_FACTORS) and not source.is_current(SIMILAR_LISTS, MOVIE_FACTORS):
+        computed = Store.scratch(source.spark)
+        refresh_similar_lists(source, computed)
+        return computed.read(SIMILAR_LISTS)
     return source.read(SIMILAR_LISTS) if source.has(SIMILAR_LISTS) else sort_lists(source.read(MOVIE_NEIGHBOURS))
 
 
+def page_lists(source: Store, n: int = SHELF_LENGTH) -> DataFrame:
+    """``movie_lists`` for a reader of only the first ``n`` entries. The lists may end after those."""
+    return current_closest_lists(source, n) if source.is_current(CLOSEST_LISTS, SIMILAR_LISTS) else movie_lists(source)
+
+
 def current_live_recs(source: Store) -> DataFrame:
     """The entries of the stored live lists, or else of those that the rating events lead to."""
     if source.has(LIVE_LISTS) or not source.has(RATING_EVENTS):
@@ -94,7 +108,7 @@ def blended_recs(source: Store, n: int = SHELF_LENGTH, with_events: bool = True)
     recent = source if with_events else Store.scratch(source.spark)
     seeds = seed_movies(source.read(RATINGS), recent.read_or_empty(HISTORY if recent.has(HISTORY) else RATING_EVENTS))
     by_text, live = side_by_side(source.spark, text_neighbours, partial(current_live_recs, recent))
-    return hybrid_recs(seeds, movie_lists(source), by_text, live, n)
+    return hybrid_recs(seeds, page_lists(source, n), by_text, live, n)
 
 
 def predicted_recs(source: Store, n: int = SHELF_LENGTH) -> DataFrame:

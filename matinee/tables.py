@@ -113,6 +113,7 @@ NEIGHBOUR_DOCUMENTS = Table(
 )
 USER_LISTS = Table("user_lists", f"uid bigint, {_SORTED_LIST}", lookup_by=_UID)
 SIMILAR_LISTS = Table("similar_lists", f"mid bigint, {_SORTED_LIST}", lookup_by=_MID, options=_LONG_ROWS)
+CLOSEST_LISTS = Table("closest_lists", SIMILAR_LISTS.schema, lookup_by=_MID, options=_LONG_ROWS)
 CONTENT_LISTS = Table("content_lists", f"mid bigint, {_SORTED_LIST}", lookup_by=_MID, options=_LONG_ROWS)
 
 # Search.

@@ -6,22 +6,26 @@ from collections import defaultdict
 import pytest
 
 from matinee import cli
-from matinee.jobs import site
+from matinee.jobs import offline, pages, site
+from matinee.jobs.serving import export_collections, read_collections
 from matinee.plans.live import train_then_stream_recs
 from matinee.plans.loading_sql import LOAD_MOVIES, LOAD_USERS
 from matinee.plans.site import all_changes_stream, files_to_home_page
 from matinee.plans.statistics_sql import GENRE_TOP_LISTS
 from matinee.plans.streams_sql import LOG_FILTER_JOB
-from matinee.sources.store import Store
+from matinee.sources.endpoints import Endpoint
+from matinee.sources.store import Store, replace
 from matinee.tables import (
     CHANGE_REQUESTS,
     CONTENT_LISTS,
+    MOVIE_FACTORS,
     MOVIES,
     RATING_COUNTS,
     RATING_EVENTS,
     RATING_PAYLOADS,
     RATINGS,
     SIMILAR_LISTS,
+    USER_FACTORS,
     USER_LISTS,
 )
 from tests.awkward_site import awkward_tables
@@ -67,6 +71,40 @@ def test_a_site_brought_up_from_files_gives_every_account_a_whole_home_page(spar
             assert len(set(map(tuple, by_account.values()))) == 1
 
 
+def publish_alike_movies(store: Store, count: int) -> None:
+    """A model in which every movie resembles all others, and ties put them in the order of their ids."""
+    movies = store.spark.createDataFrame([(mid, [1.0, 0.0]) for mid in range(count)], MOVIE_FACTORS.schema)
+    store.commit(replace(MOVIE_FACTORS, movies), replace(USER_FACTORS, movies.withColumnRenamed("mid", "uid")))
+
+
+def lengths(lists) -> set[int]:
+    return {len(row.recs) for row in lists.collect()}
+
+
+def test_export_and_live_lists_use_whole_similar_lists_after_a_bring_up(spark, awkward, store, monkeypatch, tmp_path):
+    monkeypatch.setattr(site, "train_model", lambda *_: publish_alike_movies(store, 130))
+    site.bring_up_site(awkward, store, run="first")
+    seen = spark.createDataFrame([(1, mid, 4.0, 1) for mid in range(125)], RATINGS.schema)
+    events = spark.createDataFrame([(1, 1, 0, 5.0, 2)], RATING_EVENTS.schema)
+    store.commit(replace(RATINGS, seen), replace(RATING_EVENTS, events))
+
+    serving = Endpoint("parquet", {"path": str(tmp_path / "serving")})
+    export_collections(store, serving)
+    served = read_collections(spark, serving)
+    assert lengths(served["movie_recs"]) == {129}
+    assert [entry.mid for entry in served["live_recs"].first().recs] == list(range(125, 130))
+    assert lengths(pages.page_lists(store)) == {pages.EXPLORE_LENGTH}
+
+
+def test_closest_lists_that_are_too_short_or_stale_are_not_read(store):
+    publish_alike_movies(store, 9)
+    offline.refresh_similar_lists(store, store)
+    offline.refresh_closest_lists(store, store, 3)
+    assert lengths(store.read(SIMILAR_LISTS)) == {8} and lengths(pages.page_lists(store, 5)) == {5}
+    publish_alike_movies(store, 12)
+    assert lengths(pages.movie_lists(store)) == {11} and pages.page_lists(store, 3).count() == 12
+
+
 def test_a_fresh_model_recommends_only_rated_movies_that_the_user_has_not_seen(spark, awkward_dir):
     lists = train_then_stream_recs(spark, awkward_dir).collect()
     seen = {row[:2] for row in ROWS[RATINGS]} | {row[1:3] for row in ROWS[RATING_EVENTS]}
