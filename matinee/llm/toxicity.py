@@ -21,7 +21,6 @@ from matinee.sources.scratch import scratch_scope
 
 MAX_CONFIRMED = 20_000
 MAX_UNLABELLED = 200_000
-MAX_CUES = 4096
 _STEM_LENGTHS = (4, 5, 6, 7)
 _SKETCH_HASHES = 4
 _LEAST_EVIDENCE = 6.0
@@ -77,8 +76,8 @@ def _originals(confirmed: DataFrame) -> DataFrame:
     return keyed.join(sketches.join(firsts, "hash").where("key != first"), "key", "left_anti")
 
 
-def _choose_cues(confirmed: DataFrame, docs: DataFrame, prior: float, max_cues: int) -> np.ndarray:
-    """The forms with the most evidence among those whose documents are estimated to be mostly toxic.
+def _choose_cues(confirmed: DataFrame, docs: DataFrame, prior: float) -> np.ndarray:
+    """All forms with enough evidence among those whose documents are estimated to be mostly toxic.
 
     Evidence is the Poisson log-likelihood ratio of a form's count among the confirmed, against its corpus rate.
     Only its share from originals counts, or else every rare word of a much-copied document would become a cue.
@@ -93,8 +92,7 @@ def _choose_cues(confirmed: DataFrame, docs: DataFrame, prior: float, max_cues:
         in_originals.join(seen, "form")
         .join(document_frequencies(docs, _STEM_LENGTHS, candidates), "form")
         .where((prior * lift >= _LEAST_PRECISION) & (evidence >= _LEAST_EVIDENCE))
-        .orderBy(evidence.desc(), "form")
-        .limit(max_cues)
+        .select("form")
     )
     return np.sort(chosen.toArrow()["form"].to_numpy())
 
@@ -105,14 +103,13 @@ def fit_toxicity(
     prior: float | None = None,
     max_confirmed: int = MAX_CONFIRMED,
     max_unlabelled: int = MAX_UNLABELLED,
-    max_cues: int = MAX_CUES,
 ) -> ToxicityModel:
     """Learn from the documents for which some row of ``labels`` has ``toxic`` = 1, and from the corpus.
 
     ``prior`` is the toxic share of the corpus, by default that of the labelled documents; a label of 0 serves for
     nothing else. Labels that are null or match no document are ignored, and without a confirmed document nothing
     is toxic. Cues are counted over the whole corpus. The classifier is fitted on at most ``max_confirmed`` and
-    ``max_unlabelled`` documents, of which only their numbers of the at most ``max_cues`` cues are collected.
+    ``max_unlabelled`` documents, of which only the numbers of their cues are collected.
     """
     docs = docs.select(doc_id(), text())
     known_labels = labels.groupBy(doc_id()).agg(F.max(F.col("toxic").cast("int")).alias("toxic")).dropna()
@@ -123,7 +120,7 @@ def fit_toxicity(
         prior = min(max(prior, _LEAST_PRIOR), 1 - _LEAST_PRIOR)
         chosen = bounded_sample(known_labels.where("toxic = 1"), "doc_id", max_confirmed)
         confirmed = stored(docs.join(F.broadcast(chosen), "doc_id", "left_semi"))
-        cues = _choose_cues(confirmed, docs, prior, max_cues)
+        cues = _choose_cues(confirmed, docs, prior)
         positives = _examples(_sampled_texts(confirmed, max_confirmed), cues)
         unlabelled = _examples(_sampled_texts(docs, max_unlabelled), cues)
     return ToxicityModel(cues, fit_non_negative(positives, unlabelled, len(cues), prior))

@@ -83,6 +83,15 @@ def test_the_words_of_a_much_copied_toxic_document_do_not_become_cues(spark):
     assert scores[1] < 0.5 < scores[2] and len(model.cues) < 20
 
 
+def test_the_rarest_insults_of_a_large_vocabulary_are_learned(spark):
+    # Made-up insults with five forms each. The last hundred occur eight times, and the others nine.
+    insults = [f"z{number:03d}blorg" for number in range(1000)]
+    docs = corpus(spark, [(key, f"{'kalo' if key % 5 else insults[key // 5 % 1000]} {key}") for key in range(44_500)])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"))
+    kept = drop_toxic(corpus(spark, list(enumerate([*insults, "kalo"]))), model)
+    assert [row.text for row in kept.collect()] == ["kalo"] and len(model.cues) == 5000
+
+
 def test_the_risk_of_negatives_stays_near_zero_where_a_model_could_memorise():
     positives = Examples(np.arange(50), np.arange(50), 50)
     unlabelled = Examples(np.arange(200), 50 + np.arange(200), 200)
