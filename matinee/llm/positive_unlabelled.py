@@ -5,19 +5,30 @@ positives' loss as negatives, therefore estimates the loss on the true negatives
 examples drives this estimate below zero, which no loss can be; there, training steps back instead.
 """
 
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
 from matinee.llm.additive_model import sigmoid
 
 
+class Unlabelled(Protocol):
+    """What training needs of the unlabelled examples, wherever they are kept."""
+
+    count: int
+
+    def as_negatives(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean logistic loss if all examples are negative, and its gradient."""
+
+
 class Examples(NamedTuple):
     """Rows of binary features, as the row and the feature of every 1."""
 
     rows: np.ndarray
     features: np.ndarray
     count: int
+    copies: np.ndarray | None = None
+    """How many examples each row stands for; one by default."""
 
     def log_odds(self, weights: np.ndarray) -> np.ndarray:
         """The score of each row. The last weight is the intercept."""
@@ -25,17 +36,28 @@ class Examples(NamedTuple):
 
     def mean_gradient(self, slopes: np.ndarray, width: int) -> np.ndarray:
         """The gradient of a mean loss that has these slopes in the rows' scores."""
+        slopes = slopes if self.copies is None else slopes * self.copies / self.copies.mean()
         return np.append(np.bincount(self.features, slopes[self.rows], width), slopes.sum()) / self.count
 
+    def as_negatives(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """See ``Unlabelled``."""
+        scores = self.log_odds(weights)
+        loss = np.average(np.logaddexp(0, scores), weights=self.copies)
+        return loss, self.mean_gradient(sigmoid(scores), len(weights) - 1)
+
 
 def negative_risk(known: np.ndarray, mixed: np.ndarray, prior: float) -> float:
     """The estimated logistic loss on true negatives, from the log-odds of positive and of unlabelled examples."""
-    return np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, known).mean()
+    return _less_positives(np.logaddexp(0, mixed).mean(), known, prior)
+
+
+def _less_positives(mixed_loss: float, known: np.ndarray, prior: float) -> float:
+    return mixed_loss - prior * np.logaddexp(0, known).mean()
 
 
 def fit_non_negative(
     positives: Examples,
-    unlabelled: Examples,
+    unlabelled: Unlabelled,
     width: int,
     prior: float,
     steps: int = 200,
@@ -55,11 +77,12 @@ def fit_non_negative(
         return weights
     momentum, energy = np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, steps + 1):
-        known, mixed = positives.log_odds(weights), unlabelled.log_odds(weights)
+        known = positives.log_odds(weights)
+        mixed_loss, of_mixed = unlabelled.as_negatives(weights)
         as_positives = prior * positives.mean_gradient(sigmoid(known) - 1, width)
         as_negatives = prior * positives.mean_gradient(sigmoid(known), width)
-        of_negatives = unlabelled.mean_gradient(sigmoid(mixed), width) - as_negatives
-        gradient = as_positives + (of_negatives if negative_risk(known, mixed, prior) >= 0 else -of_negatives)
+        of_negatives = of_mixed - as_negatives
+        gradient = as_positives + (of_negatives if _less_positives(mixed_loss, known, prior) >= 0 else -of_negatives)
         gradient[:-1] += (lasso + ridge * weights[:-1]) * prior / positives.count
         momentum += 0.1 * (gradient - momentum)
         energy += 0.001 * (gradient**2 - energy)

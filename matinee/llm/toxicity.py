@@ -4,6 +4,7 @@ Terms and stems that are far commoner in the confirmed documents than in the who
 are learned by non-negative positive-unlabelled training, in which the corpus itself is the unlabelled text.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,12 +16,13 @@ from matinee.llm import arrays
 from matinee.llm.additive_model import sigmoid
 from matinee.llm.corpus import bounded_sample, doc_id, stored, text
 from matinee.llm.forms import document_frequencies, filter_of, forms_in
-from matinee.llm.positive_unlabelled import Examples, fit_non_negative
+from matinee.llm.positive_unlabelled import Examples, Unlabelled, fit_non_negative
 from matinee.llm.words import text_chunks
+from matinee.session import parallelism
 from matinee.sources.scratch import scratch_scope
 
 MAX_CONFIRMED = 20_000
-MAX_UNLABELLED = 200_000
+_COLLECTED_NUMBERS = 4_000_000
 _STEM_LENGTHS = (4, 5, 6, 7)
 _SKETCH_HASHES = 4
 _LEAST_EVIDENCE = 6.0
@@ -44,24 +46,61 @@ def _cues_in(texts: pa.Array, cues: np.ndarray) -> pa.Array:
     return pa.concat_arrays(lists)
 
 
-def _as_examples(cue_lists: pa.Array) -> Examples:
+def _as_examples(cue_lists: pa.Array, copies: np.ndarray | None = None) -> Examples:
     numbers, offsets = arrays.from_lists(cue_lists)
-    return Examples(arrays.owners_of(offsets), numbers.to_numpy(), len(cue_lists))
+    return Examples(arrays.owners_of(offsets), numbers.to_numpy(), len(cue_lists), copies)
+
+
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.xxhash64(doc_id(), text()).alias("key"), text())
 
 
 def _sampled_texts(docs: DataFrame, size: int) -> DataFrame:
     """The texts of at most ``size`` documents, of which rows equal in id and text are one."""
-    keyed = docs.select(F.xxhash64(doc_id(), text()).alias("key"), text())
+    keyed = _keyed_texts(docs)
     return keyed.join(F.broadcast(bounded_sample(keyed.select("key").distinct(), "key", size)), "key")
 
 
-def _examples(sample: DataFrame, cues: np.ndarray) -> Examples:
+def _cue_lists(keyed: DataFrame, cues: np.ndarray) -> DataFrame:
     @F.arrow_udf("array<int>")
     def cues_in(texts: pa.Array) -> pa.Array:
         return _cues_in(texts, cues)
 
-    rows = sample.select("key", cues_in("text").alias("cues")).distinct().toArrow().sort_by("key")
-    return _as_examples(rows["cues"].combine_chunks())
+    return keyed.select("key", cues_in("text").alias("cues")).distinct()
+
+
+def _examples(sample: DataFrame, cues: np.ndarray) -> Examples:
+    return _as_examples(_cue_lists(sample, cues).toArrow().sort_by("key")["cues"].combine_chunks())
+
+
+class _StoredTally(NamedTuple):
+    """``Unlabelled`` examples that stay on the cluster, as distinct lists of ``cues`` with their ``copies``."""
+
+    tally: DataFrame
+    count: int
+
+    def as_negatives(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(len(weights) + 1)
+            for batch in filter(len, batches):
+                examples = _as_examples(batch["cues"], batch["copies"].to_numpy())
+                sums += np.append(*examples.as_negatives(weights)) * examples.copies.sum()
+            yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})
+
+        parts = self.tally.mapInArrow(add_up, "place long, part double")
+        totals = parts.groupBy("place").agg(F.sum("part").alias("total")).toArrow().sort_by("place")
+        means = totals["total"].to_numpy() / self.count
+        return means[0], means[1:]
+
+
+def _unlabelled(docs: DataFrame, cues: np.ndarray) -> Unlabelled:
+    """All documents, counted by their list of cues. A tally too large to collect is read again in every step."""
+    tally = stored(_cue_lists(_keyed_texts(docs), cues).groupBy("cues").agg(F.count("*").alias("copies")))
+    documents, numbers = tally.agg(F.sum("copies"), F.sum(F.size("cues") + 1)).first()
+    if (numbers or 0) > _COLLECTED_NUMBERS:
+        return _StoredTally(stored(tally.repartition(parallelism(docs.sparkSession))), documents)
+    rows = tally.coalesce(1).sortWithinPartitions("cues").toArrow()
+    return _as_examples(rows["cues"].combine_chunks(), rows["copies"].to_numpy())
 
 
 def _originals(confirmed: DataFrame) -> DataFrame:
@@ -102,14 +141,13 @@ def fit_toxicity(
     labels: DataFrame,
     prior: float | None = None,
     max_confirmed: int = MAX_CONFIRMED,
-    max_unlabelled: int = MAX_UNLABELLED,
 ) -> ToxicityModel:
     """Learn from the documents for which some row of ``labels`` has ``toxic`` = 1, and from the corpus.
 
     ``prior`` is the toxic share of the corpus, by default that of the labelled documents; a label of 0 serves for
     nothing else. Labels that are null or match no document are ignored, and without a confirmed document nothing
-    is toxic. Cues are counted over the whole corpus. The classifier is fitted on at most ``max_confirmed`` and
-    ``max_unlabelled`` documents, of which only the numbers of their cues are collected.
+    is toxic. Cues are counted over the whole corpus. The classifier is fitted on at most ``max_confirmed``
+    confirmed documents, and on all documents as the unlabelled ones. Rows equal in id and text are one document.
     """
     docs = docs.select(doc_id(), text())
     known_labels = labels.groupBy(doc_id()).agg(F.max(F.col("toxic").cast("int")).alias("toxic")).dropna()
@@ -122,8 +160,7 @@ def fit_toxicity(
         confirmed = stored(docs.join(F.broadcast(chosen), "doc_id", "left_semi"))
         cues = _choose_cues(confirmed, docs, prior)
         positives = _examples(_sampled_texts(confirmed, max_confirmed), cues)
-        unlabelled = _examples(_sampled_texts(docs, max_unlabelled), cues)
-    return ToxicityModel(cues, fit_non_negative(positives, unlabelled, len(cues), prior))
+        return ToxicityModel(cues, fit_non_negative(positives, _unlabelled(docs, cues), len(cues), prior))
 
 
 def _toxicity(model: ToxicityModel) -> Column:

@@ -1,13 +1,14 @@
 """The quality and toxicity classifiers, by held-out accuracy."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.llm import queries
+from matinee.llm import queries, toxicity
 from matinee.llm.additive_model import BoostingSettings, fit_additive_model
 from matinee.llm.corpus import in_fold
 from matinee.llm.positive_unlabelled import Examples, fit_non_negative, negative_risk
@@ -69,7 +70,7 @@ def test_toxic_documents_are_found_from_confirmed_ones_alone(spark):
     rows = [(key, insulting(key) if key % 8 == 0 else prose(key, 80)) for key in range(100, 1300)]
     labels = spark.createDataFrame([(key, 1) for key in range(104, 500, 8)] + ODD_LABELS, "doc_id long, toxic int")
     docs = corpus(spark, rows + odd_rows() + [(2000, prose(1, 20_000) + insulting(1))])
-    kept = drop_toxic(docs, fit_toxicity(docs, labels, prior=0.125, max_unlabelled=1000))
+    kept = drop_toxic(docs, fit_toxicity(docs, labels, prior=0.125))
     assert bag(kept) == with_clashing([row for row in rows if row[0] % 8] + odd_rows())
 
 
@@ -92,6 +93,21 @@ def test_the_rarest_insults_of_a_large_vocabulary_are_learned(spark):
     assert [row.text for row in kept.collect()] == ["kalo"] and len(model.cues) == 5000
 
 
+@pytest.mark.parametrize("collected", [True, False])
+def test_every_document_of_a_large_corpus_counts_as_unlabelled(spark, monkeypatch, collected):
+    fit = partial(fit_non_negative, steps=8)
+    monkeypatch.setattr(toxicity, "fit_non_negative", fit)
+    if not collected:
+        monkeypatch.setattr(toxicity, "_COLLECTED_NUMBERS", 0)
+    docs = spark.range(250_000).selectExpr("id AS doc_id", "if(id < 900, concat('blorg ', id), 'ka lo') AS text")
+    model = fit_toxicity(docs, spark.range(50).selectExpr("id AS doc_id", "1 AS toxic"), prior=0.0036)
+
+    width = len(model.cues)
+    positives = Examples(*np.divmod(np.arange(50 * width), width), 50)
+    unlabelled = Examples(*np.divmod(np.arange(900 * width), width), 250_000)
+    assert width and model.weights == pytest.approx(fit(positives, unlabelled, width, 0.0036), abs=1e-6)
+
+
 def test_the_risk_of_negatives_stays_near_zero_where_a_model_could_memorise():
     positives = Examples(np.arange(50), np.arange(50), 50)
     unlabelled = Examples(np.arange(200), 50 + np.arange(200), 200)
