@@ -79,6 +79,14 @@ def permutations(matrix: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.vstack(prefixes)
 
 
+def _distinct(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each distinct vector, ascending, and each row's number among those."""
+    # Adding zero gives both signs of zero the same bytes.
+    packed = arrays.to_binary((matrix + 0.0).ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+    numbers = packed.dictionary_encode().indices.to_numpy()
+    return np.unique(numbers, return_index=True)[1], numbers
+
+
 def _in_blocks(vectors: DataFrame, rows: int, pivots: np.ndarray, pack, schema: str) -> DataFrame:
     """Deal vectors evenly into stored blocks of about ``rows``, made by ``pack(ids, matrix, permutations)``."""
 
@@ -98,22 +106,25 @@ def build_index(
     """Index every row ``(vec_id, embedding)``, with pivots chosen from at most ``sample`` distinct vectors.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, take no part. The others must
-    have one length. A repeated row is indexed as often as it occurs.
+    have one length. A shard posts equal vectors once, but a repeated row is found as often as it occurs.
     """
     vectors = _usable(vectors)
     chosen = _choose_pivots(vectors, pivots, sample)
 
     def shard(ids: pa.Array, matrix: np.ndarray, prefixes: np.ndarray) -> dict:
+        firsts, numbers = _distinct(matrix)
+        matrix, prefixes = matrix[firsts], prefixes[firsts]
         members, positions = np.divmod(np.argsort(prefixes.ravel(), kind="stable"), prefixes.shape[1])
         return {
             "ids": arrays.to_lists(ids),
+            "vector_numbers": arrays.to_varints(numbers),
             "vectors": arrays.to_binary(matrix.ravel()),
             "file_sizes": arrays.to_varints(np.bincount(prefixes.ravel(), minlength=len(chosen))),
             "members": arrays.to_varints(members),
             "positions": arrays.to_varints(positions),
         }
 
-    schema = "ids array<long>, vectors binary, file_sizes binary, members binary, positions binary"
+    schema = "ids array<long>, vector_numbers binary, vectors binary, file_sizes binary, members binary, positions binary"
     return PermutationIndex(_in_blocks(vectors, shard_rows, chosen, shard, schema).drop("block"), chosen)
 
 
@@ -148,11 +159,14 @@ def _least_first(values: np.ndarray, step: int) -> Iterator[np.ndarray]:
 
 def _search_shard(pair: pa.RecordBatch, k: int, rerank_share: float) -> Iterator[Hits]:
     ids, query_ids = pair["ids"][0].values, pair["query_ids"][0].values
-    matrix = arrays.from_binary(pair["vectors"], np.float64)[0].reshape(len(ids), -1)
+    numbers = arrays.from_varints(pair["vector_numbers"])
+    by_vector, copies = np.argsort(numbers, kind="stable"), np.bincount(numbers)
+    starts = arrays.offsets_of(copies)
+    matrix = arrays.from_binary(pair["vectors"], np.float64)[0].reshape(len(copies), -1)
     queries = arrays.from_binary(pair["query_vectors"], np.float64)[0].reshape(len(query_ids), -1)
     prefixes = arrays.from_varints(pair["prefixes"]).reshape(len(query_ids), -1)
     postings = (arrays.from_varints(pair[name]) for name in ("file_sizes", "members", "positions"))
-    files = InvertedFiles(*postings, len(ids))
+    files = InvertedFiles(*postings, len(matrix))
     norms, tie_ranks = np.linalg.norm(matrix, axis=1), np.arange(len(ids))
     named, step = pc.drop_null(ids).to_numpy(), 3 * k + math.ceil(rerank_share * len(ids))
     for query_id, query, prefix in zip(query_ids.to_pylist(), queries, prefixes):
@@ -160,16 +174,20 @@ def _search_shard(pair: pa.RecordBatch, k: int, rerank_share: float) -> Iterator
         # A permutation knows only the direction, so the distance is scaled by the vector's length.
         farness = (distances - distances.mean()) * norms
         # The bits of a float that is not negative sort as it does, so one number holds both rank and position.
-        entries = np.float32(farness - farness.min()).view(np.int32).astype(np.int64) << 32 | tie_ranks
-        if query_id is not None:
-            entries = np.delete(entries, slice(named.searchsorted(query_id), named.searchsorted(query_id, "right")))
+        entries = np.float32(farness - farness.min()).view(np.int32).astype(np.int64) << 32 | tie_ranks[: len(matrix)]
+        low, high = (0 if query_id is None else named.searchsorted(query_id, side) for side in ("left", "right"))
+        # Other ids may share a vector with the query's own rows, so those take up places until the end.
+        wanted = k + high - low
         best, scores = np.empty(0, np.int64), np.empty(0)
         for turn in (some & 0xFFFFFFFF for some in _least_first(entries, step)):
             exact = np.einsum("ij,j->i", matrix.take(turn, axis=0), query)
-            best, scores = best_of(np.append(best, turn), np.append(scores, exact), tie_ranks, k)
+            best, scores = best_of(np.append(best, turn), np.append(scores, exact), tie_ranks, wanted)
             if exact.max() < scores[-1]:
                 break
-        yield best, scores
+        taken = np.minimum(copies[best], wanted)
+        rows = by_vector[arrays.ranges(starts[best], taken)]
+        others = (rows < low) | (rows >= high)
+        yield best_of(rows[others], np.repeat(scores, taken)[others], tie_ranks, k)
 
 
 def nearest(index: PermutationIndex, queries: DataFrame, k: int = 20, rerank_share: float = 0.03) -> DataFrame:
@@ -178,6 +196,7 @@ def nearest(index: PermutationIndex, queries: DataFrame, k: int = 20, rerank_sha
     Every shard reranks its vectors in footrule order, 3k plus ``rerank_share`` of them at a time, until such a slice
     adds nothing to its k best. Hard queries thus get more work, and a share of 1 is a brute-force search. Scores
     are exact, in double precision. Ties go to the smaller id, a null id comes last, and no query finds its own id.
+    Equal vectors take one place in a slice, and are expanded to their smallest ids afterwards.
     Queries that could not be indexed have no rows; a repeated one is answered as often as it is asked.
     """
 

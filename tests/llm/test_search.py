@@ -135,6 +135,22 @@ def test_recall_is_at_least_nine_tenths(spark, shape):
     assert neighbours.recall(found, exact) >= 0.9
 
 
+def test_a_hot_group_of_equal_vectors_hides_no_neighbours_behind_it(spark):
+    matrix = np.random.default_rng(0).normal(size=(8000, 32))
+    matrix[2000:] = matrix[0]
+    products = matrix[:2000] @ matrix[:2000].T
+    above_the_group = (products > products[:, :1]).sum(axis=1)
+    rows = [(key, vector, "x") for key, vector in enumerate(matrix.tolist())]
+    index = neighbours.build_index(spark.createDataFrame(rows, VECTORS))
+
+    nearby = [rows[key] for key in np.flatnonzero((above_the_group > 21) & (above_the_group < 50))]
+    found = neighbours.nearest(index, spark.createDataFrame(nearby, VECTORS))
+    assert neighbours.recall(found, spark.createDataFrame(plain_neighbours(rows, nearby, 20), found.schema)) >= 0.99
+    inside = [rows[0], rows[2003], rows[7999]]
+    found = neighbours.nearest(index, spark.createDataFrame(inside, VECTORS))
+    assert_same_hits(found, plain_neighbours(rows, inside, 20))
+
+
 def test_the_vector_query_has_exact_scores_and_high_recall_on_the_sample(spark, data_root):
     rows = bag(spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").select("vec_id", "embedding"))
     exact = {(a, b): score for a, _, b, score in plain_neighbours(rows, [row for row in rows if row[0] % 20 == 0], 20)}
