@@ -1,13 +1,17 @@
 """Training: against a plain NumPy fit, and by accuracy on held-out ratings."""
 
 import math
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from matinee.jobs.offline import add_new_users, read_model, refit_model, refresh_offline_recs, retrain_after_events
+from matinee.operators import als
 from matinee.operators.als import AlsSettings, fit_als, fit_with_spark_ml, refit_als, tune_als
+from matinee.operators.least_squares import RatingBlocks
 from matinee.operators.lists import unpack_lists
 from matinee.operators.model import FactorModel, prediction_error, split_ratings
 from matinee.plans import model as plans
@@ -136,6 +140,35 @@ def test_tuning_reports_the_error_of_a_separate_fit_on_the_training_rows(awkward
     assert (found.n_test, found.rmse) == (expected.n_scored, pytest.approx(expected.rmse, 1e-5))
 
 
+def test_a_grid_too_large_to_fit_at_once_is_fitted_in_groups_with_the_same_errors(planted, monkeypatch):
+    together = rows_of(tune_als(planted, factors=[2, 6], regs=[0.1], iterations=1))
+    measured, measure = [], RatingBlocks.squared_errors
+
+    def recording(blocks, users, movies):
+        measured.append({row.model for row in users.collect()})
+        return measure(blocks, users, movies)
+
+    monkeypatch.setattr(RatingBlocks, "squared_errors", recording)
+    monkeypatch.setattr(als, "SHARED_STEP_BYTES", 1)
+    assert_rows(tune_als(planted, factors=[2, 6], regs=[0.1], iterations=1), together)
+    assert measured == [{0}, {1}]
+
+
+def test_the_iterations_of_a_fit_leave_no_shuffle_files(spark, planted):
+    folders = [Path(path) for path in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()]
+
+    def shuffles() -> set[str]:
+        return {file.name.split("_")[1] for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    earlier = shuffles()
+    fit_als(planted, AlsSettings(factors=2, iterations=2))
+    deadline = time.monotonic() + 5
+    while len(shuffles() - earlier) > 2 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    # Counting the wild scores and merging repeated ratings take one shuffle each.
+    assert len(shuffles() - earlier) <= 2
+
+
 def test_the_tuning_job_fits_its_whole_grid_and_its_winner_beats_the_mean(spark, data_root):
     results = plans.als_tuning_job(spark, str(data_root / "sf0.001")).collect()
     assert sorted(row[:2] for row in results) == [(f, reg) for f in (100, 200, 250) for reg in (0.001, 0.01, 0.1, 1)]
