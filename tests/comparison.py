@@ -62,3 +62,16 @@ def _equal(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, (int, float)):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
     return False
+
+
+def shuffled_bytes(spark, action) -> int:
+    """The bytes that Spark writes to shuffles while ``action`` runs."""
+    context = spark._jsc.sc()
+
+    def total() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    earlier = total()
+    action()
+    return total() - earlier

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from matinee.operators import dense
+from matinee.operators import dense, tiles
 from matinee.operators.approximate import hashing_plan, similar_lists_approx, top_movies_approx
 from matinee.operators.cells import Cells
 from matinee.operators.dense import closest_movies, similar_lists, top_movies, with_floors
@@ -13,7 +13,7 @@ from matinee.plans.model_sql import MOVIE_SIMILARITY, USER_TOP_RECS
 from matinee.sources.store import Store
 from matinee.tables import MOVIE_FACTORS, USER_FACTORS
 from tests.awkward_site import write_tables
-from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql, shuffled_bytes
 
 
 def pairs_of(lists):
@@ -87,6 +87,23 @@ def test_bounds_skip_most_tiles_of_clustered_vectors_and_lose_no_row(spark, tmp_
     assert cells.visits(with_floors(users, cells, 20), cells.reaching_floor()).count() < 200 * 16 / 3
 
 
+def test_vectors_are_not_shuffled_once_for_every_shard_that_they_meet(spark, tmp_path):
+    users, movies = (np.random.default_rng(n).standard_normal((n, 50)) for n in (600, 1500))
+    tables = {USER_FACTORS: list(enumerate(users.tolist())), MOVIE_FACTORS: list(enumerate(movies.tolist()))}
+    site = Store(spark, write_tables(tmp_path, tables))
+    shuffled = shuffled_bytes(spark, lambda: top_movies(*map(site.read, tables), block_rows=60).collect())
+    assert 0 < shuffled < 10 * 4 * (users.size + movies.size)
+
+
+def test_several_sweeps_keep_scores_apart_that_single_precision_cannot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tiles, "SHARDS_PER_SWEEP", 2)
+    draw = np.random.default_rng(0)
+    users, movies = draw.uniform(1, 2, (20, 50)), 8 + draw.integers(0, 4, (400, 50)) * 2.0**-20
+    tables = {USER_FACTORS: list(enumerate(users.tolist())), MOVIE_FACTORS: list(enumerate(movies.tolist()))}
+    site = Store(spark, write_tables(tmp_path, tables))
+    assert_matches_sql(top_movies(*map(site.read, tables), block_rows=50), USER_TOP_RECS, site.root)
+
+
 def hit_share(found: list[tuple], exact: list[tuple]) -> float:
     """The number of found entries that reach their user's exact list, as a share of all exact entries."""
     lowest = {}
