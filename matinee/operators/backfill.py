@@ -8,28 +8,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.months import yearmonth
+from matinee.operators.evidence import listed_evidence
 from matinee.operators.joins import having_key, spread
 from matinee.operators.lists import collect_in_order
-from matinee.operators.live import CANDIDATE_COUNT, RECENT_COUNT, Similarity, enough_neighbours, score_candidates
+from matinee.operators.live import (
+    CANDIDATE_COUNT,
+    RECENT_COUNT,
+    ListSimilarity,
+    Similarity,
+    enough_neighbours,
+    score_candidates,
+)
 from matinee.operators.ranking import number_rows
 from matinee.operators.ratings import PAIR
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, materialize_step
 
 _TRIGGER = ["uid", "chunk", "trigger_mid"]
 
 
 def recs_per_event(events: DataFrame, ratings: DataFrame, similarity: Similarity, chunk_events: int = 500) -> DataFrame:
     """``(seq, uid, mid, score, rank)``: the list each event gave on arrival, knowing only the earlier ones."""
-    numbered = number_rows(events.select("seq", *PAIR, "score"), "uid", "seq", "number")
-    chunked = numbered.withColumns({"chunk": F.floor(F.col("number") / chunk_events), "trigger_mid": F.col("mid")})
-    shortlists = materialize(_shortlists(chunked, _first_sightings(events, ratings), similarity))
 
-    unseen_then = F.filter("shortlist", lambda entry: F.coalesce(entry.seen_at > F.col("seq"), F.lit(True)))
-    candidates = F.slice(unseen_then, 1, CANDIDATE_COUNT)["mid"].alias("mids")
-    triggers = _with_recent(chunked, chunk_events).join(shortlists, _TRIGGER).select("seq", "uid", "recent", candidates)
+    def with_candidates() -> DataFrame:
+        numbered = number_rows(events.select("seq", *PAIR, "score"), "uid", "seq", "number")
+        chunked = numbered.withColumns({"chunk": F.floor(F.col("number") / chunk_events), "trigger_mid": F.col("mid")})
+        shortlists = materialize(_shortlists(chunked, _first_sightings(events, ratings), similarity))
+        unseen_then = F.filter("shortlist", lambda entry: F.coalesce(entry.seen_at > F.col("seq"), F.lit(True)))
+        candidates = F.slice(unseen_then, 1, CANDIDATE_COUNT)["mid"].alias("mids")
+        return _with_recent(chunked, chunk_events).join(shortlists, _TRIGGER).select("seq", "uid", "recent", candidates)
+
+    triggers = materialize_step(events.sparkSession, with_candidates)
+    if isinstance(similarity, ListSimilarity):
+        return score_candidates(listed_evidence(triggers, similarity.lists), ["seq", "uid"])
     pairs = spread(triggers, "seq").select("seq", "uid", F.explode_outer("mids").alias("mid"), F.inline("recent"))
-    listed = shortlists.select(F.explode("shortlist.mid").alias("mid"))
-    return score_candidates(similarity.between(pairs, listed), ["seq", "uid"])
+    return score_candidates(similarity.between(pairs, triggers.select(F.explode("mids").alias("mid"))), ["seq", "uid"])
 
 
 def hit_rate(events: DataFrame, recs: DataFrame) -> DataFrame:
