@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from matinee.llm import arrays
 from matinee.llm.block_max import BlockMaxLists
 from matinee.llm.corpus import doc_id, stored, stored_step, text
-from matinee.llm.sharded_search import Hits, search_shards
+from matinee.llm.sharded_search import Hits, floors_of, search_shards
 from matinee.llm.words import chunks, split_terms, text_chunks
 
 SHARD_BYTES = 36 << 20
@@ -150,7 +150,8 @@ def _search_shard(pair: pa.RecordBatch, size: int, mean_length: float, k: int, k
     lists = BlockMaxLists(arrays.offsets_of(dfs), documents, weights, pc.rank(values("ids")).to_numpy())
     asked = lists_of[arrays.from_binary(pair["query_terms"], np.int32)[0]]
     queries = np.split(asked, np.cumsum(arrays.from_varints(pair["query_sizes"]))[:-1])
-    return ((best, scores * _GRAIN) for best, scores in lists.search([query[query >= 0] for query in queries], k))
+    found = lists.search([query[query >= 0] for query in queries], k, floors_of(pair) / _GRAIN)
+    return ((best, scores * _GRAIN) for best, scores in found)
 
 
 def search(
@@ -170,4 +171,4 @@ def search(
     """
     blocks = stored_step(queries.sparkSession, partial(_query_blocks, index, queries, block_bytes))
     in_shard = partial(_search_shard, size=index.documents, mean_length=index.mean_length, k=k, k1=k1, b=b)
-    return search_shards(index.shards, blocks, in_shard, k).withColumnRenamed("id", "doc_id")
+    return search_shards(index.shards, blocks, in_shard, k, with_floors=True).withColumnRenamed("id", "doc_id")

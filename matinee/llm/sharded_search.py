@@ -1,5 +1,6 @@
 """Running blocks of queries against the shards of an index, and merging the shards' best hits."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -8,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm import arrays
+from matinee.llm.corpus import stored
 
 Hits = tuple[np.ndarray, np.ndarray]
 """The positions in a shard and the scores of one query's best entries."""
 
 _FAN_IN = 1024
+# With fewer shards than this, floors save less than it costs to find them.
+_FLOORS_FROM = 16
 
 
 def best_of(positions: np.ndarray, scores: np.ndarray, tie_ranks: np.ndarray, k: int) -> Hits:
@@ -24,8 +28,21 @@ def best_of(positions: np.ndarray, scores: np.ndarray, tie_ranks: np.ndarray, k:
     return positions[order], scores[order]
 
 
+def floors_of(pair: pa.RecordBatch) -> np.ndarray:
+    """For each query of a pair's block, a score that k entries of other shards reach, or else minus infinity."""
+    floors = np.full(len(pair["query_ids"][0]), -np.inf)
+    if "floors" in pair.schema.names:
+        places, scores = pair["floors"].flatten().flatten()
+        floors[places.to_numpy()] = scores.to_numpy()
+    return floors
+
+
 def search_shards(
-    shards: DataFrame, blocks: DataFrame, search: Callable[[pa.RecordBatch], Iterable[Hits]], k: int
+    shards: DataFrame,
+    blocks: DataFrame,
+    search: Callable[[pa.RecordBatch], Iterable[Hits]],
+    k: int,
+    with_floors: bool = False,
 ) -> DataFrame:
     """Each query's k best entries over all shards: query_id, rank, id and score. Ties go to the smaller id.
 
@@ -33,6 +50,9 @@ def search_shards(
     its ``query_ids``. ``search`` gets one row of each, joined, and gives the hits of every query in turn. Tasks
     read their pairs straight from the two tables, so neither side is shuffled or broadcast. The lists of hits are
     merged in a tree, in which no query ever gathers much more than a thousand of them.
+
+    ``with_floors`` lets about the square root of the shards go first. In all others, ``search`` need then give no
+    hit below ``floors_of`` its pair.
     """
     if k < 1:
         raise ValueError("At least one hit must be wanted.")
@@ -53,12 +73,27 @@ def search_shards(
 
     query = ["block", "place", "query_id"]
     schema = "block long, place long, query_id long, hits array<struct<loss: double, unnamed: boolean, id: long>>"
-    pairs = shards.hint("shuffle_replicate_nl").crossJoin(blocks)
-    hits = pairs.mapInArrow(search_pairs, schema).where("size(hits) > 0")
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
-    lists = shards.count()
-    while lists > _FAN_IN:
-        lists = -(-lists // _FAN_IN)
-        hits = hits.groupBy(*query, F.pmod(F.xxhash64("hits"), F.lit(lists))).agg(merged)
-    ranked = hits.groupBy(*query).agg(merged).select("query_id", F.posexplode("hits").alias("above", "hit"))
+    n_shards = shards.count()
+
+    def hits_in(some_shards: DataFrame, asked: DataFrame) -> DataFrame:
+        pairs = some_shards.hint("shuffle_replicate_nl").crossJoin(asked)
+        return pairs.mapInArrow(search_pairs, schema).where("size(hits) > 0")
+
+    def best(hits: DataFrame, lists: int) -> DataFrame:
+        while lists > _FAN_IN:
+            lists = -(-lists // _FAN_IN)
+            hits = hits.groupBy(*query, F.pmod(F.xxhash64("hits"), F.lit(lists))).agg(merged)
+        return hits.groupBy(*query).agg(merged)
+
+    if with_floors and n_shards >= _FLOORS_FROM:
+        goes_first = F.pmod(F.xxhash64("ids"), F.lit(math.isqrt(n_shards))) == 0
+        first = stored(shards.where(goes_first))
+        found = stored(best(hits_in(first, blocks), first.count()))
+        floor = F.struct("place", (-F.get("hits", k - 1)["loss"]).alias("score"))
+        floors = found.where(F.size("hits") == k).groupBy("block").agg(F.collect_list(floor).alias("floors"))
+        hits = hits_in(shards.where(~goes_first), stored(blocks.join(floors, "block", "left"))).unionByName(found)
+    else:
+        hits = hits_in(shards, blocks)
+    ranked = best(hits, n_shards).select("query_id", F.posexplode("hits").alias("above", "hit"))
     return ranked.selectExpr("query_id", "above + 1 AS rank", "hit.id", "0 - hit.loss AS score")

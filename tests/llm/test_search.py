@@ -9,6 +9,7 @@ import regex
 
 from matinee.llm import arrays, bm25, neighbours, queries, sharded_search
 from matinee.llm.block_max import BlockMaxLists
+from matinee.llm.sharded_search import floors_of
 from tests.llm.corpora import bag, corpus, odd_rows, prose
 
 VECTORS = "vec_id long, embedding array<double>, score string"
@@ -82,6 +83,28 @@ def test_block_maxima_spare_most_documents_from_being_scored():
     assert lists.scored < 0.1 * 50 * 8000
 
 
+def test_a_floor_from_other_shards_spares_nearly_all_scoring_and_keeps_its_ties():
+    draw = np.random.default_rng(2)
+    matrix = draw.integers(1, 30, (200, 4000)) * (draw.random((200, 4000)) < 0.2 / np.arange(1, 201)[:, None] ** 0.5)
+    terms, documents = np.nonzero(matrix)
+    lists = BlockMaxLists(arrays.offsets_of(np.bincount(terms)), documents, matrix[terms, documents], np.arange(4000))
+    asked = [draw.choice(200, 40, replace=False) for _ in range(200)]
+    sums = np.array([matrix[query].sum(0) for query in asked])
+    floors = sums.max(axis=1) + np.arange(200) % 2
+    for row, floor, (best, _) in zip(sums, floors, lists.search(asked, 10, floors), strict=True):
+        assert best.tolist() == np.flatnonzero(row >= floor).tolist()
+    assert lists.scored < 200
+
+
+def test_most_shards_are_told_the_score_that_the_first_ones_reached(spark):
+    def search(pair):
+        yield np.array([0]), np.array([2.0 if floors_of(pair)[0] == 1 else 1.0])
+
+    shards = spark.createDataFrame([([key],) for key in range(25)], "ids array<long>")
+    blocks = spark.createDataFrame([(0, [7])], "block long, query_ids array<long>").coalesce(1)
+    assert [hit.score for hit in sharded_search.search_shards(shards, blocks, search, 2, True).collect()] == [2.0, 2.0]
+
+
 @pytest.mark.parametrize("k", [1, 10, 5000])
 def test_pruning_keeps_scores_apart_that_single_precision_cannot(k):
     draw = np.random.default_rng(1)
