@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -75,3 +76,22 @@ def shuffled_bytes(spark, action) -> int:
     earlier = total()
     action()
     return total() - earlier
+
+
+def largest_shuffle(spark, action) -> int:
+    """The most rows that one stage writes to a shuffle while ``action`` runs."""
+    return max(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark, action) -> list:
+    """Spark's records of the stages that ``action`` runs."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [records.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]

@@ -9,17 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.jobs.offline import add_new_users, read_model, refit_model, refresh_offline_recs, retrain_after_events
-from matinee.operators import als
+from matinee.operators import als, least_squares
 from matinee.operators.als import AlsSettings, fit_als, fit_with_spark_ml, refit_als, tune_als
 from matinee.operators.least_squares import RatingBlocks
 from matinee.operators.lists import unpack_lists
 from matinee.operators.model import FactorModel, prediction_error, split_ratings
 from matinee.plans import model as plans
 from matinee.plans.model_sql import MODEL_COVERAGE, MOVIE_SIMILARITY, USER_TOP_RECS
+from matinee.sources.scratch import materialize
 from matinee.sources.store import Store
 from matinee.tables import MOVIE_FACTORS, RATINGS, SIMILAR_LISTS, USER_FACTORS, USER_LISTS
 from tests.awkward_site import awkward_tables
-from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, largest_shuffle, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -154,6 +155,23 @@ def test_a_grid_too_large_to_fit_at_once_is_fitted_in_groups_with_the_same_error
     assert measured == [{0}, {1}]
 
 
+def test_many_blocks_are_solved_in_waves_that_shuffle_less_at_once_and_give_the_same_model(spark, planted, monkeypatch):
+    pairs = materialize(planted.selectExpr("uid", "mid", "1L AS n", "score AS mean"))
+    ids = pairs.selectExpr("0 AS model", "uid AS id").distinct()
+
+    def half_step() -> tuple[int, list[tuple]]:
+        blocks, solved = least_squares.RatingBlocks(pairs, [0.01], 4, np.float32, block_bytes=16 * 400), []
+        users = ids.withColumn("vector", least_squares.random_vector("id", F.lit(4), 0, np.float32))
+        users = materialize(blocks.routed("uid", users))
+        return largest_shuffle(spark, lambda: solved.extend(rows_of(blocks.solve("mid", users)))), solved
+
+    at_once, expected = half_step()
+    monkeypatch.setattr(least_squares, "BLOCK_BYTES", 800)
+    in_a_wave, solved = half_step()
+    assert in_a_wave < at_once / 2
+    assert len(solved) == 50 and solved == expected
+
+
 def test_the_iterations_of_a_fit_leave_no_shuffle_files(spark, planted):
     folders = [Path(path) for path in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()]
 
