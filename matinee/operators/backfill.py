@@ -21,7 +21,11 @@ from matinee.operators.live import (
 )
 from matinee.operators.ranking import number_rows
 from matinee.operators.ratings import PAIR
-from matinee.sources.scratch import materialize, materialize_step
+from matinee.operators.tiles import own_block
+from matinee.sources.scratch import in_waves, materialize, materialize_step, wave_count
+
+# The events whose neighbours, or whose evidence, are shuffled together. More are taken in waves.
+WAVE_EVENTS = 1_500_000
 
 _TRIGGER = ["uid", "chunk", "trigger_mid"]
 
@@ -30,14 +34,26 @@ def recs_per_event(events: DataFrame, ratings: DataFrame, similarity: Similarity
     """``(seq, uid, mid, score, rank)``: the list each event gave on arrival, knowing only the earlier ones."""
 
     def with_candidates() -> DataFrame:
-        numbered = number_rows(events.select("seq", *PAIR, "score"), "uid", "seq", "number")
+        # Events of one movie need the same lists, so they share a wave; and so must those that make up one list.
+        dealt_by = F.min("mid").over(Window.partitionBy("seq", "uid")).alias("dealt_by")
+        numbered = number_rows(events.select("seq", *PAIR, "score", dealt_by), "uid", "seq", "number")
         chunked = numbered.withColumns({"chunk": F.floor(F.col("number") / chunk_events), "trigger_mid": F.col("mid")})
         shortlists = materialize(_shortlists(chunked, _first_sightings(events, ratings), similarity))
         unseen_then = F.filter("shortlist", lambda entry: F.coalesce(entry.seen_at > F.col("seq"), F.lit(True)))
         candidates = F.slice(unseen_then, 1, CANDIDATE_COUNT)["mid"].alias("mids")
-        return _with_recent(chunked, chunk_events).join(shortlists, _TRIGGER).select("seq", "uid", "recent", candidates)
+        listed = _with_recent(chunked, chunk_events).join(shortlists, _TRIGGER)
+        return listed.select("seq", "uid", "recent", candidates, "dealt_by")
 
     triggers = materialize_step(events.sparkSession, with_candidates)
+    waves = wave_count(triggers.count(), WAVE_EVENTS)
+
+    def of_wave(wave: int) -> DataFrame:
+        return _scored(triggers.where(own_block("dealt_by", waves) == wave).drop("dealt_by"), similarity)
+
+    return in_waves(events.sparkSession, waves, of_wave)
+
+
+def _scored(triggers: DataFrame, similarity: Similarity) -> DataFrame:
     if isinstance(similarity, ListSimilarity):
         return score_candidates(listed_evidence(triggers, similarity.lists), ["seq", "uid"])
     pairs = spread(triggers, "seq").select("seq", "uid", F.explode_outer("mids").alias("mid"), F.inline("recent"))
@@ -88,6 +104,15 @@ def _shortlists(chunked: DataFrame, seen: DataFrame, similarity: Similarity) ->
     entries are rated within the chunk, which bounds its length.
     """
     triggers = materialize(chunked.groupBy(*_TRIGGER).agg(F.min("seq").alias("first"), F.max("seq").alias("last")))
+    waves = wave_count(triggers.count(), WAVE_EVENTS)
+
+    def of_wave(wave: int) -> DataFrame:
+        return _shortlists_of(triggers.where(own_block("trigger_mid", waves) == wave), seen, similarity)
+
+    return in_waves(chunked.sparkSession, waves, of_wave)
+
+
+def _shortlists_of(triggers: DataFrame, seen: DataFrame, similarity: Similarity) -> DataFrame:
     neighbours = enough_neighbours(triggers, seen, similarity, CANDIDATE_COUNT).join(seen, PAIR, "left")
     entries = neighbours.where(F.col("stored").isNull() | (~F.col("stored") & (F.col("seen_at") > F.col("first"))))
 
