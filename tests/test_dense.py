@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from matinee.operators import dense, tiles
 from matinee.operators.approximate import hashing_plan, similar_lists_approx, top_movies_approx
@@ -16,6 +17,13 @@ from tests.awkward_site import write_tables
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql, shuffled_bytes
 
 
+def random_factors(spark, folder, n_users: int, n_movies: int, factors: int) -> Store:
+    draw = np.random.default_rng(0)
+    sizes = {USER_FACTORS: n_users, MOVIE_FACTORS: n_movies}
+    tables = {table: list(enumerate(draw.standard_normal((n, factors)).tolist())) for table, n in sizes.items()}
+    return Store(spark, write_tables(folder, tables))
+
+
 def pairs_of(lists):
     return unpack_lists(lists, "other_mid", "sim")
 
@@ -129,3 +137,11 @@ def test_probing_adapts_to_vectors_without_clusters_and_returns_true_scores(spar
     assert all(abs(score - scores[uid, mid]) < 6e-7 for uid, mid, score, _ in found)
     assert len({row[:2] for row in found}) == len(found)
     assert hit_share(found, rows_of(top_movies(*frames))) >= 0.9
+
+
+@pytest.mark.parametrize("search", [top_movies, top_movies_approx])
+def test_a_task_ranks_about_one_block_of_users_however_many_there_are(spark, tmp_path, search):
+    site = random_factors(spark, tmp_path, 1000, 200, 4)
+    best = search(site.read(USER_FACTORS), site.read(MOVIE_FACTORS), block_rows=100)
+    tasks = best.select(F.spark_partition_id()).toArrow().column(0).to_numpy()
+    assert np.bincount(tasks).max() < 2 * 100 * 20
