@@ -2,19 +2,22 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from matinee.operators import dense, tiles
 from matinee.operators.approximate import hashing_plan, similar_lists_approx, top_movies_approx
 from matinee.operators.cells import Cells
 from matinee.operators.dense import closest_movies, similar_lists, top_movies, with_floors
+from matinee.operators.joins import spread
 from matinee.operators.lists import unpack_lists
 from matinee.plans.model import movie_similarity_approx, user_top_recs_approx
 from matinee.plans.model_sql import MOVIE_SIMILARITY, USER_TOP_RECS
 from matinee.sources.store import Store
 from matinee.tables import MOVIE_FACTORS, USER_FACTORS
 from tests.awkward_site import write_tables
-from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql, shuffled_bytes
+from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql, shuffled_bytes, stages_of
 
 
 def random_factors(spark, folder, n_users: int, n_movies: int, factors: int) -> Store:
@@ -145,3 +148,12 @@ def test_a_task_ranks_about_one_block_of_users_however_many_there_are(spark, tmp
     best = search(site.read(USER_FACTORS), site.read(MOVIE_FACTORS), block_rows=100)
     tasks = best.select(F.spark_partition_id()).toArrow().column(0).to_numpy()
     assert np.bincount(tasks).max() < 2 * 100 * 20
+
+
+def test_cells_get_the_centres_of_spark_ml_without_its_pairwise_steps(spark, tmp_path):
+    movies, made = random_factors(spark, tmp_path, 1, 400, 8).read(MOVIE_FACTORS), []
+    stages = stages_of(spark, lambda: made.append(Cells(movies, 400, block_rows=100)))
+    vectors = spread(movies, "mid").select(array_to_vector("features").alias("features"))
+    expected = KMeans(k=40, initMode="random", maxIter=4, seed=0).fit(vectors).clusterCenters()
+    np.testing.assert_allclose(made[0].centres, expected, atol=1e-12)
+    assert not any(stage.name().startswith("collectAsMap at KMeans") for stage in stages)
