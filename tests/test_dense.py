@@ -157,3 +157,11 @@ def test_cells_get_the_centres_of_spark_ml_without_its_pairwise_steps(spark, tmp
     expected = KMeans(k=40, initMode="random", maxIter=4, seed=0).fit(vectors).clusterCenters()
     np.testing.assert_allclose(made[0].centres, expected, atol=1e-12)
     assert not any(stage.name().startswith("collectAsMap at KMeans") for stage in stages)
+
+
+def test_the_tasks_that_merge_similar_lists_grow_in_number_and_not_in_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dense, "MERGED_ENTRIES", 1500)
+    site = random_factors(spark, tmp_path, 1, 300, 3)
+    pairs = pairs_of(similar_lists(site.read(MOVIE_FACTORS))).drop("rank")
+    assert_matches_sql(pairs, MOVIE_SIMILARITY, site.root)
+    assert np.bincount(pairs.select(F.spark_partition_id()).toArrow().column(0).to_numpy()).max() < 2 * 1500
