@@ -165,3 +165,11 @@ def test_the_tasks_that_merge_similar_lists_grow_in_number_and_not_in_size(spark
     pairs = pairs_of(similar_lists(site.read(MOVIE_FACTORS))).drop("rank")
     assert_matches_sql(pairs, MOVIE_SIMILARITY, site.root)
     assert np.bincount(pairs.select(F.spark_partition_id()).toArrow().column(0).to_numpy()).max() < 2 * 1500
+
+
+def test_longer_lists_are_found_for_fewer_users_at_a_time(spark, tmp_path):
+    site = random_factors(spark, tmp_path, 600, 300, 4)
+    best = top_movies(site.read(USER_FACTORS), site.read(MOVIE_FACTORS), k=100, block_rows=300)
+    sizes = np.bincount(best.select(F.spark_partition_id()).toArrow().column(0).to_numpy())
+    assert sizes.sum() == 600 * 100
+    assert sizes.max() < 2 * 300 * 20
