@@ -2,9 +2,11 @@
 
 import math
 import time
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,6 +174,20 @@ def test_many_blocks_are_solved_in_waves_that_shuffle_less_at_once_and_give_the_
     assert len(solved) == 50 and solved == expected
 
 
+def test_solving_a_block_does_not_hold_a_vector_for_each_of_its_ratings():
+    users, movies = np.divmod(np.arange(100_000), 4)
+    same = {"block": 0, "split": False, "route": 0, "n": 1, "mean": 3.0}
+    rows = pa.table({"id": users, "other": movies} | {name: np.full(len(users), one) for name, one in same.items()})
+    ratings = dict(np.load(pa.BufferReader(least_squares._pack_block(rows)["ratings"][0].as_buffer())))
+    vectors = pa.table({"id": np.arange(4), "vector": [row.tobytes() for row in np.eye(4, 50, dtype=np.float32)]})
+    tracemalloc.start()
+    try:
+        assert sum(map(len, least_squares._solve_block(ratings, vectors, 0, [0.01], np.float32))) == 25_000
+        assert tracemalloc.get_traced_memory()[1] < len(rows) * 50 * 4 / 2
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_iterations_of_a_fit_leave_no_shuffle_files(spark, planted):
     folders = [Path(path) for path in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()]
 
