@@ -3,12 +3,14 @@
 import math
 import random
 from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from matinee.concurrency import side_by_side
-from matinee.operators import lists, sparse
+from matinee.jobs.content import refresh_content_lists
+from matinee.operators import content, lists, sparse
 from matinee.operators.content import genre_weights, top_neighbours
 from matinee.operators.index import catalogue_index
 from matinee.operators.search import more_like_this
@@ -16,7 +18,8 @@ from matinee.plans import search as plans
 from matinee.plans.content import content_recs_job, content_top_neighbours, tag_content_neighbours
 from matinee.plans.content_sql import CONTENT_RECS_JOB, CONTENT_TOP_NEIGHBOURS, TAG_CONTENT_NEIGHBOURS
 from matinee.plans.search_sql import FUZZY_GENRE_SEARCH, MORE_LIKE_THIS, TEXT_MATCHES, TEXT_SEARCH
-from matinee.tables import MOVIES, PAGE_REQUESTS, TAGS
+from matinee.sources.store import Store
+from matinee.tables import CONTENT_LISTS, MOVIES, PAGE_REQUESTS, TAGS
 from tests.awkward_site import write_tables
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 
@@ -71,6 +74,23 @@ def test_content_lists_that_span_several_rows_keep_their_ranks(spark, awkward_di
 
 
 @pytest.mark.usefixtures("strategy")
+def test_content_lists_cut_into_stretches_for_few_movies_at_a_time_are_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(content, "MAX_ROW_ENTRIES", 4)
+    monkeypatch.setattr(content, "_COPIES_AT_ONCE", 5)
+    genres = ["Drama", "Drama|Drama", "Drama|War", "War", "Comedy", "Comedy|War", None]
+    catalogue = [movie(mid * 2**33, genres=genres[mid % 7]) for mid in range(63)] + [movie(1, genres="Western")]
+    data_dir = write_tables(tmp_path, {MOVIES: catalogue})
+    assert_matches_sql(content_recs_job(spark, data_dir), CONTENT_RECS_JOB, data_dir)
+
+
+def test_the_lists_of_movies_with_equal_genres_take_little_room(spark, tmp_path, store):
+    mids = random.Random(0).sample(range(2**40), 2000)
+    catalogue = [movie(mid, genres=("Drama", "War")[place % 2]) for place, mid in enumerate(mids)]
+    refresh_content_lists(Store(spark, write_tables(tmp_path, {MOVIES: catalogue})), store)
+    assert_rows(store.read(CONTENT_LISTS).select("mid", F.size("recs")), [(mid, 999) for mid in mids])
+    assert sum(file.stat().st_size for file in Path(store.root).rglob("*.parquet")) < 2000 * 999 / 8
+
+
 def test_search_stays_exact_when_words_are_in_far_more_movies_than_are_listed(spark, tmp_path):
     draw = random.Random(5)
     words, weights = [f"w{n}" for n in range(40)], [1 / (n + 1) ** 1.5 for n in range(40)]
