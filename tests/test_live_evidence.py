@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from matinee.operators import live
+from matinee.operators import evidence, live
 from matinee.operators.lists import sort_lists
 from matinee.sources.scratch import materialize
 from matinee.sources.store import Store
@@ -28,3 +28,18 @@ def test_large_lists_give_the_same_scores_without_shuffling_every_pair(spark, tm
     shuffled = shuffled_bytes(spark, lambda: assert_rows(live.rescored(candidates, history, large), expected))
     assert expected
     assert 0 < shuffled < 300 * live.CANDIDATE_COUNT * live.RECENT_COUNT * 8
+
+
+def test_long_lists_are_not_copied_to_every_block_of_events(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(evidence, "BLOCK_EVENTS", 240)
+    draw = np.random.default_rng(0)
+    mids = draw.integers(-(2**62), 2**62, 2000).tolist()
+    sims = {mid: dict(zip(mids, draw.random(2000).tolist())) for mid in range(100)}
+    tables = {MOVIE_NEIGHBOURS: [(mid, list(entries.items())) for mid, entries in sims.items()]}
+    lists = Store(spark, write_tables(tmp_path, tables)).read(MOVIE_NEIGHBOURS)
+    rows = [(uid, [99, *draw.choice(99, 4, replace=False).tolist()], [(mids[uid], 4.0)]) for uid in range(200)]
+    schema = "uid bigint, mids array<bigint>, recent array<struct<rated_mid: bigint, rated_score: double>>"
+    events = materialize(spark.createDataFrame(rows, schema))
+    expected = [(uid, mid, sims[mid][mids[uid]], 4.0) for uid, candidates, _ in rows for mid in candidates]
+    shuffled = shuffled_bytes(spark, lambda: assert_rows(evidence.listed_evidence(events, lists), expected))
+    assert 0 < shuffled < 2 * 16 * 100 * 2000
