@@ -6,7 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from matinee.operators import dense, tiles
+from matinee.operators import approximate, dense, tiles
 from matinee.operators.approximate import hashing_plan, similar_lists_approx, top_movies_approx
 from matinee.operators.cells import Cells
 from matinee.operators.dense import closest_movies, similar_lists, top_movies, with_floors
@@ -75,6 +75,22 @@ def test_hashing_finds_nearly_all_pairs_and_no_false_ones(spark, data_root, buck
     assert len(close.intersection(found)) >= 0.98 * len(close)
 
 
+def test_vectors_are_not_shuffled_once_for_every_hash(spark, tmp_path):
+    movies = random_factors(spark, tmp_path, 1, 1500, 50).read(MOVIE_FACTORS)
+    shuffled = shuffled_bytes(spark, lambda: similar_lists_approx(movies, bucket_rows=8).collect())
+    assert 0 < shuffled < 5 * 4 * 1500 * 50
+
+
+def test_hashing_finds_the_same_pairs_in_stored_blocks_and_in_shuffled_buckets(spark, tmp_path, monkeypatch):
+    movies = random_factors(spark, tmp_path, 1, 600, 8).read(MOVIE_FACTORS)
+
+    def found_in(blocks: int) -> list[tuple]:
+        monkeypatch.setattr(approximate, "HASHED_BLOCK_ROWS", 600 // blocks)
+        return rows_of(pairs_of(similar_lists_approx(movies, bucket_rows=32)))
+
+    assert found_in(4) == found_in(5) == found_in(approximate.MOST_HASHED_BLOCKS + 1) != []
+
+
 def test_the_closest_movies_are_the_heads_of_the_complete_lists(awkward):
     heads = f"""
         SELECT *, row_number() OVER (PARTITION BY mid ORDER BY sim DESC, other_mid) AS rank
