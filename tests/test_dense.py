@@ -189,3 +189,14 @@ def test_longer_lists_are_found_for_fewer_users_at_a_time(spark, tmp_path):
     sizes = np.bincount(best.select(F.spark_partition_id()).toArrow().column(0).to_numpy())
     assert sizes.sum() == 600 * 100
     assert sizes.max() < 2 * 300 * 20
+
+
+def test_long_lists_are_complete_without_a_shuffle_of_their_entries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dense, "MERGED_ENTRIES", 100_000)
+    site, stored = random_factors(spark, tmp_path, 1, 1500, 3), str(tmp_path / "lists")
+    movies = site.read(MOVIE_FACTORS)
+    shuffled = shuffled_bytes(spark, lambda: similar_lists(movies, block_rows=400).write.parquet(stored))
+    ranked = f"""
+        SELECT *, row_number() OVER (PARTITION BY mid ORDER BY sim DESC, other_mid) AS rank FROM ({MOVIE_SIMILARITY})
+    """
+    assert 0 < shuffled < assert_matches_sql(pairs_of(spark.read.parquet(stored)), ranked, site.root)
