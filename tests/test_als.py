@@ -4,6 +4,7 @@ import math
 import time
 import tracemalloc
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from matinee.operators.lists import unpack_lists
 from matinee.operators.model import FactorModel, prediction_error, split_ratings
 from matinee.plans import model as plans
 from matinee.plans.model_sql import MODEL_COVERAGE, MOVIE_SIMILARITY, USER_TOP_RECS
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, scratch_path, scratch_scope
 from matinee.sources.store import Store
 from matinee.tables import MOVIE_FACTORS, RATINGS, SIMILAR_LISTS, USER_FACTORS, USER_LISTS
 from tests.awkward_site import awkward_tables
@@ -81,6 +82,16 @@ def test_the_loss_of_a_refit_never_rises_and_its_vectors_are_saved(spark, data_r
     assert saved.rmse == pytest.approx(progress[-1][2], 1e-4)
 
 
+def test_a_refit_keeps_the_user_vectors_of_only_its_last_iteration(spark):
+    ratings = spark.range(10_000).selectExpr("id AS uid", "id % 5 AS mid", "1 + id / 2500 AS score", "0L AS ts")
+    start = list(enumerate(np.random.default_rng(0).normal(size=(5, 50)).tolist()))
+    with scratch_scope(spark):
+        model, _ = refit_als(ratings, spark.createDataFrame(start, MOVIE_FACTORS.schema), AlsSettings(iterations=2))
+        files = Path(urlparse(scratch_path(spark)).path).parent.rglob("*.parquet")
+        assert 10_000 * 400 < sum(file.stat().st_size for file in files) < 1.5 * 10_000 * 400
+        assert model.users.count() == 10_000
+
+
 def test_folded_in_users_get_the_exact_minimiser_and_are_added_only_once(awkward, store):
     for _ in range(2):
         add_new_users(awkward, store)
