@@ -199,6 +199,16 @@ def test_solving_a_block_does_not_hold_a_vector_for_each_of_its_ratings():
         tracemalloc.stop()
 
 
+def test_a_block_of_ratings_takes_few_bytes_and_keeps_its_scores():
+    draw, users = np.random.default_rng(0), np.arange(50_000) // 10
+    movies, scores = np.arange(50_000) % 10 * 500 + draw.integers(0, 500, 50_000), draw.integers(1, 11, 50_000) / 2
+    same = {name: np.full(50_000, one) for name, one in {"block": 0, "split": False, "n": 1}.items()}
+    rows = pa.table({"id": users, "other": movies, "route": movies % 12, "mean": scores} | same)
+    packed = least_squares._pack_block(rows)["ratings"][0].as_buffer()
+    assert len(pa.compress(packed, "lz4")) < 5 * len(rows)
+    np.testing.assert_array_equal(np.load(pa.BufferReader(packed))["means"], scores)
+
+
 def test_the_iterations_of_a_fit_leave_no_shuffle_files(spark, planted):
     folders = [Path(path) for path in spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()]
 
