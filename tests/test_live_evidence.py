@@ -1,6 +1,7 @@
 """Live lists from neighbour lists that are too large to broadcast."""
 
 import numpy as np
+import pytest
 
 from matinee.operators import evidence, live
 from matinee.operators.lists import sort_lists
@@ -8,7 +9,7 @@ from matinee.sources.scratch import materialize
 from matinee.sources.store import Store
 from matinee.tables import MOVIE_NEIGHBOURS, RATING_EVENTS, RATINGS
 from tests.awkward_site import write_tables
-from tests.comparison import assert_rows, rows_of, shuffled_bytes
+from tests.comparison import assert_rows, rows_of, shuffled_bytes, stages_of
 
 
 def test_large_lists_give_the_same_scores_without_shuffling_every_pair(spark, tmp_path, monkeypatch):
@@ -43,3 +44,25 @@ def test_long_lists_are_not_copied_to_every_block_of_events(spark, tmp_path, mon
     expected = [(uid, mid, sims[mid][mids[uid]], 4.0) for uid, candidates, _ in rows for mid in candidates]
     shuffled = shuffled_bytes(spark, lambda: assert_rows(evidence.listed_evidence(events, lists), expected))
     assert 0 < shuffled < 2 * 16 * 100 * 2000
+
+
+@pytest.mark.parametrize("module", [live, evidence], ids=["nearest movies", "evidence"])
+def test_very_many_list_entries_are_shuffled_in_waves_that_find_the_same(spark, monkeypatch, module):
+    recs = "transform(sequence(0L, 1999L), n -> struct(n AS mid, 1D / (1 + id * pi() + n) AS score)) AS recs"
+    lists = materialize(spark.range(60).selectExpr("id AS mid", "0 AS start", recs))
+    requests = spark.range(60).selectExpr("id AS trigger_mid", "2 AS depth")
+    recent = "array(struct(7L AS rated_mid, 4D AS rated_score)) AS recent"
+    events = materialize(spark.range(60).selectExpr("id AS uid", "array(id, 59 - id) AS mids", recent))
+    found = []
+
+    def look_up() -> None:
+        if module is live:
+            found.append(rows_of(live.ListSimilarity(lists).nearest(requests)))
+        else:
+            found.append(rows_of(evidence.listed_evidence(events, lists)))
+
+    at_once = max(stage.shuffleWriteBytes() for stage in stages_of(spark, look_up))
+    monkeypatch.setattr(module, "WAVE_ENTRIES", 40_000)
+    in_a_wave = max(stage.shuffleWriteBytes() for stage in stages_of(spark, look_up))
+    assert in_a_wave < at_once / 2
+    assert found[0] == found[1] and len(found[0]) == 120
